@@ -1,0 +1,172 @@
+"""Streams that fill the warehouse: whole deliveries, raw lines, unique operations, and cards."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from debitwatch.fraud.report import with_debit_counts
+from debitwatch.functions.operations import is_true, total
+from debitwatch.functions.times import calendar_day, day_literal, time_literal
+from debitwatch.schemas import (
+    ALL_FEEDS,
+    CARDS,
+    COUNT,
+    DAY,
+    MONEY_SUM,
+    TEXT,
+    TIME,
+    TRANSACTIONS,
+    columns,
+)
+from debitwatch.session import run_together
+from debitwatch.sources.inbox import daily_files
+from debitwatch.sources.transaction_files import bad_lines, good_lines, parse_lines
+from debitwatch.storage import materialize
+from debitwatch.streaming.site import Site
+from debitwatch.warehouse.loader import Loader
+from debitwatch.warehouse.store import Warehouse
+from debitwatch.warehouse.tables import BAD_LINES, CONSUMED_FILES, REPORT
+
+_STAGED_LINES = columns(columns(file_path=TEXT, line_no=COUNT, batch_date=DAY), TRANSACTIONS.schema)
+_FILE_TOTALS = columns(
+    file_path=TEXT,
+    batch_date=DAY,
+    good_lines=COUNT,
+    bad_lines=COUNT,
+    total_amt=MONEY_SUM,
+    latest_time=TIME,
+)
+
+
+def ingest_arrivals(site: Site) -> DataFrame:
+    """Load each arriving day of transactions, with the other feeds up to that day.
+
+    Days must arrive whole and in date order; several may be waiting. The warehouse, in the job's
+    folder, keeps a report for each of them and records the files that it consumed. Returns the
+    latest report, with the number of debits behind each line.
+    """
+
+    def load_days(transactions: DataFrame, _epoch: int) -> None:
+        loader = Loader(Warehouse(site.spark, site.store_dir))
+        deliveries = {feed: site.delivered(feed) for feed in ALL_FEEDS if feed is not TRANSACTIONS}
+        deliveries[TRANSACTIONS] = transactions.drop("file_path")
+        # A micro-batch that is repeated after its days were committed finds none pending.
+        if days := loader.pending(deliveries).through_last(TRANSACTIONS):
+            load = loader.write_backlog(deliveries, days)
+            files = transactions.where(days.covers()).select("file_path", "batch_date").distinct()
+            load.write(CONSUMED_FILES, files)
+            load.commit()
+
+    arriving = site.arriving(TRANSACTIONS).withColumn("file_path", F.col("_metadata.file_path"))
+    site.drain_into(arriving, load_days)
+    warehouse = Warehouse(site.spark, site.store_dir)
+    return with_debit_counts(warehouse.read(REPORT).drop("batch_date"), Loader(warehouse).bank())
+
+
+def stage_transaction_files(site: Site) -> DataFrame:
+    """Parse arriving lines into a staging table and a quarantine.
+
+    Returns control totals per file, which are counted from the stored rows.
+    """
+    staging = site.table("stg_transactions", _STAGED_LINES)
+    quarantine = site.table(BAD_LINES.name, BAD_LINES.schema)
+    totals = site.table("stg_file_totals", _FILE_TOTALS)
+
+    def stage(lines: DataFrame, epoch: int) -> None:
+        parsed = parse_lines(lines)
+        good, bad = run_together(
+            site.spark,
+            [
+                partial(staging.write, epoch, good_lines(parsed)),
+                partial(quarantine.write, epoch, bad_lines(parsed)),
+            ],
+        )
+        good_tally = good.select(
+            "file_path",
+            F.lit(1).alias("good_lines"),
+            F.col("amt").alias("total_amt"),
+            F.col("trans_date").alias("latest_time"),
+        )
+        tally = (
+            daily_files(lines.select("file_path").distinct(), TRANSACTIONS)
+            .unionByName(good_tally, allowMissingColumns=True)
+            .unionByName(bad.select("file_path", F.lit(1).alias("bad_lines")), True)
+        )
+        totals.write(epoch, _add_up_files(tally))
+
+    site.drain_into(site.arriving_lines(), stage)
+    return _add_up_files(totals.read())
+
+
+def _add_up_files(tally: DataFrame) -> DataFrame:
+    return tally.groupBy("file_path").agg(
+        F.max("batch_date").alias("batch_date"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("good_lines", "bad_lines")),
+        total("total_amt").alias("total_amt"),
+        F.max("latest_time").alias("latest_time"),
+    )
+
+
+def deduplicate_transactions(site: Site) -> DataFrame:
+    """Store each distinct operation once, however far apart its copies arrive, and return all.
+
+    A row later than everything stored can't be a resend. Only the few others are looked for among
+    the stored rows, back to the day of the oldest of them.
+    """
+    passed = site.table("unique_transactions", columns(TRANSACTIONS.schema, trans_day=DAY))
+    horizons = site.table("horizon", columns(trans_date=TIME))
+    content = F.struct(*TRANSACTIONS.schema.names)
+
+    def pass_on(rows: DataFrame, epoch: int) -> None:
+        horizon = horizons.read_epoch(epoch - 1)
+        rows = rows.drop("batch_date").withColumn("trans_day", calendar_day("trans_date"))
+        if epoch:
+            is_ahead = is_true(F.col("trans_date") > time_literal(horizon.first().trans_date))
+            behind = materialize(rows.where(~is_ahead), "behind")
+            rows = rows.where(is_ahead).unionByName(unstored(behind, epoch))
+        times = passed.write(epoch, rows.distinct()).select("trans_date").union(horizon)
+        horizons.write(epoch, times.agg(F.max("trans_date").alias("trans_date")))
+
+    def unstored(behind: DataFrame, epoch: int) -> DataFrame:
+        oldest = day_literal(behind.agg(F.min("trans_day")).first()[0])
+        resent = (
+            passed.read_through(epoch - 1)
+            .where(F.col("trans_day").isNull() | (F.col("trans_day") >= oldest))
+            .join(behind.select(content.alias("behind")).distinct(), content == F.col("behind"), "semi")
+        )
+        return behind.subtract(resent.select(*behind.columns))
+
+    site.drain_into(site.arriving(TRANSACTIONS), pass_on)
+    return passed.read().drop("trans_day")
+
+
+def upsert_cards(site: Site) -> DataFrame:
+    """Keep one row per card from arriving extracts, and return the dimension.
+
+    The row of the latest extract wins, in whatever order extracts arrive. Rows without a number
+    go to a quarantine.
+    """
+    dimension = site.table("dim_cards", columns(CARDS.schema, first_batch=DAY, last_batch=DAY))
+    quarantine = site.table("err_cards", columns(CARDS.schema, batch_date=DAY))
+
+    def upsert(extract: DataFrame, epoch: int) -> None:
+        has_number = F.col("card_num").isNotNull()
+        arrived = extract.where(has_number).withColumnRenamed("batch_date", "first_batch")
+        merged = (
+            arrived.withColumn("last_batch", F.col("first_batch"))
+            .unionByName(dimension.read_epoch(epoch - 1))
+            .groupBy("card_num")
+            .agg(
+                F.max(F.struct("last_batch", *CARDS.attributes)).alias("newest"),
+                F.min("first_batch").alias("first_batch"),
+            )
+            .select("card_num", "newest.*", "first_batch")
+        )
+        writes = {dimension.write: merged, quarantine.write: extract.where(~has_number)}
+        run_together(site.spark, (partial(write, epoch, rows) for write, rows in writes.items()))
+
+    site.drain_into(site.arriving(CARDS), upsert)
+    return dimension.read_latest()
