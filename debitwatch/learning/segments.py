@@ -49,6 +49,8 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Start again from other centres in the rare case that a segment ends up empty."""
     k_means = KMeans(
         k=segments,
+        # The block solver fails on fewer distinct points than segments.
+        solver="row",
         weightCol="count",
         predictionCol="segment",
         maxIter=_MAX_ITERATIONS,

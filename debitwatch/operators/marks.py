@@ -128,7 +128,11 @@ class Calendar:
         last = self.delivering(feed).dates[-1:]
         return self.where(lambda day: bool(last) and day.batch_date <= last[0])
 
-    def earlier(self) -> Calendar:
+    def earliest(self) -> Calendar:
+        """The first day alone."""
+        return Calendar(self.days[:1])
+
+    def backlog(self) -> Calendar:
         """All days but the last."""
         return Calendar(self.days[:-1])
 
@@ -138,11 +142,7 @@ class Calendar:
 
     def backlog_then_latest(self) -> list[Calendar]:
         """Up to two passes, which leave tables readable both before and after the last day."""
-        return [days for days in (self.earlier(), self.latest()) if days]
-
-    def one_by_one(self) -> list[Calendar]:
-        """Each day alone, in order."""
-        return [Calendar((day,)) for day in self]
+        return [days for days in (self.backlog(), self.latest()) if days]
 
     def covers(self) -> Column:
         """Whether a row was delivered on one of the days."""

@@ -42,14 +42,16 @@ def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             total(where=is_successful()).alias("success_amt"),
         )
     )
-    depth = len(levels) - sum(F.grouping(level).cast("int") for level in levels)
-    subtotals = finest.rollup(*levels).agg(
-        depth.alias("depth"),
+    sums = (
         F.sum("operation_count").alias("operation_count"),
         F.sum("reject_count").alias("reject_count"),
         total("success_amt").alias("success_amt"),
     )
-    return subtotals.select("depth", *finest.columns)
+    depth = len(levels) - sum(F.grouping(level).cast("int") for level in levels)
+    subtotals = finest.rollup(*levels).agg(depth.alias("depth"), *sums)
+    # A rollup of nothing has no rows, but the overall total must always be there.
+    overall = spark.range(1).select(F.lit(0).alias("depth"))
+    return subtotals.unionByName(overall, True).groupBy("depth", *levels).agg(*sums).fillna(0)
 
 
 def client_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def daily_incremental_load(
     loader = Loader(Warehouse(spark, warehouse_dir))
     deliveries = read_deliveries(spark, data_dir)
     days = loader.pending(deliveries).through_last(TRANSACTIONS)
-    loader.load_backlog(deliveries, days.earlier())
+    loader.load_backlog(deliveries, days.backlog())
     loader.load_day(deliveries, days.latest())
     return union_all(map(partial(_last_night, loader), loader.feeds))
 
@@ -112,7 +112,7 @@ def daily_scd1_load(
     deliveries = read_deliveries(spark, data_dir, DIMENSION_FEEDS)
     loader = Loader(warehouse, DIMENSION_FEEDS, SCD1)
     days = loader.pending(deliveries)
-    loader.load_backlog(deliveries, days.earlier())
+    loader.load_backlog(deliveries, days.backlog())
     loader.load_day(deliveries, days.latest())
     outcomes = union_all(
         loader.read(feed).select(F.lit(f"dwh_dim_{feed.name}").alias("table_name"), "outcome")

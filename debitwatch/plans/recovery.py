@@ -32,7 +32,7 @@ def restart_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_deliveries(spark, data_dir, feeds)
     stopped = Loader(Warehouse(spark), feeds)
     days = stopped.pending(deliveries)
-    stopped.load_backlog(deliveries, days.earlier())
+    stopped.load_backlog(deliveries, days.backlog())
     stopped.write_backlog(deliveries, days.latest())
 
     restarted = Loader(Warehouse(spark, stopped.warehouse.folder), feeds)

@@ -9,28 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from debitwatch.schemas import BLACKLIST, CARDS, TRANSACTIONS
-from debitwatch.streaming import alerts, bursts, ingest
+from debitwatch.streaming import alerts, arrivals, bursts
 from debitwatch.streaming.replay import History, replay
 
 
 def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each daily delivery once as it arrives, and return the report after the last."""
-    return replay(ingest.ingest_arrivals, spark, data_dir, [History.of_feed(TRANSACTIONS)])
+    return replay(arrivals.ingest_arrivals, spark, data_dir, [History.of_feed(TRANSACTIONS)])
 
 
 def stream_stage_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw transaction files into staging as they land, with control totals per file."""
-    return replay(ingest.stage_transaction_files, spark, data_dir, [History.of_inbox_lines()])
+    return replay(arrivals.stage_transaction_files, spark, data_dir, [History.of_inbox_lines()])
 
 
 def stream_deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each arriving operation on once, keeping late ones and dropping resends."""
-    return replay(ingest.deduplicate_transactions, spark, data_dir, [History.of_feed(TRANSACTIONS)])
+    return replay(arrivals.deduplicate_transactions, spark, data_dir, [History.of_feed(TRANSACTIONS)])
 
 
 def stream_card_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the card dimension current from a stream of card extracts."""
-    return replay(ingest.upsert_cards, spark, data_dir, [History.of_feed(CARDS)])
+    return replay(arrivals.upsert_cards, spark, data_dir, [History.of_feed(CARDS)])
 
 
 def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

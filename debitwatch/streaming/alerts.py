@@ -170,5 +170,5 @@ def blacklist_hits(site: Site) -> DataFrame:
             F.max("trans_date").alias("last_debit"),
         )
     )
-    site.drain(running.writeStream.outputMode("complete").foreachBatch(match))
+    site.drain_into(running, match, mode="complete")
     return hits.read_latest()

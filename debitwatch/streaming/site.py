@@ -104,9 +104,11 @@ class Site:
         resumed = writer.option("checkpointLocation", f"{self.store_dir}/checkpoint")
         resumed.trigger(availableNow=True).start().awaitTermination()
 
-    def drain_into(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
+    def drain_into(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
         """Like ``drain``, handing each micro-batch and its epoch to a function."""
-        self.drain(stream.writeStream.foreachBatch(handle))
+        self.drain(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _stream(self, table: str, schema: StructType) -> DataFrame:
         reader = self.spark.readStream.schema(schema)

@@ -2,12 +2,26 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 
+@contextmanager
+def settings(spark, changed):
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def connect(data_dir):
     """A DuckDB connection with each table of a folder as a view under its own name."""
     connection = duckdb.connect()
