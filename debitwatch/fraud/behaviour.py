@@ -18,8 +18,8 @@ from debitwatch.fraud.mart import Bank, card_holders, debit_operations, join_ter
 from debitwatch.functions.operations import is_rejected
 from debitwatch.functions.times import seconds_between
 from debitwatch.operators.card_history import BusyCards, with_previous
+from debitwatch.operators.joins import skew_join
 from debitwatch.schemas import MONEY, TERMINALS, TRANSACTIONS
-from debitwatch.storage import materialize
 
 # A card's first attempt has no predecessor and is compared with this amount.
 OPENING_AMOUNT = 1000
@@ -135,4 +135,4 @@ def with_owners(per_card: DataFrame, bank: Bank) -> DataFrame:
             F.count("*").alias("holder_rows"),
         )
     )
-    return per_card.join(materialize(owners, "owners"), "card_key")
+    return skew_join(per_card, owners, "card_key")

@@ -12,7 +12,7 @@ from debitwatch.functions.identity import card_prefix, card_trimmed, full_name
 from debitwatch.functions.operations import is_debit
 from debitwatch.functions.times import day_literal
 from debitwatch.operators.insert_only import past_the_mark, rows_to_insert
-from debitwatch.operators.joins import left_join_children, lookup
+from debitwatch.operators.joins import left_join_children, skew_join
 from debitwatch.operators.marks import Calendar
 from debitwatch.schemas import (
     ACCOUNTS,
@@ -96,12 +96,15 @@ def card_holders(tables: FeedRows, same_day: bool = False) -> DataFrame:
     """
     clients, accounts, cards = _links(tables)
     if same_day:
-        owned = clients.join(accounts, ["client_id", "batch_date"])
-        return owned.join(cards, ["account_num", "batch_date"])
+        owned = skew_join(clients, accounts, ["client_id", "batch_date"])
+        return skew_join(owned, cards, ["account_num", "batch_date"])
+    owned = skew_join(
+        clients.withColumnRenamed("batch_date", "client_since"),
+        accounts.withColumnRenamed("batch_date", "account_since"),
+        "client_id",
+    )
     return (
-        clients.withColumnRenamed("batch_date", "client_since")
-        .join(accounts.withColumnRenamed("batch_date", "account_since"), "client_id")
-        .join(cards, "account_num")
+        skew_join(owned, cards, "account_num")
         .withColumn("batch_date", F.greatest("client_since", "account_since", "batch_date"))
         .drop("client_since", "account_since")
     )
@@ -131,14 +134,14 @@ def _links(tables: FeedRows) -> tuple[DataFrame, DataFrame, DataFrame]:
 def join_terminals(operations: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add ``terminal_city``, null for an unknown terminal. Repeated terminals multiply."""
     cities = terminals.select(F.col("terminal_id").alias("terminal"), "terminal_city")
-    return operations.join(cities, "terminal", "left")
+    return skew_join(operations, cities, "terminal", "left")
 
 
 def with_current_city(operations: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the city in which each terminal was last seen. Rows never multiply."""
     latest = F.max(F.struct("batch_date", "terminal_city"))["terminal_city"]
     current = snapshots.groupBy("terminal_id").agg(latest.alias("terminal_city"))
-    return join_terminals(operations, lookup(current))
+    return join_terminals(operations, current)
 
 
 def build_mart(bank: Bank) -> DataFrame:

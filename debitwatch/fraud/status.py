@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from debitwatch.fraud import codes
 from debitwatch.fraud.mart import Bank, card_holders, debit_operations, join_terminals
 from debitwatch.functions.times import day_start, time_literal
-from debitwatch.operators.joins import lookup
+from debitwatch.operators.joins import skew_join
 from debitwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
 from debitwatch.storage import materialize
 
@@ -57,7 +57,7 @@ def mark_blacklisted(people: DataFrame, blacklist: DataFrame) -> DataFrame:
     listings = blacklist.groupBy("passport_num").agg(
         F.min("entry_dt").alias("entry_dt"), F.min("batch_date").alias("listed_on")
     )
-    return people.join(lookup(listings), "passport_num", "left")
+    return skew_join(people, listings, "passport_num", "left")
 
 
 def holders_at_risk(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
@@ -71,12 +71,8 @@ def holders_at_risk(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
 def suspicious_operations(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
     """The mart's debits that a rule catches, repeats included."""
     holders = materialize(holders_at_risk(bank, rule).drop("batch_date"), "holders")
-    caught = (
-        debit_operations(bank[TRANSACTIONS])
-        .join(holders, "card_key")
-        .where(rule(F.col("trans_date")))
-    )
-    return join_terminals(caught, bank[TERMINALS])
+    debits = skew_join(debit_operations(bank[TRANSACTIONS]), holders, "card_key")
+    return join_terminals(debits.where(rule(F.col("trans_date"))), bank[TERMINALS])
 
 
 def project_events(suspicious: DataFrame) -> DataFrame:

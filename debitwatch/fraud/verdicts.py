@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debitwatch.operators.joins import lookup
+from debitwatch.operators.joins import skew_join
 
 
 def confirmed_frauds(debits: DataFrame, reviews: DataFrame) -> DataFrame:
     """The debits whose id any review has called fraud."""
     fraud_ids = reviews.where("is_fraud").select("trans_id").distinct()
-    return debits.join(lookup(fraud_ids), "trans_id", "left_semi")
+    return skew_join(debits, fraud_ids, "trans_id", "left_semi")
 
 
 def final_verdicts(reviews: DataFrame) -> DataFrame:

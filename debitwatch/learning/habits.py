@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from debitwatch.functions.operations import is_rejected
 from debitwatch.functions.times import calendar_day
+from debitwatch.operators.joins import skew_join
 from debitwatch.session import run_together
 from debitwatch.storage import materialize
 
@@ -54,5 +55,5 @@ def with_card_habits(debits: DataFrame, history: DataFrame) -> DataFrame:
     summaries = (history.groupBy(*keys).agg(*figures) for keys, figures in profiles.items())
     stored = run_together(debits.sparkSession, (partial(materialize, s, "habits") for s in summaries))
     for keys, summary in zip(profiles, stored, strict=True):
-        described = described.join(summary, list(keys), "left")
+        described = skew_join(described, summary, keys, "left")
     return described.withColumn("day_part_debits", F.get("day_part_debits", F.col("day_part")))

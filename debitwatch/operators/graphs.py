@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debitwatch.operators.joins import lookup, union_all
+from debitwatch.operators.joins import skew_join, union_all
 from debitwatch.storage import materialize, materialize_counting
 
 
@@ -23,7 +23,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). A chain of n members takes about log n iterations.
     """
     hubs = memberships.groupBy("link").agg(F.min("member").alias("low"))
-    spokes = memberships.join(lookup(hubs), "link").select(F.col("member").alias("high"), "low")
+    spokes = skew_join(memberships, hubs, "link").select(F.col("member").alias("high"), "low")
     edges = materialize(spokes.where(F.col("high") != F.col("low")).distinct(), "edges")
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
@@ -33,7 +33,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to its least neighbour instead."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    rewired = edges.join(lookup(least), "low", "left")
+    rewired = skew_join(edges, least, "low", "left")
     return rewired.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
@@ -41,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    rewired = edges.join(lookup(least), "high")
+    rewired = skew_join(edges, least, "high")
     return rewired.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -60,18 +60,15 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     more than one.
     """
     shared = memberships.groupBy("link").count().where(F.col("count") > 1)
-    bridges = materialize(memberships.join(lookup(shared), "link", "left_semi"), "bridges")
+    bridges = materialize(skew_join(memberships, shared, "link", "left_semi"), "bridges")
     start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
     levels = [materialize(start, "level")]
     nearest = F.min("source").alias("source")
     for hops in count(1):
         crossed = bridges.join(levels[-1], "member").groupBy("link").agg(nearest)
-        reached = (
-            bridges.join(union_all(levels[-2:]), "member", "left_anti")
-            .join(lookup(crossed), "link")
-            .groupBy("member")
-            .agg(F.lit(hops).alias("hops"), nearest)
-        )
+        ahead = bridges.join(union_all(levels[-2:]), "member", "left_anti")
+        offers = skew_join(ahead, crossed, "link")
+        reached = offers.groupBy("member").agg(F.lit(hops).alias("hops"), nearest)
         level, size = materialize_counting(reached, "level")
         if not size:
             return union_all(levels)
@@ -90,6 +87,6 @@ def spread_scores(memberships: DataFrame, restart: float, iterations: int) -> Da
     for _ in range(iterations - 1):
         links = scored.groupBy("link").agg(F.avg("score").alias("score"))
         mixed = restart * F.max("base") + (1 - restart) * F.avg("score")
-        members = edges.join(lookup(links), "link").groupBy("member").agg(mixed.alias("score"))
-        scored = edges.drop("base").join(lookup(members), "member")
+        members = skew_join(edges, links, "link").groupBy("member").agg(mixed.alias("score"))
+        scored = skew_join(edges.drop("base"), members, "member")
     return scored.groupBy("link").agg(F.count("*").alias("members"), F.avg("score").alias("score"))

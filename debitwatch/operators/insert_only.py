@@ -33,18 +33,19 @@ def unseen_keys(rows: DataFrame, key: str, stored: DataFrame | None = None) -> D
     This equals an anti join against the growing table, day after day: every row of a key's first
     batch passes, and so does every row without a key.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    sightings = keyed.select(key, "batch_date", F.lit(False).alias("is_stored"))
+    sightings = rows.select(key, "batch_date", F.lit(False).alias("is_stored"))
     if stored is not None:
         known = stored.select(key, F.lit(True).alias("is_stored"))
         sightings = sightings.unionByName(known, allowMissingColumns=True)
-    first_batches = (
-        sightings.groupBy(key)
-        .agg(F.min("batch_date").alias("batch_date"), F.max("is_stored").alias("is_stored"))
+    # The null key counts as another key in every batch.
+    batch_of_null = F.when(F.col(key).isNull(), F.col("batch_date"))
+    debuts = (
+        sightings.groupBy(F.col(key).alias("new_key"), batch_of_null)
+        .agg(F.min("batch_date").alias("first_batch"), F.max("is_stored").alias("is_stored"))
         .where(~F.col("is_stored"))
     )
-    firsts = keyed.join(first_batches, [key, "batch_date"], "left_semi")
-    return rows.where(F.col(key).isNull()).unionByName(firsts)
+    is_debut = F.col(key).eqNullSafe(F.col("new_key")) & (F.col("batch_date") == F.col("first_batch"))
+    return rows.join(debuts, is_debut, "left_semi")
 
 
 def stamp_audit(rows: DataFrame, created: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def lookup(aggregated: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with many rows on the key that it was grouped by.
+def skew_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi join whose hot keys adaptive execution is free to split over many tasks.
 
-    Adaptive execution splits a skewed join partition only if both sides come straight from a
-    shuffle. An aggregate is already partitioned by its key, so the join would reuse that and
-    send the hot key to one task. Small aggregates are still broadcast.
+    Spark splits a skewed join only if both sides come straight from a shuffle and no later step
+    counts on the join's partitioning, which an aggregate by the same key before or after it
+    spoils. With the key's hash as a further join key, no other step shares that partitioning.
+    A side that Spark measures to be small is broadcast as usual.
     """
-    return aggregated.hint("rebalance")
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
@@ -49,5 +54,5 @@ def left_join_children(parents: DataFrame, children: DataFrame, on: str) -> Data
     Spark can neither broadcast the left side of a left join nor split its right side. An inner
     join allows both, and the childless parents are added from the distinct keys of the children.
     """
-    childless = parents.join(lookup(children.select(on).distinct()), on, "left_anti")
+    childless = skew_join(parents, children.select(on).distinct(), on, "left_anti")
     return parents.join(children, on).unionByName(childless, allowMissingColumns=True)

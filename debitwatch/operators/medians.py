@@ -11,31 +11,32 @@ from pyspark.sql import functions as F
 _BANDS_PER_LOG_UNIT = 256
 
 
-def lower_medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """One row per group with the median of a non-negative value. Keys and values are not null.
+def lower_medians(tally: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """One row per group with the median of a non-negative value, and the group's ``count``.
 
-    No group is sorted or collected. A histogram tells in which narrow band of values the median
-    lies, and only that band's distinct values are put in order. ``rows`` are read twice.
+    Each row of ``tally`` stands for ``count`` occurrences, and has no null key or value. No group
+    is sorted or collected: a histogram tells in which narrow band of values the median lies, and
+    only that band's distinct values are put in order. The tally is read twice.
     """
-    banded = rows.select(
-        *keys, value.alias(name), F.floor(F.log1p(value) * _BANDS_PER_LOG_UNIT).alias("band")
-    )
-    group = Window.partitionBy(*keys)
-    below_band = F.sum("count").over(group.orderBy("band")) - F.col("count")
+    band = F.floor(F.log1p(value) * _BANDS_PER_LOG_UNIT)
+    banded = tally.select(*keys, value.alias(name), band.alias("band"), "count")
+    size, group = F.sum("count").alias("size"), Window.partitionBy(*keys)
+    below_band = F.sum("size").over(group.orderBy("band")) - F.col("size")
     middle_bands = (
         banded.groupBy(*keys, "band")
-        .count()
-        .withColumn("rank_in_band", _middle_rank(F.sum("count").over(group)) - below_band)
-        .where(F.col("rank_in_band").between(1, F.col("count")))
-        .drop("count")
+        .agg(size)
+        .withColumn("count", F.sum("size").over(group))
+        .withColumn("rank_in_band", _middle_rank(F.col("count")) - below_band)
+        .where(F.col("rank_in_band").between(1, F.col("size")))
+        .drop("size")
     )
     return (
         banded.groupBy(*keys, "band", name)
-        .count()
+        .agg(size)
         .join(middle_bands, [*keys, "band"])
-        .withColumn("rank", F.sum("count").over(Window.partitionBy(*keys, "band").orderBy(name)))
-        .where((F.col("rank") - F.col("rank_in_band")).between(0, F.col("count") - 1))
-        .select(*keys, name)
+        .withColumn("rank", F.sum("size").over(Window.partitionBy(*keys, "band").orderBy(name)))
+        .where((F.col("rank") - F.col("rank_in_band")).between(0, F.col("size") - 1))
+        .select(*keys, name, "count")
     )
 
 

@@ -79,10 +79,20 @@ def key_conflicts(snapshots: DataFrame, feed: Feed) -> DataFrame:
 
 
 def orphans(children: DataFrame, link: Column, parents: DataFrame, key: Column) -> DataFrame:
-    """The values of ``link`` that no parent of the same batch has as its key, with their rows."""
-    links = children.groupBy("batch_date", link.alias("missing_value"))
-    keys = parents.select("batch_date", key.alias("missing_value")).distinct()
-    return links.agg(F.count("*").alias("row_count")).join(keys, keys.columns, "left_anti")
+    """The values of ``link`` that no parent of the same batch has as its key, with their rows.
+
+    Both sides meet in one aggregate. Spark would run an anti join ahead of the counting, and so
+    shuffle every child row.
+    """
+    links = children.select("batch_date", link.alias("missing_value"), F.lit(False).alias("is_parent"))
+    keys = parents.where(key.isNotNull()).select("batch_date", key, F.lit(True))
+    return (
+        links.union(keys)
+        .groupBy("batch_date", "missing_value")
+        .agg(F.count("*").alias("row_count"), F.max("is_parent").alias("has_parent"))
+        .where(~F.col("has_parent"))
+        .drop("has_parent")
+    )
 
 
 def stale_values(snapshots: DataFrame, feed: Feed) -> DataFrame:

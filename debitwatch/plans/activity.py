@@ -179,7 +179,8 @@ def city_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("card_key").alias("card_count"),
         F.count_if(F.col("gap") <= HOUR).alias("within_hour_count"),
     )
-    return counts.join(lower_medians(moves, route, F.col("gap"), "median_gap"), route)
+    medians = lower_medians(moves.withColumn("count", F.lit(1)), route, F.col("gap"), "median_gap")
+    return counts.join(medians.drop("count"), route)
 
 
 def amount_outliers(
@@ -208,12 +209,13 @@ def amount_outliers(
 
 
 def _measure_busy_cards(debits: DataFrame) -> DataFrame:
+    """Busy cards are limited in number, so figures with one row for each can be broadcast."""
     card = ["card_key"]
-    medians = lower_medians(debits, card, F.col("amt"), "median_amt")
-    centres = materialize(medians.join(debits.groupBy(*card).count(), card), "medians")
-    centred = debits.join(centres, card)
-    spreads = lower_medians(centred, card, _distance_from_median(), "spread")
-    return centred.join(materialize(spreads, "spreads"), card)
+    amounts = materialize(debits.groupBy(*card, "amt").count(), "busy-amounts")
+    medians = materialize(lower_medians(amounts, card, F.col("amt"), "median_amt"), "medians")
+    centred = amounts.join(F.broadcast(medians.drop("count")), card)
+    spreads = lower_medians(centred, [*card, "median_amt"], _distance_from_median(), "spread")
+    return debits.join(F.broadcast(materialize(spreads, "spreads")), card)
 
 
 def _distance_from_median() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debitwatch.functions.identity import card_prefix, card_trimmed
-from debitwatch.operators.joins import union_all
+from debitwatch.operators.joins import skew_join, union_all
 from debitwatch.operators.validation import (
     key_conflicts,
     orphans,
@@ -72,7 +72,7 @@ def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("collision")
     )
     return (
-        transactions.join(materialize(repeated, "repeated-ids"), "trans_id", "left_semi")
+        skew_join(transactions, materialize(repeated, "repeated-ids"), "trans_id", "left_semi")
         .groupBy(*TRANSACTIONS.schema.names)
         .agg(
             F.count("*").alias("rows"),

@@ -12,6 +12,7 @@ from debitwatch.fraud.behaviour import ATTEMPT_KEY, NO_TIME_LIMITS, BehaviourRul
 from debitwatch.fraud.mart import card_holders
 from debitwatch.fraud.probing import probing_runs
 from debitwatch.functions.times import calendar_day, day_start
+from debitwatch.operators.joins import skew_join
 from debitwatch.operators.numbering import number_rows
 from debitwatch.plans.common import MART_FEEDS, card_number, delivered_debits, loaded_bank
 from debitwatch.schemas import ALL_FEEDS, BLACKLIST, MASTER_FEEDS
@@ -80,10 +81,10 @@ def point_in_time_status_events(spark: SparkSession, data_dir: str) -> DataFrame
         .when(status.expired_passport(time), "passport_expired")
         .when(time >= day_start("entry_dt"), "passport_listed")
     )
+    debits = delivered_debits(spark, data_dir).withColumn("batch_date", calendar_day("trans_date"))
     return (
-        delivered_debits(spark, data_dir)
-        .withColumns({"batch_date": calendar_day("trans_date"), "card_num": F.col("card_key")})
-        .join(materialize(at_risk, "holders"), ["card_key", "batch_date"])
+        skew_join(debits, materialize(at_risk, "holders"), ["card_key", "batch_date"])
+        .withColumnRenamed("card_key", "card_num")
         .select(*_DEBIT_COLUMNS, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
         .distinct()

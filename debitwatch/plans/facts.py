@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from debitwatch.functions.operations import total
 from debitwatch.functions.times import day_start, seconds_between
-from debitwatch.operators.joins import lookup, narrow_to
+from debitwatch.operators.joins import narrow_to, skew_join
 from debitwatch.operators.marks import Calendar
 from debitwatch.operators.snapshots import latest_batch
 from debitwatch.plans.common import shown_mark
@@ -113,14 +113,11 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("id_since") < F.col("batch_date"), "changed")
         .otherwise("lost")
     )
-    return (
-        dropped.join(versions, content == F.col("content"))
-        .join(lookup(ids), "trans_id", "left")
-        .select(
-            *transactions.columns,
-            seconds_between(F.col("trans_date"), calendar.old_mark()).alias("seconds_behind"),
-            reason.alias("reason"),
-        )
+    traced = skew_join(dropped.join(versions, content == F.col("content")), ids, "trans_id", "left")
+    return traced.select(
+        *transactions.columns,
+        seconds_between(F.col("trans_date"), calendar.old_mark()).alias("seconds_behind"),
+        reason.alias("reason"),
     )
 
 

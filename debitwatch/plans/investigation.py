@@ -12,7 +12,7 @@ from debitwatch.fraud.status import mark_blacklisted
 from debitwatch.fraud.verdicts import confirmed_frauds
 from debitwatch.functions.operations import is_rejected, is_successful, is_true, total
 from debitwatch.functions.times import calendar_day, day_literal
-from debitwatch.operators.joins import lookup
+from debitwatch.operators.joins import skew_join
 from debitwatch.operators.snapshots import batch_dates, latest_batch
 from debitwatch.plans.common import delivered_debits
 from debitwatch.plans.evidence import status_events
@@ -97,7 +97,7 @@ def shared_passports(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     shared = (
-        clients.join(lookup(several), "passport_num", "left_semi")
+        skew_join(clients, several, "passport_num", "left_semi")
         .groupBy("passport_num")
         .agg(
             _sorted_set("client_id").alias("client_ids"),
@@ -156,8 +156,8 @@ def compromised_terminals(
     time, defrauded_at = F.col("trans_date"), F.col("defrauded_at")
     shortly_before = is_true((time < defrauded_at) & (time >= defrauded_at - F.lit(look_back)))
     return (
-        debits.where(F.col("terminal").isNotNull())
-        .join(materialize(victims, "victims"), "card_key", "left")
+        skew_join(debits, materialize(victims, "victims"), "card_key", "left")
+        .where(F.col("terminal").isNotNull())
         .groupBy("terminal", "card_key")
         .agg(F.max(shortly_before).alias("points_here"))
         .groupBy("terminal")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from debitwatch.fraud.status import mark_blacklisted
 from debitwatch.fraud.verdicts import confirmed_frauds
 from debitwatch.operators.graphs import connected_groups, nearest_sources, spread_scores
-from debitwatch.operators.joins import lookup
+from debitwatch.operators.joins import skew_join
 from debitwatch.plans.common import delivered_debits
 from debitwatch.schemas import BLACKLIST, CLIENTS
 from debitwatch.sources.deliveries import read_feed, read_reviews
@@ -29,7 +29,7 @@ def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = clients.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_if("is_listed").alias("listed_clients")
     )
-    return clients.join(lookup(groups), "group_id").select(
+    return skew_join(clients, groups, "group_id").select(
         F.col("member").alias("client_id"), *groups.columns
     )
 
@@ -71,11 +71,6 @@ def terminal_risk_propagation(
     debits = delivered_debits(spark, data_dir).where(F.col("terminal").isNotNull())
     frauds = confirmed_frauds(debits, read_reviews(spark, data_dir))
     defrauded = frauds.select("card_key", F.lit(1.0).alias("base")).distinct()
-    uses = (
-        debits.select("card_key", "terminal")
-        .distinct()
-        .join(lookup(defrauded), "card_key", "left")
-        .fillna(0.0)
-        .toDF("member", "link", "base")
-    )
+    uses = skew_join(debits.select("card_key", "terminal").distinct(), defrauded, "card_key", "left")
+    uses = uses.fillna(0.0).toDF("member", "link", "base")
     return spread_scores(uses, restart, iterations).toDF("terminal", "card_count", "risk")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from debitwatch.functions.times import parse_day
-from debitwatch.operators.joins import lookup, union_all
+from debitwatch.operators.joins import skew_join, union_all
 from debitwatch.schemas import BLACKLIST, LINES_SCHEMA, TERMINALS, TRANSACTIONS, Feed
 from debitwatch.storage import materialize
 
@@ -98,7 +98,7 @@ def scan_text_files(spark: SparkSession, inbox_dir: str) -> DataFrame:
         .withColumn("shift", F.sum("lines").over(splits_so_far) - F.col("last_place"))
     )
     return (
-        lines.join(lookup(shifts), ["file_path", "split_start"])
+        skew_join(lines, shifts, ["file_path", "split_start"])
         .withColumn("line_no", F.col("place") + F.col("shift"))
         .select(*LINES_SCHEMA.names)
     )

@@ -13,6 +13,7 @@ from debitwatch.fraud.status import classify_status, mark_blacklisted
 from debitwatch.functions.operations import is_true, total
 from debitwatch.functions.times import OPEN_END, day_literal
 from debitwatch.operators.card_history import BusyCards, with_previous
+from debitwatch.operators.joins import skew_join
 from debitwatch.schemas import (
     BLACKLIST,
     COUNT,
@@ -124,7 +125,8 @@ def _in_time(debits: DataFrame, remembered: DataFrame) -> DataFrame:
         .where(F.col("earliest") <= F.col("card_mark"))
         .select("card_key", "batch_date", "card_mark")
     )
-    marked = debits.join(materialize(overtaken_days, "marks"), ["card_key", "batch_date"], "left")
+    marks = materialize(overtaken_days, "card-marks")
+    marked = skew_join(debits, marks, ["card_key", "batch_date"], "left")
     return marked.where(~is_true(F.col("trans_date") <= F.col("card_mark")))
 
 
@@ -142,7 +144,8 @@ def blacklist_hits(site: Site) -> DataFrame:
     """
     hits = site.table("blacklist_hits", _HITS)
     holders = card_holders(read_current_masters(site.spark, site.data_dir))
-    passports = holders.select("card_key", F.col("passport_num").alias("held")).distinct()
+    held = holders.select("card_key", F.col("passport_num").alias("held"))
+    passports = materialize(held.distinct(), "card-passports")
 
     def match(state: DataFrame, epoch: int) -> None:
         matched = (

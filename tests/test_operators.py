@@ -40,7 +40,8 @@ def test_both_medians_are_the_lower_middle_value(spark):
     rows = spark.createDataFrame(pairs, "key string, amt decimal(18, 2)")
     expected = Counter((key, statistics.median_low(values)) for key, values in amounts.items())
     by_sorting = with_lower_median(rows, ["key"], F.col("amt"), "median").drop("amt").distinct()
-    assert rows_of(lower_medians(rows, ["key"], F.col("amt"), "median")) == expected
+    by_bands = lower_medians(rows.groupBy("key", "amt").count(), ["key"], F.col("amt"), "median")
+    assert rows_of(by_bands, "key", "median") == expected
     assert rows_of(by_sorting) == expected
 
 
