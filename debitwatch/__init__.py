@@ -1,3 +1 @@
 """A bank's card warehouse and fraud report, as PySpark jobs."""
-
-__version__ = "0.1.0"

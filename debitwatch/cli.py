@@ -15,10 +15,10 @@ from debitwatch.plans.catalog import JOBS, STREAMS
 from debitwatch.session import build_session
 from debitwatch.sources.database import URL_VARIABLE, Database, read_master_tables
 from debitwatch.sources.deliveries import read_current_masters
-from debitwatch.sources.inbox import scan_text_files, scan_workbook_files
+from debitwatch.sources.inbox import Inbox
 from debitwatch.streaming.site import Site
 from debitwatch.warehouse.inbox_load import load_inbox
-from debitwatch.warehouse.loader import INSERT_ONLY, SCD1, UPSERT, Loader
+from debitwatch.warehouse.loader import INSERT_ONLY, SCD1, UPSERT, Loader, OverlongValueError
 from debitwatch.warehouse.store import OutOfOrderError, Warehouse
 
 MODES = {"insert-only": INSERT_ONLY, "upsert": UPSERT, "scd1": SCD1}
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.command(options)
     except UsageError as error:
         parser.error(str(error))
-    except OutOfOrderError as error:
+    except (OutOfOrderError, OverlongValueError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -61,16 +61,16 @@ def _run_nightly(options: argparse.Namespace) -> None:
     if not options.masters and URL_VARIABLE not in os.environ:
         raise UsageError(f"give --masters, or name the bank's database in {URL_VARIABLE}")
     spark = build_session()
-    loader = Loader(Warehouse(spark, options.warehouse), mode=MODES[options.mode])
+    warehouse = Warehouse(spark, options.warehouse)
+    loader = Loader(warehouse, mode=MODES[options.mode], strict_lengths=options.strict_lengths)
     if options.masters:
         masters = read_current_masters(spark, options.masters)
     else:
         masters = read_master_tables(spark, Database.from_environment(options.database_schema))
     if options.replay_from:
         loader.reopen(options.replay_from)
-    lines = scan_text_files(spark, options.inbox)
-    load_inbox(loader, lines, scan_workbook_files(spark, options.inbox), masters)
-    _hand_over(loader.warehouse.read(loader.mode.report), options)
+    load_inbox(loader, Inbox.of_folder(spark, options.inbox), masters)
+    _hand_over(warehouse.read(loader.mode.report), options)
 
 
 def _run_stream(options: argparse.Namespace) -> None:
@@ -97,6 +97,7 @@ def _build_parser() -> argparse.ArgumentParser:
     nightly.add_argument("--masters", help="a folder of Parquet extracts, in place of the database")
     nightly.add_argument("--database-schema", help="the schema that holds the bank's tables")
     nightly.add_argument("--replay-from", type=date.fromisoformat, help="load again from this day")
+    nightly.add_argument("--strict-lengths", action="store_true", help="fail on over-long text")
     nightly.set_defaults(command=_run_nightly)
 
     run = commands.add_parser("run", help="run a job on a folder of input tables")

@@ -16,20 +16,28 @@ from debitwatch.operators.card_history import BusyCards, across_pieces, within_p
 _TIE_BREAKS = ("trans_id", "amt", "oper_result")
 
 
-def probing_runs(
-    debits: DataFrame, min_rejections: int = 2, busy: BusyCards | None = None
-) -> DataFrame:
+def probing_runs(debits: DataFrame, min_rejections: int = 2) -> DataFrame:
     """One row per accepted debit that ends a chain with enough rejections.
 
-    The row also tells how many there were, and the time and amount of the first. Repeated debits
-    count once. ``busy`` names the busy cards if they are known already.
+    The row also tells their ``reject_count``, and the ``first_date`` and ``first_amt`` of the
+    chain. Repeated debits count once.
     """
-    rows = debits.dropna(subset=["trans_date", "amt"]).select("card_key", "trans_date", *_TIE_BREAKS)
+    is_run = is_successful() & (F.col("length") > min_rejections)
+    is_edge = F.col("opens_piece") | F.col("closes_piece")
+    within_pieces = _join_chains(_chains_of_one(debits), within_piece(_TIE_BREAKS), F.lit(True))
+    candidates = within_pieces.where(is_run | is_edge)
+    chains = _join_chains(candidates, across_pieces(is_edge), F.col("opens_piece"))
+    return chains.where(is_run).withColumn("reject_count", F.col("length") - 1)
+
+
+def _chains_of_one(debits: DataFrame) -> DataFrame:
+    comparable = debits.dropna(subset=["trans_date", "amt"])
+    rows = comparable.select("card_key", "trans_date", *_TIE_BREAKS)
+    pieces = BusyCards.find(debits).cut(rows, DataFrame.distinct)
     inside = within_piece(_TIE_BREAKS)
     is_cut = F.col("piece").isNotNull()
     position = F.row_number().over(inside)
-    singles = (busy or BusyCards.find(debits)).cut(rows, DataFrame.distinct)
-    singles = singles.withColumns(
+    return pieces.withColumns(
         {
             "position": position,
             "length": F.lit(1),
@@ -39,19 +47,9 @@ def probing_runs(
             "closes_piece": is_cut & F.lead("piece").over(inside).isNull(),
         }
     )
-    is_run = is_successful() & (F.col("length") > min_rejections)
-    is_edge = F.col("opens_piece") | F.col("closes_piece")
-    candidates = _join_chains(singles.withColumn("adjoins", F.lit(True)), inside)
-    candidates = candidates.where(is_run | is_edge).withColumn("adjoins", F.col("opens_piece"))
-    return (
-        _join_chains(candidates, across_pieces(is_edge))
-        .where(is_run)
-        .withColumn("reject_count", F.col("length") - 1)
-        .select("card_key", "trans_date", "trans_id", "amt", "reject_count", "first_date", "first_amt")
-    )
 
 
-def _join_chains(chains: DataFrame, in_order: WindowSpec) -> DataFrame:
+def _join_chains(chains: DataFrame, in_order: WindowSpec, adjoins: Column) -> DataFrame:
     """Join each chain to the one before it where it continues that one.
 
     A chain is the row of its last debit, with its ``length`` and the facts about its first debit.
@@ -61,7 +59,7 @@ def _join_chains(chains: DataFrame, in_order: WindowSpec) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     linked = chains.withColumns(
         {
-            "continues": is_true(F.col("adjoins") & F.lag(is_rejected()).over(in_order) & falls),
+            "continues": is_true(adjoins & F.lag(is_rejected()).over(in_order) & falls),
             "debits_so_far": F.sum("length").over(so_far),
         }
     )

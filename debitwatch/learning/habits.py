@@ -1,7 +1,12 @@
-"""How each card is normally used, as counts and averages that single debits are compared with."""
+"""How each card is normally used, as counts and averages that single debits are compared with.
+
+Every habit is a partial aggregate that is joined back, never a window over a whole card.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -20,40 +25,62 @@ DAY_PARTS = 24 // HOURS_PER_DAY_PART
 STABLE_DIGITS = 6
 
 
+@dataclass(frozen=True)
+class Habit:
+    """Figures over the debits that agree in some keys."""
+
+    keys: Sequence[str]
+    figures: Sequence[Column]
+
+
 def log_amount() -> Column:
     """The natural logarithm of a positive amount; null for any other."""
     return F.when(F.col("amt") > 0, F.log("amt"))
 
 
-def with_card_habits(debits: DataFrame, history: DataFrame) -> DataFrame:
-    """Add to each debit what the history says about its card. Both carry ``terminal_city``.
-
-    Adds ``card_debits``, with the mean and deviation of their log amounts; ``city_debits`` and
-    ``day_part_debits``, those in the debit's city and quarter of the day; and ``visit_debits`` and
-    ``visit_rejections``, those at its terminal on its day. Each is null where the debit's card,
-    city, time or terminal is. All come from partial aggregates, never from a window per card.
-    """
-    derived = {
-        "trans_day": calendar_day("trans_date"),
-        "day_part": F.floor(F.hour("trans_date") / HOURS_PER_DAY_PART).cast("int"),
-    }
-    by_day_part = F.array(*(F.count_if(F.col("day_part") == part) for part in range(DAY_PARTS)))
-    profiles = {
-        ("card_key",): [
-            F.count("*").alias("card_debits"),
-            F.round(F.avg(log_amount()), STABLE_DIGITS).alias("mean_log_amt"),
-            F.round(F.stddev_pop(log_amount()), STABLE_DIGITS).alias("stddev_log_amt"),
-            by_day_part.alias("day_part_debits"),
-        ],
-        ("card_key", "terminal_city"): [F.count("*").alias("city_debits")],
-        ("card_key", "terminal", "trans_day"): [
-            F.count("*").alias("visit_debits"),
-            F.count_if(is_rejected()).alias("visit_rejections"),
-        ],
-    }
-    history, described = history.withColumns(derived), debits.withColumns(derived)
-    summaries = (history.groupBy(*keys).agg(*figures) for keys, figures in profiles.items())
-    stored = run_together(debits.sparkSession, (partial(materialize, s, "habits") for s in summaries))
-    for keys, summary in zip(profiles, stored, strict=True):
-        described = skew_join(described, summary, keys, "left")
-    return described.withColumn("day_part_debits", F.get("day_part_debits", F.col("day_part")))
+def overall_use() -> Habit:
+    """A card's debits: how many, how large, and how many in each quarter of the day."""
+    by_day_part = F.array(*(F.count_if(_day_part() == part) for part in range(DAY_PARTS)))
+    figures = [
+        F.count("*").alias("card_debits"),
+        F.round(F.avg(log_amount()), STABLE_DIGITS).alias("mean_log_amt"),
+        F.round(F.stddev_pop(log_amount()), STABLE_DIGITS).alias("stddev_log_amt"),
+        by_day_part.alias("debits_by_day_part"),
+    ]
+    return Habit(["card_key"], figures)
+
+
+def use_by_city() -> Habit:
+    """A card's debits in one city."""
+    return Habit(["card_key", "terminal_city"], [F.count("*").alias("city_debits")])
+
+
+def use_by_visit() -> Habit:
+    """A card's debits and rejections at one terminal on one day."""
+    rejections = F.count_if(is_rejected()).alias("visit_rejections")
+    figures = [F.count("*").alias("visit_debits"), rejections]
+    return Habit(["card_key", "terminal", "trans_day"], figures)
+
+
+def day_part_debits() -> Column:
+    """From ``overall_use``, the card's debits in the same quarter of the day as this one."""
+    return F.get("debits_by_day_part", _day_part())
+
+
+def with_habits(debits: DataFrame, history: DataFrame, *habits: Habit) -> DataFrame:
+    """Add to each debit the habits' figures from the history; null where one of its keys is."""
+    day = {"trans_day": calendar_day("trans_date")}
+
+    def summarize(habit: Habit) -> DataFrame:
+        alike = history.withColumns(day).groupBy(*habit.keys)
+        return materialize(alike.agg(*habit.figures), "habit")
+
+    summaries = run_together(debits.sparkSession, (partial(summarize, habit) for habit in habits))
+    described = debits.withColumns(day)
+    for habit, summary in zip(habits, summaries, strict=True):
+        described = skew_join(described, summary, habit.keys, "left")
+    return described
+
+
+def _day_part() -> Column:
+    return (F.hour("trans_date") / HOURS_PER_DAY_PART).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debitwatch.functions.operations import WITHDRAW, is_rejected
-from debitwatch.learning.habits import STABLE_DIGITS, log_amount, with_card_habits
+from debitwatch.learning import habits
 
 _RIDGE_PENALTY = 1e-3
 _MAX_AMOUNT_EXCESS = 4.0
@@ -18,7 +18,7 @@ _QUALITY_DIGITS = 4
 
 def _features() -> dict[str, Column]:
     hour, card_debits = F.hour("trans_date"), F.col("card_debits")
-    excess = log_amount() - F.col("mean_log_amt")
+    excess = habits.log_amount() - F.col("mean_log_amt")
     city_share = F.col("city_debits") / card_debits
     return {
         "is_night": hour < 6,
@@ -29,7 +29,7 @@ def _features() -> dict[str, Column]:
         "card_activity": F.log(card_debits),
         "city_rarity": 1 - city_share,
         "is_away": city_share < 0.5,
-        "day_part_rarity": 1 - F.col("day_part_debits") / card_debits,
+        "day_part_rarity": 1 - habits.day_part_debits() / card_debits,
         "visit_repeats": 1 - 1 / F.col("visit_debits"),
         "repeats_away": (1 - city_share) * (1 - 1 / F.col("visit_debits")),
         "visit_reject_share": F.col("visit_rejections") / F.col("visit_debits"),
@@ -39,7 +39,8 @@ def _features() -> dict[str, Column]:
 def describe_debits(debits: DataFrame, history: DataFrame, *kept: str) -> DataFrame:
     """The columns ``kept``, and the model's features of each debit. An unknown feature is 0."""
     features = (F.coalesce(c.cast("double"), F.lit(0.0)).alias(n) for n, c in _features().items())
-    return with_card_habits(debits, history).select(*kept, *features)
+    known = (habits.overall_use(), habits.use_by_city(), habits.use_by_visit())
+    return habits.with_habits(debits, history, *known).select(*kept, *features)
 
 
 def train(labelled: DataFrame) -> PipelineModel:
@@ -60,7 +61,7 @@ def train(labelled: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, described: DataFrame) -> DataFrame:
     """Add ``score``, from 0 to 1, to described debits."""
-    return model.transform(described).withColumn("score", F.round("score", STABLE_DIGITS))
+    return model.transform(described).withColumn("score", F.round("score", habits.STABLE_DIGITS))
 
 
 def quality(scored: DataFrame) -> DataFrame:

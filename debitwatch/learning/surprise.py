@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debitwatch.learning.habits import DAY_PARTS, log_amount, with_card_habits
+from debitwatch.learning import habits
+from debitwatch.schemas import MONEY
 
 _IMAGINED_DEBITS = 2.0
 _NEUTRAL_LOG_VARIANCE = 1.0
@@ -18,25 +19,29 @@ _NEUTRAL_CITY_SHARE = 0.25
 _SHOWN_DIGITS = 3
 
 
-def with_surprise(debits: DataFrame) -> DataFrame:
-    """Add ``surprise``, its three parts, the card's ``usual_amt`` and the ``main_reason``."""
-    parts = {
+def surprising_debits(debits: DataFrame, min_surprise: float) -> DataFrame:
+    """The debits with at least a given ``surprise``, measured against all the debits.
+
+    Adds that figure and its three parts, the ``main_reason``, and the card's ``usual_amt``.
+    """
+    reasons = {
         "amount": _amount_surprise(),
-        "city": _rarity("city_debits", _NEUTRAL_CITY_SHARE),
-        "time": _rarity("day_part_debits", 1 / DAY_PARTS),
+        "city": _rarity(F.col("city_debits"), _NEUTRAL_CITY_SHARE),
+        "time": _rarity(habits.day_part_debits(), 1 / habits.DAY_PARTS),
     }
-    shown = {reason: f"{reason}_surprise" for reason in parts}
-    ranked = (F.struct(F.col(shown[r]).alias("size"), F.lit(r).alias("reason")) for r in parts)
+    parts = {f"{reason}_surprise": F.coalesce(size, F.lit(0.0)) for reason, size in reasons.items()}
+    ranked = (
+        F.struct(F.col(f"{reason}_surprise").alias("size"), F.lit(reason).alias("name"))
+        for reason in reasons
+    )
     return (
-        with_card_habits(debits, debits)
-        .withColumns({shown[r]: F.round(F.coalesce(parts[r], F.lit(0.0)), _SHOWN_DIGITS) for r in parts})
-        .withColumns(
-            {
-                "surprise": F.round(sum(map(F.col, shown.values())), _SHOWN_DIGITS),
-                "main_reason": F.greatest(*ranked)["reason"],
-                "usual_amt": F.round(F.exp("mean_log_amt"), 2),
-            }
-        )
+        habits.with_habits(debits, debits, habits.overall_use(), habits.use_by_city())
+        .withColumns(parts)
+        .withColumn("surprise", sum(map(F.col, parts)))
+        .where(F.col("surprise") >= min_surprise)
+        .withColumns({name: F.round(name, _SHOWN_DIGITS) for name in ("surprise", *parts)})
+        .withColumn("main_reason", F.greatest(*ranked)["name"])
+        .withColumn("usual_amt", F.exp("mean_log_amt").try_cast(MONEY))
     )
 
 
@@ -44,11 +49,11 @@ def _amount_surprise() -> Column:
     """Log amounts are taken to be normal. Only an amount above the usual one is surprising."""
     debits = F.col("card_debits")
     squares = debits * F.col("stddev_log_amt") ** 2 + _IMAGINED_DEBITS * _NEUTRAL_LOG_VARIANCE
-    excess = F.greatest(log_amount() - F.col("mean_log_amt"), F.lit(0.0))
+    excess = F.greatest(habits.log_amount() - F.col("mean_log_amt"), F.lit(0.0))
     return excess**2 / (2 * squares / (debits + _IMAGINED_DEBITS))
 
 
-def _rarity(alike: str, neutral_share: float) -> Column:
+def _rarity(alike: Column, neutral_share: float) -> Column:
     """From the share of the card's other debits that are like this one."""
-    others_alike = F.col(alike) - 1 + _IMAGINED_DEBITS * neutral_share
+    others_alike = alike - 1 + _IMAGINED_DEBITS * neutral_share
     return -F.log(others_alike / (F.col("card_debits") - 1 + _IMAGINED_DEBITS))

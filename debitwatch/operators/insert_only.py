@@ -44,8 +44,8 @@ def unseen_keys(rows: DataFrame, key: str, stored: DataFrame | None = None) -> D
         .agg(F.min("batch_date").alias("first_batch"), F.max("is_stored").alias("is_stored"))
         .where(~F.col("is_stored"))
     )
-    is_debut = F.col(key).eqNullSafe(F.col("new_key")) & (F.col("batch_date") == F.col("first_batch"))
-    return rows.join(debuts, is_debut, "left_semi")
+    same_key = F.col(key).eqNullSafe(F.col("new_key"))
+    return rows.join(debuts, same_key & (F.col("batch_date") == F.col("first_batch")), "left_semi")
 
 
 def stamp_audit(rows: DataFrame, created: Column) -> DataFrame:

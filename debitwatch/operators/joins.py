@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ _BYTES_PER_HASHED_ROW = 48
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping repeats."""
-    return reduce(DataFrame.unionByName, frames)
+    """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def skew_join(
@@ -55,4 +55,4 @@ def left_join_children(parents: DataFrame, children: DataFrame, on: str) -> Data
     join allows both, and the childless parents are added from the distinct keys of the children.
     """
     childless = skew_join(parents, children.select(on).distinct(), on, "left_anti")
-    return parents.join(children, on).unionByName(childless, allowMissingColumns=True)
+    return union_all([parents.join(children, on), childless])

@@ -1,7 +1,8 @@
 """Merging full snapshots into slowly changing dimensions of type 1 and type 2.
 
 Both merges take any number of snapshots at once. The stored row of a member counts as its
-sighting number 0, so a backlog costs the same two shuffles as a single day.
+sighting in snapshot number 0, or -1 if it is stored as deleted, so a backlog takes no more
+shuffles than a single day.
 """
 
 from __future__ import annotations
@@ -72,11 +73,10 @@ def scd1_merge(
     last_no = F.col("last_no")
     is_deleted = (last_no < len(dates)) & F.lit(apply_deletions)
     deleted_in = F.when(is_deleted & (last_no >= 0), last_no + 1)
+    updated_in = F.coalesce(deleted_in, "touched_no")
     audit = {
         "create_dt": F.coalesce("stored.create_dt", stamp(F.col("first_no"))),
-        "update_dt": F.coalesce(
-            stamp(deleted_in), stamp(F.col("touched_no")), "stored.update_dt", time_literal(OPEN_END)
-        ),
+        "update_dt": F.coalesce(stamp(updated_in), "stored.update_dt", time_literal(OPEN_END)),
         "is_deleted": is_deleted,
         "first_seen": F.coalesce("stored.first_seen", snapshot_date(dates, F.col("first_no"))),
         "last_seen": F.coalesce(snapshot_date(dates, last_no), "stored.last_seen"),
@@ -156,7 +156,9 @@ def _attribute_names(stored: DataFrame, key: str, audit: StructType) -> list[str
     return [name for name in stored.columns if name not in (key, "batch_date", *audit.names)]
 
 
-def _sightings(earlier: DataFrame, counted: DataFrame, key: str, dates: Sequence[date]) -> DataFrame:
+def _sightings(
+    earlier: DataFrame, counted: DataFrame, key: str, dates: Sequence[date]
+) -> DataFrame:
     """Stored members followed by their new sightings. Attributes bind by position."""
     delivered = counted.select(
         key,

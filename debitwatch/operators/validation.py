@@ -84,10 +84,11 @@ def orphans(children: DataFrame, link: Column, parents: DataFrame, key: Column)
     Both sides meet in one aggregate. Spark would run an anti join ahead of the counting, and so
     shuffle every child row.
     """
-    links = children.select("batch_date", link.alias("missing_value"), F.lit(False).alias("is_parent"))
+    links = children.select("batch_date", link, F.lit(False))
     keys = parents.where(key.isNotNull()).select("batch_date", key, F.lit(True))
     return (
         links.union(keys)
+        .toDF("batch_date", "missing_value", "is_parent")
         .groupBy("batch_date", "missing_value")
         .agg(F.count("*").alias("row_count"), F.max("is_parent").alias("has_parent"))
         .where(~F.col("has_parent"))

@@ -17,6 +17,7 @@ from debitwatch.functions.identity import card_prefix
 from debitwatch.functions.operations import DEPOSIT, is_debit, is_rejected, is_successful, total
 from debitwatch.functions.times import HOUR, WHOLE_DAY, calendar_day
 from debitwatch.operators.card_history import BusyCards, with_previous
+from debitwatch.operators.joins import union_all
 from debitwatch.operators.medians import lower_medians, with_lower_median
 from debitwatch.operators.trailing import trailing_totals
 from debitwatch.plans.common import MART_FEEDS, card_number, delivered_debits, loaded_bank
@@ -51,7 +52,7 @@ def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     subtotals = finest.rollup(*levels).agg(depth.alias("depth"), *sums)
     # A rollup of nothing has no rows, but the overall total must always be there.
     overall = spark.range(1).select(F.lit(0).alias("depth"))
-    return subtotals.unionByName(overall, True).groupBy("depth", *levels).agg(*sums).fillna(0)
+    return union_all([subtotals, overall]).groupBy("depth", *levels).agg(*sums).fillna(0)
 
 
 def client_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +84,9 @@ def client_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     city = F.col("terminal_city")
     busiest_first = F.when(city.isNotNull(), F.struct(-F.col("debit_count"), city))
+    all_clients = bank[CLIENTS].select("client_id").dropna()
     return (
-        per_city.unionByName(cards.select("client_id", "card_num"), allowMissingColumns=True)
-        .unionByName(bank[CLIENTS].select("client_id").dropna(), allowMissingColumns=True)
+        union_all([per_city, cards.select("client_id", "card_num"), all_clients])
         .groupBy("client_id")
         .agg(
             F.count("card_num").alias("card_count"),
@@ -166,8 +167,8 @@ def city_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna()
     )
     pieces = BusyCards.find(debits).cut(sightings, DataFrame.distinct)
-    moved = with_previous(pieces, ["terminal_city"], ["trans_date", "terminal_city"], city_changed())
-    moves = moved.select(
+    carried = ["trans_date", "terminal_city"]
+    moves = with_previous(pieces, ["terminal_city"], carried, keep=city_changed()).select(
         F.col("previous.terminal_city").alias("from_city"),
         F.col("terminal_city").alias("to_city"),
         "card_key",

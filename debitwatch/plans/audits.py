@@ -44,7 +44,7 @@ def stale_dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards, terminals, accounts and clients that rows point to but the day's snapshot lacks."""
+    """The cards, terminals, accounts and clients that rows name but the day's snapshot lacks."""
     rows = read_deliveries(spark, data_dir, [TRANSACTIONS, *DIMENSION_FEEDS])
     links = {
         "transaction_card": (TRANSACTIONS, card_trimmed(), CARDS, card_prefix()),

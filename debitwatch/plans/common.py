@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,24 @@ from debitwatch.fraud.mart import Bank, debit_operations
 from debitwatch.functions.times import INITIAL_MARK, time_literal
 from debitwatch.schemas import MASTER_FEEDS, TERMINALS, TRANSACTIONS, Feed
 from debitwatch.sources.deliveries import read_deliveries, read_feed
+from debitwatch.storage import exists
+from debitwatch.warehouse.loader import Loader
+from debitwatch.warehouse.log import LOG_TABLE
+from debitwatch.warehouse.store import Warehouse
 
 MART_FEEDS = (TRANSACTIONS, TERMINALS, *MASTER_FEEDS)
 
 
-def loaded_bank(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> Bank:
-    """The facts and dimensions that an insert-only load of all deliveries gives."""
+def loaded_bank(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Bank:
+    """The facts and dimensions that an insert-only load of all deliveries gives.
+
+    If ``data_dir`` is the folder of such a warehouse, its stored tables are read instead.
+    """
+    if exists(spark, f"{data_dir}/{LOG_TABLE}"):
+        loader = Loader(Warehouse(spark, data_dir), feeds)
+        if not loader.warehouse.completed_dates(loader.targets):
+            raise LookupError(f"{data_dir} holds no insert-only load of {list(feeds)}")
+        return loader.bank()
     return Bank.from_deliveries(read_deliveries(spark, data_dir, feeds))
 
 

@@ -144,7 +144,8 @@ def transactions_with_terminal_as_of(spark: SparkSession, data_dir: str) -> Data
     """
     snapshots = read_feed(spark, data_dir, TERMINALS)
     last_day = day_literal(max(batch_dates(snapshots), default=None))
-    next_snapshot = F.lead("batch_date").over(Window.partitionBy("terminal_id").orderBy("batch_date"))
+    by_date = Window.partitionBy("terminal_id").orderBy("batch_date")
+    next_snapshot = F.lead("batch_date").over(by_date)
     in_force = (
         counted_rows(snapshots, TERMINALS)
         .withColumn("until", F.coalesce(F.date_sub(next_snapshot, 1), last_day))

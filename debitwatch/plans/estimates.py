@@ -44,13 +44,13 @@ def approx_active_cards(
         )
     )
     stored = Warehouse(spark, warehouse_dir).replace(ACTIVE_CARD_SKETCHES, sketches)
-    to_date = F.hll_union_agg("cards").over(Window.partitionBy("terminal_city").orderBy("trans_day"))
+    days_so_far = Window.partitionBy("terminal_city").orderBy("trans_day")
     return stored.select(
         "terminal_city",
         "trans_day",
         "operation_count",
         F.hll_sketch_estimate("cards").alias("cards_day"),
-        F.hll_sketch_estimate(to_date).alias("cards_to_date"),
+        F.hll_sketch_estimate(F.hll_union_agg("cards").over(days_so_far)).alias("cards_to_date"),
     )
 
 

@@ -102,7 +102,7 @@ def debit_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All attempts, numbered by client name and time, with the fall in amount and change of city."""
+    """All attempts in order of client name and time, with their changes of amount and city."""
     attempts = _owned_attempts(spark, data_dir, keep=F.lit(True)).select(
         "fio",
         *ATTEMPT_KEY,
@@ -152,5 +152,6 @@ def _owned_attempts(spark: SparkSession, data_dir: str, keep: Column) -> DataFra
 
 def amount_probing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probing that paid off: two or more ever smaller rejections, then a smaller success."""
-    runs = probing_runs(delivered_debits(spark, data_dir))
-    return runs.select(card_number(), *runs.drop("card_key").columns)
+    return probing_runs(delivered_debits(spark, data_dir)).select(
+        card_number(), "trans_date", "trans_id", "amt", "reject_count", "first_date", "first_amt"
+    )

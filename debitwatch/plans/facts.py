@@ -122,7 +122,7 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_blacklist_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passports that never load because all their entries are back-dated, and who holds them."""
+    """The passports whose entries are all back-dated and never load, and how many hold them."""
     deliveries = read_deliveries(spark, data_dir, FACT_FEEDS)
     passes = Calendar.of(deliveries).passes(day_start("entry_dt"))
     missed = (

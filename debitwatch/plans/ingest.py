@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from debitwatch.schemas import BLACKLIST, TERMINALS
 from debitwatch.sources.deliveries import read_inbox_lines, read_inbox_workbooks
@@ -24,8 +25,10 @@ from debitwatch.warehouse.tables import (
 
 def discover_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the waiting files by folder and date, and tell which sets can load, in what order."""
-    lines, workbooks = read_inbox_lines(spark, data_dir), read_inbox_workbooks(spark, data_dir)
-    return group_batches(list_files(lines, workbooks))
+    data_lines = F.count_if(F.col("line_no") > 1).alias("data_lines")
+    text_files = read_inbox_lines(spark, data_dir).groupBy("file_path").agg(data_lines)
+    files = list_files(text_files, read_inbox_workbooks(spark, data_dir))
+    return group_batches(files, F.max("data_lines").alias("data_lines"))
 
 
 def read_transaction_files(

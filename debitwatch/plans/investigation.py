@@ -7,16 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from debitwatch.fraud.behaviour import classify_behaviour, with_owners
 from debitwatch.fraud.mart import card_holders
-from debitwatch.fraud.status import mark_blacklisted
-from debitwatch.fraud.verdicts import confirmed_frauds
+from debitwatch.fraud.status import mark_blacklisted, project_events, suspicious_operations
+from debitwatch.fraud.verdicts import confirmed_frauds, final_verdicts
 from debitwatch.functions.operations import is_rejected, is_successful, is_true, total
 from debitwatch.functions.times import calendar_day, day_literal
-from debitwatch.operators.joins import skew_join
+from debitwatch.operators.joins import skew_join, union_all
 from debitwatch.operators.snapshots import batch_dates, latest_batch
-from debitwatch.plans.common import delivered_debits
+from debitwatch.plans.common import delivered_debits, loaded_bank
 from debitwatch.plans.evidence import status_events
-from debitwatch.schemas import BLACKLIST, CLIENTS
+from debitwatch.schemas import ALL_FEEDS, BLACKLIST, CLIENTS
 from debitwatch.sources.deliveries import read_current_masters, read_feed, read_reviews
 from debitwatch.storage import materialize
 
@@ -167,6 +168,34 @@ def compromised_terminals(
     )
 
 
+def rule_verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each event type agrees with the analysts, to decide which rules deserve trust.
+
+    Counts the transaction ids that a type flags, those of them with a verdict, and the frauds
+    among those. ``precision`` is the share of frauds among its verdicts, and ``recall`` the share
+    of all frauds that it flags. An attempt goes by its least id.
+    """
+    bank = loaded_bank(spark, data_dir, ALL_FEEDS)
+    verdicts = final_verdicts(read_reviews(spark, data_dir))
+    all_frauds = verdicts.agg(F.count_if("is_fraud")).scalar()
+    by_status = project_events(suspicious_operations(bank))
+    by_behaviour = with_owners(classify_behaviour(bank), bank)
+    return (
+        union_all(rows.select("trans_id", "event_type") for rows in (by_status, by_behaviour))
+        .dropna()
+        .distinct()
+        .join(verdicts, "trans_id", "left")
+        .groupBy("event_type")
+        .agg(
+            F.count("*").alias("flagged_ids"),
+            F.count("is_fraud").alias("judged_ids"),
+            F.count_if("is_fraud").alias("fraud_ids"),
+        )
+        .withColumn("precision", F.try_divide("fraud_ids", "judged_ids"))
+        .withColumn("recall", F.try_divide("fraud_ids", all_frauds))
+    )
+
+
 def _current_passport_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     clients = latest_batch(read_feed(spark, data_dir, CLIENTS))
     return clients.dropna(subset=["client_id", "passport_num"])

@@ -8,6 +8,7 @@ from debitwatch.plans.common_sql import (
     loaded,
     money,
 )
+from debitwatch.plans.models_sql import FINAL_VERDICTS
 
 FRAUD_EXPOSURE_BY_CITY = f"""
 WITH {loaded()}
@@ -94,3 +95,18 @@ SELECT terminal,
 FROM debits LEFT JOIN victims USING (card_num)
 WHERE terminal IS NOT NULL GROUP BY terminal HAVING victim_cards > 0
 """
+
+RULE_VERDICT_AGREEMENT = f"""
+WITH {loaded()}, verdicts AS ({FINAL_VERDICTS})
+SELECT event_type, count(*) AS flagged_ids, count(is_fraud) AS judged_ids,
+       count(*) FILTER (is_fraud) AS fraud_ids,
+       fraud_ids / nullif(judged_ids, 0) AS "precision",
+       fraud_ids / nullif((SELECT count(*) FROM verdicts WHERE is_fraud), 0) AS recall
+FROM (
+    SELECT trans_id, event_type FROM status_events
+    UNION
+    SELECT trans_id, event_type FROM behaviour_events
+)
+LEFT JOIN verdicts USING (trans_id)
+WHERE trans_id IS NOT NULL GROUP BY event_type
+"""

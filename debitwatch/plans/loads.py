@@ -19,6 +19,7 @@ from debitwatch.sources.deliveries import (
     read_inbox_lines,
     read_inbox_workbooks,
 )
+from debitwatch.sources.inbox import Inbox
 from debitwatch.warehouse.inbox_load import load_inbox
 from debitwatch.warehouse.loader import SCD1, Loader
 from debitwatch.warehouse.store import Warehouse
@@ -34,12 +35,8 @@ def files_to_fraud_report(
     database. A folder's files wait until all three of a day are there.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_inbox(
-        Loader(warehouse),
-        read_inbox_lines(spark, data_dir),
-        read_inbox_workbooks(spark, data_dir),
-        read_current_masters(spark, data_dir),
-    )
+    files = read_inbox_lines(spark, data_dir), read_inbox_workbooks(spark, data_dir)
+    load_inbox(Loader(warehouse), Inbox.of_tables(*files), read_current_masters(spark, data_dir))
     return _daily_reports(warehouse, warehouse.completed_dates([REPORT]))
 
 

@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debitwatch.fraud.behaviour import classify_behaviour
-from debitwatch.fraud.mart import debit_operations, keyed_by_card, with_current_city
+from debitwatch.fraud.mart import Bank, debit_operations, keyed_by_card, with_current_city
 from debitwatch.fraud.status import suspicious_operations
 from debitwatch.fraud.verdicts import final_verdicts
+from debitwatch.functions.identity import card_trimmed
 from debitwatch.functions.operations import WITHDRAW, is_debit, is_rejected
 from debitwatch.functions.times import is_one_of
 from debitwatch.learning import scoring
 from debitwatch.learning.segments import with_segments
-from debitwatch.learning.surprise import with_surprise
-from debitwatch.operators.joins import union_all
+from debitwatch.learning.surprise import surprising_debits
+from debitwatch.operators.joins import narrow_to, union_all
 from debitwatch.operators.snapshots import batch_dates
 from debitwatch.plans.common import card_number, delivered_debits, loaded_bank
 from debitwatch.schemas import ALL_FEEDS, TERMINALS, TRANSACTIONS
-from debitwatch.session import run_together
 from debitwatch.sources.deliveries import read_feed, read_reviews
 from debitwatch.storage import materialize
 from debitwatch.warehouse.store import Warehouse
@@ -30,6 +29,21 @@ from debitwatch.warehouse.tables import MODEL_QUALITY
 
 logger = logging.getLogger(__name__)
 
+_UNUSUAL_COLUMNS = (
+    "trans_id",
+    "trans_date",
+    "card_key",
+    "amt",
+    "usual_amt",
+    "terminal",
+    "terminal_city",
+    "surprise",
+    "amount_surprise",
+    "city_surprise",
+    "time_surprise",
+    "main_reason",
+)
+
 
 def learned_fraud_scores(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, held_out_days: int = 2
@@ -59,7 +73,8 @@ def learned_fraud_scores(
     described = materialize(described, "features")
 
     model_dir = f"{warehouse.folder}/models/fraud_scores"
-    scoring.train(materialize(described.where(~is_held_out), "training")).write().overwrite().save(model_dir)
+    model = scoring.train(materialize(described.where(~is_held_out), "training"))
+    model.write().overwrite().save(model_dir)
     scored = scoring.score(PipelineModel.load(model_dir), described.where(is_held_out))
     quality = warehouse.replace(MODEL_QUALITY, scoring.quality(scored))
     logger.info("quality on the held-out days: %s", quality.first().asDict())
@@ -95,30 +110,16 @@ def unusual_debit_discovery(
     bank = loaded_bank(spark, data_dir, ALL_FEEDS)
     moment = ["card_key", "trans_date", "amt"]
     debits = debit_operations(bank[TRANSACTIONS]).dropna(subset=moment)
-    scored, *caught = run_together(
-        spark,
-        [
-            partial(with_surprise, with_current_city(debits, read_feed(spark, data_dir, TERMINALS))),
-            partial(suspicious_operations, bank),
-            partial(classify_behaviour, bank),
-        ],
-    )
-    return (
-        scored.where(F.col("surprise") >= min_surprise)
-        .join(union_all(rows.select(*moment) for rows in caught).distinct(), moment, "left_anti")
-        .select(
-            "trans_id",
-            "trans_date",
-            card_number(),
-            "amt",
-            "usual_amt",
-            "terminal",
-            "terminal_city",
-            "surprise",
-            "amount_surprise",
-            "city_surprise",
-            "time_surprise",
-            "main_reason",
-        )
-        .distinct()
-    )
+    located = with_current_city(debits, read_feed(spark, data_dir, TERMINALS))
+    unusual = surprising_debits(located, min_surprise).select(*_UNUSUAL_COLUMNS).distinct()
+    unusual = materialize(unusual, "unusual-debits")
+    caught = _caught_by_rules(bank, cards=unusual).select(*moment).distinct()
+    uncaught = unusual.join(caught, moment, "left_anti").select(*_UNUSUAL_COLUMNS)
+    return uncaught.withColumnRenamed("card_key", "card_num")
+
+
+def _caught_by_rules(bank: Bank, cards: DataFrame) -> DataFrame:
+    """No rule looks further than one card, so the rules need run only on the cards in question."""
+    keyed = bank[TRANSACTIONS].withColumn("card_key", card_trimmed())
+    narrowed = Bank({**bank.tables, TRANSACTIONS: narrow_to(keyed, cards, "card_key")}, bank.mark)
+    return union_all([suspicious_operations(narrowed), classify_behaviour(narrowed)])

@@ -71,6 +71,7 @@ def terminal_risk_propagation(
     debits = delivered_debits(spark, data_dir).where(F.col("terminal").isNotNull())
     frauds = confirmed_frauds(debits, read_reviews(spark, data_dir))
     defrauded = frauds.select("card_key", F.lit(1.0).alias("base")).distinct()
-    uses = skew_join(debits.select("card_key", "terminal").distinct(), defrauded, "card_key", "left")
-    uses = uses.fillna(0.0).toDF("member", "link", "base")
-    return spread_scores(uses, restart, iterations).toDF("terminal", "card_count", "risk")
+    uses = debits.select("card_key", "terminal").distinct()
+    network = skew_join(uses, defrauded, "card_key", "left").toDF("member", "link", "base")
+    risks = spread_scores(network.fillna(0.0), restart, iterations)
+    return risks.toDF("terminal", "card_count", "risk")

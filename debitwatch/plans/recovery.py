@@ -65,10 +65,14 @@ def replay_missed_day(spark: SparkSession, data_dir: str) -> DataFrame:
     on_time = {f: rows.where(~is_one_of("batch_date", missed)) for f, rows in deliveries.items()}
     loader = Loader(Warehouse(spark), feeds)
     loader.load_backlog(on_time, loader.pending(on_time))
+    latest_loaded = loader.warehouse.completed_dates(loader.targets)[-1:]
     try:
         loader.catch_up(deliveries)
     except OutOfOrderError as refused:
         loader.replay(deliveries, since=refused.batch_date)
+    else:
+        if missed and missed < latest_loaded:
+            raise DrillFailedError("an ordinary load took in a day out of order")
 
     loaded = loader.read(TRANSACTIONS).groupBy("batch_date").agg(F.count("*").alias("rows_loaded"))
     added = (

@@ -15,45 +15,45 @@ from debitwatch.streaming.replay import History, replay
 
 def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each daily delivery once as it arrives, and return the report after the last."""
-    return replay(arrivals.ingest_arrivals, spark, data_dir, [History.of_feed(TRANSACTIONS)])
+    return replay(arrivals.ingest_arrivals, spark, data_dir, History.of_feed(TRANSACTIONS))
 
 
 def stream_stage_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw transaction files into staging as they land, with control totals per file."""
-    return replay(arrivals.stage_transaction_files, spark, data_dir, [History.of_inbox_lines()])
+    return replay(arrivals.stage_transaction_files, spark, data_dir, History.of_inbox_lines())
 
 
 def stream_deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each arriving operation on once, keeping late ones and dropping resends."""
-    return replay(arrivals.deduplicate_transactions, spark, data_dir, [History.of_feed(TRANSACTIONS)])
+    return replay(arrivals.deduplicate_transactions, spark, data_dir, History.of_feed(TRANSACTIONS))
 
 
 def stream_card_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the card dimension current from a stream of card extracts."""
-    return replay(arrivals.upsert_cards, spark, data_dir, [History.of_feed(CARDS)])
+    return replay(arrivals.upsert_cards, spark, data_dir, History.of_feed(CARDS))
 
 
 def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each arriving debit with an expired account or a bad passport."""
-    return replay(alerts.status_alerts, spark, data_dir, [History.of_feed(TRANSACTIONS)])
+    return replay(alerts.status_alerts, spark, data_dir, History.of_feed(TRANSACTIONS))
 
 
 def stream_behaviour_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on a change of city or a smaller rejected amount, also across deliveries."""
-    return replay(alerts.behaviour_alerts, spark, data_dir, [History.of_feed(TRANSACTIONS)])
+    return replay(alerts.behaviour_alerts, spark, data_dir, History.of_feed(TRANSACTIONS))
 
 
 def stream_blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving debits with arriving blacklist entries, whichever come first."""
     histories = [History.of_feed(TRANSACTIONS), History.of_feed(BLACKLIST)]
-    return replay(alerts.blacklist_hits, spark, data_dir, histories)
+    return replay(alerts.blacklist_hits, spark, data_dir, *histories)
 
 
 def stream_terminal_reject_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch terminals for three or more rejected debits within a sliding hour."""
-    return replay(bursts.terminal_reject_windows, spark, data_dir, [History.of_feed(TRANSACTIONS)])
+    return replay(bursts.terminal_reject_windows, spark, data_dir, History.of_feed(TRANSACTIONS))
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each card's arriving debits into sessions, with their rejections and amounts."""
-    return replay(bursts.card_sessions, spark, data_dir, [History.of_feed(TRANSACTIONS)])
+    return replay(bursts.card_sessions, spark, data_dir, History.of_feed(TRANSACTIONS))

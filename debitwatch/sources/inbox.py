@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +27,7 @@ _DATE_DIGITS = 8
 def file_date(feed: Feed) -> Column:
     """The date in ``file_path``; null unless that is a feed's daily file with a real date."""
     prefix, suffix = FILE_NAMES[feed]
-    name = F.substring_index("file_path", "/", -1)
+    name = _file_name()
     digits = F.substring(name, len(prefix) + 1, _DATE_DIGITS)
     day, month, year = digits.substr(1, 2), digits.substr(3, 2), digits.substr(5, 4)
     is_daily_file = name == F.concat(F.lit(prefix), digits, F.lit(suffix))
@@ -34,22 +39,22 @@ def daily_files(files: DataFrame, feed: Feed) -> DataFrame:
     return files.withColumn("batch_date", file_date(feed)).where(F.col("batch_date").isNotNull())
 
 
-def list_files(lines: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """One row per daily file: its path, folder, date and feed, and the lines of a text file."""
-    texts = lines.groupBy("file_path").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
-    sheets = workbooks.select("file_path", F.lit(None).cast("long").alias("data_lines"))
-    files = union_all(
-        daily_files(texts if feed is TRANSACTIONS else sheets, feed).withColumn(
-            "feed", F.lit(feed.name)
-        )
-        for feed in FILE_NAMES
+def list_files(text_files: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """The daily files among the given ones, each with its ``folder``, date and ``feed``."""
+    sheets = workbooks.select("file_path")
+    listed = (
+        daily_files(files, feed).withColumn("feed", F.lit(feed.name))
+        for feed, files in ((TRANSACTIONS, text_files), (TERMINALS, sheets), (BLACKLIST, sheets))
     )
     folder = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
-    return files.where(F.col("file_path").contains("/")).withColumn("folder", folder)
+    return union_all(listed).where(F.col("file_path").contains("/")).withColumn("folder", folder)
 
 
-def group_batches(files: DataFrame) -> DataFrame:
-    """Group listed files by folder and date, and number each folder's complete sets by date."""
+def group_batches(files: DataFrame, *figures: Column) -> DataFrame:
+    """Group listed files by folder and date, and number each folder's complete sets by date.
+
+    ``figures`` are further aggregates over each set's files.
+    """
 
     def has(feed: Feed) -> Column:
         return F.max(F.col("feed") == feed.name)
@@ -59,7 +64,7 @@ def group_batches(files: DataFrame) -> DataFrame:
     return (
         files.groupBy("folder", "batch_date")
         .agg(
-            F.max("data_lines").alias("data_lines"),
+            *figures,
             has(TERMINALS).alias("has_terminals"),
             has(BLACKLIST).alias("has_blacklist"),
             (has(TRANSACTIONS) & has(TERMINALS) & has(BLACKLIST)).alias("is_complete"),
@@ -68,29 +73,73 @@ def group_batches(files: DataFrame) -> DataFrame:
     )
 
 
-def complete_files(files: DataFrame) -> DataFrame:
-    """The path and date of every listed file whose two companions are there too."""
-    complete = group_batches(files).where("is_complete")
-    ready = files.join(complete, ["folder", "batch_date"], "left_semi")
-    return ready.select("file_path", "batch_date")
+@dataclass(frozen=True)
+class Inbox:
+    """The files that the offices have sent.
+
+    Attributes:
+        text_files: the ``file_path`` of each text file.
+        workbooks: the ``file_path`` and ``content`` of each workbook.
+        lines_where: gives the numbered lines of the text files whose path meets a condition.
+    """
+
+    text_files: DataFrame
+    workbooks: DataFrame
+    lines_where: Callable[[Column], DataFrame]
+
+    @classmethod
+    def of_tables(cls, lines: DataFrame, workbooks: DataFrame) -> Inbox:
+        """Files that have been landed in two tables, by line and by workbook."""
+        return cls(lines.select("file_path").distinct(), workbooks, lines.where)
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, inbox_dir: str) -> Inbox:
+        """The files under a folder. A file is opened only when its day is read."""
+        files = spark.read.load(inbox_dir, "binaryFile", recursiveFileLookup=True)
+        files = files.select(F.col("_metadata.file_path").alias("file_path"), "content")
+        return cls(files.select("file_path"), files, partial(_scan_lines, spark, inbox_dir))
+
+    def complete_files(self) -> DataFrame:
+        """The path and date of every daily file whose two companions are there too."""
+        files = list_files(self.text_files, self.workbooks)
+        sets = group_batches(files, F.collect_list("file_path").alias("three_paths"))
+        paths = F.explode("three_paths").alias("file_path")
+        return sets.where("is_complete").select(paths, "batch_date")
 
+    def lines_of(self, dates: Sequence[date]) -> DataFrame:
+        """The lines of some days' transaction files."""
+        return self.lines_where(_is_named_after(TRANSACTIONS, dates))
 
-def scan_text_files(spark: SparkSession, inbox_dir: str) -> DataFrame:
-    """The transaction files under a folder, one row per line, numbered within each file.
+    def workbooks_of(self, feed: Feed, dates: Sequence[date]) -> DataFrame:
+        """Some days' workbooks of a feed."""
+        return self.workbooks.where(_is_named_after(feed, dates))
+
+
+def _is_named_after(feed: Feed, dates: Sequence[date]) -> Column:
+    prefix, suffix = FILE_NAMES[feed]
+    return _file_name().isin([f"{prefix}{day:%d%m}{day.year:04}{suffix}" for day in dates])
+
+
+def _file_name() -> Column:
+    return F.substring_index("file_path", "/", -1)
+
+
+def _scan_lines(spark: SparkSession, inbox_dir: str, is_wanted: Column) -> DataFrame:
+    """The wanted text files under a folder, one row per line, numbered within each file.
 
     A large file is read in many splits. Each numbers its own lines, and is then shifted by the
     sizes of the splits before it, so no task has to hold a whole file.
     """
-    text = spark.read.text(inbox_dir, lineSep="\n", pathGlobFilter="*.txt", recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
+    text = (
+        spark.read.text(inbox_dir, lineSep="\n", recursiveFileLookup=True)
+        .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line_text"),
-        ),
-        "inbox-lines",
+        )
+        .where(is_wanted)
     )
+    lines = materialize(text.withColumn("place", F.monotonically_increasing_id()), "inbox-lines")
     splits_so_far = Window.partitionBy("file_path").orderBy("split_start")
     shifts = (
         lines.groupBy("file_path", "split_start")
@@ -102,10 +151,3 @@ def scan_text_files(spark: SparkSession, inbox_dir: str) -> DataFrame:
         .withColumn("line_no", F.col("place") + F.col("shift"))
         .select(*LINES_SCHEMA.names)
     )
-
-
-def scan_workbook_files(spark: SparkSession, inbox_dir: str) -> DataFrame:
-    """The workbooks under a folder, one row per file."""
-    reader = spark.read.format("binaryFile")
-    files = reader.options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(inbox_dir)
-    return files.select(F.col("_metadata.file_path").alias("file_path"), "content")

@@ -26,7 +26,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used before."""
-    return f"{shared_dir(spark)}/debitwatch/{purpose}-{uuid4().hex}"
+    return f"{shared_dir(spark)}/debitwatch-{purpose}-{uuid4().hex}"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +24,9 @@ from debitwatch.schemas import (
     TRANSACTIONS,
     columns,
 )
-from debitwatch.session import run_together
 from debitwatch.sources.deliveries import read_current_masters
 from debitwatch.storage import materialize, read_parquet
-from debitwatch.streaming.site import Site
+from debitwatch.streaming.site import Site, write_together
 
 _TIE_BREAKS = ("trans_id", "amt", "terminal_city", "oper_result")
 _DEBIT = columns(trans_date=TIME, trans_id=TEXT, amt=MONEY, terminal_city=TEXT)
@@ -102,8 +99,7 @@ def behaviour_alerts(site: Site, rules: BehaviourRules = NO_TIME_LIMITS) -> Data
         kept = with_previous(pieces, _TIE_BREAKS, COMPARED_COLUMNS, keep)
         kept = materialize(kept.select(*remembered.columns, event_type.alias("event_type")), "kept")
         caught = kept.dropna(subset="event_type").withColumnRenamed("card_key", "card_num")
-        writes = {alerts.write: caught, last_debits.write: _last_per_card(kept)}
-        run_together(site.spark, (partial(write, epoch, rows) for write, rows in writes.items()))
+        write_together(epoch, {alerts: caught, last_debits: _last_per_card(kept)})
 
     debits = debit_operations(site.arriving(TRANSACTIONS))
     site.drain_into(debits.where(F.col("trans_date").isNotNull()), compare)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.fraud.report import with_debit_counts
 from debitwatch.functions.operations import is_true, total
 from debitwatch.functions.times import calendar_day, day_literal, time_literal
+from debitwatch.operators.joins import union_all
 from debitwatch.schemas import (
     ALL_FEEDS,
     CARDS,
@@ -21,11 +20,10 @@ from debitwatch.schemas import (
     TRANSACTIONS,
     columns,
 )
-from debitwatch.session import run_together
 from debitwatch.sources.inbox import daily_files
 from debitwatch.sources.transaction_files import bad_lines, good_lines, parse_lines
 from debitwatch.storage import materialize
-from debitwatch.streaming.site import Site
+from debitwatch.streaming.site import Site, write_together
 from debitwatch.warehouse.loader import Loader
 from debitwatch.warehouse.store import Warehouse
 from debitwatch.warehouse.tables import BAD_LINES, CONSUMED_FILES, REPORT
@@ -77,12 +75,8 @@ def stage_transaction_files(site: Site) -> DataFrame:
 
     def stage(lines: DataFrame, epoch: int) -> None:
         parsed = parse_lines(lines)
-        good, bad = run_together(
-            site.spark,
-            [
-                partial(staging.write, epoch, good_lines(parsed)),
-                partial(quarantine.write, epoch, bad_lines(parsed)),
-            ],
+        good, bad = write_together(
+            epoch, {staging: good_lines(parsed), quarantine: bad_lines(parsed)}
         )
         good_tally = good.select(
             "file_path",
@@ -90,12 +84,9 @@ def stage_transaction_files(site: Site) -> DataFrame:
             F.col("amt").alias("total_amt"),
             F.col("trans_date").alias("latest_time"),
         )
-        tally = (
-            daily_files(lines.select("file_path").distinct(), TRANSACTIONS)
-            .unionByName(good_tally, allowMissingColumns=True)
-            .unionByName(bad.select("file_path", F.lit(1).alias("bad_lines")), True)
-        )
-        totals.write(epoch, _add_up_files(tally))
+        bad_tally = bad.select("file_path", F.lit(1).alias("bad_lines"))
+        files = daily_files(lines.select("file_path").distinct(), TRANSACTIONS)
+        totals.write(epoch, _add_up_files(union_all([files, good_tally, bad_tally])))
 
     site.drain_into(site.arriving_lines(), stage)
     return _add_up_files(totals.read())
@@ -118,31 +109,30 @@ def deduplicate_transactions(site: Site) -> DataFrame:
     """
     passed = site.table("unique_transactions", columns(TRANSACTIONS.schema, trans_day=DAY))
     horizons = site.table("horizon", columns(trans_date=TIME))
-    content = F.struct(*TRANSACTIONS.schema.names)
 
     def pass_on(rows: DataFrame, epoch: int) -> None:
         horizon = horizons.read_epoch(epoch - 1)
         rows = rows.drop("batch_date").withColumn("trans_day", calendar_day("trans_date"))
         if epoch:
             is_ahead = is_true(F.col("trans_date") > time_literal(horizon.first().trans_date))
-            behind = materialize(rows.where(~is_ahead), "behind")
-            rows = rows.where(is_ahead).unionByName(unstored(behind, epoch))
+            behind = _not_among(rows.where(~is_ahead), passed.read_through(epoch - 1))
+            rows = rows.where(is_ahead).unionByName(behind)
         times = passed.write(epoch, rows.distinct()).select("trans_date").union(horizon)
         horizons.write(epoch, times.agg(F.max("trans_date").alias("trans_date")))
 
-    def unstored(behind: DataFrame, epoch: int) -> DataFrame:
-        oldest = day_literal(behind.agg(F.min("trans_day")).first()[0])
-        resent = (
-            passed.read_through(epoch - 1)
-            .where(F.col("trans_day").isNull() | (F.col("trans_day") >= oldest))
-            .join(behind.select(content.alias("behind")).distinct(), content == F.col("behind"), "semi")
-        )
-        return behind.subtract(resent.select(*behind.columns))
-
     site.drain_into(site.arriving(TRANSACTIONS), pass_on)
     return passed.read().drop("trans_day")
 
 
+def _not_among(few: DataFrame, stored: DataFrame) -> DataFrame:
+    """An anti join can't broadcast its left side, so the stored rows are filtered by it first."""
+    few = materialize(few.distinct(), "late-rows")
+    oldest = day_literal(few.agg(F.min("trans_day")).first()[0])
+    recent = stored.where(F.col("trans_day").isNull() | (F.col("trans_day") >= oldest))
+    same_row = [recent[name].eqNullSafe(few[name]) for name in few.columns]
+    return few.subtract(recent.join(few, same_row, "left_semi").select(*few.columns))
+
+
 def upsert_cards(site: Site) -> DataFrame:
     """Keep one row per card from arriving extracts, and return the dimension.
 
@@ -165,8 +155,7 @@ def upsert_cards(site: Site) -> DataFrame:
             )
             .select("card_num", "newest.*", "first_batch")
         )
-        writes = {dimension.write: merged, quarantine.write: extract.where(~has_number)}
-        run_together(site.spark, (partial(write, epoch, rows) for write, rows in writes.items()))
+        write_together(epoch, {dimension: merged, quarantine: extract.where(~has_number)})
 
     site.drain_into(site.arriving(CARDS), upsert)
     return dimension.read_latest()

@@ -40,8 +40,9 @@ def terminal_reject_windows(site: Site, min_rejections: int = 3) -> DataFrame:
     def refresh(debits: DataFrame, epoch: int) -> None:
         slots = debits.groupBy("terminal", time_slot("trans_date", WINDOW_STEP).alias("slot"))
         fresh = tallies.write(epoch, slots.agg(*_debit_counts()))
-        stored = _within_reach(tallies.read_through(epoch - 1), fresh, "terminal", STEPS_PER_WINDOW - 1)
-        first_slots = F.sequence(F.col("slot") - (STEPS_PER_WINDOW - 1), "slot")
+        overlap = STEPS_PER_WINDOW - 1
+        stored = _within_reach(tallies.read_through(epoch - 1), fresh, "terminal", overlap)
+        first_slots = F.sequence(F.col("slot") - overlap, "slot")
         windows = (
             stored.unionByName(fresh.withColumn("epoch", F.lit(epoch)))
             .withColumn("slot", F.explode(first_slots))

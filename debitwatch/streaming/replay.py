@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,9 +41,7 @@ class History:
         return cls(LINES_TABLE, LINES_SCHEMA, file_date(TRANSACTIONS))
 
 
-def replay(
-    job: StreamingJob, spark: SparkSession, data_dir: str, histories: Sequence[History]
-) -> DataFrame:
+def replay(job: StreamingJob, spark: SparkSession, data_dir: str, *histories: History) -> DataFrame:
     """Let a job catch up on all days but the latest and stop, then resume for the latest day.
 
     That is the life of a nightly stream in short. Returns what the job has stored at the end.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from debitwatch.schemas import COUNT, LINES_SCHEMA, Feed, columns
+from debitwatch.session import run_together
 from debitwatch.sources.deliveries import (
     LINES_TABLE,
     bind_columns,
@@ -22,7 +24,7 @@ from debitwatch.sources.deliveries import (
 from debitwatch.storage import matching_paths, read_parquet
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class EpochTable:
     """A Parquet table with one partition per micro-batch.
 
@@ -64,6 +66,13 @@ class EpochTable:
         return self.read_epoch(self.last_epoch())
 
 
+def write_together(epoch: int, rows_by_table: Mapping[EpochTable, DataFrame]) -> list[DataFrame]:
+    """Store a micro-batch in several tables at once, and return its rows in each as stored."""
+    spark = next(iter(rows_by_table)).spark
+    writes = (partial(table.write, epoch, rows) for table, rows in rows_by_table.items())
+    return run_together(spark, writes)
+
+
 @dataclass(frozen=True)
 class Site:
     """The folders of one streaming job.

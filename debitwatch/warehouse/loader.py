@@ -36,6 +36,10 @@ logger = logging.getLogger(__name__)
 REPORT_FEEDS = (*FACT_FEEDS, *MASTER_FEEDS)
 
 
+class OverlongValueError(ValueError):
+    """A strict load met text that is longer than its column allows."""
+
+
 @dataclass(frozen=True)
 class Mode:
     """How dimensions follow their sources. Each mode keeps its own dimensions and report."""
@@ -61,11 +65,19 @@ SCD1 = Mode(tables.TYPE1_DIMENSIONS, tables.TYPE1_REPORT, applies_deletions=True
 
 @dataclass(frozen=True)
 class Loader:
-    """Loads some feeds into a warehouse. With all that the report needs, it keeps the report too."""
+    """Loads feeds into a warehouse.
+
+    Attributes:
+        warehouse: where the tables are.
+        feeds: the feeds to store. If they are enough for the fraud report, that is kept too.
+        mode: how dimensions follow their sources.
+        strict_lengths: whether over-long text fails a day's load instead of being recorded.
+    """
 
     warehouse: Warehouse
     feeds: Sequence[Feed] = ALL_FEEDS
     mode: Mode = INSERT_ONLY
+    strict_lengths: bool = False
 
     @property
     def keeps_report(self) -> bool:
@@ -82,6 +94,11 @@ class Loader:
         """Create the staging, warehouse, control and report tables, unless they exist."""
         self.warehouse.create([*(tables.STAGING[feed] for feed in self.feeds), *self.targets])
 
+    def create_views(self, as_of: date = date.max) -> None:
+        """Offer the facts, dimensions and report to Spark SQL, as views under their own names."""
+        for table in self.targets:
+            self.warehouse.read(table, as_of).createOrReplaceTempView(table.name)
+
     def read(self, feed: Feed, as_of: date = date.max) -> DataFrame:
         """The stored fact or dimension of a feed, as it stood after a day."""
         return self.warehouse.read(self.mode.table(feed), as_of)
@@ -128,6 +145,11 @@ class Loader:
         load = Load(self.warehouse, day)
         staged = self._reload_staging(self._accepted(deliveries, day), day)
         overlong = union_all(overlong_values(rows, feed) for feed, rows in staged.items())
+        if self.strict_lengths and (found := overlong.first()):
+            raise OverlongValueError(
+                f"{found.table_name}.{found.column_name} of {found.batch_date} "
+                f"holds text of more than {found.max_length} characters"
+            )
         side_tables = {tables.OVERLONG_VALUES: overlong, **(also or {})}
         self._together(
             partial(self._write, load, staged),
@@ -174,23 +196,24 @@ class Loader:
             new_rows = stamp_audit(new_rows, load.calendar.per_day(self._audit_time(load, table)))
         inserted = load.write(table, new_rows)
         dropped = sum(day.received.get(table.feed, 0) for day in load.calendar) - inserted
-        logger.info("%s: %d rows inserted, %d dropped as old or known", table.name, inserted, dropped)
+        logger.info("%s: %d rows inserted, %d dropped", table.name, inserted, dropped)
 
     def _merge_members(self, load: Load, table: Table, rows: DataFrame) -> None:
-        feed, dimension = table.feed, load.read_before(table)
+        feed, members = table.feed, load.read_before(table)
         audit_time = self._audit_time(load, table)
         stamps = {day.batch_date: audit_time(day) for day in load.calendar.delivering(feed)}
         counted = materialize(counted_rows(rows, feed), f"counted-{feed.name}")
+        set_aside = uncounted_rows(rows, counted, feed)
         # A day without a snapshot says nothing about the members; it must not delete them all.
         if stamps:
-            dimension = scd1_merge(dimension, counted, feed.key, stamps, self.mode.applies_deletions)
+            members = scd1_merge(members, counted, feed.key, stamps, self.mode.applies_deletions)
         self._together(
-            partial(load.write_snapshot, table, dimension),
-            partial(self._record, load, tables.SET_ASIDE[feed], uncounted_rows(rows, counted, feed)),
+            partial(load.write_snapshot, table, members),
+            partial(self._record, load, tables.SET_ASIDE[feed], set_aside),
         )
 
     def _audit_time(self, load: Load, table: Table) -> Callable[[Day], datetime]:
-        """A feed's very first delivery counts from the start of its day, later ones from the end."""
+        """A feed's first delivery counts from the start of its day, later ones from the end."""
         loaded = self.warehouse.delivered_dates(table)
         first = min(loaded + load.calendar.delivering(table.feed).dates, default=None)
         return lambda day: day.start if day.batch_date == first else day.stamp

@@ -33,7 +33,11 @@ class OutOfOrderError(ValueError):
 
 
 class Warehouse:
-    """The tables under one folder. Without a folder, a new one is taken in the shared folder."""
+    """The tables under one folder. Without a folder, a new one is taken in the shared folder.
+
+    An instance sees the days that were complete when it was opened, and those that it loads
+    itself, so all its tables agree with each other. Open it again to see later loads.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
@@ -134,7 +138,7 @@ class Load:
         written = list(self._written[table])
         if table.layout is Layout.SNAPSHOTS:
             return self.warehouse.read_days(table, written[-1:])
-        earlier = [e.batch_date for e in self.warehouse.completed(table) if e.batch_date < written[0]]
+        earlier = [day for day in self.warehouse.completed_dates([table]) if day < written[0]]
         return self.warehouse.read_days(table, earlier + written)
 
     def read_before(self, table: Table) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Every table that the jobs store, with its columns and its layout on disk."""
+"""Every table that the batch jobs store, with its columns and its layout on disk."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -49,8 +50,13 @@ class Table:
     feed: Feed | None = None
 
 
-def _dimensions(prefix: str, layout: Layout, schema_of) -> dict[Feed, Table]:
-    return {f: Table(f"{prefix}_{f.name}", schema_of(f), layout, f) for f in DIMENSION_FEEDS}
+def _dimensions(
+    prefix: str, schema_of: Callable[[Feed], StructType], layout: Layout
+) -> dict[Feed, Table]:
+    return {
+        feed: Table(f"{prefix}_{feed.name}", schema_of(feed), layout, feed)
+        for feed in DIMENSION_FEEDS
+    }
 
 
 def _insert_only_schema(feed: Feed) -> StructType:
@@ -62,15 +68,26 @@ def _insert_only_schema(feed: Feed) -> StructType:
 
 def _type1_schema(feed: Feed) -> StructType:
     """A source's own audit columns are attributes here, kept apart from the warehouse's."""
-    delivered = {
-        f"source_{column.name}" if column.name in TYPE1_AUDIT.names else column.name: column.dataType
-        for column in feed.schema
-    }
+    apart = {name: f"source_{name}" for name in TYPE1_AUDIT.names}
+    delivered = {apart.get(column.name, column.name): column.dataType for column in feed.schema}
     return columns(columns(**delivered), TYPE1_AUDIT)
 
 
+def _type2_schema(feed: Feed) -> StructType:
+    return columns(feed.schema, TYPE2_AUDIT)
+
+
+# Staging holds the accepted rows of the day that is being loaded.
 STAGING = {feed: Table(f"stg_{feed.name}", feed.schema, feed=feed) for feed in ALL_FEEDS}
+CONSUMED_FILES = Table("stg_consumed_files", columns(file_path=TEXT), Layout.INCREMENTS)
+CONTROL_TOTALS = Table(
+    "stg_control_totals",
+    columns(rows_loaded=COUNT, rows_dropped=COUNT, amt_loaded=MONEY_SUM, amt_dropped=MONEY_SUM),
+    Layout.INCREMENTS,
+    TRANSACTIONS,
+)
 
+# Facts.
 FACTS = {
     feed: Table(name, feed.schema, Layout.INCREMENTS, feed)
     for feed, name in (
@@ -78,17 +95,6 @@ FACTS = {
         (BLACKLIST, "dwh_fact_passport_blacklist"),
     )
 }
-INSERT_ONLY_DIMENSIONS = _dimensions("dwh_dim", Layout.INCREMENTS, _insert_only_schema)
-UPSERTED_DIMENSIONS = _dimensions("upsert_dim", Layout.SNAPSHOTS, _type1_schema)
-TYPE1_DIMENSIONS = _dimensions("scd1_dim", Layout.SNAPSHOTS, _type1_schema)
-TYPE2_DIMENSIONS = _dimensions("scd2_dim", Layout.SNAPSHOTS, lambda f: columns(f.schema, TYPE2_AUDIT))
-
-CONTROL_TOTALS = Table(
-    "stg_control_totals",
-    columns(rows_loaded=COUNT, rows_dropped=COUNT, amt_loaded=MONEY_SUM, amt_dropped=MONEY_SUM),
-    Layout.INCREMENTS,
-    TRANSACTIONS,
-)
 MERGED_TRANSACTIONS = Table(
     "upsert_fact_transactions",
     columns(TRANSACTIONS.schema, first_batch=DAY),
@@ -96,12 +102,23 @@ MERGED_TRANSACTIONS = Table(
     TRANSACTIONS,
 )
 SUPERSEDED_TRANSACTIONS = Table(
-    "upsert_fact_superseded", columns(trans_id=TEXT, stored_on=DAY, first_batch=DAY), Layout.INCREMENTS
+    "upsert_fact_superseded",
+    columns(trans_id=TEXT, stored_on=DAY, first_batch=DAY),
+    Layout.INCREMENTS,
 )
 
+# Dimensions, in each of the ways that they can follow their sources.
+INSERT_ONLY_DIMENSIONS = _dimensions("dwh_dim", _insert_only_schema, Layout.INCREMENTS)
+UPSERTED_DIMENSIONS = _dimensions("upsert_dim", _type1_schema, Layout.SNAPSHOTS)
+TYPE1_DIMENSIONS = _dimensions("scd1_dim", _type1_schema, Layout.SNAPSHOTS)
+TYPE2_DIMENSIONS = _dimensions("scd2_dim", _type2_schema, Layout.SNAPSHOTS)
+
+# The reports that loads keep for each day.
 REPORT = Table("rep_fraud", REPORT_SCHEMA, Layout.SNAPSHOTS)
 UPSERTED_REPORT = Table("rep_fraud_upsert", REPORT_SCHEMA, Layout.SNAPSHOTS)
 TYPE1_REPORT = Table("rep_fraud_scd1", REPORT_SCHEMA, Layout.SNAPSHOTS)
+
+# Results that are built on demand.
 CURRENT_REPORT = Table("rep_fraud_current", REPORT_SCHEMA)
 ALL_RULES_REPORT = Table("rep_fraud_all_rules", REPORT_SCHEMA)
 MART = Table("mart_transactions", MART_SCHEMA)
@@ -109,7 +126,6 @@ ACTIVE_CARD_SKETCHES = Table(
     "mart_active_card_sketches",
     columns(terminal_city=TEXT, trans_day=DAY, operation_count=COUNT, cards=BYTES),
 )
-
 MODEL_QUALITY = Table(
     "rep_model_quality", columns(fraud_labels=COUNT, clean_labels=COUNT, roc_area=DoubleType())
 )
@@ -117,6 +133,8 @@ MODEL_QUALITY = Table(
 # Quarantines: what a load set aside, by the day that delivered it.
 _BAD_LINES = columns(file_path=TEXT, line_no=COUNT, reason=TEXT, line_text=TEXT)
 _BAD_WORKBOOKS = columns(file_path=TEXT, reason=TEXT)
+BAD_LINES = Table("err_transaction_lines", _BAD_LINES, Layout.INCREMENTS)
+BAD_WORKBOOKS = Table("err_workbooks", _BAD_WORKBOOKS, Layout.INCREMENTS)
 SET_ASIDE = {
     feed: Table(f"err_{feed.name}", columns(feed.schema, reason=TEXT), Layout.INCREMENTS)
     for feed in (TRANSACTIONS, *DIMENSION_FEEDS)
@@ -126,9 +144,6 @@ OVERLONG_VALUES = Table(
     columns(table_name=TEXT, key_value=TEXT, column_name=TEXT, value=TEXT, max_length=COUNT),
     Layout.INCREMENTS,
 )
-BAD_LINES = Table("err_transaction_lines", _BAD_LINES, Layout.INCREMENTS)
-BAD_WORKBOOKS = Table("err_workbooks", _BAD_WORKBOOKS, Layout.INCREMENTS)
-CONSUMED_FILES = Table("stg_consumed_files", columns(file_path=TEXT), Layout.INCREMENTS)
 
 # What is wrong with the files that are waiting now, whether or not they can load yet.
 WAITING_BAD_LINES = Table("inbox_bad_lines", _BAD_LINES)

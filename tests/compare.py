@@ -1,12 +1,12 @@
 """Comparing Spark results with each other and with DuckDB, regardless of row order."""
 
-import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 
 @contextmanager
@@ -54,7 +54,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
     for name in doubles:
         wanted_values = dict(zip(wanted, expected[name].to_pylist(), strict=True))
         for row, value in zip(found, actual[name].to_pylist(), strict=True):
-            assert math.isclose(value, wanted_values[row], abs_tol=1e-12), (row, name)
+            assert value == pytest.approx(wanted_values[row], rel=1e-9, abs=1e-12), (row, name)
 
 
 def assert_matches_sql(frame, data_dir, statement):

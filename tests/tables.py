@@ -73,7 +73,8 @@ def terminal(batch=1, terminal_id="T1", city="Азов", **changes) -> dict:
 
 
 def listing(batch=1, passport_num=PASSPORT, **changes) -> dict:
-    return {"entry_dt": day(batch), "passport_num": passport_num, "batch_date": day(batch)} | changes
+    listed = {"entry_dt": day(batch), "passport_num": passport_num, "batch_date": day(batch)}
+    return listed | changes
 
 
 def client(batch=1, client_id="1", **changes) -> dict:

@@ -4,7 +4,6 @@ Each case has a card of its own, and holds whether or not the card's history is
 """
 
 from collections import Counter
-from decimal import Decimal
 
 import pytest
 
@@ -43,7 +42,8 @@ def data_dir(request, tmp_path, monkeypatch):
         for minute, place, amt, result in reversed(history)
     ]
     tables = one_holder(cards=[card(1, name) for name in HISTORIES], transactions=debits)
-    return deliver(tmp_path, terminals=[terminal(1, "A", "Азов"), terminal(1, "B", "Бор")], **tables)
+    terminals = [terminal(1, "A", "Азов"), terminal(1, "B", "Бор")]
+    return deliver(tmp_path, terminals=terminals, **tables)
 
 
 def _clock(minute):
@@ -79,5 +79,5 @@ def test_retries_within_a_second_are_one_rejected_attempt(spark, data_dir):
 def test_a_run_reaches_back_as_far_as_amounts_fall(spark, data_dir):
     runs = evidence.amount_probing_runs(spark, data_dir)
     assert rows_of(runs, "card_num", "amt", "reject_count", "first_amt") == Counter(
-        [("probes", Decimal(700), 2, Decimal(900)), ("rises first", Decimal(2500), 3, Decimal(5000))]
+        [("probes", 700, 2, 900), ("rises first", 2500, 3, 5000)]
     )

@@ -42,7 +42,7 @@ def test_an_empty_report_is_a_header_alone(spark, tmp_path):
 
 
 def test_awkward_text_survives(spark, tmp_path):
-    names = ["  ", " a ", "a\nb", "a\r\nb", "a\rb", "\n", '"', '""', "a\\", '\\"', "#", "\t", "a\0b"]
+    names = ["  ", " a ", "a\nb", "a\r\nb", "a\rb", "\n", '"', '""', "a\\", '\\"', "#", "\t", "\0"]
     people = [(f"{number:02}", name) for number, name in enumerate(names)]
     folder = export_report(report_of(spark, *people), str(tmp_path), TODAY)
     assert [row.fio for row in read_export(spark, folder).orderBy("row_no").collect()] == names

@@ -9,12 +9,15 @@ import pytest
 from debitwatch import cli
 from debitwatch.plans import ingest, loads
 from debitwatch.plans.catalog import JOBS
+from debitwatch.plans.common_sql import latest
 from debitwatch.plans.ingest_sql import DISCOVER_BATCHES, READ_TRANSACTION_FILES
 from debitwatch.plans.loads_sql import BACKFILL_DAILY_REPORTS
-from debitwatch.plans.common_sql import latest
 from debitwatch.schemas import MASTER_FEEDS, TRANSACTIONS
 from debitwatch.sources.deliveries import read_current_masters
+from debitwatch.sources.inbox import Inbox
 from debitwatch.warehouse import tables
+from debitwatch.warehouse.inbox_load import load_inbox
+from debitwatch.warehouse.loader import Loader
 from debitwatch.warehouse.store import Warehouse
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.embedded_database import database_of
@@ -48,6 +51,25 @@ def test_raw_files_give_the_reports_of_their_typed_rows(spark, sample_dir, tmp_p
     assert_matches_sql(reports, typed_dir, BACKFILL_DAILY_REPORTS)
 
 
+def test_files_on_disk_load_like_the_same_files_in_tables(spark, sample_dir, tmp_path):
+    whole_texts = """
+        SELECT file_path, encode(string_agg(line_text || chr(10), '' ORDER BY line_no)) AS content
+        FROM inbox_lines GROUP BY file_path"""
+    for file in run_sql(sample_dir, f"{whole_texts} UNION ALL FROM inbox_workbooks").to_pylist():
+        path = tmp_path / "the inbox" / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"])
+
+    loader = Loader(Warehouse(spark))
+    inbox = Inbox.of_folder(spark, str(tmp_path / "the inbox"))
+    assert len(load_inbox(loader, inbox, read_current_masters(spark, sample_dir))) == 3
+    loads.files_to_fraud_report(spark, sample_dir, str(tmp_path / "from tables"))
+    both = (loader.warehouse, Warehouse(spark, str(tmp_path / "from tables")))
+    for table in (*loader.targets, tables.BAD_LINES, tables.BAD_WORKBOOKS):
+        from_disk, from_tables = (rows_of(each.read(table).drop("file_path")) for each in both)
+        assert from_disk == from_tables
+
+
 class Offices:
     """An inbox of real files, a bank with one client, and the nightly command over both."""
 
@@ -69,7 +91,8 @@ class Offices:
             (folder / f"{kind}_{stamp}.xlsx").write_bytes(contents[kind])
 
     def nightly(self, *options):
-        cli.main(["nightly", "--inbox", str(self.inbox), "--warehouse", self.warehouse_dir, *options])
+        folders = ["--inbox", str(self.inbox), "--warehouse", self.warehouse_dir]
+        cli.main(["nightly", *folders, *options])
         return Warehouse(self.spark, self.warehouse_dir)
 
 
@@ -99,9 +122,12 @@ def test_nightly_runs_from_real_files_and_a_database(spark, offices, monkeypatch
     sent = set(offices.inbox.glob("*/*"))
     warehouse = offices.nightly()
 
-    assert rows_of(warehouse.read(tables.REPORT), "passport", "event_dt") == Counter([(PASSPORT, at(1))])
-    assert rows_of(warehouse.read(tables.BAD_LINES), "line_no", "reason") == Counter([(3, "fields")])
-    assert rows_of(warehouse.read(tables.BAD_WORKBOOKS), "batch_date") == Counter([(day(2),)])
+    def stored(table, *names):
+        return list(rows_of(warehouse.read(table), *names).elements())
+
+    assert stored(tables.REPORT, "passport", "event_dt") == [(PASSPORT, at(1))]
+    assert stored(tables.BAD_LINES, "line_no", "reason") == [(3, "fields")]
+    assert stored(tables.BAD_WORKBOOKS, "batch_date") == [(day(2),)]
     assert warehouse.read(tables.CONSUMED_FILES).count() == 6
     assert set(offices.inbox.glob("*/*")) == sent
     assert sorted(path.name for path in Path(warehouse.archive_dir).glob("*/*")) == [
@@ -124,7 +150,8 @@ def test_an_office_that_is_late_for_a_loaded_day_waits_for_a_replay(offices, cap
 
 
 def test_run_and_stream_write_their_results(spark, tmp_path):
-    data_dir = deliver(tmp_path / "data", **one_holder(blacklist=[listing()], transactions=[debit()]))
+    listed_holder = one_holder(blacklist=[listing()], transactions=[debit()])
+    data_dir = deliver(tmp_path / "data", **listed_holder)
     store = ["--store", str(tmp_path / "store")]
     for command in (["run", "fraud_report"], ["stream", "status_alerts", *store]):
         output = str(tmp_path / command[0])

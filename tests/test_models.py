@@ -27,7 +27,8 @@ def test_scores_rank_held_out_frauds_first_and_report_it(spark, large_sample_dir
 
     assert min(frauds, others) >= 100
     assert roc_area >= 0.85
-    assert warehouse.read(MODEL_QUALITY).first() == (frauds, others, pytest.approx(roc_area, abs=1e-3))
+    reported = warehouse.read(MODEL_QUALITY).first()
+    assert reported == (frauds, others, pytest.approx(roc_area, abs=1e-3))
 
 
 def test_scores_ignore_held_out_verdicts_row_order_and_layout(spark, sample_dir, tmp_path):
@@ -77,7 +78,7 @@ def test_fewer_cards_than_segments_still_get_one(spark, tmp_path, cards):
     assert sorted(row.segment for row in segments.collect()) == list(range(cards))
 
 
-def test_an_unusual_debit_surfaces_unless_it_is_usual_for_its_card_or_breaks_a_rule(spark, tmp_path):
+def test_a_large_night_debit_surfaces_unless_usual_or_against_a_rule(spark, tmp_path):
     rng = random.Random(1)
 
     def history(name, hour, amount):

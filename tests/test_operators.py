@@ -47,7 +47,8 @@ def test_both_medians_are_the_lower_middle_value(spark):
 
 def test_only_cards_with_very_many_rows_are_busy(spark):
     number = F.col("id")
-    card = F.when(number < 50_000, "hot").when(number >= 100_000, (number / 10).cast("int").cast("string"))
+    quiet_card = F.floor(number / 10).cast("string")
+    card = F.when(number < 50_000, "hot").when(number >= 100_000, quiet_card)
     assert BusyCards.find(spark.range(150_000).select(card.alias("card_key"))).keys == ("hot",)
 
 
@@ -64,7 +65,7 @@ def network():
     """A long chain in random order, a link that many share, and random small groups."""
     rng = random.Random(3)
     members = [f"m{number:03}" for number in rng.sample(range(400), 400)]
-    chain = {(member, f"chain{place + n}") for place, member in enumerate(members[:24]) for n in (0, 1)}
+    chain = {(members[place], f"chain{place + side}") for place in range(24) for side in (0, 1)}
     hub = {(member, "hub") for member in members[23:150]}
     scattered = {(rng.choice(members[150:]), f"link{rng.randrange(200)}") for _ in range(280)}
     return sorted(chain | hub | scattered), [members[0], *rng.sample(members[150:], 12)]

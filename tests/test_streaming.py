@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from debitwatch.plans import streams_sql
+from debitwatch.plans import streams_sql as sql
 from debitwatch.streaming import alerts, arrivals, bursts
 from debitwatch.streaming.site import Site
 from tests.compare import assert_matches_sql, rows_of
@@ -17,17 +17,17 @@ WAVES = 4
 
 # Each job, the tables that it streams, and what it must end with.
 IN_ANY_ORDER = [
-    (arrivals.stage_transaction_files, ["lines"], streams_sql.STREAM_STAGE_TRANSACTION_FILES),
-    (arrivals.deduplicate_transactions, ["transactions"], streams_sql.STREAM_DEDUPLICATE_TRANSACTIONS),
-    (arrivals.upsert_cards, ["cards"], streams_sql.STREAM_CARD_UPSERTS),
-    (alerts.status_alerts, ["transactions"], streams_sql.STREAM_STATUS_ALERTS),
-    (alerts.blacklist_hits, ["transactions", "blacklist"], streams_sql.STREAM_BLACKLIST_HITS),
-    (bursts.terminal_reject_windows, ["transactions"], streams_sql.STREAM_TERMINAL_REJECT_WINDOWS),
-    (bursts.card_sessions, ["transactions"], streams_sql.STREAM_CARD_SESSIONS),
+    (arrivals.stage_transaction_files, ["lines"], sql.STREAM_STAGE_TRANSACTION_FILES),
+    (arrivals.deduplicate_transactions, ["transactions"], sql.STREAM_DEDUPLICATE_TRANSACTIONS),
+    (arrivals.upsert_cards, ["cards"], sql.STREAM_CARD_UPSERTS),
+    (alerts.status_alerts, ["transactions"], sql.STREAM_STATUS_ALERTS),
+    (alerts.blacklist_hits, ["transactions", "blacklist"], sql.STREAM_BLACKLIST_HITS),
+    (bursts.terminal_reject_windows, ["transactions"], sql.STREAM_TERMINAL_REJECT_WINDOWS),
+    (bursts.card_sessions, ["transactions"], sql.STREAM_CARD_SESSIONS),
 ]
 DAY_BY_DAY = [
-    (arrivals.ingest_arrivals, streams_sql.STREAM_INGEST_ARRIVALS),
-    (alerts.behaviour_alerts, streams_sql.STREAM_BEHAVIOUR_ALERTS),
+    (arrivals.ingest_arrivals, sql.STREAM_INGEST_ARRIVALS),
+    (alerts.behaviour_alerts, sql.STREAM_BEHAVIOUR_ALERTS),
 ]
 
 
@@ -37,7 +37,8 @@ def job_name(case):
 
 @pytest.fixture
 def site(spark, tmp_path):
-    return Site(spark, deliver(tmp_path / "arrivals"), str(tmp_path / "data"), str(tmp_path / "store"))
+    arrivals_dir = deliver(tmp_path / "arrivals")
+    return Site(spark, arrivals_dir, str(tmp_path / "data"), str(tmp_path / "store"))
 
 
 @pytest.fixture

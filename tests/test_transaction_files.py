@@ -5,7 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 from debitwatch.schemas import LINES_SCHEMA
-from debitwatch.sources.inbox import scan_text_files
+from debitwatch.sources.inbox import Inbox
 from debitwatch.sources.transaction_files import bad_lines, good_lines, parse_lines
 from tests.compare import rows_of, settings
 from tests.tables import at, day
@@ -45,7 +45,7 @@ VERDICTS = {
 
 
 def parse(spark, *texts, path=PATH):
-    rows = [(path, number, text) for number, text in enumerate(["﻿header", *texts], 1)]
+    rows = [(path, number, text) for number, text in enumerate(["\ufeffheader", *texts], 1)]
     return parse_lines(spark.createDataFrame(rows, LINES_SCHEMA))
 
 
@@ -56,15 +56,13 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
 
 def test_fields_bind_by_position_and_keep_their_text(spark):
     parsed = parse(spark, '007;2024-03-10 02:30:00;1046,40; 12 ;"a""b";"REJECT;51";\r')
-    assert rows_of(good_lines(parsed)) == Counter(
-        [(PATH, 2, day(1), "007", at(3, "02:30:00"), " 12 ", 'a"b', Decimal("1046.40"), "REJECT;51", None)]
-    )
+    fields = ("007", at(3, "02:30:00"), " 12 ", 'a"b', Decimal("1046.40"), "REJECT;51", None)
+    assert rows_of(good_lines(parsed)) == Counter([(PATH, 2, day(1), *fields)])
 
 
 def test_a_bad_line_is_kept_as_it_was_written(spark):
-    assert rows_of(bad_lines(parse(spark, "cut;off\r")), "line_no", "reason", "line_text") == Counter(
-        [(2, "fields", "cut;off\r")]
-    )
+    kept = rows_of(bad_lines(parse(spark, "cut;off\r")), "line_no", "reason", "line_text")
+    assert kept == Counter([(2, "fields", "cut;off\r")])
 
 
 def test_only_exactly_named_files_with_a_real_date_are_read(spark):
@@ -88,7 +86,8 @@ def test_lines_of_a_file_read_in_many_splits_are_numbered_in_order(spark, tmp_pa
         (tmp_path / office).mkdir()
         text = "".join(f"{number}\r\n" for number in range(1, count + 1))
         (tmp_path / office / "transactions_08032024.txt").write_bytes(text.encode())
+    (tmp_path / "north" / "transactions_07032024.txt").write_text("another day\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = scan_text_files(spark, str(tmp_path)).collect()
+        lines = Inbox.of_folder(spark, str(tmp_path)).lines_of([day(1)]).collect()
     assert len(lines) == 3002
     assert all(line.line_text == f"{line.line_no}\r" for line in lines)

@@ -9,11 +9,12 @@ from debitwatch.functions.times import OPEN_END
 from debitwatch.plans import dimensions, facts, loads, reports
 from debitwatch.plans.dimensions_sql import SCD2_TERMINAL_HISTORY
 from debitwatch.plans.facts_sql import UPSERT_TRANSACTIONS
-from debitwatch.schemas import BLACKLIST, CLIENTS, TERMINALS, TRANSACTIONS
+from debitwatch.plans.reports_sql import FRAUD_REPORT, FRAUD_REPORT_ALL_RULES
+from debitwatch.schemas import ALL_FEEDS, BLACKLIST, CLIENTS, TERMINALS, TRANSACTIONS
 from debitwatch.sources.deliveries import read_deliveries
 from debitwatch.warehouse import loader as loader_module
 from debitwatch.warehouse import tables
-from debitwatch.warehouse.loader import INSERT_ONLY, SCD1, Loader
+from debitwatch.warehouse.loader import INSERT_ONLY, SCD1, Loader, OverlongValueError
 from debitwatch.warehouse.store import OutOfOrderError, Warehouse
 from tests.compare import assert_matches_sql, rows_of
 from tests.hostile import hostile_tables
@@ -203,3 +204,27 @@ def test_overlong_values_load_and_are_recorded(spark, bench):
     assert rows_of(bench.warehouse.read(tables.OVERLONG_VALUES)) == Counter(
         [("bank_clients", "1", "last_name", "я" * 21, 20, day(1))]
     )
+
+
+def test_a_strict_load_refuses_overlong_values(bench):
+    deliveries = bench.deliver(clients=[client(last_name="я" * 21)], transactions=[debit()])
+    strict = Loader(bench.warehouse, strict_lengths=True)
+    with pytest.raises(OverlongValueError, match="bank_clients.last_name"):
+        strict.load_day(deliveries, strict.pending(deliveries))
+    assert not bench.files("dwh_*/**/*.parquet")
+
+
+def test_jobs_and_sql_run_on_the_stored_tables(spark, bench):
+    bench.load(ALL_FEEDS, **hostile_tables(seed=2))
+    report = reports.fraud_report_all_rules(spark, bench.warehouse_dir)
+    assert_matches_sql(report, bench.data_dir, FRAUD_REPORT_ALL_RULES)
+
+    Loader(bench.warehouse).create_views()
+    stored = spark.sql("SELECT * EXCEPT (batch_date) FROM rep_fraud")
+    assert_matches_sql(stored, bench.data_dir, FRAUD_REPORT)
+
+
+def test_a_warehouse_without_the_needed_tables_is_not_taken_for_an_innocent_bank(spark, bench):
+    bench.load([TRANSACTIONS], transactions=[debit()])
+    with pytest.raises(LookupError):
+        reports.fraud_report(spark, bench.warehouse_dir)

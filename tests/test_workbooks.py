@@ -117,7 +117,8 @@ def test_sample_terminals_equal_a_plain_reading(spark, large_sample_dir):
         (*origin, *(cells.get(letter, [None])[0] for letter in "ABCD"))
         for origin, cells in plainly_read(large_sample_dir, "terminals", "terminals")
     )
-    assert expected and rows_of(ingest.read_terminal_workbooks(spark, large_sample_dir)) == expected
+    assert expected
+    assert rows_of(ingest.read_terminal_workbooks(spark, large_sample_dir)) == expected
 
 
 def test_sample_blacklists_equal_a_plain_reading(spark, large_sample_dir):
@@ -135,4 +136,5 @@ def test_sample_blacklists_equal_a_plain_reading(spark, large_sample_dir):
     for origin, cells in plainly_read(large_sample_dir, "passport_blacklist", "blacklist"):
         entry_dt = entry_date(*cells.get("A", (None, False)))
         expected[*origin, cells.get("B", [None])[0], entry_dt, "A" in cells and not entry_dt] += 1
-    assert expected and rows_of(ingest.read_blacklist_workbooks(spark, large_sample_dir)) == expected
+    assert expected
+    assert rows_of(ingest.read_blacklist_workbooks(spark, large_sample_dir)) == expected
