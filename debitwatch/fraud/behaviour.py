@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.fraud import codes
-from debitwatch.fraud.mart import Bank, card_holders, debit_operations, join_terminals
+from debitwatch.fraud.mart import Bank, card_holders, debit_operations, with_cities
 from debitwatch.functions.operations import is_rejected
 from debitwatch.functions.times import seconds_between
 from debitwatch.operators.card_history import BusyCards, with_previous
@@ -88,12 +88,13 @@ def _within(limit: timedelta | None) -> Column:
 
 def located_debits(bank: Bank) -> DataFrame:
     """The loaded debits with their cities, each as an attempt of its own."""
-    return join_terminals(debit_operations(bank[TRANSACTIONS]), bank[TERMINALS]).select(
+    identified = F.when(F.col("trans_id").isNotNull(), F.col("terminal_rows")).otherwise(0)
+    return with_cities(debit_operations(bank[TRANSACTIONS]), bank[TERMINALS]).select(
         "card_key",
         *COMPARED_COLUMNS,
         "trans_id",
         "oper_result",
-        F.col("trans_id").isNotNull().cast("long").alias("count_transactions"),
+        identified.alias("count_transactions"),
     )
 
 

@@ -131,17 +131,29 @@ def _links(tables: FeedRows) -> tuple[DataFrame, DataFrame, DataFrame]:
     return clients, accounts, cards
 
 
+def with_cities(operations: DataFrame, terminals: DataFrame) -> DataFrame:
+    """One row per operation and ``terminal_city`` of its terminal; null for an unknown one.
+
+    ``terminal_rows`` is the number of rows that a plain left join would give instead. Copies of
+    a terminal are counted up front, as the right side of a left join can't be split.
+    """
+    cities = terminals.groupBy(F.col("terminal_id").alias("terminal"), "terminal_city")
+    counted = cities.agg(F.count("*").alias("terminal_rows"))
+    return skew_join(operations, counted, "terminal", "left").fillna(1, "terminal_rows")
+
+
 def join_terminals(operations: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add ``terminal_city``, null for an unknown terminal. Repeated terminals multiply."""
-    cities = terminals.select(F.col("terminal_id").alias("terminal"), "terminal_city")
-    return skew_join(operations, cities, "terminal", "left")
+    copy_no = F.explode(F.sequence(F.lit(1), "terminal_rows"))
+    repeated = with_cities(operations, terminals).withColumn("copy_no", copy_no)
+    return repeated.drop("terminal_rows", "copy_no")
 
 
 def with_current_city(operations: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the city in which each terminal was last seen. Rows never multiply."""
-    latest = F.max(F.struct("batch_date", "terminal_city"))["terminal_city"]
-    current = snapshots.groupBy("terminal_id").agg(latest.alias("terminal_city"))
-    return join_terminals(operations, current)
+    latest = F.max(F.struct("batch_date", "terminal_city"))["terminal_city"].alias("terminal_city")
+    current = snapshots.groupBy(F.col("terminal_id").alias("terminal")).agg(latest)
+    return skew_join(operations, current, "terminal", "left")
 
 
 def build_mart(bank: Bank) -> DataFrame:
