@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from debitwatch.functions.operations import is_rejected, is_successful, is_true
+from debitwatch.functions.general import is_true
+from debitwatch.functions.operations import is_rejected, is_successful
 from debitwatch.operators.card_history import BusyCards, across_pieces, within_piece
 
 _TIE_BREAKS = ("trans_id", "amt", "oper_result")
@@ -24,8 +25,10 @@ def probing_runs(debits: DataFrame, min_rejections: int = 2) -> DataFrame:
     """
     is_run = is_successful() & (F.col("length") > min_rejections)
     is_edge = F.col("opens_piece") | F.col("closes_piece")
-    within_pieces = _join_chains(_chains_of_one(debits), within_piece(_TIE_BREAKS), F.lit(True))
-    candidates = within_pieces.where(is_run | is_edge)
+    inside = within_piece(_TIE_BREAKS)
+    singles = _chains_of_one(debits).where(is_rejected() | F.col("follows_rejection") | is_edge)
+    is_next = F.lag("position").over(inside) == F.col("position") - 1
+    candidates = _join_chains(singles, inside, is_next).where(is_run | is_edge)
     chains = _join_chains(candidates, across_pieces(is_edge), F.col("opens_piece"))
     return chains.where(is_run).withColumn("reject_count", F.col("length") - 1)
 
@@ -40,6 +43,7 @@ def _chains_of_one(debits: DataFrame) -> DataFrame:
     return pieces.withColumns(
         {
             "position": position,
+            "follows_rejection": F.lag(is_rejected()).over(inside),
             "length": F.lit(1),
             "first_date": F.col("trans_date"),
             "first_amt": F.col("amt"),

@@ -23,7 +23,7 @@ from debitwatch.fraud.status import (
     project_events,
     suspicious_operations,
 )
-from debitwatch.functions.operations import is_true
+from debitwatch.functions.general import is_true
 from debitwatch.functions.times import calendar_day, day_array, day_literal
 from debitwatch.operators.joins import narrow_to
 from debitwatch.schemas import REPORT_SCHEMA, TIME, TRANSACTIONS

@@ -34,8 +34,3 @@ def total(amount: str = "amt", where: Column | None = None) -> Column:
     """The sum of an amount over the rows that meet a condition; 0 rather than null."""
     summed = F.col(amount) if where is None else F.when(where, F.col(amount))
     return F.coalesce(F.sum(summed), F.lit(0)).cast(MONEY_SUM)
-
-
-def is_true(condition: Column) -> Column:
-    """A condition in two-valued logic: unknown counts as false."""
-    return F.coalesce(condition, F.lit(False))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from debitwatch.functions.operations import is_true
+from debitwatch.functions.general import is_true
 from debitwatch.functions.times import MINUTE, time_slot
 
 BUSY_CARD_ROWS = 10_000
@@ -24,7 +24,8 @@ MAX_BUSY_CARDS = 10_000
 _PROBE_FRACTION = 0.01
 _PIECE_WITHOUT_TIME = 2**62
 
-PIECE_KEY = ("card_key", "piece")
+# Card numbers begin alike, and Spark sorts fastest when the first bytes of a key differ.
+PIECE_KEY = ("piece_hash", "card_key", "piece")
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ class BusyCards:
         if self.keys:
             minute = F.coalesce(time_slot("trans_date", MINUTE), F.lit(_PIECE_WITHOUT_TIME))
             pieces = pieces.unionByName(collapse(rows.where(busy).withColumn("piece", minute)))
-        return collapse(pieces.repartition(*PIECE_KEY))
+        hashed = pieces.select(F.xxhash64("card_key", "piece").alias("piece_hash"), "*")
+        return collapse(hashed.repartition(*PIECE_KEY))
 
 
 def within_piece(tie_breaks: Sequence[str]) -> WindowSpec:
@@ -117,5 +119,5 @@ def with_previous(
         scanned.where(is_edge | keep)
         .withColumn("previous", F.when(opens_piece, carried_in).otherwise(F.col("previous")))
         .where(keep)
-        .drop("piece", "position", "closes_piece")
+        .drop("piece_hash", "piece", "position", "closes_piece")
     )

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from debitwatch.functions.operations import is_true
+from debitwatch.functions.general import is_true
 from debitwatch.functions.times import day_array, day_literal
 from debitwatch.schemas import Feed
 
@@ -44,12 +44,14 @@ def counted_rows(snapshots: DataFrame, feed: Feed) -> DataFrame:
 def uncounted_rows(snapshots: DataFrame, counted: DataFrame, feed: Feed) -> DataFrame:
     """The rows that ``counted_rows`` set aside, with the ``reason``."""
     keyless = snapshots.where(F.col(feed.key).isNull()).withColumn("reason", F.lit("null_key"))
-    losers = (
-        snapshots.join(counted.where("is_contested"), [feed.key, "batch_date"])
-        .where(F.struct(*feed.attributes) != F.col("attributes"))
-        .select(*snapshots.columns, F.lit("conflicting_key").alias("reason"))
+    contested = counted.where("is_contested").select(feed.key, "batch_date", "attributes")
+    lost = (
+        (F.col(feed.key) == F.col("contested_key"))
+        & (F.col("batch_date") == F.col("contested_on"))
+        & (F.struct(*feed.attributes) != F.col("winner"))
     )
-    return keyless.unionByName(losers)
+    losers = snapshots.join(contested.toDF("contested_key", "contested_on", "winner"), lost, "semi")
+    return keyless.unionByName(losers.withColumn("reason", F.lit("conflicting_key")))
 
 
 def snapshot_no(dates: Sequence[date]) -> Column:

@@ -15,6 +15,7 @@ from debitwatch.sources.workbooks import (
     unpack_workbooks,
     unreadable_workbooks,
 )
+from debitwatch.storage import materialize
 from debitwatch.warehouse.store import Warehouse
 from debitwatch.warehouse.tables import (
     WAITING_BAD_BLACKLISTS,
@@ -35,8 +36,9 @@ def read_transaction_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The typed transactions in the waiting text files. Bad lines go to the quarantine."""
-    quarantine_transaction_lines(spark, data_dir, warehouse_dir)
-    return good_lines(parse_lines(read_inbox_lines(spark, data_dir)))
+    parsed = materialize(parse_lines(read_inbox_lines(spark, data_dir)), "parsed-lines")
+    Warehouse(spark, warehouse_dir).replace(WAITING_BAD_LINES, bad_lines(parsed))
+    return good_lines(parsed)
 
 
 def quarantine_transaction_lines(

@@ -11,7 +11,8 @@ from debitwatch.fraud.behaviour import classify_behaviour, with_owners
 from debitwatch.fraud.mart import card_holders
 from debitwatch.fraud.status import mark_blacklisted, project_events, suspicious_operations
 from debitwatch.fraud.verdicts import confirmed_frauds, final_verdicts
-from debitwatch.functions.operations import is_rejected, is_successful, is_true, total
+from debitwatch.functions.general import is_true
+from debitwatch.functions.operations import is_rejected, is_successful, total
 from debitwatch.functions.times import calendar_day, day_literal
 from debitwatch.operators.joins import skew_join, union_all
 from debitwatch.operators.snapshots import batch_dates, latest_batch

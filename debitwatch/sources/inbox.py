@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,9 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from debitwatch.functions.times import parse_day
+from debitwatch.functions.general import computed_once
 from debitwatch.operators.joins import skew_join, union_all
-from debitwatch.schemas import BLACKLIST, LINES_SCHEMA, TERMINALS, TRANSACTIONS, Feed
+from debitwatch.schemas import BLACKLIST, DAY, LINES_SCHEMA, TERMINALS, TRANSACTIONS, Feed
 from debitwatch.storage import materialize
 
 # The text before and after the date, DDMMYYYY, in the name of each daily file.
@@ -21,22 +22,19 @@ FILE_NAMES = {
     TERMINALS: ("terminals_", ".xlsx"),
     BLACKLIST: ("passport_blacklist_", ".xlsx"),
 }
-_DATE_DIGITS = 8
 
 
 def file_date(feed: Feed) -> Column:
     """The date in ``file_path``; null unless that is a feed's daily file with a real date."""
-    prefix, suffix = FILE_NAMES[feed]
-    name = _file_name()
-    digits = F.substring(name, len(prefix) + 1, _DATE_DIGITS)
-    day, month, year = digits.substr(1, 2), digits.substr(3, 2), digits.substr(5, 4)
-    is_daily_file = name == F.concat(F.lit(prefix), digits, F.lit(suffix))
-    return F.when(is_daily_file, parse_day(F.concat_ws("-", year, month, day)))
+    prefix, suffix = map(re.escape, FILE_NAMES[feed])
+    digits = F.regexp_extract(_file_name(), rf"\A{prefix}([0-9]{{8}})(?<!0000){suffix}\z", 1)
+    return F.regexp_replace(digits, "(..)(..)(....)", "$3-$2-$1").try_cast(DAY)
 
 
 def daily_files(files: DataFrame, feed: Feed) -> DataFrame:
     """The rows that belong to a feed's daily files, with the file's ``batch_date``."""
-    return files.withColumn("batch_date", file_date(feed)).where(F.col("batch_date").isNotNull())
+    dated = files.withColumn("batch_date", computed_once(file_date(feed)))
+    return dated.where(F.col("batch_date").isNotNull())
 
 
 def list_files(text_files: DataFrame, workbooks: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from debitwatch.functions.general import computed_once
 from debitwatch.functions.times import parse_event_time
 from debitwatch.schemas import MONEY, TRANSACTIONS
 from debitwatch.sources.inbox import daily_files
@@ -35,14 +36,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    raw = {
-        name: F.nullif(F.get("fields", position), F.lit(""))
-        for position, name in enumerate(_FIELD_NAMES)
-    }
-    typed = raw | {"trans_date": parse_event_time(raw["trans_date"]), "amt": _amount(raw["amt"])}
+    values = {name: _unquote(F.get("fields", place)) for place, name in enumerate(_FIELD_NAMES)}
+    typed = {"trans_date": parse_event_time(F.col("trans_date")), "amt": _amount(F.col("amt"))}
+    filled = {f"has_{name}": F.col(name).isNotNull() for name in typed}
 
     def unreadable(name: str) -> Column:
-        return raw[name].isNotNull() & F.col(name).isNull()
+        return F.col(f"has_{name}") & F.col(name).isNull()
 
     overlong = (F.length(name) > limit for name, limit in TRANSACTIONS.max_lengths.items())
     verdict = (
@@ -53,15 +52,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(reduce(or_, overlong), "length")
         .otherwise(GOOD)
     )
-    # Exploding the one verdict keeps later filters from inlining, and so repeating, the parse.
     return (
         daily_files(lines, TRANSACTIONS)
         .withColumn("record", record)
         .withColumn("fields", _split_fields(F.col("record")))
-        .withColumns(typed)
-        .withColumn("verdict", F.explode(F.array(verdict)))
+        .withColumns(values)
+        .withColumns(typed | filled)
+        .withColumn("verdict", computed_once(verdict))
         .withColumn("line_text", F.when(F.col("verdict") != GOOD, text))
-        .drop("record", "fields")
+        .drop("record", "fields", *filled)
     )
 
 
@@ -79,15 +78,15 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def _split_fields(record: Column) -> Column:
-    """The unquoted fields of a record; null if it has quotes and is malformed."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
-    unquoted = F.transform(written, _unquote)
-    return F.when(~record.contains('"'), F.split(record, ";")).when(record.rlike(_RECORD), unquoted)
+    """The fields of a record as they are written; null if it has quotes and is malformed."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"))
+    return F.when(~record.contains('"'), F.split(record, ";")).when(record.rlike(_RECORD), quoted)
 
 
 def _unquote(field: Column) -> Column:
+    """The text of a field; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def _amount(text: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from debitwatch.fraud.behaviour import COMPARED_COLUMNS, NO_TIME_LIMITS, BehaviourRules
 from debitwatch.fraud.mart import card_holders, debit_operations, with_current_city
 from debitwatch.fraud.status import classify_status, mark_blacklisted
-from debitwatch.functions.operations import is_true, total
+from debitwatch.functions.general import is_true
+from debitwatch.functions.operations import total
 from debitwatch.functions.times import OPEN_END, day_literal
 from debitwatch.operators.card_history import BusyCards, with_previous
 from debitwatch.operators.joins import skew_join

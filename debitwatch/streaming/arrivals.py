@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.fraud.report import with_debit_counts
-from debitwatch.functions.operations import is_true, total
+from debitwatch.functions.general import is_true
+from debitwatch.functions.operations import total
 from debitwatch.functions.times import calendar_day, day_literal, time_literal
 from debitwatch.operators.joins import union_all
 from debitwatch.schemas import (

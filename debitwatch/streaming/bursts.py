@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.fraud.mart import debit_operations
-from debitwatch.functions.operations import is_debit, is_rejected, is_true, total
+from debitwatch.functions.operations import is_debit, is_rejected, total
 from debitwatch.functions.times import MINUTE, seconds_between, slot_start, time_slot
 from debitwatch.schemas import COUNT, MONEY_SUM, TEXT, TIME, TRANSACTIONS, columns
 from debitwatch.storage import materialize
@@ -32,7 +32,7 @@ def terminal_reject_windows(site: Site, min_rejections: int = 3) -> DataFrame:
     """Keep, and return, the sliding hours in which a terminal rejected several debits.
 
     Counts per terminal and half hour are stored as they come. Only the windows that a micro-batch
-    touches are added up again, and the latest version of each alert counts.
+    touches are added up again, which gives their alerts new versions.
     """
     tallies = site.table("terminal_tallies", _TALLIES)
     alerts = site.table("reject_windows", _TALLIES)
@@ -40,21 +40,13 @@ def terminal_reject_windows(site: Site, min_rejections: int = 3) -> DataFrame:
     def refresh(debits: DataFrame, epoch: int) -> None:
         slots = debits.groupBy("terminal", time_slot("trans_date", WINDOW_STEP).alias("slot"))
         fresh = tallies.write(epoch, slots.agg(*_debit_counts()))
-        overlap = STEPS_PER_WINDOW - 1
-        stored = _within_reach(tallies.read_through(epoch - 1), fresh, "terminal", overlap)
-        first_slots = F.sequence(F.col("slot") - overlap, "slot")
-        windows = (
-            stored.unionByName(fresh.withColumn("epoch", F.lit(epoch)))
-            .withColumn("slot", F.explode(first_slots))
-            .groupBy("terminal", "slot")
-            .agg(*_summed_counts(), F.max("epoch").alias("epoch"))
-        )
-        is_alert = F.col("reject_count") >= min_rejections
-        alerts.write(epoch, windows.where(is_alert & (F.col("epoch") == epoch)))
+        earlier = tallies.read_through(epoch - 1)
+        touched = _within_reach(earlier, fresh, "terminal", STEPS_PER_WINDOW - 1).drop("epoch")
+        alerts.write(epoch, _alerting_windows(fresh.unionByName(touched), min_rejections))
 
     debits = site.arriving(TRANSACTIONS).where(is_debit()).dropna(subset=["terminal", "trans_date"])
     site.drain_into(debits, refresh)
-    # Counts only grow, so the latest version of an alert is its greatest.
+    # No version of an alert overcounts and the last one is whole, so the greatest is right.
     return (
         alerts.read()
         .groupBy(
@@ -66,6 +58,23 @@ def terminal_reject_windows(site: Site, min_rejections: int = 3) -> DataFrame:
     )
 
 
+def _alerting_windows(tallies: DataFrame, min_rejections: int) -> DataFrame:
+    """The windows with enough rejections, each under its first slot.
+
+    The few tallies with a rejection tell which windows those are; the rest only add their debits.
+    """
+    slot, overlap = F.col("slot"), STEPS_PER_WINDOW - 1
+
+    def add_up(some: DataFrame) -> DataFrame:
+        in_windows = some.withColumn("slot", F.explode(F.sequence(slot - overlap, slot)))
+        windows = in_windows.groupBy("terminal", "slot").agg(*_summed_counts())
+        return windows.where(F.col("reject_count") >= min_rejections)
+
+    alerting = add_up(tallies.where(F.col("reject_count") > 0))
+    slots = alerting.select("terminal", F.explode(F.sequence(slot, slot + overlap)).alias("slot"))
+    return add_up(tallies.join(materialize(slots, "slots"), ["terminal", "slot"], "left_semi"))
+
+
 def card_sessions(site: Site) -> DataFrame:
     """Keep, and return, each card's sessions: debits with no gap of more than 20 minutes.
 
@@ -102,19 +111,15 @@ def card_sessions(site: Site) -> DataFrame:
 
 
 def _merge_sessions(fragments: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("card_num").orderBy("session_start")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = is_true(seconds_between(reached, F.col("session_start")) <= SESSION_GAP)
-    return (
-        fragments.withColumn("opens", F.when(~continues, F.col("session_start")))
-        .withColumn("session_start", F.max("opens").over(in_order))
-        .groupBy("card_num", "session_start")
-        .agg(
-            F.max("session_end").alias("session_end"),
-            *_summed_counts(),
-            total("total_amt").alias("total_amt"),
-            F.max("slot").alias("slot"),
-        )
+    """Each fragment keeps its session open until the allowed gap after its own end."""
+    start, end = F.col("session_start"), F.col("session_end")
+    stays_open = F.make_interval(secs=seconds_between(start, end) + SESSION_GAP)
+    return fragments.groupBy("card_num", F.session_window(start, stays_open)).agg(
+        F.min(start).alias("session_start"),
+        F.max(end).alias("session_end"),
+        *_summed_counts(),
+        total("total_amt").alias("total_amt"),
+        F.max("slot").alias("slot"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Running a streaming job over stored history, to try it out or to build up its state."""
+"""Running a streaming job over stored history, to see what it would have done."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from debitwatch.functions.operations import is_true
+from debitwatch.functions.general import is_true
 from debitwatch.functions.times import day_literal
 from debitwatch.schemas import LINES_SCHEMA, TRANSACTIONS, Feed
 from debitwatch.session import run_together

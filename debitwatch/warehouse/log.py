@@ -13,7 +13,6 @@ from debitwatch.storage import control_frame, read_parquet
 
 LOG_TABLE = "stg_meta"
 LOG_SCHEMA = columns(
-    write_no=COUNT,
     table_name=TEXT,
     batch_date=DAY,
     rows_received=COUNT,
@@ -63,8 +62,9 @@ class LoadLog:
         self._folder = folder
         self._write_no = 0
         self._entries: dict[tuple[str, date], LogEntry] = {}
-        for row in sorted(read_parquet(spark, folder, LOG_SCHEMA).collect()):
-            self._write_no, *values = row
+        stored = read_parquet(spark, folder, columns(LOG_SCHEMA, write_no=COUNT)).collect()
+        for *values, write_no in sorted(stored, key=lambda row: row.write_no):
+            self._write_no = write_no
             self._remember(LogEntry(*values))
 
     def completed(self, table_name: str) -> list[LogEntry]:
@@ -75,7 +75,7 @@ class LoadLog:
     def days_of(self, *table_names: str) -> DataFrame:
         """The completed days of some tables, one row per table and day."""
         records = [asdict(entry) for name in table_names for entry in self.completed(name)]
-        return control_frame(self._spark, records, LOG_SCHEMA).drop("write_no", "is_complete")
+        return control_frame(self._spark, records, LOG_SCHEMA)
 
     def append(self, entries: Iterable[LogEntry]) -> None:
         """Store entries, all at once."""
@@ -83,9 +83,9 @@ class LoadLog:
         if not entries:
             return
         self._write_no += 1
-        records = [{"write_no": self._write_no, **asdict(entry)} for entry in entries]
-        frame = control_frame(self._spark, records, LOG_SCHEMA)
-        frame.coalesce(1).write.mode("append").parquet(self._folder)
+        records = control_frame(self._spark, [asdict(entry) for entry in entries], LOG_SCHEMA)
+        partition = f"{self._folder}/write_no={self._write_no}"
+        records.coalesce(1).write.mode("overwrite").parquet(partition)
         for entry in entries:
             self._remember(entry)
 

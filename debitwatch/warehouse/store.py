@@ -91,10 +91,14 @@ class Warehouse:
     def read_days(self, table: Table, dates: Sequence[date]) -> DataFrame:
         """The given partitions of a table, whether or not their load is complete."""
         schema = columns(table.schema, batch_date=DAY)
-        if not dates:
-            return empty_frame(self.spark, schema)
-        rows = read_parquet(self.spark, self.path(table), schema)
-        return rows.where(is_one_of("batch_date", dates))
+        if folders := self.day_folders(table, dates):
+            return self.spark.read.load(folders, "parquet", schema, basePath=self.path(table))
+        return empty_frame(self.spark, schema)
+
+    def day_folders(self, table: Table, dates: Sequence[date]) -> list[str]:
+        """The partitions of those of the days that have one. A day without rows may not."""
+        folders = (self.path(table, day) for day in dates)
+        return [folder for folder in folders if exists(self.spark, folder)]
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Empty and refill an unpartitioned table, and return what it now holds."""
@@ -162,20 +166,19 @@ class Load:
         )
 
     def _write_days(self, table: Table, rows: DataFrame, dates: Sequence[date]) -> int:
-        warehouse = self.warehouse
-        counts = Observation()
+        warehouse, counts = self.warehouse, Observation()
         if len(dates) == 1:
             counted = conform_schema(rows, table).observe(counts, F.count("*").alias(str(dates[0])))
             counted.write.mode("overwrite").parquet(warehouse.path(table, dates[0]))
         else:
-            # A day may have rows from an abandoned attempt and none now, which a dynamic
-            # partition overwrite would leave in place.
-            for folder in (warehouse.path(table, day) for day in dates):
-                if exists(warehouse.spark, folder):
-                    empty_frame(warehouse.spark, table.schema).write.parquet(folder, "overwrite")
+            # A day may have rows from an abandoned attempt and none now, which the dynamic
+            # overwrite would leave in place.
+            for folder in warehouse.day_folders(table, dates):
+                empty_frame(warehouse.spark, table.schema).write.mode("overwrite").parquet(folder)
             per_day = (F.count_if(is_one_of("batch_date", [d])).alias(str(d)) for d in dates)
             counted = conform_schema(rows, table, "batch_date").observe(counts, *per_day)
-            counted.write.mode("append").partitionBy("batch_date").parquet(warehouse.path(table))
+            writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("batch_date").parquet(warehouse.path(table))
         observed = counts.get
         self._written[table] = {day: observed.get(str(day), 0) for day in dates}
         return sum(self._written[table].values())

@@ -144,6 +144,13 @@ def test_a_failed_export_leaves_the_day_invisible_until_a_retry(spark, bench, mo
     assert rows_of(bench.warehouse.read(tables.REPORT), "event_dt") == Counter([(at(2),)])
 
 
+def test_finished_tasks_of_a_killed_load_are_not_published_by_the_retry(spark, bench):
+    deliveries = bench.deliver(transactions=[debit(1), debit(2)])
+    finished_task = f"{bench.warehouse.path(FACT)}/_temporary/0/task_1_0001_m_000000"
+    deliveries[TRANSACTIONS].write.partitionBy("batch_date").parquet(finished_task)
+    assert facts.load_fact_transactions(spark, bench.data_dir, bench.warehouse_dir).count() == 2
+
+
 def test_a_missed_day_is_refused_and_a_replay_empties_what_it_overtakes(bench):
     overtaken = debit(2, "08:00:00", batch_date=day(3))
     bench.load([TRANSACTIONS], transactions=[debit(1), overtaken])
