@@ -73,7 +73,7 @@ def fraud_report_export(
     (day,) = calendar.latest()
     warehouse = Warehouse(spark, warehouse_dir)
     report = fraud_report(spark, data_dir, warehouse.folder)
-    folder = export_report(report, warehouse.archive_dir, day)
+    folder = export_report(report, warehouse.archive_dir(tables.CURRENT_REPORT), day)
     return read_export(spark, folder).withColumn("as_of", time_literal(day.stamp))
 
 

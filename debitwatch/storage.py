@@ -83,6 +83,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a single file, rather than a folder or nothing, is there."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def make_dir(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, path = _resolve(spark, folder)

@@ -21,7 +21,7 @@ from debitwatch.sources.deliveries import (
     read_feed,
     table_path,
 )
-from debitwatch.storage import matching_paths, read_parquet
+from debitwatch.storage import is_file, matching_paths, read_parquet
 
 
 @dataclass(frozen=True, eq=False)
@@ -123,4 +123,6 @@ class Site:
         reader = self.spark.readStream.schema(schema)
         if self.files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
-        return reader.parquet(table_path(self.arrivals_dir, table))
+        path = table_path(self.arrivals_dir, table)
+        # The file source takes a folder or a pattern, so a single file is given as a pattern.
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(self.spark, path) else path)

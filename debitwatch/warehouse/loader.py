@@ -168,6 +168,8 @@ class Loader:
         self.load_backlog(deliveries, self.pending(deliveries), export=True)
 
     def _write(self, load: Load, accepted: FeedRows) -> None:
+        # Another loader may have completed these days in some of the tables.
+        self.reopen(load.calendar.dates[0])
         self._together(*(partial(self._store, load, feed, accepted[feed]) for feed in self.feeds))
         if self.keeps_report:
             self._replace_report(load)
@@ -229,9 +231,11 @@ class Loader:
             load.write_snapshot(report, status_report(bank))
 
     def _export_reports(self, load: Load) -> None:
+        archive_dir = self.warehouse.archive_dir(self.mode.report)
+
         def export(day: Day) -> None:
             report = self.warehouse.read_days(self.mode.report, [day.batch_date])
-            logger.info("exported %s", export_report(report, self.warehouse.archive_dir, day))
+            logger.info("exported %s", export_report(report, archive_dir, day))
 
         if self.keeps_report:
             reported = load.calendar if self.mode is INSERT_ONLY else load.calendar.latest()

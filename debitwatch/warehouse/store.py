@@ -44,10 +44,9 @@ class Warehouse:
         self.folder = folder or fresh_dir(spark, "warehouse")
         self.log = LoadLog(spark, f"{self.folder}/{LOG_TABLE}")
 
-    @property
-    def archive_dir(self) -> str:
-        """Where reports are exported."""
-        return f"{self.folder}/archive"
+    def archive_dir(self, report: Table) -> str:
+        """Where a report table's exports are kept."""
+        return f"{self.folder}/archive/{report.name}"
 
     def path(self, table: Table, day: date | None = None) -> str:
         """The folder of a table, or of one day of it."""

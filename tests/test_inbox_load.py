@@ -130,7 +130,8 @@ def test_nightly_runs_from_real_files_and_a_database(spark, offices, monkeypatch
     assert stored(tables.BAD_WORKBOOKS, "batch_date") == [(day(2),)]
     assert warehouse.read(tables.CONSUMED_FILES).count() == 6
     assert set(offices.inbox.glob("*/*")) == sent
-    assert sorted(path.name for path in Path(warehouse.archive_dir).glob("*/*")) == [
+    exports = Path(warehouse.archive_dir(tables.REPORT)).glob("*/*")
+    assert sorted(path.name for path in exports) == [
         "report_2024-03-08_12-00-00",
         "report_2024-03-09_00-00-00",
     ]

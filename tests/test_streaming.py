@@ -6,9 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from debitwatch.operators.snapshots import batch_dates
 from debitwatch.plans import streams_sql as sql
 from debitwatch.streaming import alerts, arrivals, bursts
 from debitwatch.streaming.site import Site
+from debitwatch.warehouse.store import Warehouse
+from debitwatch.warehouse.tables import CONSUMED_FILES
 from tests.compare import assert_matches_sql, rows_of
 from tests.hostile import hostile_tables
 from tests.tables import at, debit, deliver
@@ -111,3 +114,22 @@ def test_a_late_rejection_raises_an_alert_for_a_past_hour(site):
 
     assert after("10:00:00", "10:59:59", "11:00:00", "23:00:00") == Counter()
     assert after("10:29:59") == Counter([(at(1, "10:00:00"), 3)])
+
+
+def test_a_table_that_is_one_file_can_be_streamed(spark, sample_dir, tmp_path):
+    stored = arrivals.upsert_cards(Site(spark, sample_dir, sample_dir, str(tmp_path)))
+    assert_matches_sql(stored, sample_dir, sql.STREAM_CARD_UPSERTS)
+
+
+def test_daily_folders_are_taken_a_few_at_a_time_and_recorded(spark, tmp_path):
+    data_dir = deliver(tmp_path / "data", **hostile_tables(seed=2))
+    days = spark.read.parquet(f"{data_dir}/card_transactions.parquet")
+    landing = tmp_path / "arrivals" / "card_transactions.parquet"
+    for batch_date in batch_dates(days):
+        one_day = days.where(days.batch_date == batch_date)
+        one_day.write.mode("append").partitionBy("batch_date").parquet(str(landing))
+
+    site = Site(spark, str(landing.parent), data_dir, str(tmp_path / "store"), files_per_trigger=2)
+    assert_matches_sql(arrivals.ingest_arrivals(site), data_dir, sql.STREAM_INGEST_ARRIVALS)
+    consumed = Warehouse(spark, site.store_dir).read(CONSUMED_FILES)
+    assert consumed.count() == len(list(landing.glob("*/*.parquet")))

@@ -89,7 +89,7 @@ def test_a_backlog_in_one_pass_equals_one_night_after_another(spark, bench, mode
     assert not nightly.warehouse.read(mode.report).isEmpty()
     for table in at_once.targets:
         assert rows_of(nightly.warehouse.read(table)) == rows_of(at_once.warehouse.read(table))
-    assert len(bench.files("archive/*/report_*/_SUCCESS")) == len(days)
+    assert len(bench.files("archive/*/*/report_*/_SUCCESS")) == len(days)
 
 
 @pytest.mark.parametrize(
@@ -204,6 +204,15 @@ def test_a_day_inside_a_merged_backlog_is_not_passed_off_as_another(bench):
         bench.warehouse.read(table, day(1))
 
 
+def test_two_modes_share_the_facts_and_keep_their_own_exports(bench):
+    deliveries = bench.deliver(**one_holder(transactions=[debit()]))
+    for mode in (INSERT_ONLY, SCD1):
+        loader = Loader(bench.warehouse, mode=mode)
+        loader.load_day(deliveries, loader.pending(deliveries))
+    assert bench.warehouse.read(FACT).count() == 1
+    assert len(bench.files("archive/*/*/report_*/_SUCCESS")) == 2
+
+
 def test_overlong_values_load_and_are_recorded(spark, bench):
     bench.deliver(**one_holder(clients=[client(last_name="я" * 21)], transactions=[debit()]))
     loads.initial_warehouse_load(spark, bench.data_dir, bench.warehouse_dir)
