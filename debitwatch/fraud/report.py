@@ -26,9 +26,10 @@ from debitwatch.fraud.status import (
 from debitwatch.functions.general import is_true
 from debitwatch.functions.times import calendar_day, day_array, day_literal
 from debitwatch.operators.joins import narrow_to
-from debitwatch.schemas import REPORT_SCHEMA, TIME, TRANSACTIONS
+from debitwatch.schemas import REPORT_SCHEMA, TEXT, TIME, TRANSACTIONS, columns
 from debitwatch.storage import materialize
 
+CARD_DAYS_SCHEMA = columns(card_key=TEXT, event_dt=TIME)
 REPORT_KEY = ("passport", "event_type")
 _MAXIMA = ("event_dt", "fio", "phone")
 
@@ -46,11 +47,30 @@ def latest_events(events: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def status_report(bank: Bank) -> DataFrame:
-    """The passport and account lines of the report, over all loaded history."""
+def card_debit_days(debits: DataFrame) -> DataFrame:
+    """All that the status report needs of debits: a card's latest, per day and ``batch_date``.
+
+    Documents end at midnight, so the rules treat all debits of a card and day alike, but for
+    those at midnight sharp. That shrinks even the busiest card to a few rows a day.
+    """
+    day = calendar_day("trans_date")
+    return (
+        debits.groupBy("card_key", "batch_date", day, F.col("trans_date") == day.cast(TIME))
+        .agg(F.max("trans_date").alias("event_dt"))
+        .select(*CARD_DAYS_SCHEMA.names, "batch_date")
+    )
+
+
+def status_report(bank: Bank, card_days: DataFrame | None = None) -> DataFrame:
+    """The passport and account lines of the report, over all loaded history.
+
+    Given the stored ``card_debit_days``, the transactions are not read at all.
+    """
     suspects = _suspects(bank)
-    debits = narrow_to(debit_operations(bank[TRANSACTIONS]), suspects, "card_key")
-    return latest_events(_status_events(debits, suspects))
+    if card_days is None:
+        debits = narrow_to(debit_operations(bank[TRANSACTIONS]), suspects, "card_key")
+        card_days = card_debit_days(debits)
+    return latest_events(_status_events(card_days, suspects))
 
 
 def behaviour_report(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> DataFrame:
@@ -63,15 +83,18 @@ def behaviour_report(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> Data
     return latest_events(with_owners(per_card, bank).withColumnRenamed("passport_num", "passport"))
 
 
-def daily_status_reports(bank: Bank, previous: DataFrame, dates: Sequence[date]) -> DataFrame:
+def daily_status_reports(
+    bank: Bank, card_days: DataFrame, previous: DataFrame, dates: Sequence[date]
+) -> DataFrame:
     """The report after each of some newly loaded days, with its ``batch_date``.
 
     An insert-only warehouse never withdraws an event, so each report is the one before it plus
-    what became known that day. New debits are checked against all suspects. Older debits matter
-    only on the few cards whose holder or listing is new, so history is scanned but not shuffled.
+    what became known that day. New debits are checked against all suspects; older ones matter
+    only on the few cards whose holder or listing is new.
 
     Args:
-        bank: the warehouse including the new days.
+        bank: the blacklist and the dimensions, including the new days.
+        card_days: the ``card_debit_days`` of all history, including the new days.
         previous: the report before the first of them.
         dates: the new days, in order.
     """
@@ -79,11 +102,8 @@ def daily_status_reports(bank: Bank, previous: DataFrame, dates: Sequence[date])
     first_day = day_literal(dates[0])
     is_new = F.col("batch_date") >= first_day
     new_suspects = suspects.where(is_new | (F.col("listed_on") >= first_day))
-    debits = debit_operations(bank[TRANSACTIONS])
-    to_check = narrow_to(debits.where(is_new), suspects, "card_key").unionByName(
-        narrow_to(debits.where(~is_new), new_suspects, "card_key")
-    )
-    news = _status_events(to_check, suspects).where(is_new)
+    revisited = narrow_to(card_days.where(~is_new), new_suspects, "card_key")
+    news = _status_events(card_days.where(is_new).unionByName(revisited), suspects).where(is_new)
     carried = previous.withColumn("batch_date", first_day).select(*news.columns)
     changes = latest_events(news.unionByName(carried), "batch_date")
     return changes if len(dates) == 1 else _accumulate(changes, dates)
@@ -94,24 +114,13 @@ def _suspects(bank: Bank) -> DataFrame:
     return materialize(holders.distinct(), "suspects")
 
 
-def _status_events(debits: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Flagged debits in bulk; ``batch_date`` is the day from which they could be flagged.
-
-    Documents end at midnight, so the rules treat all debits of a card and day alike, but for
-    those at midnight sharp. That shrinks even the busiest card to a few rows before the join.
-    """
-    day = calendar_day("trans_date")
-    card_days = debits.groupBy(
-        "card_key",
-        F.col("batch_date").alias("loaded_on"),
-        day.alias("trans_day"),
-        (F.col("trans_date") == day.cast(TIME)).alias("at_midnight"),
-    ).agg(F.max("trans_date").alias("event_dt"))
-
+def _status_events(card_days: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The flagged card days; ``batch_date`` is the day from which each could be flagged."""
     time = F.col("event_dt")
     needs_listing = ~is_true(expired_account(time) | expired_passport(time))
     known_on = F.greatest("loaded_on", "batch_date", F.when(needs_listing, F.col("listed_on")))
-    events = card_days.join(suspects, "card_key").select(
+    loaded = card_days.withColumnRenamed("batch_date", "loaded_on")
+    events = loaded.join(suspects, "card_key").select(
         F.col("passport_num").alias("passport"),
         classify_status(time).alias("event_type"),
         *_MAXIMA,

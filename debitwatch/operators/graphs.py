@@ -2,7 +2,7 @@
 
 The input is always ``memberships``: distinct rows of a ``member`` and a ``link`` that it has.
 Members meet only through their links, by joins and partial aggregates, so a link that millions
-share yields no pairs and burdens no single task. Every iteration ends in a written table.
+share yields no pairs and burdens no single task. Lineage is cut by written tables.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from debitwatch.operators.joins import skew_join, union_all
 from debitwatch.storage import materialize, materialize_counting
 
+_ITERATIONS_PER_PLAN = 5
+
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
     """``member`` and ``group``, its group's least member, for all but those least members.
@@ -80,13 +82,15 @@ def spread_scores(memberships: DataFrame, restart: float, iterations: int) -> Da
 
     Memberships also carry the member's ``base`` score. In each iteration a link takes the mean of
     its members, and a member mixes the share ``restart`` of its base with the mean of its links.
-    The iterations form one plan, so the memberships are shuffled once by each key and reused.
+    Several iterations form one plan, which shuffles the memberships only once by each key.
     """
     edges = materialize(memberships, "memberships")
     scored = edges.withColumn("score", F.col("base"))
-    for _ in range(iterations - 1):
+    for iteration in range(1, iterations):
         links = scored.groupBy("link").agg(F.avg("score").alias("score"))
         mixed = restart * F.max("base") + (1 - restart) * F.avg("score")
         members = skew_join(edges, links, "link").groupBy("member").agg(mixed.alias("score"))
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            members = materialize(members, "scores")
         scored = skew_join(edges.drop("base"), members, "member")
     return scored.groupBy("link").agg(F.count("*").alias("members"), F.avg("score").alias("score"))

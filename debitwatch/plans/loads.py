@@ -63,7 +63,8 @@ def initial_warehouse_load(
         )
 
     mark = time_literal(warehouse.mark(FACTS[TRANSACTIONS], first_day))
-    return union_all(map(describe, loader.targets)).withColumn("mark", shown_mark(mark))
+    stored = [*map(loader.mode.table, loader.feeds), REPORT]
+    return union_all(map(describe, stored)).withColumn("mark", shown_mark(mark))
 
 
 def daily_incremental_load(

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from debitwatch.fraud.behaviour import NO_TIME_LIMITS, BehaviourRules
-from debitwatch.fraud.mart import Bank, build_mart
+from debitwatch.fraud.mart import Bank, build_mart, debit_operations
 from debitwatch.fraud.report import (
     behaviour_report,
+    card_debit_days,
     daily_status_reports,
     report_changes,
     status_report,
@@ -87,8 +88,9 @@ def refresh_report_changes(
     pending = warehouse.pending(deliveries, [tables.REPORT]).through_last(TRANSACTIONS)
     for days in pending.backlog_then_latest():
         load = Load(warehouse, days)
-        previous = load.read_before(tables.REPORT)
-        load.write(tables.REPORT, daily_status_reports(bank.as_of(days), previous, days.dates))
+        previous, so_far = load.read_before(tables.REPORT), bank.as_of(days)
+        card_days = card_debit_days(debit_operations(so_far[TRANSACTIONS]))
+        load.write(tables.REPORT, daily_status_reports(so_far, card_days, previous, days.dates))
         load.commit()
 
     reported = warehouse.completed_dates([tables.REPORT])

@@ -14,8 +14,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from debitwatch.fraud.mart import Bank
-from debitwatch.fraud.report import daily_status_reports, status_report
+from debitwatch.fraud.mart import Bank, debit_operations
+from debitwatch.fraud.report import card_debit_days, daily_status_reports, status_report
 from debitwatch.functions.times import day_literal
 from debitwatch.operators.insert_only import past_the_mark, rows_to_insert, stamp_audit
 from debitwatch.operators.joins import union_all
@@ -23,7 +23,7 @@ from debitwatch.operators.marks import Calendar, Day
 from debitwatch.operators.slowly_changing import scd1_merge
 from debitwatch.operators.snapshots import counted_rows, uncounted_rows
 from debitwatch.operators.validation import overlong_values
-from debitwatch.schemas import ALL_FEEDS, FACT_FEEDS, MASTER_FEEDS, Feed, FeedRows
+from debitwatch.schemas import ALL_FEEDS, BLACKLIST, MASTER_FEEDS, TRANSACTIONS, Feed, FeedRows
 from debitwatch.session import run_together
 from debitwatch.storage import materialize
 from debitwatch.warehouse import tables
@@ -33,7 +33,7 @@ from debitwatch.warehouse.tables import Layout, Table
 
 logger = logging.getLogger(__name__)
 
-REPORT_FEEDS = (*FACT_FEEDS, *MASTER_FEEDS)
+REPORT_FEEDS = (TRANSACTIONS, BLACKLIST, *MASTER_FEEDS)
 
 
 class OverlongValueError(ValueError):
@@ -88,7 +88,7 @@ class Loader:
     def targets(self) -> list[Table]:
         """The tables that must all hold a day for it to count as loaded."""
         stored = [self.mode.table(feed) for feed in self.feeds]
-        return [*stored, self.mode.report] if self.keeps_report else stored
+        return [*stored, tables.CARD_DEBIT_DAYS, self.mode.report] if self.keeps_report else stored
 
     def create_tables(self) -> None:
         """Create the staging, warehouse, control and report tables, unless they exist."""
@@ -170,10 +170,19 @@ class Loader:
     def _write(self, load: Load, accepted: FeedRows) -> None:
         # Another loader may have completed these days in some of the tables.
         self.reopen(load.calendar.dates[0])
-        self._together(*(partial(self._store, load, feed, accepted[feed]) for feed in self.feeds))
-        if self.keeps_report:
+        stores = {feed: partial(self._store, load, feed, accepted[feed]) for feed in self.feeds}
+        if not self.keeps_report:
+            self._together(*stores.values())
+            return
+        store_transactions = stores.pop(TRANSACTIONS)
+
+        def store_the_rest_and_report() -> None:
+            card_days = card_debit_days(debit_operations(accepted[TRANSACTIONS]))
+            self._together(partial(load.write, tables.CARD_DEBIT_DAYS, card_days), *stores.values())
             self._replace_report(load)
 
+        self._together(store_transactions, store_the_rest_and_report)
+
     def _accepted(self, deliveries: FeedRows, days: Calendar) -> FeedRows:
         return {feed: past_the_mark(feed, deliveries[feed], days) for feed in self.feeds}
 
@@ -221,14 +230,15 @@ class Loader:
         return lambda day: day.start if day.batch_date == first else day.stamp
 
     def _replace_report(self, load: Load) -> None:
-        stored = {feed: load.read(self.mode.table(feed)) for feed in REPORT_FEEDS}
-        bank, report = Bank(stored, load.calendar.mark), self.mode.report
+        holders = {feed: load.read(self.mode.table(feed)) for feed in (BLACKLIST, *MASTER_FEEDS)}
+        bank, card_days = Bank(holders, load.calendar.mark), load.read(tables.CARD_DEBIT_DAYS)
+        report = self.mode.report
         if self.mode is INSERT_ONLY:
             previous = load.read_before(report)
-            load.write(report, daily_status_reports(bank, previous, load.calendar.dates))
+            load.write(report, daily_status_reports(bank, card_days, previous, load.calendar.dates))
         else:
             # A renewed passport withdraws old events, so this report starts afresh.
-            load.write_snapshot(report, status_report(bank))
+            load.write_snapshot(report, status_report(bank, card_days))
 
     def _export_reports(self, load: Load) -> None:
         archive_dir = self.warehouse.archive_dir(self.mode.report)

@@ -9,6 +9,7 @@ from enum import Enum, auto
 from pyspark.sql.types import DoubleType, StructType
 
 from debitwatch.fraud.mart import MART_SCHEMA
+from debitwatch.fraud.report import CARD_DAYS_SCHEMA
 from debitwatch.operators.slowly_changing import TYPE1_AUDIT, TYPE2_AUDIT
 from debitwatch.schemas import (
     ALL_FEEDS,
@@ -87,7 +88,7 @@ CONTROL_TOTALS = Table(
     TRANSACTIONS,
 )
 
-# Facts.
+# Facts, and the summary that spares the nightly report a pass over all transactions.
 FACTS = {
     feed: Table(name, feed.schema, Layout.INCREMENTS, feed)
     for feed, name in (
@@ -95,6 +96,7 @@ FACTS = {
         (BLACKLIST, "dwh_fact_passport_blacklist"),
     )
 }
+CARD_DEBIT_DAYS = Table("dwh_agg_card_debit_days", CARD_DAYS_SCHEMA, Layout.INCREMENTS)
 MERGED_TRANSACTIONS = Table(
     "upsert_fact_transactions",
     columns(TRANSACTIONS.schema, first_batch=DAY),
