@@ -29,9 +29,9 @@ COMPARED_COLUMNS = ("trans_date", "amt", "terminal_city")
 _TIE_BREAKS = ("trans_id", "amt", "terminal_city")
 
 
-def previous_amount() -> Column:
+def previous_amount(opening_amount: int = OPENING_AMOUNT) -> Column:
     """The amount of the attempt before, or the opening amount for a card's first."""
-    opening = F.lit(OPENING_AMOUNT).cast(MONEY)
+    opening = F.lit(opening_amount).cast(MONEY)
     return F.when(F.col("previous").isNull(), opening).otherwise(F.col("previous.amt"))
 
 
@@ -59,10 +59,12 @@ class BehaviourRules:
     Attributes:
         cities_within: a change of city counts only if it took no longer than this.
         probing_within: a smaller rejected amount counts only this soon after the attempt before.
+        opening_amount: what a card's first attempt is compared with, if there is no time limit.
     """
 
     cities_within: timedelta | None = None
     probing_within: timedelta | None = None
+    opening_amount: int = OPENING_AMOUNT
 
     def different_cities(self) -> Column:
         """The card was used in another city than the time before."""
@@ -70,7 +72,8 @@ class BehaviourRules:
 
     def amount_probing(self) -> Column:
         """The attempt was rejected, and was for less than the one before."""
-        return is_rejected() & (F.col("amt") < previous_amount()) & _within(self.probing_within)
+        is_smaller = F.col("amt") < previous_amount(self.opening_amount)
+        return is_rejected() & is_smaller & _within(self.probing_within)
 
     def classify(self) -> Column:
         """The one event type of an attempt, or null. A change of city wins over probing."""

@@ -58,7 +58,8 @@ def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per client of the mart: cards, debits, spending and home city, idle ones too.
 
-    Debits are added up per card and city before they meet their holders.
+    Debits are added up per card and city before they meet their holders. A client's cities, cards
+    and own row are then stacked, so that one aggregate does the work of two outer joins.
     """
     bank = loaded_bank(spark, data_dir, MART_FEEDS)
     holders = card_holders(bank.tables).groupBy("client_id", "card_key", "card_num")
@@ -120,7 +121,9 @@ def terminal_reject_ranking(
         with_current_city(per_terminal, read_feed(spark, data_dir, TERMINALS))
         .withColumn("city_rank", F.row_number().over(worst_first))
         .where(F.col("city_rank") <= places)
-        .select("terminal", "terminal_city", "city_rank", *per_terminal.columns[1:])
+        .select(
+            "terminal", "terminal_city", "city_rank", "debit_count", "reject_count", "reject_rate"
+        )
     )
 
 
@@ -174,7 +177,8 @@ def city_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         "card_key",
         gap_seconds().alias("gap"),
     )
-    moves, route = materialize(moves, "moves"), ["from_city", "to_city"]
+    moves = materialize(moves, "moves")
+    route = ["from_city", "to_city"]
     counts = moves.groupBy(*route).agg(
         F.count("*").alias("move_count"),
         F.count_distinct("card_key").alias("card_count"),

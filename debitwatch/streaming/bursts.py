@@ -16,7 +16,11 @@ WINDOW_STEP = 30 * MINUTE
 STEPS_PER_WINDOW = 2
 SESSION_GAP = 20 * MINUTE
 
+# A slot numbers a period of one step or one gap. A session goes by the slot in which it ends.
 _TALLIES = columns(terminal=TEXT, slot=COUNT, debit_count=COUNT, reject_count=COUNT)
+_WINDOWS = columns(
+    terminal=TEXT, window_start=TIME, window_end=TIME, debit_count=COUNT, reject_count=COUNT
+)
 _SESSIONS = columns(
     card_num=TEXT,
     session_start=TIME,
@@ -35,7 +39,7 @@ def terminal_reject_windows(site: Site, min_rejections: int = 3) -> DataFrame:
     touches are added up again, which gives their alerts new versions.
     """
     tallies = site.table("terminal_tallies", _TALLIES)
-    alerts = site.table("reject_windows", _TALLIES)
+    alerts = site.table("reject_windows", _WINDOWS)
 
     def refresh(debits: DataFrame, epoch: int) -> None:
         slots = debits.groupBy("terminal", time_slot("trans_date", WINDOW_STEP).alias("slot"))
@@ -46,20 +50,13 @@ def terminal_reject_windows(site: Site, min_rejections: int = 3) -> DataFrame:
 
     debits = site.arriving(TRANSACTIONS).where(is_debit()).dropna(subset=["terminal", "trans_date"])
     site.drain_into(debits, refresh)
-    # No version of an alert overcounts and the last one is whole, so the greatest is right.
-    return (
-        alerts.read()
-        .groupBy(
-            "terminal",
-            slot_start(F.col("slot"), WINDOW_STEP).alias("window_start"),
-            slot_start(F.col("slot") + STEPS_PER_WINDOW, WINDOW_STEP).alias("window_end"),
-        )
-        .agg(F.max("debit_count").alias("debit_count"), F.max("reject_count").alias("reject_count"))
-    )
+    # No version overcounts, and the one made when a window last grew is whole: the greatest wins.
+    versions = alerts.read().groupBy("terminal", "window_start", "window_end")
+    return versions.agg(*(F.max(name).alias(name) for name in ("debit_count", "reject_count")))
 
 
 def _alerting_windows(tallies: DataFrame, min_rejections: int) -> DataFrame:
-    """The windows with enough rejections, each under its first slot.
+    """The windows in which the tallies add up to enough rejections.
 
     The few tallies with a rejection tell which windows those are; the rest only add their debits.
     """
@@ -72,15 +69,20 @@ def _alerting_windows(tallies: DataFrame, min_rejections: int) -> DataFrame:
 
     alerting = add_up(tallies.where(F.col("reject_count") > 0))
     slots = alerting.select("terminal", F.explode(F.sequence(slot, slot + overlap)).alias("slot"))
-    return add_up(tallies.join(materialize(slots, "slots"), ["terminal", "slot"], "left_semi"))
+    in_alerts = tallies.join(materialize(slots, "slots"), ["terminal", "slot"], "left_semi")
+    return (
+        add_up(in_alerts)
+        .withColumn("window_start", slot_start(slot, WINDOW_STEP))
+        .withColumn("window_end", slot_start(slot + STEPS_PER_WINDOW, WINDOW_STEP))
+    )
 
 
 def card_sessions(site: Site) -> DataFrame:
     """Keep, and return, each card's sessions: debits with no gap of more than 20 minutes.
 
-    Debits are first added up per 20 minutes, which never splits a session wrongly and leaves the
-    busiest card 72 rows a day. Stored sessions that new debits may reach are retired and merged
-    with them again, so a late debit can join two sessions.
+    Debits within the same 20 minutes always share a session, so they are added up first, which
+    leaves the busiest card 72 fragments a day. Stored sessions that new debits may reach are
+    retired and merged with them again, so a late debit can join two sessions.
     """
     sessions = site.table("card_sessions", _SESSIONS)
     retired = site.table("retired_sessions", columns(_SESSIONS, stored_in=COUNT))

@@ -71,7 +71,7 @@ class Loader:
         warehouse: where the tables are.
         feeds: the feeds to store. If they are enough for the fraud report, that is kept too.
         mode: how dimensions follow their sources.
-        strict_lengths: whether over-long text fails a day's load instead of being recorded.
+        strict_lengths: whether over-long text fails ``load_day`` instead of being recorded.
     """
 
     warehouse: Warehouse
