@@ -1,15 +1,17 @@
 """Reading each card's operations in time order, when one card may hold a third of them all.
 
 A window per card would send a corporate card's whole history to one task. Busy cards are found
-first, and their histories are cut into pieces of one minute; every other card is one piece.
-Each piece is scanned on its own, and only the rows at its two ends meet the rest of their card
-in a second, small window. Which cards count as busy decides the layout, never the result.
+first, and their histories are cut into short periods, the pieces; every other card is one piece.
+Each piece is scanned on its own, and only the rows at its two ends meet the rest of their card in
+a second window. A history of n rows gets pieces of about the square root of n, so that neither
+step sees many rows at once. Which cards count as busy decides the layout, never the result.
 
 Rows carry the card's join key as ``card_key`` and the time as ``trans_date``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from debitwatch.functions.general import is_true
-from debitwatch.functions.times import MINUTE, time_slot
+from debitwatch.functions.times import HOUR, MINUTE, time_slot
 
 BUSY_CARD_ROWS = 10_000
 MAX_BUSY_CARDS = 10_000
@@ -30,27 +32,30 @@ PIECE_KEY = ("piece_hash", "card_key", "piece")
 
 @dataclass(frozen=True)
 class BusyCards:
-    """The cards whose histories are too long for one task."""
+    """The cards whose histories are too long for one task, and the period to cut them by."""
 
     keys: tuple[str, ...]
+    piece_seconds: int = MINUTE
 
     @classmethod
     def find(cls, rows: DataFrame) -> BusyCards:
-        """Estimate, from a probe of one column, the cards with very many rows.
+        """Estimate, from a probe of the rows, the cards with very many of them and their pace.
 
         A card that is not among them has few rows or a negligible share of all rows.
         """
         busiest = (
-            rows.select("card_key")
-            .dropna()
-            .sample(_PROBE_FRACTION, seed=0)
+            rows.sample(_PROBE_FRACTION, seed=0)
+            .groupBy("card_key", time_slot("trans_date", HOUR))
+            .agg((F.count("card_key") / _PROBE_FRACTION).alias("rows"))
             .groupBy("card_key")
-            .count()
-            .where(F.col("count") >= BUSY_CARD_ROWS * _PROBE_FRACTION)
-            .orderBy(F.desc("count"))
+            .agg(F.sum("rows").alias("rows"), F.max("rows").alias("peak_hour_rows"))
+            .where(F.col("rows") >= BUSY_CARD_ROWS)
+            .orderBy(F.desc("rows"))
             .take(MAX_BUSY_CARDS)
         )
-        return cls(tuple(sorted(row.card_key for row in busiest)))
+        periods = (HOUR * math.sqrt(card.rows) / card.peak_hour_rows for card in busiest)
+        keys = tuple(sorted(card.card_key for card in busiest))
+        return cls(keys, math.ceil(min(periods, default=MINUTE)))
 
     def holds(self) -> Column:
         """Whether a row belongs to a busy card; never null."""
@@ -59,7 +64,7 @@ class BusyCards:
     def cut(self, rows: DataFrame, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Add ``piece``, which is null for a quiet card, and partition the rows by piece.
 
-        ``collapse`` merges repeated rows. It must group by ``PIECE_KEY`` among other columns and
+        ``collapse`` merges repeated rows. It must group by every column that it doesn't merge, and
         accept its own output. Busy cards are collapsed ahead of the shuffle too, so that not even
         copies of one row can swamp a task. Quiet cards are shuffled once, for the collapse and
         the windows that follow it.
@@ -67,8 +72,9 @@ class BusyCards:
         busy = self.holds()
         pieces = rows.where(~busy).withColumn("piece", F.lit(None).cast("long"))
         if self.keys:
-            minute = F.coalesce(time_slot("trans_date", MINUTE), F.lit(_PIECE_WITHOUT_TIME))
-            pieces = pieces.unionByName(collapse(rows.where(busy).withColumn("piece", minute)))
+            period = time_slot("trans_date", self.piece_seconds)
+            piece = F.coalesce(period, F.lit(_PIECE_WITHOUT_TIME))
+            pieces = pieces.unionByName(collapse(rows.where(busy).withColumn("piece", piece)))
         hashed = pieces.select(F.xxhash64("card_key", "piece").alias("piece_hash"), "*")
         return collapse(hashed.repartition(*PIECE_KEY))
 
@@ -82,7 +88,7 @@ def within_piece(tie_breaks: Sequence[str]) -> WindowSpec:
 def across_pieces(is_edge: Column) -> WindowSpec:
     """The rows of a card that lie at the edges of its pieces, by piece and ``position``.
 
-    They are at most two per minute. Any other row stays with the inner rows of its own piece.
+    They are at most two per piece. Any other row stays with the inner rows of its own piece.
     """
     home = F.when(~is_edge, F.col("piece"))
     return Window.partitionBy("card_key", home).orderBy("piece", "position")

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict, deque
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from debitwatch.functions.times import WHOLE_DAY, slot_start
 from debitwatch.operators import joins
 from debitwatch.operators.card_history import BusyCards
 from debitwatch.operators.graphs import connected_groups, nearest_sources
@@ -45,11 +47,22 @@ def test_both_medians_are_the_lower_middle_value(spark):
     assert rows_of(by_sorting) == expected
 
 
-def test_only_cards_with_very_many_rows_are_busy(spark):
-    number = F.col("id")
+@pytest.mark.parametrize("days", [0.1, 7, 700])
+def test_only_a_card_with_very_many_rows_is_cut_and_into_modest_pieces(spark, days):
+    number, hot_rows = F.col("id"), 90_000
     quiet_card = F.floor(number / 10).cast("string")
-    card = F.when(number < 50_000, "hot").when(number >= 100_000, quiet_card)
-    assert BusyCards.find(spark.range(150_000).select(card.alias("card_key"))).keys == ("hot",)
+    rows = spark.range(3 * hot_rows).select(
+        "id",
+        F.when(number < hot_rows, "hot").when(number >= 2 * hot_rows, quiet_card).alias("card_key"),
+        slot_start(F.floor(number * days * WHOLE_DAY / hot_rows), 1).alias("trans_date"),
+    )
+    busy = BusyCards.find(rows)
+    pieces = busy.cut(rows, DataFrame.distinct).where("card_key = 'hot'")
+    sizes = [piece["count"] for piece in pieces.groupBy("piece").count().collect()]
+    assert busy.keys == ("hot",)
+    assert sum(sizes) == hot_rows
+    assert max(sizes) < hot_rows / 100
+    assert len(sizes) < hot_rows / 4
 
 
 def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch):
