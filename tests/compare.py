@@ -2,11 +2,11 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from math import isclose
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
 
 
 @contextmanager
@@ -54,13 +54,17 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
     for name in doubles:
         wanted_values = dict(zip(wanted, expected[name].to_pylist(), strict=True))
         for row, value in zip(found, actual[name].to_pylist(), strict=True):
-            assert value == pytest.approx(wanted_values[row], rel=1e-9, abs=1e-12), (row, name)
+            assert _is_close(value, wanted_values[row]), (row, name)
 
 
 def assert_matches_sql(frame, data_dir, statement):
     assert_same_table(frame.toArrow(), run_sql(data_dir, statement))
 
 
+def _is_close(found, wanted):
+    return found is wanted if None in (found, wanted) else isclose(found, wanted, abs_tol=1e-12)
+
+
 def _exact_rows(table):
     return [_hashable(row) for row in table.to_pylist()]
 
