@@ -26,6 +26,7 @@ def probing_runs(debits: DataFrame, min_rejections: int = 2) -> DataFrame:
     is_run = is_successful() & (F.col("length") > min_rejections)
     is_edge = F.col("opens_piece") | F.col("closes_piece")
     inside = within_piece(_TIE_BREAKS)
+    # Most debits are far from any rejection and can't be part of a longer chain.
     singles = _chains_of_one(debits).where(is_rejected() | F.col("follows_rejection") | is_edge)
     is_next = F.lag("position").over(inside) == F.col("position") - 1
     candidates = _join_chains(singles, inside, is_next).where(is_run | is_edge)
@@ -73,9 +74,10 @@ def _join_chains(chains: DataFrame, in_order: WindowSpec, adjoins: Column) -> Da
         "opens_piece",
         (F.col("debits_so_far") - F.col("length")).alias("debits_before"),
     )
+    own_beginning = F.when(~F.col("continues"), beginning)
     joined = linked.withColumns(
         {
-            "beginning": F.last(F.when(~F.col("continues"), beginning), True).over(so_far),
+            "beginning": F.last(own_beginning, ignorenulls=True).over(so_far),
             "is_continued": F.lead("continues", default=False).over(in_order),
         }
     )

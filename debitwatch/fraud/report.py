@@ -115,7 +115,11 @@ def _suspects(bank: Bank) -> DataFrame:
 
 
 def _status_events(card_days: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The flagged card days; ``batch_date`` is the day from which each could be flagged."""
+    """The flagged card days.
+
+    ``batch_date`` is the day from which each is flagged: the one by which its debits, its holder
+    and, unless a document had expired anyway, the listing had all been loaded.
+    """
     time = F.col("event_dt")
     needs_listing = ~is_true(expired_account(time) | expired_passport(time))
     known_on = F.greatest("loaded_on", "batch_date", F.when(needs_listing, F.col("listed_on")))

@@ -66,7 +66,7 @@ def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each debit, late ones too, by the documents and listings of the day it happened."""
+    """Assess each debit, late ones too, by the documents and listings of the day it happened."""
     holders = card_holders(read_deliveries(spark, data_dir, MASTER_FEEDS), same_day=True)
     trouble_begins = F.least("acc_valid_to", "passport_valid_to", "entry_dt")
     at_risk = (

@@ -25,6 +25,7 @@ from debitwatch.sources.inbox import daily_files
 from debitwatch.sources.transaction_files import bad_lines, good_lines, parse_lines
 from debitwatch.storage import materialize
 from debitwatch.streaming.site import Site, write_together
+from debitwatch.warehouse.inbox_load import unloaded_files
 from debitwatch.warehouse.loader import Loader
 from debitwatch.warehouse.store import Warehouse
 from debitwatch.warehouse.tables import BAD_LINES, CONSUMED_FILES, REPORT
@@ -52,10 +53,10 @@ def ingest_arrivals(site: Site) -> DataFrame:
         loader = Loader(Warehouse(site.spark, site.store_dir))
         deliveries = {feed: site.delivered(feed) for feed in ALL_FEEDS if feed is not TRANSACTIONS}
         deliveries[TRANSACTIONS] = transactions.drop("file_path")
+        files = unloaded_files(loader, transactions.select("file_path", "batch_date").distinct())
         # A micro-batch that is repeated after its days were committed finds none pending.
         if days := loader.pending(deliveries).through_last(TRANSACTIONS):
             load = loader.write_backlog(deliveries, days)
-            files = transactions.where(days.covers()).select("file_path", "batch_date").distinct()
             load.write(CONSUMED_FILES, files)
             load.commit()
 

@@ -163,7 +163,7 @@ class Loader:
         self.warehouse.log.reopen((table.name for table in self.targets), since)
 
     def replay(self, deliveries: FeedRows, since: date) -> None:
-        """Load every day from ``since`` on again. Earlier days are left as they are."""
+        """Load again from ``since`` on. The deliveries must hold all those days."""
         self.reopen(since)
         self.load_backlog(deliveries, self.pending(deliveries), export=True)
 

@@ -14,7 +14,7 @@ from debitwatch.warehouse.store import Warehouse
 from debitwatch.warehouse.tables import CONSUMED_FILES
 from tests.compare import assert_matches_sql, rows_of
 from tests.hostile import hostile_tables
-from tests.tables import at, debit, deliver
+from tests.tables import at, debit, deliver, listing, one_holder
 
 WAVES = 4
 
@@ -133,3 +133,11 @@ def test_daily_folders_are_taken_a_few_at_a_time_and_recorded(spark, tmp_path):
     assert_matches_sql(arrivals.ingest_arrivals(site), data_dir, sql.STREAM_INGEST_ARRIVALS)
     consumed = Warehouse(spark, site.store_dir).read(CONSUMED_FILES)
     assert consumed.count() == len(list(landing.glob("*/*.parquet")))
+
+
+def test_a_second_delivery_for_a_loaded_day_is_not_loaded_but_reported(site, caplog):
+    deliver(site.data_dir, **one_holder(blacklist=[listing()]))
+    for is_second in (False, True):
+        deliver(site.arrivals_dir, transactions=[debit()])
+        assert arrivals.ingest_arrivals(site).first().debit_count == 1
+        assert ("wait for a replay" in caplog.text) == is_second

@@ -87,6 +87,7 @@ def test_lines_of_a_file_read_in_many_splits_are_numbered_in_order(spark, tmp_pa
         text = "".join(f"{number}\r\n" for number in range(1, count + 1))
         (tmp_path / office / "transactions_08032024.txt").write_bytes(text.encode())
     (tmp_path / "north" / "transactions_07032024.txt").write_text("another day\n")
+    (tmp_path / "north" / "old.txt.gz").write_text("made up so that opening it would fail")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = Inbox.of_folder(spark, str(tmp_path)).lines_of([day(1)]).collect()
     assert len(lines) == 3002
