@@ -12,7 +12,7 @@ from debitwatch.functions.identity import card_prefix, card_trimmed, full_name
 from debitwatch.functions.operations import is_debit
 from debitwatch.functions.times import day_literal
 from debitwatch.operators.insert_only import past_the_mark, rows_to_insert
-from debitwatch.operators.joins import left_join_children, skew_join
+from debitwatch.operators.joins import childless, left_join_children, skew_join, union_all
 from debitwatch.operators.marks import Calendar
 from debitwatch.schemas import (
     ACCOUNTS,
@@ -159,10 +159,13 @@ def with_current_city(operations: DataFrame, snapshots: DataFrame) -> DataFrame:
 def build_mart(bank: Bank) -> DataFrame:
     """Every client with accounts, cards, operations and cities, idle ones included.
 
-    The three dimensions are joined first, so the fact is joined once.
+    The three dimensions are joined with each other first, and with the fact last, so that no
+    shuffle carries the wide rows of the result.
     """
     clients, accounts, cards = (rows.drop("batch_date") for rows in _links(bank.tables))
     owned = left_join_children(clients, accounts, "client_id")
     holders = materialize(left_join_children(owned, cards, "account_num"), "holders")
-    operations = left_join_children(holders, keyed_by_card(bank[TRANSACTIONS]), "card_key")
-    return join_terminals(operations, bank[TERMINALS]).select(*MART_SCHEMA.names)
+    operations = keyed_by_card(bank[TRANSACTIONS])
+    active = join_terminals(operations, bank[TERMINALS]).join(holders, "card_key")
+    idle = childless(holders, operations, "card_key")
+    return union_all([active, idle]).select(*MART_SCHEMA.names)

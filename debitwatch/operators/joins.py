@@ -52,7 +52,11 @@ def left_join_children(parents: DataFrame, children: DataFrame, on: str) -> Data
     """A left join whose large and skewed side is the right one.
 
     Spark can neither broadcast the left side of a left join nor split its right side. An inner
-    join allows both, and the childless parents are added from the distinct keys of the children.
+    join allows both, and the childless parents are added to it.
     """
-    childless = skew_join(parents, children.select(on).distinct(), on, "left_anti")
-    return union_all([parents.join(children, on), childless])
+    return union_all([parents.join(children, on), childless(parents, children, on)])
+
+
+def childless(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
+    """The parents whose key no child has. Only the children's distinct keys are shuffled."""
+    return skew_join(parents, children.select(on).distinct(), on, "left_anti")

@@ -57,11 +57,6 @@ def scd1_merge(
     """
     dates = sorted(stamps)
     names = _attribute_names(stored, key, TYPE1_AUDIT)
-    stamp_list = F.array(*(time_literal(stamps[day]) for day in dates))
-
-    def stamp(number: Column) -> Column:
-        return F.get(stamp_list, number - 1)
-
     earlier = stored.select(
         key,
         F.when(F.col("is_deleted"), -1).otherwise(0).alias("snapshot_no"),
@@ -69,12 +64,23 @@ def scd1_merge(
         F.struct(*TYPE1_AUDIT.names).alias("stored"),
     )
     members = _summarize_members(_sightings(earlier, counted, key, dates), key, apply_deletions)
+    audit = _type1_audit(stamps, apply_deletions)
+    return members.select(key, "attributes.*", *(audit[n].alias(n) for n in TYPE1_AUDIT.names))
+
+
+def _type1_audit(stamps: Mapping[date, datetime], apply_deletions: bool) -> dict[str, Column]:
+    """The audit columns of a summarized member. What the snapshots leave open stays as stored."""
+    dates = sorted(stamps)
+    stamp_list = F.array(*(time_literal(stamps[day]) for day in dates))
+
+    def stamp(number: Column) -> Column:
+        return F.get(stamp_list, number - 1)
 
     last_no = F.col("last_no")
     is_deleted = (last_no < len(dates)) & F.lit(apply_deletions)
     deleted_in = F.when(is_deleted & (last_no >= 0), last_no + 1)
     updated_in = F.coalesce(deleted_in, "touched_no")
-    audit = {
+    return {
         "create_dt": F.coalesce("stored.create_dt", stamp(F.col("first_no"))),
         "update_dt": F.coalesce(stamp(updated_in), "stored.update_dt", time_literal(OPEN_END)),
         "is_deleted": is_deleted,
@@ -90,10 +96,10 @@ def scd1_merge(
         .when(deleted_in == len(dates), "deleted")
         .otherwise("still_deleted"),
     }
-    return members.select(key, "attributes.*", *(audit[n].alias(n) for n in TYPE1_AUDIT.names))
 
 
 def _summarize_members(sightings: DataFrame, key: str, apply_deletions: bool) -> DataFrame:
+    """One row per member: its stored state, its latest row, and when what happened to it."""
     number = F.col("snapshot_no")
     returned = F.col("has_returned") & F.lit(apply_deletions)
     event = (
