@@ -1,30 +1,28 @@
 """Reading each card's operations in time order, when one card may hold a third of them all.
 
-A window per card would send a corporate card's whole history to one task. Busy cards are found
-first, and their histories are cut into short periods, the pieces; every other card is one piece.
-Each piece is scanned on its own, and only the rows at its two ends meet the rest of their card in
-a second window. A history of n rows gets pieces of about the square root of n, so that neither
-step sees many rows at once. Which cards count as busy decides the layout, never the result.
+A window per card would send a corporate card's whole history to one task. Busy cards are counted
+first, and each one's history is cut into pieces at its own pace, hour by hour; every other card is
+one piece. Each piece is scanned on its own, and only the rows at its two ends meet the rest of
+their card in a second window. A history of n rows gets at most the square root of n pieces, of
+about as many rows, so neither step sees many at once. Being busy never changes a result.
 
 Rows carry the card's join key as ``card_key`` and the time as ``trans_date``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from debitwatch.functions.general import is_true
-from debitwatch.functions.times import HOUR, MINUTE, time_slot
+from debitwatch.functions.times import HOUR, epoch_seconds
+from debitwatch.operators.joins import skew_join
+from debitwatch.storage import materialize, materialize_counting
 
 BUSY_CARD_ROWS = 10_000
-MAX_BUSY_CARDS = 10_000
-_PROBE_FRACTION = 0.01
-_PIECE_WITHOUT_TIME = 2**62
+_SECOND_WITHOUT_TIME = 2**50
 
 # Card numbers begin alike, and Spark sorts fastest when the first bytes of a key differ.
 PIECE_KEY = ("piece_hash", "card_key", "piece")
@@ -32,34 +30,30 @@ PIECE_KEY = ("piece_hash", "card_key", "piece")
 
 @dataclass(frozen=True)
 class BusyCards:
-    """The cards whose histories are too long for one task, and the period to cut them by."""
+    """The cards whose histories are too long for one task: a stored table of their keys."""
 
-    keys: tuple[str, ...]
-    piece_seconds: int = MINUTE
+    keys: DataFrame
+    count: int
 
     @classmethod
     def find(cls, rows: DataFrame) -> BusyCards:
-        """Estimate, from a probe of the rows, the cards with very many of them and their pace.
+        """Count every card's rows."""
+        counted = rows.groupBy("card_key").agg(F.count("card_key").alias("rows"))
+        busy = counted.where(F.col("rows") >= BUSY_CARD_ROWS).select("card_key")
+        return cls(*materialize_counting(busy, "busy-cards"))
 
-        A card that is not among them has few rows or a negligible share of all rows.
-        """
-        busiest = (
-            rows.sample(_PROBE_FRACTION, seed=0)
-            .groupBy("card_key", time_slot("trans_date", HOUR))
-            .agg((F.count("card_key") / _PROBE_FRACTION).alias("rows"))
-            .groupBy("card_key")
-            .agg(F.sum("rows").alias("rows"), F.max("rows").alias("peak_hour_rows"))
-            .where(F.col("rows") >= BUSY_CARD_ROWS)
-            .orderBy(F.desc("rows"))
-            .take(MAX_BUSY_CARDS)
-        )
-        periods = (HOUR * math.sqrt(card.rows) / card.peak_hour_rows for card in busiest)
-        keys = tuple(sorted(card.card_key for card in busiest))
-        return cls(keys, math.ceil(min(periods, default=MINUTE)))
-
-    def holds(self) -> Column:
-        """Whether a row belongs to a busy card; never null."""
-        return is_true(F.col("card_key").isin(*self.keys)) if self.keys else F.lit(False)
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows of busy cards."""
+        return skew_join(rows, self.keys, "card_key", "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows of quiet cards."""
+        return skew_join(rows, self.keys, "card_key", "left_anti") if self.count else rows
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_busy``."""
+        flagged = self.keys.withColumn("is_busy", F.lit(True))
+        return skew_join(rows, flagged, "card_key", "left").fillna(False, "is_busy")
 
     def cut(self, rows: DataFrame, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Add ``piece``, which is null for a quiet card, and partition the rows by piece.
@@ -69,16 +63,30 @@ class BusyCards:
         copies of one row can swamp a task. Quiet cards are shuffled once, for the collapse and
         the windows that follow it.
         """
-        busy = self.holds()
-        pieces = rows.where(~busy).withColumn("piece", F.lit(None).cast("long"))
-        if self.keys:
-            period = time_slot("trans_date", self.piece_seconds)
-            piece = F.coalesce(period, F.lit(_PIECE_WITHOUT_TIME))
-            pieces = pieces.unionByName(collapse(rows.where(busy).withColumn("piece", piece)))
+        pieces = self.others(rows).withColumn("piece", F.lit(None).cast("long"))
+        if self.count:
+            busy_rows = materialize(collapse(self.only(rows)), "busy-rows")
+            pieces = pieces.unionByName(_with_pieces(busy_rows))
         hashed = pieces.select(F.xxhash64("card_key", "piece").alias("piece_hash"), "*")
         return collapse(hashed.repartition(*PIECE_KEY))
 
 
+def _with_pieces(rows: DataFrame) -> DataFrame:
+    """A row's piece follows from its rank in its card, interpolated from hourly counts."""
+    second = F.coalesce(epoch_seconds("trans_date"), F.lit(_SECOND_WITHOUT_TIME))
+    timed, card = rows.withColumn("hour", F.floor(second / HOUR)), Window.partitionBy("card_key")
+    hours = timed.groupBy("card_key", "hour").agg(F.count("*").alias("in_hour"))
+    paces = hours.withColumns(
+        {
+            "before_hour": F.sum("in_hour").over(card.orderBy("hour")) - F.col("in_hour"),
+            "piece_rows": F.sqrt(F.sum("in_hour").over(card)),
+        }
+    )
+    rank = F.col("before_hour") + F.col("in_hour") * F.pmod(second, F.lit(HOUR)) / HOUR
+    piece = F.floor(rank / F.col("piece_rows")).alias("piece")
+    return skew_join(timed, paces, ["card_key", "hour"]).select(*rows.columns, piece)
+
+
 def within_piece(tie_breaks: Sequence[str]) -> WindowSpec:
     """The rows of one piece by time, then by ``tie_breaks``, nulls last."""
     order = map(F.asc_nulls_last, ["trans_date", *tie_breaks])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEY_BYTES = 64 * 2**20
 _BYTES_PER_HASHED_ROW = 48
 
+MAX_FILTER_WORDS = 2**22
+_KEYS_PER_FILTER_WORD = 3
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
@@ -48,6 +51,25 @@ def narrow_to(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return rows.join(F.broadcast(keys), F.col(on).eqNullSafe(F.col("wanted_key")), "left_semi")
 
 
+def bloom_filter(keys: DataFrame, on: str, size: int) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps all rows with one of about ``size`` keys, and drops most others.
+
+    It takes no shuffle of the filtered rows, however many keys there are. Each key sets four bits
+    of one 64-bit word, and at most ``MAX_FILTER_WORDS`` words are broadcast. Under 1% of other
+    rows pass up to 20 million keys, and gradually more beyond that.
+    """
+    hashed = F.xxhash64(on)
+    word_no = F.shiftrightunsigned(hashed, 24) % min(
+        MAX_FILTER_WORDS, 1 + size // _KEYS_PER_FILTER_WORD
+    )
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = F.broadcast(keys.groupBy(word_no.alias("word_no")).agg(F.bit_or(mask).alias("word")))
+    passes = (word_no == F.col("word_no")) & (F.col("word").bitwiseAND(mask) == mask)
+    return lambda rows: rows.join(words, passes, "left_semi")
+
+
 def left_join_children(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """A left join whose large and skewed side is the right one.
 

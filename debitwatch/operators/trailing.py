@@ -21,10 +21,11 @@ def trailing_totals(debits: DataFrame, periods: Mapping[str, int], busy: BusyCar
     sums instead. A busy card is cut into blocks as long as the longest period, and each block is
     also lent to the next, so no task holds more than two blocks' distinct seconds.
     """
-    is_busy = busy.holds()
+    is_busy = F.col("is_busy")
     home = F.when(is_busy, time_slot("trans_date", max(periods.values()))).otherwise(0)
     moments = (
-        debits.groupBy("card_key", "trans_date")
+        busy.mark(debits)
+        .groupBy("card_key", "is_busy", "trans_date")
         .agg(F.count("*").alias("count"), total().alias("amt"))
         .withColumn("lent", F.explode(F.when(is_busy, F.lit([0, 1])).otherwise(F.lit([0]))))
         .withColumns({"block": home + F.col("lent"), "second": epoch_seconds("trans_date")})

@@ -17,7 +17,7 @@ from debitwatch.functions.identity import card_prefix
 from debitwatch.functions.operations import DEPOSIT, is_debit, is_rejected, is_successful, total
 from debitwatch.functions.times import HOUR, WHOLE_DAY, calendar_day
 from debitwatch.operators.card_history import BusyCards, with_previous
-from debitwatch.operators.joins import union_all
+from debitwatch.operators.joins import skew_join, union_all
 from debitwatch.operators.medians import lower_medians, with_lower_median
 from debitwatch.operators.trailing import trailing_totals
 from debitwatch.plans.common import MART_FEEDS, card_number, delivered_debits, loaded_bank
@@ -202,11 +202,11 @@ def amount_outliers(
         .select("trans_id", "trans_date", "card_key", "amt")
     )
     busy, card = BusyCards.find(debits), ["card_key"]
-    measured = with_lower_median(debits.where(~busy.holds()), card, F.col("amt"), "median_amt")
+    measured = with_lower_median(busy.others(debits), card, F.col("amt"), "median_amt")
     measured = with_lower_median(measured, card, _distance_from_median(), "spread")
     measured = measured.withColumn("count", F.count("*").over(Window.partitionBy(*card)))
-    if busy.keys:
-        measured = measured.unionByName(_measure_busy_cards(debits.where(busy.holds())))
+    if busy.count:
+        measured = measured.unionByName(_measure_busy_cards(busy.only(debits)))
     usual_limit = F.col("median_amt") + spreads * F.col("spread")
     return measured.where((F.col("count") >= min_debits) & (F.col("amt") > usual_limit)).select(
         "trans_id", "trans_date", card_number(), "amt", "median_amt", "spread"
@@ -214,13 +214,12 @@ def amount_outliers(
 
 
 def _measure_busy_cards(debits: DataFrame) -> DataFrame:
-    """Busy cards are limited in number, so figures with one row for each can be broadcast."""
     card = ["card_key"]
     amounts = materialize(debits.groupBy(*card, "amt").count(), "busy-amounts")
     medians = materialize(lower_medians(amounts, card, F.col("amt"), "median_amt"), "medians")
-    centred = amounts.join(F.broadcast(medians.drop("count")), card)
+    centred = skew_join(amounts, medians.drop("count"), card)
     spreads = lower_medians(centred, [*card, "median_amt"], _distance_from_median(), "spread")
-    return debits.join(F.broadcast(materialize(spreads, "spreads")), card)
+    return skew_join(debits, materialize(spreads, "spreads"), card)
 
 
 def _distance_from_median() -> Column:

@@ -13,7 +13,6 @@ from tests.workbook_files import workbook
 
 _DAYS = range(1, 8)
 _CARDS = [f"0000 0000 0000 000{n}" for n in range(8)]
-BUSIEST_CARDS = tuple(_CARDS[:2])
 _PASSPORTS = ["0000 000001", "0000000001", "0000 000002", " 0000 000002", "0011 000033", "1", ""]
 _CITIES = ["Азов", "АЗОВ", "Азов ", "Бор", "Ａ", "\U0001d400", ""]
 _CLOCKS = ["00:00:00", "00:00:01", "02:10:00", "02:30:00", "03:10:00", "03:30:01", "23:59:59"]

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from debitwatch.operators.card_history import BusyCards
+from debitwatch.operators import card_history
 from debitwatch.plans import evidence
 from tests.compare import rows_of
 from tests.tables import at, card, debit, deliver, one_holder, terminal
@@ -33,9 +33,9 @@ HISTORIES = {
 }
 
 
-@pytest.fixture(params=[(), tuple(HISTORIES)], ids=["quiet", "busy"])
+@pytest.fixture(params=[10_000, 1], ids=["quiet", "busy"])
 def data_dir(request, tmp_path, monkeypatch):
-    monkeypatch.setattr(BusyCards, "find", lambda _rows: BusyCards(request.param))
+    monkeypatch.setattr(card_history, "BUSY_CARD_ROWS", request.param)
     debits = [
         debit(1, _clock(minute), amt, card_num=name, terminal=place, oper_result=result)
         for name, history in HISTORIES.items()

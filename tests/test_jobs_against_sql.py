@@ -6,14 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from debitwatch.operators.card_history import BusyCards
+from debitwatch.operators import card_history
 from debitwatch.plans.catalog import JOBS
 from tests.compare import assert_same_table, run_sql
-from tests.hostile import BUSIEST_CARDS, hostile_tables
+from tests.hostile import hostile_tables
 from tests.tables import deliver
 
 TESTED_OTHERWISE = {
     "files_to_fraud_report",
+    "late_office_replay",
     "read_terminal_workbooks",
     "read_blacklist_workbooks",
     "approx_active_cards",
@@ -41,7 +42,7 @@ def data_dir(request, tmp_path_factory):
         elif request.param == "hostile":
             yield deliver(folder, **hostile_tables(seed=2))
         elif request.param == "hostile_with_busy_cards":
-            patch.setattr(BusyCards, "find", lambda _rows: BusyCards(BUSIEST_CARDS))
+            patch.setattr(card_history, "BUSY_CARD_ROWS", 30)
             yield deliver(folder, **hostile_tables(seed=3))
         else:
             yield deliver(folder)

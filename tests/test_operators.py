@@ -59,12 +59,39 @@ def test_only_a_card_with_very_many_rows_is_cut_and_into_modest_pieces(spark, da
     busy = BusyCards.find(rows)
     pieces = busy.cut(rows, DataFrame.distinct).where("card_key = 'hot'")
     sizes = [piece["count"] for piece in pieces.groupBy("piece").count().collect()]
-    assert busy.keys == ("hot",)
+    assert rows_of(busy.keys) == Counter([("hot",)])
     assert sum(sizes) == hot_rows
     assert max(sizes) < hot_rows / 100
     assert len(sizes) < hot_rows / 4
 
 
+def test_each_busy_card_is_cut_at_its_own_changing_pace(spark):
+    steady, burst = F.col("id") * 600, F.floor(F.col("id") / 12)
+    histories = [("steady", steady), ("burst", burst), ("both", steady + 3600), ("both", burst)]
+    rows = joins.union_all(
+        spark.range(40_000).withColumns(
+            {"card_key": F.lit(card), "trans_date": slot_start(time, 1)}
+        )
+        for card, time in histories
+    )
+    pieces = BusyCards.find(rows).cut(rows, DataFrame.distinct).groupBy("card_key", "piece").count()
+    per_card = pieces.groupBy("card_key").agg(
+        F.sum("count"), F.max("count"), F.count("*")
+    ).collect()
+    assert sorted(size for _, size, _, _ in per_card) == [40_000, 40_000, 80_000]
+    assert all(max(largest, count) < 1.2 * size**0.5 for _, size, largest, count in per_card)
+
+
+def test_a_bloom_filter_keeps_every_key_and_few_others(spark, monkeypatch):
+    rows = spark.range(60_000).select(F.col("id").cast("string").alias("key"))
+    keys = rows.where(F.col("key").endswith("7"))
+    for max_words, most_others in ((joins.MAX_FILTER_WORDS, 540), (10, 54_000)):
+        monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
+        passed = joins.bloom_filter(keys, "key", 6_000)(rows)
+        kinds = rows_of(passed.select(F.col("key").endswith("7").alias("is_key")))
+        assert kinds[True,] == 6_000 and kinds[False,] <= most_others
+
+
 def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "key string")
     keys = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
