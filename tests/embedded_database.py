@@ -10,5 +10,9 @@ def database_of(masters) -> str:
         system = rows.sparkSession._jvm.System
         system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         names = [name.upper() for name in feed.source_schema.names]
-        rows.select(*feed.schema.names).toDF(*names).write.jdbc(f"{url};create=true", feed.name)
+        rows, key = rows.select(*feed.schema.names).toDF(*names), names[0]
+        # Only a VARCHAR key has an order in Derby, and Spark can't write a null into one.
+        keyed = rows.dropna(subset=key).write.option("createTableColumnTypes", f"{key} VARCHAR(99)")
+        keyed.jdbc(f"{url};create=true", feed.name)
+        rows.where(f"{key} IS NULL").drop(key).write.jdbc(url, feed.name, "append")
     return url
