@@ -16,6 +16,11 @@ _POINTS_PER_PARTITION = 25_000
 _MAX_ITERATIONS = 50
 _CENTRE_TOLERANCE = 0.01
 _MAX_STARTS = 10
+MIN_SETTLED_SHARE = 0.95
+
+
+class SegmentationError(RuntimeError):
+    """No start of k-means gave segments that are all used and have settled."""
 
 
 def with_segments(cards: DataFrame, features: Sequence[str], segments: int) -> DataFrame:
@@ -46,19 +51,28 @@ def with_segments(cards: DataFrame, features: Sequence[str], segments: int) -> D
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Start again from other centres in the rare case that a segment ends up empty."""
-    k_means = KMeans(
-        k=segments,
-        # The block solver fails on fewer distinct points than segments.
-        solver="row",
-        weightCol="count",
-        predictionCol="segment",
-        maxIter=_MAX_ITERATIONS,
-        tol=_CENTRE_TOLERANCE,
-    )
+    """Start again, from other centres and with more patience, until the segments are good."""
+    # The block solver fails on fewer distinct points than segments.
+    k_means = KMeans(k=segments, solver="row", weightCol="count", predictionCol="segment")
     for start in range(_MAX_STARTS):
+        k_means.setMaxIter(_MAX_ITERATIONS * 2**start).setTol(_CENTRE_TOLERANCE / 2**start)
         model = k_means.setSeed(start).setInitSteps(2 + start).fit(points)
         sizes = model.summary.clusterSizes
-        if sum(size > 0 for size in sizes) >= min(segments, sum(sizes)):
-            break
-    return model
+        all_used = sum(size > 0 for size in sizes) >= min(segments, sum(sizes))
+        if all_used and _settled_share(model, points) >= MIN_SETTLED_SHARE:
+            return model
+    raise SegmentationError(f"{_MAX_STARTS} starts gave no {segments} settled segments")
+
+
+def _settled_share(model: KMeansModel, points: DataFrame) -> float:
+    """The share of cards that are no nearer to another segment's mean than to their own."""
+    assigned, cards = model.transform(points), F.col("count")
+    axes = [F.col("point")[axis] for axis in range(len(model.clusterCenters()[0]))]
+    means = assigned.groupBy("segment").agg(*(F.sum(axis * cards) / F.sum(cards) for axis in axes))
+    distances = {
+        segment: sum((axis - centre) ** 2 for axis, centre in zip(axes, mean, strict=True))
+        for segment, *mean in means.collect()
+    }
+    own = F.coalesce(*(F.when(F.col("segment") == s, distances[s]) for s in distances))
+    is_settled = own <= F.array_min(F.array(*distances.values()))
+    return assigned.agg(F.sum(cards * is_settled.cast("long")) / F.sum(cards)).first()[0]

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debitwatch.fraud.behaviour import classify_behaviour
-from debitwatch.fraud.mart import Bank, debit_operations, keyed_by_card, with_current_city
+from debitwatch.fraud.mart import Bank, keyed_by_card, with_current_city
 from debitwatch.fraud.status import suspicious_operations
 from debitwatch.fraud.verdicts import final_verdicts
 from debitwatch.functions.identity import card_trimmed
 from debitwatch.functions.operations import WITHDRAW, is_debit, is_rejected
-from debitwatch.functions.times import is_one_of
+from debitwatch.functions.times import day_literal
 from debitwatch.learning import scoring
 from debitwatch.learning.segments import with_segments
 from debitwatch.learning.surprise import surprising_debits
@@ -22,6 +23,7 @@ from debitwatch.operators.joins import narrow_to, union_all
 from debitwatch.operators.snapshots import batch_dates
 from debitwatch.plans.common import card_number, delivered_debits, loaded_bank
 from debitwatch.schemas import ALL_FEEDS, TERMINALS, TRANSACTIONS
+from debitwatch.session import run_together
 from debitwatch.sources.deliveries import read_feed, read_reviews
 from debitwatch.storage import materialize
 from debitwatch.warehouse.store import Warehouse
@@ -50,32 +52,42 @@ def learned_fraud_scores(
 ) -> DataFrame:
     """Score the debits of the newest days with a model of the verdicts on all earlier ones.
 
-    An id belongs to the day that first delivered it, and is described by its first row. The model
-    is saved in the warehouse, and the saved copy scores. Verdicts on the newest days serve only to
-    measure its quality, which is stored beside it.
+    An id belongs to the day that first delivered it, and is described by its first row. Training
+    sees no row of the newest days. The model is saved in the warehouse, and the saved copy scores.
+    Verdicts on the newest days serve only to measure its quality, which is stored beside it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     transactions = read_feed(spark, data_dir, TRANSACTIONS)
-    is_held_out = is_one_of("first_batch", batch_dates(transactions)[-held_out_days:])
+    newest_days = batch_dates(transactions)[-held_out_days:]
+    cutoff = day_literal(min(newest_days, default=None))
     debits = keyed_by_card(transactions.where(is_debit() & F.col("trans_id").isNotNull()))
-    history = with_current_city(debits, read_feed(spark, data_dir, TERMINALS))
+    terminals = read_feed(spark, data_dir, TERMINALS)
 
-    content = [name for name in history.columns if name not in ("trans_id", "batch_date")]
+    content = [name for name in debits.columns if name not in ("trans_id", "batch_date")]
     first_row = F.min(F.struct(F.col("batch_date").alias("first_batch"), *content))
-    examples = (
-        history.groupBy("trans_id")
+    is_held_out = F.col("first_batch") >= cutoff
+    examples = materialize(
+        debits.groupBy("trans_id")
         .agg(first_row.alias("first"))
         .select("trans_id", "first.*")
         .join(final_verdicts(read_reviews(spark, data_dir)), "trans_id", "left")
-        .where(is_held_out | F.col("is_fraud").isNotNull())
+        .where(is_held_out | F.col("is_fraud").isNotNull()),
+        "examples",
     )
-    described = scoring.describe_debits(examples, history, "trans_id", "first_batch", "is_fraud")
-    described = materialize(described, "features")
 
+    def describe(chosen: Column, is_known: Column) -> DataFrame:
+        located, history = (
+            with_current_city(rows, terminals.where(is_known))
+            for rows in (examples.where(chosen), debits.where(is_known))
+        )
+        described = scoring.describe_debits(located, history, "trans_id", "first_batch", "is_fraud")
+        return materialize(described, "features")
+
+    halves = [(~is_held_out, F.col("batch_date") < cutoff), (is_held_out, F.lit(True))]
+    training, newest = run_together(spark, (partial(describe, *half) for half in halves))
     model_dir = f"{warehouse.folder}/models/fraud_scores"
-    model = scoring.train(materialize(described.where(~is_held_out), "training"))
-    model.write().overwrite().save(model_dir)
-    scored = scoring.score(PipelineModel.load(model_dir), described.where(is_held_out))
+    scoring.train(training).write().overwrite().save(model_dir)
+    scored = scoring.score(PipelineModel.load(model_dir), newest)
     quality = warehouse.replace(MODEL_QUALITY, scoring.quality(scored))
     logger.info("quality on the held-out days: %s", quality.first().asDict())
     return scored.select("trans_id", "first_batch", "score")
@@ -102,14 +114,15 @@ def card_behaviour_segments(spark: SparkSession, data_dir: str, segments: int =
 def unusual_debit_discovery(
     spark: SparkSession, data_dir: str, min_surprise: float = 8.0
 ) -> DataFrame:
-    """The loaded debits that are out of character for their card, yet break none of the four rules.
+    """The debits that are out of character for their card, yet that none of the rules catches.
 
+    All delivered debits count, also the late ones that the mark keeps from the rules.
     ``surprise`` is in natural log units: at 8, the card's habits make such a debit about 3,000
     times less likely than its most ordinary one. Its parts tell what was unusual.
     """
     bank = loaded_bank(spark, data_dir, ALL_FEEDS)
     moment = ["card_key", "trans_date", "amt"]
-    debits = debit_operations(bank[TRANSACTIONS]).dropna(subset=moment)
+    debits = delivered_debits(spark, data_dir).dropna(subset=moment)
     located = with_current_city(debits, read_feed(spark, data_dir, TERMINALS))
     unusual = surprising_debits(located, min_surprise).select(*_UNUSUAL_COLUMNS).distinct()
     unusual = materialize(unusual, "unusual-debits")

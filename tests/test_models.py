@@ -6,7 +6,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
+from debitwatch.learning import segments as clustering
 from debitwatch.plans import models, models_sql
 from debitwatch.warehouse.store import Warehouse
 from debitwatch.warehouse.tables import MODEL_QUALITY
@@ -90,7 +92,7 @@ def test_a_large_night_debit_surfaces_unless_usual_or_against_a_rule(spark, tmp_
     def large_at_night(name, **changes):
         return debit(2, "03:00:00", 90_000, card_num=name, trans_id=name, **changes)
 
-    modest = ("modest", "travels", "expired")
+    modest = ("modest", "travels", "expired", "late")
     tables = one_holder(
         accounts=[account(), account(1, "A2", valid_to=day(2))],
         cards=[card(1, "modest"), card(1, "travels"), card(1, "expired", account="A2")],
@@ -100,10 +102,12 @@ def test_a_large_night_debit_surfaces_unless_usual_or_against_a_rule(spark, tmp_
             *history("lavish", "03", 60_000),
             *map(large_at_night, ("modest", "lavish", "expired")),
             large_at_night("travels", terminal="T2"),
+            large_at_night("late", batch_date=day(3)),
         ],
     )
     found = models.unusual_debit_discovery(spark, deliver(tmp_path, **tables)).collect()
-    assert [(row.trans_id, row.main_reason) for row in found] == [("modest", "amount")]
+    surfaced = sorted((row.trans_id, row.main_reason) for row in found)
+    assert surfaced == [("late", "amount"), ("modest", "amount")]
 
 
 def test_unusual_debits_are_mostly_frauds_although_no_verdict_was_used(spark, large_sample_dir):
@@ -112,3 +116,26 @@ def test_unusual_debits_are_mostly_frauds_although_no_verdict_was_used(spark, la
     judged = found.merge(verdicts)
     assert len(judged) >= 20
     assert judged.is_fraud.mean() > 0.5 > 3 * verdicts.is_fraud.mean()
+
+
+def test_the_held_out_days_leave_the_model_alone(spark, tmp_path):
+    tables = hostile_tables(9)
+    first_held_out = sorted({row["batch_date"] for row in tables["transactions"]})[-2]
+    changed = [
+        row | {"amt": 77, "terminal": "T0"} if row["batch_date"] >= first_held_out else row
+        for row in tables["transactions"]
+    ]
+
+    def coefficients(name, rows):
+        models.learned_fraud_scores(spark, deliver(tmp_path / name, **rows), f"{tmp_path}/{name}")
+        return PipelineModel.load(f"{tmp_path}/{name}/models/fraud_scores").stages[-1].coefficients
+
+    expected = pytest.approx(list(coefficients("plain", tables)))
+    assert list(coefficients("changed", tables | {"transactions": changed})) == expected
+
+
+def test_segments_that_never_settle_are_not_returned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustering, "MIN_SETTLED_SHARE", 1.01)
+    monkeypatch.setattr(clustering, "_MAX_STARTS", 2)
+    with pytest.raises(clustering.SegmentationError):
+        models.card_behaviour_segments(spark, deliver(tmp_path, transactions=[debit()]))
