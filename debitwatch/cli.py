@@ -17,9 +17,13 @@ from debitwatch.sources.database import URL_VARIABLE, Database, read_master_tabl
 from debitwatch.sources.deliveries import read_current_masters
 from debitwatch.sources.inbox import Inbox
 from debitwatch.streaming.site import Site
-from debitwatch.warehouse.inbox_load import load_inbox
-from debitwatch.warehouse.loader import INSERT_ONLY, SCD1, UPSERT, Loader, OverlongValueError
-from debitwatch.warehouse.store import OutOfOrderError, Warehouse
+from debitwatch.warehouse.compaction import consolidate_months
+from debitwatch.warehouse.inbox_load import load_inbox, replay_inbox
+from debitwatch.warehouse.lengths import Overlong
+from debitwatch.warehouse.loader import INSERT_ONLY, SCD1, UPSERT, Loader
+from debitwatch.warehouse.pending import LoadRefusedError
+from debitwatch.warehouse.store import Warehouse
+from debitwatch.warehouse.tables import RETIRED_FOLDERS
 
 MODES = {"insert-only": INSERT_ONLY, "upsert": UPSERT, "scd1": SCD1}
 
@@ -38,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.command(options)
     except UsageError as error:
         parser.error(str(error))
-    except (OutOfOrderError, OverlongValueError) as error:
+    except LoadRefusedError as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -60,17 +64,31 @@ def _run_job(options: argparse.Namespace) -> None:
 def _run_nightly(options: argparse.Namespace) -> None:
     if not options.masters and URL_VARIABLE not in os.environ:
         raise UsageError(f"give --masters, or name the bank's database in {URL_VARIABLE}")
+    if options.all_rules and MODES[options.mode] is not INSERT_ONLY:
+        raise UsageError("--all-rules needs insert-only dimensions")
     spark = build_session()
     warehouse = Warehouse(spark, options.warehouse)
-    loader = Loader(warehouse, mode=MODES[options.mode], strict_lengths=options.strict_lengths)
+    loader = Loader(
+        warehouse,
+        mode=MODES[options.mode],
+        overlong=Overlong(options.overlong),
+        all_rules=options.all_rules,
+    )
     if options.masters:
         masters = read_current_masters(spark, options.masters)
     else:
         masters = read_master_tables(spark, Database.from_environment(options.database_schema))
-    if options.replay_from:
-        loader.reopen(options.replay_from)
-    load_inbox(loader, Inbox.of_folder(spark, options.inbox), masters)
-    _hand_over(warehouse.read(loader.mode.report), options)
+    inbox = Inbox.of_folder(spark, options.inbox)
+    if options.replay_late or options.replay_from:
+        replay_inbox(loader, inbox, options.replay_from)
+    load_inbox(loader, inbox, masters)
+    _hand_over(warehouse.read(loader.reports[-1]), options)
+
+
+def _run_compaction(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.warehouse)
+    consolidate_months(warehouse)
+    _hand_over(warehouse.read(RETIRED_FOLDERS), options)
 
 
 def _run_stream(options: argparse.Namespace) -> None:
@@ -97,9 +115,17 @@ def _build_parser() -> argparse.ArgumentParser:
     nightly.add_argument("--masters", help="a folder of Parquet extracts, in place of the database")
     nightly.add_argument("--database-schema", help="the schema that holds the bank's tables")
     nightly.add_argument("--replay-from", type=date.fromisoformat, help="load again from this day")
-    nightly.add_argument("--strict-lengths", action="store_true", help="fail on over-long text")
+    nightly.add_argument("--replay-late", action="store_true", help="take in late offices first")
+    nightly.add_argument("--all-rules", action="store_true", help="report all four event types")
+    nightly.add_argument(
+        "--overlong", choices=[o.value for o in Overlong], default="record", help="for long text"
+    )
     nightly.set_defaults(command=_run_nightly)
 
+    compact = commands.add_parser("compact", help="consolidate closed months; list spare folders")
+    compact.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    compact.set_defaults(command=_run_compaction)
+
     run = commands.add_parser("run", help="run a job on a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
@@ -113,6 +139,6 @@ def _build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", required=True, help="the job's checkpoint and tables")
     stream.set_defaults(command=_run_stream)
 
-    for command in (nightly, run, stream):
+    for command in (nightly, compact, run, stream):
         command.add_argument("--output", help="a new folder for the result; else it is shown")
     return parser

@@ -18,8 +18,8 @@ from debitwatch.fraud.mart import Bank, card_holders, debit_operations, with_cit
 from debitwatch.functions.operations import is_rejected
 from debitwatch.functions.times import seconds_between
 from debitwatch.operators.card_history import BusyCards, with_previous
-from debitwatch.operators.joins import skew_join
-from debitwatch.schemas import MONEY, TERMINALS, TRANSACTIONS
+from debitwatch.operators.joins import skew_join, union_all
+from debitwatch.schemas import FLAG, MONEY, TERMINALS, TEXT, TIME, TRANSACTIONS, columns
 
 # A card's first attempt has no predecessor and is compared with this amount.
 OPENING_AMOUNT = 1000
@@ -28,6 +28,18 @@ ATTEMPT_KEY = ("card_num", "passport_num", "trans_date", "amt", "terminal_city")
 COMPARED_COLUMNS = ("trans_date", "amt", "terminal_city")
 _TIE_BREAKS = ("trans_id", "amt", "terminal_city")
 
+# All that the rules need of a card's past: its last timed attempt, and for each event type the
+# latest timed event and whether there is any event, with or without a time.
+_STATE_NAMES = {codes.DIFFERENT_CITIES: "moved", codes.AMOUNT_PROBING: "probed"}
+CARD_STATE_SCHEMA = columns(
+    card_key=TEXT,
+    trans_date=TIME,
+    amt=MONEY,
+    terminal_city=TEXT,
+    **{f"{name}_at": TIME for name in _STATE_NAMES.values()},
+    **{f"has_{name}": FLAG for name in _STATE_NAMES.values()},
+)
+
 
 def previous_amount(opening_amount: int = OPENING_AMOUNT) -> Column:
     """The amount of the attempt before, or the opening amount for a card's first."""
@@ -91,8 +103,12 @@ def _within(limit: timedelta | None) -> Column:
 
 def located_debits(bank: Bank) -> DataFrame:
     """The loaded debits with their cities, each as an attempt of its own."""
+    return _located(debit_operations(bank[TRANSACTIONS]), bank[TERMINALS])
+
+
+def _located(debits: DataFrame, terminals: DataFrame) -> DataFrame:
     identified = F.when(F.col("trans_id").isNotNull(), F.col("terminal_rows")).otherwise(0)
-    return with_cities(debit_operations(bank[TRANSACTIONS]), bank[TERMINALS]).select(
+    return with_cities(debits, terminals).select(
         "card_key",
         *COMPARED_COLUMNS,
         "trans_id",
@@ -125,6 +141,40 @@ def classify_behaviour(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> Da
     return compared_attempts(bank, event_type.isNotNull()).withColumn("event_type", event_type)
 
 
+def advance_card_states(states: DataFrame, debits: DataFrame, terminals: DataFrame) -> DataFrame:
+    """Each card's state after further debits: later ones, and all its debits without a time."""
+    latest = [f"{name}_at" for name in _STATE_NAMES.values()]
+    remembered = states.where(F.col("trans_date").isNotNull()).select(
+        "card_key", *COMPARED_COLUMNS, *latest
+    )
+    rows = union_all([_located(debits, terminals).withColumn("is_new", F.lit(True)), remembered])
+    pieces = BusyCards.find(debits).cut(rows, collapse_attempts)
+    attempts = with_previous(pieces, _TIE_BREAKS, COMPARED_COLUMNS, keep=F.lit(True))
+
+    nulls_last = (part for name in _TIE_BREAKS for part in (F.isnull(name), F.col(name)))
+    figures = [F.max(F.struct("trans_date", *nulls_last)).alias("last")]
+    for code, name in _STATE_NAMES.items():
+        caught, before = F.col("is_new") & (NO_TIME_LIMITS.classify() == code), F.col(f"{name}_at")
+        figures += [
+            F.max(F.when(caught, F.col("trans_date")).otherwise(before)).alias(f"{name}_at"),
+            (F.count_if(caught | before.isNotNull()) > 0).alias(f"has_{name}"),
+        ]
+    summary = attempts.groupBy("card_key").agg(*figures)
+    return summary.select("*", "last.*").select(*CARD_STATE_SCHEMA.names)
+
+
+def state_events(states: DataFrame) -> DataFrame:
+    """``card_key``, ``event_type`` and the latest ``event_dt``, for each type that a card has."""
+    events = (
+        F.when(
+            F.col(f"has_{name}"),
+            F.struct(F.lit(code).alias("event_type"), F.col(f"{name}_at").alias("event_dt")),
+        )
+        for code, name in _STATE_NAMES.items()
+    )
+    return states.select("card_key", F.inline(F.array_compact(F.array(*events))))
+
+
 def with_owners(per_card: DataFrame, bank: Bank) -> DataFrame:
     """Repeat each row for every card number and passport that its card key reaches.
 

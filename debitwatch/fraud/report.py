@@ -20,8 +20,6 @@ from debitwatch.fraud.status import (
     expired_account,
     expired_passport,
     holders_at_risk,
-    project_events,
-    suspicious_operations,
 )
 from debitwatch.functions.general import is_true
 from debitwatch.functions.times import calendar_day, day_array, day_literal
@@ -80,6 +78,11 @@ def behaviour_report(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> Data
         .groupBy("card_key", "event_type")
         .agg(F.max("trans_date").alias("event_dt"))
     )
+    return behaviour_lines(per_card, bank)
+
+
+def behaviour_lines(per_card: DataFrame, bank: Bank) -> DataFrame:
+    """The lines of the report that the cards' latest events give their holders."""
     return latest_events(with_owners(per_card, bank).withColumnRenamed("passport_num", "passport"))
 
 
@@ -151,10 +154,12 @@ def _accumulate(changes: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def with_debit_counts(report: DataFrame, bank: Bank) -> DataFrame:
-    """Add to each line of a status report the number of the mart's debits behind it."""
-    key = F.struct(*REPORT_KEY)
-    events = project_events(suspicious_operations(bank))
+def with_debit_counts(report: DataFrame, suspicious: DataFrame) -> DataFrame:
+    """Add to each line of a status report the number of the suspicious debits behind it."""
+    key, event_type = F.struct(*REPORT_KEY), classify_status(F.col("trans_date"))
+    events = suspicious.select(
+        F.col("passport_num").alias("passport"), event_type.alias("event_type")
+    )
     counts = events.groupBy(key.alias("line_key")).agg(F.count("*").alias("debit_count"))
     return report.join(counts, key == F.col("line_key"), "left").drop("line_key")
 

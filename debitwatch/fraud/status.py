@@ -68,11 +68,16 @@ def holders_at_risk(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
     return holders.where(rule(time_literal(bank.mark)))
 
 
-def suspicious_operations(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
-    """The mart's debits that a rule catches, repeats included."""
+def suspicious_debits(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
+    """Each debit that a rule catches, once for each holder that it catches it for."""
     holders = materialize(holders_at_risk(bank, rule).drop("batch_date"), "holders")
     debits = skew_join(debit_operations(bank[TRANSACTIONS]), holders, "card_key")
-    return join_terminals(debits.where(rule(F.col("trans_date"))), bank[TERMINALS])
+    return debits.where(rule(F.col("trans_date")))
+
+
+def suspicious_operations(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
+    """The mart's debits that a rule catches, repeats included."""
+    return join_terminals(suspicious_debits(bank, rule), bank[TERMINALS])
 
 
 def project_events(suspicious: DataFrame) -> DataFrame:

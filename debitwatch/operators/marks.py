@@ -7,10 +7,10 @@ constants: any number of days is filtered in one scan, without a join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,19 +64,15 @@ class Calendar:
     days: tuple[Day, ...]
 
     @classmethod
-    def of(
-        cls,
-        deliveries: FeedRows,
-        mark: datetime | None = None,
-        clocks: Mapping[Feed, Column] | None = None,
-    ) -> Calendar:
+    def of(cls, deliveries: FeedRows, clocks: Mapping[Feed, Column] | None = None) -> Calendar:
         """Find the days on which any feed delivered, in one narrow scan.
 
         Args:
             deliveries: the rows of each feed.
-            mark: the mark before the first of these days.
             clocks: the times that move the mark; by default those of the transactions.
         """
+        if not deliveries:
+            return cls(())
         clocks = clocks or {TRANSACTIONS: F.col("trans_date")}
         feeds = {feed.name: feed for feed in deliveries}
         timed = union_all(
@@ -90,7 +86,7 @@ class Calendar:
         totals = timed.groupBy("batch_date", "feed").agg(
             F.count("*").alias("rows"), F.max("time").alias("latest")
         )
-        days = []
+        days, mark = [], None
         for batch_date, group in groupby(sorted(totals.collect()), lambda row: row.batch_date):
             per_feed = list(group)
             batch_max = max((row.latest for row in per_feed if row.latest), default=None)
@@ -128,6 +124,19 @@ class Calendar:
         last = self.delivering(feed).dates[-1:]
         return self.where(lambda day: bool(last) and day.batch_date <= last[0])
 
+    def before(self, day: date) -> Calendar:
+        """The days before a given one."""
+        return self.where(lambda own: own.batch_date < day)
+
+    def split_after(self, dates: Collection[date]) -> list[Calendar]:
+        """Consecutive parts, each ending on one of some days or on the last day."""
+        ends = [n for n, day in enumerate(self.dates, 1) if day in dates or n == len(self)]
+        return [Calendar(self.days[start:end]) for start, end in pairwise([0, *ends])]
+
+    def one_by_one(self) -> list[Calendar]:
+        """Each day alone."""
+        return [Calendar((day,)) for day in self]
+
     def earliest(self) -> Calendar:
         """The first day alone."""
         return Calendar(self.days[:1])

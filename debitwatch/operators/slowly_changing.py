@@ -68,6 +68,22 @@ def scd1_merge(
     return members.select(key, "attributes.*", *(audit[n].alias(n) for n in TYPE1_AUDIT.names))
 
 
+def as_type1(counted: DataFrame, schema: StructType) -> DataFrame:
+    """Members of an insert-only dimension, with their ``create_dt``, as a type 1 dimension."""
+    audit = {
+        "create_dt": F.col("create_dt"),
+        "update_dt": time_literal(OPEN_END),
+        "is_deleted": F.lit(False),
+        "first_seen": F.col("batch_date"),
+        "last_seen": F.col("batch_date"),
+        "deleted_on": F.lit(None),
+        "times_deleted": F.lit(0),
+        "outcome": F.lit("unchanged"),
+    }
+    typed = (audit[column.name].cast(column.dataType) for column in TYPE1_AUDIT)
+    return counted.select(schema.names[0], "attributes.*", *typed).toDF(*schema.names)
+
+
 def _type1_audit(stamps: Mapping[date, datetime], apply_deletions: bool) -> dict[str, Column]:
     """The audit columns of a summarized member. What the snapshots leave open stays as stored."""
     dates = sorted(stamps)

@@ -24,11 +24,11 @@ def latest_batch(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("batch_date") == day_literal(latest))
 
 
-def counted_rows(snapshots: DataFrame, feed: Feed) -> DataFrame:
+def counted_rows(snapshots: DataFrame, feed: Feed, *figures: Column) -> DataFrame:
     """One row per key and batch: the greatest, so that input order never decides.
 
     Returns the key, ``batch_date``, the winning ``attributes`` as a struct, and ``is_contested``,
-    which says that a differing row lost. Rows without a key are left out.
+    which says that a differing row lost, then any ``figures``. Rows without a key are left out.
     """
     attributes = F.struct(*feed.attributes)
     return (
@@ -37,6 +37,7 @@ def counted_rows(snapshots: DataFrame, feed: Feed) -> DataFrame:
         .agg(
             F.max(attributes).alias("attributes"),
             (F.max(attributes) != F.min(attributes)).alias("is_contested"),
+            *figures,
         )
     )
 

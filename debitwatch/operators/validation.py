@@ -8,22 +8,37 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from debitwatch.functions.general import is_true
 from debitwatch.schemas import Feed
 
 
+def is_overlong(feed: Feed) -> Column:
+    """Whether any of a row's values is longer than its column allows; never null."""
+    return is_true(reduce(or_, _too_long(feed).values()))
+
+
+def overlong_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that hold such a value, with the names of those ``overlong_columns``."""
+    names = (F.when(too_long, F.lit(name)) for name, too_long in _too_long(feed).items())
+    offending = F.array_compact(F.array(*names))
+    return rows.where(is_overlong(feed)).withColumn("overlong_columns", offending)
+
+
+def _too_long(feed: Feed) -> dict[str, Column]:
+    return {n: F.length(feed.warehouse_name(n)) > limit for n, limit in feed.max_lengths.items()}
+
+
 def overlong_values(rows: DataFrame, feed: Feed) -> DataFrame:
     """One row per value that is longer than its column allows, with its row's key."""
-    too_long, findings = [], []
-    for name, limit in feed.max_lengths.items():
-        value = F.col(feed.warehouse_name(name))
+    findings = []
+    for name, too_long in _too_long(feed).items():
         finding = F.struct(
             F.lit(name).alias("column_name"),
-            value.alias("value"),
-            F.lit(limit).cast("long").alias("max_length"),
+            F.col(feed.warehouse_name(name)).alias("value"),
+            F.lit(feed.max_lengths[name]).cast("long").alias("max_length"),
         )
-        too_long.append(F.length(value) > limit)
-        findings.append(F.when(too_long[-1], finding))
-    return rows.where(reduce(or_, too_long)).select(
+        findings.append(F.when(too_long, finding))
+    return rows.where(is_overlong(feed)).select(
         F.lit(feed.source).alias("table_name"),
         "batch_date",
         F.col(feed.key).alias("key_value"),

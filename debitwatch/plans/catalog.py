@@ -23,6 +23,7 @@ from debitwatch.plans import (
     recovery,
     reports,
     streams,
+    upkeep,
 )
 from debitwatch.streaming import alerts, arrivals, bursts
 
@@ -42,6 +43,7 @@ JOBS = _public_functions(
         reports,
         loads,
         recovery,
+        upkeep,
         ingest,
         facts,
         dimensions,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from debitwatch.fraud.mart import Bank, debit_operations
 from debitwatch.functions.times import INITIAL_MARK, time_literal
-from debitwatch.schemas import MASTER_FEEDS, TERMINALS, TRANSACTIONS, Feed
+from debitwatch.schemas import BLACKLIST, MASTER_FEEDS, TERMINALS, TRANSACTIONS, Feed
 from debitwatch.sources.deliveries import read_deliveries, read_feed
 from debitwatch.storage import exists
 from debitwatch.warehouse.loader import Loader
@@ -26,7 +26,8 @@ def loaded_bank(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Ba
     """
     if exists(spark, f"{data_dir}/{LOG_TABLE}"):
         loader = Loader(Warehouse(spark, data_dir), feeds)
-        if not loader.warehouse.completed_dates(loader.targets):
+        needed = (loader.mode.table(feed) for feed in feeds if feed is not BLACKLIST)
+        if not all(map(loader.warehouse.completed, [*needed, *loader.reports])):
             raise LookupError(f"{data_dir} holds no insert-only load of {list(feeds)}")
         return loader.bank()
     return Bank.from_deliveries(read_deliveries(spark, data_dir, feeds))

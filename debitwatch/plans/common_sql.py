@@ -156,6 +156,9 @@ RULES = f"""
         FROM compared WHERE event_type IS NOT NULL
     )"""
 
+_EVENTS = "(SELECT *, trans_date AS event_dt, passport_num AS passport FROM behaviour_events)"
+ALL_RULES_REPORT = f"FROM report UNION ALL {report_lines(_EVENTS)}"
+
 LAST_DAY = "(SELECT max(batch_date) FROM card_transactions)"
 
 KEYED_TRANSACTIONS = "(SELECT * REPLACE (trim(card_num, ' ') AS card_num) FROM card_transactions)"

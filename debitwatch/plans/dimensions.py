@@ -22,6 +22,7 @@ from debitwatch.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS, TRANSACTIONS
 from debitwatch.sources.deliveries import read_deliveries, read_feed
 from debitwatch.storage import materialize
 from debitwatch.warehouse.loader import SCD1, UPSERT, Loader
+from debitwatch.warehouse.pending import pending_days
 from debitwatch.warehouse.store import Load, Warehouse
 from debitwatch.warehouse.tables import TYPE2_DIMENSIONS
 
@@ -95,7 +96,7 @@ def scd2_terminal_history(
     """Keep every version of each terminal with the period in which it held."""
     warehouse, table = Warehouse(spark, warehouse_dir), TYPE2_DIMENSIONS[TERMINALS]
     snapshots = read_feed(spark, data_dir, TERMINALS)
-    for days in warehouse.pending({TERMINALS: snapshots}, [table]).backlog_then_latest():
+    for days in pending_days(warehouse, {TERMINALS: snapshots}, [table]).backlog_then_latest():
         load = Load(warehouse, days)
         counted = counted_rows(snapshots.where(days.covers()), TERMINALS)
         history = scd2_merge(load.read_before(table), counted, TERMINALS.key, days.dates)

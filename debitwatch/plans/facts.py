@@ -16,6 +16,7 @@ from debitwatch.sources.deliveries import read_deliveries, read_feed
 from debitwatch.storage import materialize
 from debitwatch.warehouse.loader import Loader
 from debitwatch.warehouse.merged_fact import merge_transactions, read_merged_transactions
+from debitwatch.warehouse.pending import pending_days
 from debitwatch.warehouse.store import Load, Warehouse
 from debitwatch.warehouse.tables import CONTROL_TOTALS, MERGED_TRANSACTIONS
 
@@ -48,7 +49,7 @@ def upsert_transactions(
     """Merge transactions by id instead of by the mark: the latest delivery of each id wins."""
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = read_deliveries(spark, data_dir, [TRANSACTIONS])
-    for days in warehouse.pending(deliveries, [MERGED_TRANSACTIONS]).backlog_then_latest():
+    for days in pending_days(warehouse, deliveries, [MERGED_TRANSACTIONS]).backlog_then_latest():
         merge_transactions(warehouse, deliveries[TRANSACTIONS], days)
     return read_merged_transactions(warehouse)
 
@@ -59,7 +60,7 @@ def load_mark_reconciliation(
     """Store each day's mark, with the rows and money that it lets through and that it drops."""
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = read_deliveries(spark, data_dir, [TRANSACTIONS])
-    if days := warehouse.pending(deliveries, [CONTROL_TOTALS]):
+    if days := pending_days(warehouse, deliveries, [CONTROL_TOTALS]):
         loads = F.col("loads")
         totals = (
             deliveries[TRANSACTIONS]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date
 from functools import partial
 
@@ -23,7 +24,7 @@ from debitwatch.sources.inbox import Inbox
 from debitwatch.warehouse.inbox_load import load_inbox
 from debitwatch.warehouse.loader import SCD1, Loader
 from debitwatch.warehouse.store import Warehouse
-from debitwatch.warehouse.tables import FACTS, REPORT, STAGING, Table
+from debitwatch.warehouse.tables import DAILY_ALL_RULES_REPORT, FACTS, REPORT, STAGING, Table
 
 
 def files_to_fraud_report(
@@ -37,7 +38,7 @@ def files_to_fraud_report(
     warehouse = Warehouse(spark, warehouse_dir)
     files = read_inbox_lines(spark, data_dir), read_inbox_workbooks(spark, data_dir)
     load_inbox(Loader(warehouse), Inbox.of_tables(*files), read_current_masters(spark, data_dir))
-    return _daily_reports(warehouse, warehouse.completed_dates([REPORT]))
+    return _daily_reports(warehouse, REPORT, warehouse.completed_dates([REPORT]))
 
 
 def initial_warehouse_load(
@@ -53,7 +54,7 @@ def initial_warehouse_load(
     deliveries = read_deliveries(spark, data_dir)
     first_day = min(batch_dates(deliveries[TRANSACTIONS]), default=date.max)
     first = {f: rows.where(is_one_of("batch_date", [first_day])) for f, rows in deliveries.items()}
-    loader.load_day(first, loader.pending(first))
+    loader.load_night(first, loader.pending(first).where(lambda day: day.batch_date <= first_day))
 
     def describe(table: Table) -> DataFrame:
         return warehouse.read(table, first_day).agg(
@@ -63,7 +64,7 @@ def initial_warehouse_load(
         )
 
     mark = time_literal(warehouse.mark(FACTS[TRANSACTIONS], first_day))
-    stored = [*map(loader.mode.table, loader.feeds), REPORT]
+    stored = [*loader.feed_tables, REPORT]
     return union_all(map(describe, stored)).withColumn("mark", shown_mark(mark))
 
 
@@ -77,28 +78,42 @@ def daily_incremental_load(
     """
     loader = Loader(Warehouse(spark, warehouse_dir))
     deliveries = read_deliveries(spark, data_dir)
-    days = loader.pending(deliveries).through_last(TRANSACTIONS)
-    loader.load_backlog(deliveries, days.backlog())
-    loader.load_day(deliveries, days.latest())
+    loader.load_night(deliveries, loader.pending(deliveries).through_last(TRANSACTIONS))
     return union_all(map(partial(_last_night, loader), loader.feeds))
 
 
 def _last_night(loader: Loader, feed: Feed) -> DataFrame:
     warehouse, table = loader.warehouse, loader.mode.table(feed)
-    last = warehouse.completed(table)[-1:]
-    is_last = is_one_of("batch_date", [entry.batch_date for entry in last])
+    fact = FACTS[TRANSACTIONS]
+    last = max(warehouse.delivered_dates(fact), default=date.max)
+    received = sum(e.rows_received for e in warehouse.completed(table) if e.batch_date == last)
     staged = warehouse.read(STAGING[feed]).agg(F.count("*"))
-    return loader.read(feed).agg(
+    return loader.read(feed, last).agg(
         F.lit(table.name).alias("table_name"),
-        F.lit(last[0].rows_received if last else 0).cast("long").alias("rows_received"),
+        F.lit(received).cast("long").alias("rows_received"),
         staged.scalar().alias("rows_staged"),
-        F.count_if(is_last).alias("rows_inserted"),
+        F.count_if(is_one_of("batch_date", [last])).alias("rows_inserted"),
         F.count("*").alias("rows_total"),
-        time_literal(last[0].old_mark if last else None).alias("old_mark"),
-        time_literal(warehouse.mark(table)).alias("new_mark"),
+        time_literal(warehouse.mark(fact, last - date.resolution)).alias("old_mark"),
+        time_literal(warehouse.mark(fact)).alias("new_mark"),
     )
 
 
+def daily_all_rules_reports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The nightly load with all four event types: store, export and return each day's report.
+
+    A day's report follows from each card's stored last attempt, without ordering history again.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    loader = Loader(warehouse, all_rules=True)
+    deliveries = read_deliveries(spark, data_dir)
+    loader.catch_up(deliveries, loader.pending(deliveries).through_last(TRANSACTIONS))
+    days = warehouse.delivered_dates(FACTS[TRANSACTIONS])
+    return _daily_reports(warehouse, DAILY_ALL_RULES_REPORT, days)
+
+
 def daily_scd1_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -110,8 +125,12 @@ def daily_scd1_load(
     deliveries = read_deliveries(spark, data_dir, DIMENSION_FEEDS)
     loader = Loader(warehouse, DIMENSION_FEEDS, SCD1)
     days = loader.pending(deliveries)
-    loader.load_backlog(deliveries, days.backlog())
-    loader.load_day(deliveries, days.latest())
+    # A feed may lag behind the others, and is then staged on a night of its own.
+    by_latest_day = defaultdict(list)
+    for feed in DIMENSION_FEEDS:
+        by_latest_day[len(days.through_last(feed))].append(feed)
+    for feeds in by_latest_day.values():
+        Loader(warehouse, feeds, SCD1).load_night(deliveries, days.through_last(feeds[0]))
     outcomes = union_all(
         loader.read(feed).select(F.lit(f"dwh_dim_{feed.name}").alias("table_name"), "outcome")
         for feed in DIMENSION_FEEDS
@@ -130,9 +149,9 @@ def backfill_daily_reports(
     loader = Loader(warehouse)
     deliveries = read_deliveries(spark, data_dir)
     backlog = loader.pending(deliveries).through_last(TRANSACTIONS)
-    loader.load_backlog(deliveries, backlog, export=True)
-    return _daily_reports(warehouse, warehouse.delivered_dates(FACTS[TRANSACTIONS]))
+    loader.load_backlog(deliveries, backlog)
+    return _daily_reports(warehouse, REPORT, warehouse.delivered_dates(FACTS[TRANSACTIONS]))
 
 
-def _daily_reports(warehouse: Warehouse, dates: list[date]) -> DataFrame:
-    return warehouse.read_days(REPORT, dates).select("batch_date", *REPORT_SCHEMA.names)
+def _daily_reports(warehouse: Warehouse, report: Table, dates: list[date]) -> DataFrame:
+    return warehouse.read_days(report, dates).select("batch_date", *REPORT_SCHEMA.names)

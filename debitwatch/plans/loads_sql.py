@@ -1,6 +1,7 @@
 """The results of the whole loads, as DuckDB statements."""
 
 from debitwatch.plans.common_sql import (
+    ALL_RULES_REPORT,
     INITIAL_MARK,
     LAST_DAY,
     loaded,
@@ -10,7 +11,7 @@ from debitwatch.plans.common_sql import (
 
 # Each stored table with its named subquery, its key, its input table, and the time that the mark
 # applies to.
-_STORED = (
+STORED = (
     ("dwh_fact_transactions", "facts", "trans_id", "card_transactions", "trans_date"),
     ("dwh_fact_passport_blacklist", "blacklist", "passport_num", "passport_blacklist", "entry_dt"),
     ("dwh_dim_terminals", "terminals", "terminal_id", "terminal_snapshots", None),
@@ -29,7 +30,7 @@ def _size(name: str, rows: str, key: str) -> str:
 
 INITIAL_WAREHOUSE_LOAD = f"""
 WITH {loaded("batch_date = (SELECT min(batch_date) FROM card_transactions)")}
-{" UNION ALL ".join(_size(*table[:3]) for table in _STORED)}
+{" UNION ALL ".join(_size(*table[:3]) for table in STORED)}
 UNION ALL {_size("rep_fraud", "report", "passport")}
 """
 
@@ -51,7 +52,7 @@ def _last_night(name: str, rows: str, _key: str, source: str, time: str | None)
 
 DAILY_INCREMENTAL_LOAD = f"""
 WITH {loaded(f"batch_date <= {LAST_DAY}")}
-{" UNION ALL ".join(_last_night(*table) for table in _STORED)}
+{" UNION ALL ".join(_last_night(*table) for table in STORED)}
 """
 
 
@@ -71,7 +72,7 @@ def _outcomes(name: str, source: str) -> str:
 
 
 DAILY_SCD1_LOAD = " UNION ALL ".join(
-    _outcomes(name, source) for name, _, _, source, time in _STORED if time is None
+    _outcomes(name, source) for name, _, _, source, time in STORED if time is None
 )
 
 BACKFILL_DAILY_REPORTS = f"""
@@ -79,3 +80,9 @@ SELECT day AS batch_date, lines.*
 FROM (SELECT DISTINCT batch_date AS day FROM card_transactions),
      LATERAL (WITH {loaded("batch_date <= day")} FROM report) lines
 """
+
+DAILY_ALL_RULES_REPORTS = f"""
+SELECT day AS batch_date, lines.*
+FROM (SELECT DISTINCT batch_date AS day FROM card_transactions),
+     LATERAL (WITH {loaded("batch_date <= day")} {ALL_RULES_REPORT}) lines
+"""

@@ -1,22 +1,38 @@
-"""Drills that prove, on real deliveries, that the warehouse recovers from the two usual mishaps.
+"""Drills that prove, on real deliveries, that the warehouse recovers from the usual mishaps.
 
 Each works in a new warehouse of its own, and fails if a guarantee doesn't hold on the way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from debitwatch.functions.operations import total
 from debitwatch.functions.times import is_one_of
+from debitwatch.operators.joins import union_all
 from debitwatch.operators.snapshots import batch_dates
 from debitwatch.plans.common import shown_mark
-from debitwatch.schemas import TERMINALS, TRANSACTIONS
-from debitwatch.sources.deliveries import read_deliveries
-from debitwatch.warehouse.loader import Loader
-from debitwatch.warehouse.store import OutOfOrderError, Warehouse
-from debitwatch.warehouse.tables import FACTS
+from debitwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
+from debitwatch.sources.deliveries import (
+    read_current_masters,
+    read_deliveries,
+    read_inbox_arrivals,
+    read_inbox_lines,
+    read_inbox_workbooks,
+)
+from debitwatch.sources.inbox import FILE_NAMES, Inbox
+from debitwatch.storage import materialize
+from debitwatch.warehouse.inbox_load import load_inbox, replay_inbox
+from debitwatch.warehouse.loader import INSERT_ONLY, Loader
+from debitwatch.warehouse.pending import OutOfOrderError
+from debitwatch.warehouse.store import Warehouse
+from debitwatch.warehouse.tables import CONSUMED_FILES, FACTS, REPORT, WAITING_FILES, Table
+
+# The nightly run for a day starts at 02:00 on the day after it.
+NIGHTLY_RUN = timedelta(days=1, hours=2)
 
 
 class DrillFailedError(RuntimeError):
@@ -83,6 +99,55 @@ def replay_missed_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_loaded_day(loader.warehouse, loaded.join(added, "batch_date", "full"))
 
 
+def late_office_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the offices whose files were there for the nightly run, then replay for the late ones.
+
+    Returns, ``before`` and ``after`` the replay, each day's offices, transactions and money, the
+    terminals and listed passports so far, its mark and the lines of its report. Afterwards all is
+    as if no office had been late, so rows that passed only too low a mark are gone.
+    """
+    inbox = Inbox.of_tables(
+        read_inbox_lines(spark, data_dir), read_inbox_workbooks(spark, data_dir)
+    )
+    loader, masters = Loader(Warehouse(spark)), read_current_masters(spark, data_dir)
+    load_inbox(loader, inbox.on_time(read_inbox_arrivals(spark, data_dir), NIGHTLY_RUN), masters)
+    before = materialize(_inbox_days(loader.warehouse, "before"), "before-replay")
+
+    load_inbox(loader, inbox, masters)
+    replay_inbox(loader, inbox)
+    if not loader.warehouse.read(WAITING_FILES).isEmpty():
+        raise DrillFailedError("files are still waiting after the replay")
+    return before.unionByName(_inbox_days(loader.warehouse, "after"))
+
+
+def _inbox_days(warehouse: Warehouse, phase: str) -> DataFrame:
+    def per_day(table: Table, **figures: Column) -> DataFrame:
+        named = (figure.alias(name) for name, figure in figures.items())
+        return warehouse.read(table).groupBy("batch_date").agg(*named)
+
+    def count(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    tallies = [
+        warehouse.log.days_of(REPORT.name),
+        per_day(CONSUMED_FILES, files=F.count("*")),
+        per_day(FACTS[TRANSACTIONS], rows=F.count("*"), amt=F.sum("amt")),
+        per_day(INSERT_ONLY.table(TERMINALS), terminals=F.count_distinct("terminal_id")),
+        per_day(FACTS[BLACKLIST], listed=F.count_distinct("passport_num")),
+    ]
+    so_far = Window.partitionBy("phase").orderBy("batch_date")
+    days = union_all(tallies).withColumn("phase", F.lit(phase)).groupBy("phase", "batch_date")
+    return days.agg(
+        F.floor(count("files") / len(FILE_NAMES)).alias("office_count"),
+        count("rows").alias("rows_loaded"),
+        total().alias("amt_loaded"),
+        F.sum(count("terminals")).over(so_far).alias("terminal_count"),
+        F.sum(count("listed")).over(so_far).alias("listed_count"),
+        shown_mark(F.max("max_update_dt")).alias("mark"),
+        count("rows_written").alias("report_rows"),
+    )
+
+
 def _per_loaded_day(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
     """Figures for every day with transactions, 0 where it stored nothing, and the day's mark."""
     days = warehouse.log.days_of(FACTS[TRANSACTIONS].name).where(F.col("rows_received") > 0)

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from debitwatch.fraud.behaviour import NO_TIME_LIMITS, BehaviourRules
-from debitwatch.fraud.mart import Bank, build_mart, debit_operations
-from debitwatch.fraud.report import (
-    behaviour_report,
-    card_debit_days,
-    daily_status_reports,
-    report_changes,
-    status_report,
-)
+from debitwatch.fraud.mart import build_mart
+from debitwatch.fraud.report import behaviour_report, report_changes, status_report
 from debitwatch.functions.times import time_literal
 from debitwatch.operators.joins import union_all
 from debitwatch.operators.marks import Calendar
@@ -26,7 +21,7 @@ from debitwatch.storage import empty_frame
 from debitwatch.warehouse import tables
 from debitwatch.warehouse.export import EXPORT_SCHEMA, export_report, read_export
 from debitwatch.warehouse.loader import REPORT_FEEDS, SCD1, Loader
-from debitwatch.warehouse.store import Load, Warehouse
+from debitwatch.warehouse.store import Warehouse
 
 
 def fraud_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -84,17 +79,10 @@ def refresh_report_changes(
     """Merge the latest day into the stored report, and return only the lines that changed."""
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = read_deliveries(spark, data_dir, REPORT_FEEDS)
-    bank = Bank.from_deliveries(deliveries)
-    pending = warehouse.pending(deliveries, [tables.REPORT]).through_last(TRANSACTIONS)
-    for days in pending.backlog_then_latest():
-        load = Load(warehouse, days)
-        previous, so_far = load.read_before(tables.REPORT), bank.as_of(days)
-        card_days = card_debit_days(debit_operations(so_far[TRANSACTIONS]))
-        load.write(tables.REPORT, daily_status_reports(so_far, card_days, previous, days.dates))
-        load.commit()
-
-    reported = warehouse.completed_dates([tables.REPORT])
-    old, new = (warehouse.read_days(tables.REPORT, day) for day in (reported[-2:-1], reported[-1:]))
+    loader = Loader(warehouse, REPORT_FEEDS)
+    loader.catch_up(deliveries, loader.pending(deliveries).through_last(TRANSACTIONS))
+    today = max(warehouse.delivered_dates(tables.FACTS[TRANSACTIONS]), default=date.max)
+    old, new = (warehouse.read(tables.REPORT, day) for day in (today - date.resolution, today))
     return report_changes(old, new)
 
 

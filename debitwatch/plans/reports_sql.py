@@ -1,14 +1,10 @@
 """The results of the report jobs, as DuckDB statements."""
 
-from debitwatch.plans.common_sql import LAST_DAY, RULES, counted, latest, loaded, report_lines
+from debitwatch.plans.common_sql import ALL_RULES_REPORT, LAST_DAY, RULES, counted, latest, loaded
 
 FRAUD_REPORT = f"WITH {loaded()} FROM report"
 
-FRAUD_REPORT_ALL_RULES = f"""
-WITH {loaded()},
-events AS (SELECT *, trans_date AS event_dt, passport_num AS passport FROM behaviour_events)
-FROM report UNION ALL {report_lines("events")}
-"""
+FRAUD_REPORT_ALL_RULES = f"WITH {loaded()} {ALL_RULES_REPORT}"
 
 
 def _last_known(table: str, key: str) -> str:

@@ -168,6 +168,7 @@ ALL_FEEDS = (*FACT_FEEDS, *DIMENSION_FEEDS)
 
 LINES_SCHEMA = columns(file_path=TEXT, line_no=COUNT, line_text=TEXT)
 WORKBOOKS_SCHEMA = columns(file_path=TEXT, content=BYTES)
+ARRIVALS_SCHEMA = columns(file_path=TEXT, arrived_at=TIME)
 REVIEWS_SCHEMA = columns(review_id=COUNT, trans_id=TEXT, is_fraud=FLAG)
 
 REPORT_SCHEMA = columns(

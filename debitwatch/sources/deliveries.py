@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from debitwatch.operators.snapshots import latest_batch
 from debitwatch.schemas import (
     ALL_FEEDS,
+    ARRIVALS_SCHEMA,
     DAY,
     LINES_SCHEMA,
     MASTER_FEEDS,
@@ -24,6 +25,7 @@ from debitwatch.session import run_together
 
 LINES_TABLE = "inbox_lines"
 WORKBOOKS_TABLE = "inbox_workbooks"
+ARRIVALS_TABLE = "inbox_arrivals"
 REVIEWS_TABLE = "fraud_reviews"
 
 
@@ -72,6 +74,11 @@ def read_inbox_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, WORKBOOKS_TABLE, WORKBOOKS_SCHEMA)
 
 
+def read_inbox_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox's upload log, one row per notice."""
+    return read_table(spark, data_dir, ARRIVALS_TABLE, ARRIVALS_SCHEMA)
+
+
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' verdicts on single debits."""
     return read_table(spark, data_dir, REVIEWS_TABLE, REVIEWS_SCHEMA)

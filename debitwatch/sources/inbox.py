@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from debitwatch.functions.general import computed_once
+from debitwatch.functions.times import day_start
 from debitwatch.operators.joins import skew_join, union_all
 from debitwatch.schemas import BLACKLIST, DAY, LINES_SCHEMA, TERMINALS, TRANSACTIONS, Feed
 from debitwatch.storage import materialize
@@ -104,6 +105,24 @@ class Inbox:
         paths = F.explode("three_paths").alias("file_path")
         return sets.where("is_complete").select(paths, "batch_date")
 
+    def on_time(self, arrivals: DataFrame, deadline: timedelta) -> Inbox:
+        """Without the files first uploaded more than ``deadline`` after the start of their day.
+
+        A file for which the upload log has no time counts as punctual.
+        """
+        first_uploads = arrivals.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
+        dated = first_uploads.withColumn("batch_date", F.coalesce(*map(file_date, FILE_NAMES)))
+        late = materialize(
+            dated.where(F.col("arrived_at") > day_start("batch_date") + deadline), "late"
+        )
+        text_files, workbooks = (
+            files.join(late, "file_path", "left_anti") for files in (
+                self.text_files,
+                self.workbooks,
+            )
+        )
+        return replace(self, text_files=text_files, workbooks=workbooks)
+
     def lines_of(self, dates: Sequence[date]) -> DataFrame:
         """The lines of some days' transaction files."""
         return self.lines_where(_is_named_after(TRANSACTIONS, dates))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterable
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -38,15 +40,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a scratch folder and read them back.
+def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Write ``rows`` to a scratch folder and read them back, any partition columns last.
 
     The result is computed once, survives the loss of executors, and has a size that the planner
     knows, so that it is broadcast only if it really is small.
     """
     spark = rows.sparkSession
     folder = scratch_dir(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -101,6 +103,31 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def total_bytes(spark: SparkSession, files: Iterable[str]) -> int:
+    """The size of the folders that hold some files, given as ``inputFiles`` names them."""
+    folders = (_resolve(spark, name) for name in {unquote(f.rpartition("/")[0]) for f in files})
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in folders)
+
+
+class OwnFolders:
+    """The folders that this run has made, which are the only ones that it ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, folders: Iterable[str]) -> None:
+        """Note which of some folders, all about to be written, don't exist yet."""
+        self._made.update([folder for folder in folders if not exists(self._spark, folder)])
+
+    def remove(self, folder: str) -> bool:
+        """Remove a folder if it is one of them, and tell whether it was."""
+        if folder not in self._made:
+            return False
+        file_system, path = _resolve(self._spark, folder)
+        return file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -12,11 +12,12 @@ from debitwatch.functions.general import is_true
 from debitwatch.functions.operations import total
 from debitwatch.functions.times import OPEN_END, day_literal
 from debitwatch.operators.card_history import BusyCards, with_previous
-from debitwatch.operators.joins import skew_join
+from debitwatch.operators.joins import narrow_to, skew_join, union_all
 from debitwatch.schemas import (
     BLACKLIST,
     COUNT,
     DAY,
+    FLAG,
     MONEY,
     MONEY_SUM,
     TERMINALS,
@@ -27,7 +28,7 @@ from debitwatch.schemas import (
 )
 from debitwatch.sources.deliveries import read_current_masters
 from debitwatch.storage import materialize, read_parquet
-from debitwatch.streaming.site import Site, write_together
+from debitwatch.streaming.site import Site, latest_versions, write_together
 
 _TIE_BREAKS = ("trans_id", "amt", "terminal_city", "oper_result")
 _DEBIT = columns(trans_date=TIME, trans_id=TEXT, amt=MONEY, terminal_city=TEXT)
@@ -102,7 +103,7 @@ def behaviour_alerts(site: Site, rules: BehaviourRules = NO_TIME_LIMITS) -> Data
         caught = kept.dropna(subset="event_type").withColumnRenamed("card_key", "card_num")
         write_together(epoch, {alerts: caught, last_debits: _last_per_card(kept)})
 
-    debits = debit_operations(site.arriving(TRANSACTIONS))
+    debits = debit_operations(site.arriving_days(TRANSACTIONS))
     site.drain_into(debits.where(F.col("trans_date").isNotNull()), compare)
     return alerts.read()
 
@@ -137,27 +138,31 @@ def blacklist_hits(site: Site) -> DataFrame:
     """Match arriving debits and arriving listings, whichever come first, and return the hits.
 
     A listing also flags earlier debits, so Spark keeps running totals per card, and the earliest
-    date per listed passport, rather than the debits themselves.
+    date per listed passport, rather than the debits themselves. A micro-batch stores the totals
+    that it changed, and the hits of only those passports whose totals, listing or cards did.
     """
+    changes = site.table(
+        "running_totals", columns(columns(card_key=TEXT), _HITS, is_listing=FLAG), "is_listing"
+    )
+    watched = site.table("watched_cards", columns(passport_num=TEXT, entry_dt=DAY, card_key=TEXT))
     hits = site.table("blacklist_hits", _HITS)
     holders = card_holders(read_current_masters(site.spark, site.data_dir))
-    held = holders.select("card_key", F.col("passport_num").alias("held"))
-    passports = materialize(held.distinct(), "card-passports")
-
-    def match(state: DataFrame, epoch: int) -> None:
-        matched = (
-            state.join(passports, "card_key", "left")
-            .groupBy(F.coalesce("held", "passport_num").alias("passport"))
-            .agg(
-                F.count("passport_num").alias("listings"),
-                F.min("entry_dt").alias("entry_dt"),
-                F.sum("debit_count").alias("debit_count"),
-                total("total_amt").alias("total_amt"),
-                F.max("last_debit").alias("last_debit"),
-            )
-            .where((F.col("listings") > 0) & (F.col("debit_count") > 0))
-        )
-        hits.write(epoch, matched.withColumnRenamed("passport", "passport_num"))
+    passports = materialize(holders.select("card_key", "passport_num").distinct(), "card-passports")
+
+    def match(changed: DataFrame, epoch: int) -> None:
+        changed = changes.write(epoch, changed.withColumn("is_listing", F.col("card_key").isNull()))
+        so_far = changes.read_through(epoch)
+        listed = latest_versions(so_far.where("is_listing"), "passport_num").drop("card_key")
+        cards = watched.write(epoch, skew_join(passports, listed, "passport_num"))
+        before = watched.read_epoch(epoch - 1)
+        news = [
+            cards.subtract(before),
+            before.subtract(cards),
+            cards.join(changed, "card_key", "semi"),
+        ]
+        touched = union_all(news).select("passport_num").distinct()
+        own_cards = materialize(touched.join(cards, "passport_num", "left"), "touched-passports")
+        hits.write(epoch, _add_up_cards(own_cards, so_far.where(~F.col("is_listing"))))
 
     running = (
         debit_operations(site.arriving(TRANSACTIONS))
@@ -170,5 +175,20 @@ def blacklist_hits(site: Site) -> DataFrame:
             F.max("trans_date").alias("last_debit"),
         )
     )
-    site.drain_into(running, match, mode="complete")
-    return hits.read_latest()
+    site.drain_into(running, match, mode="update")
+    return hits.read_merged("passport_num").where(F.col("debit_count") > 0)
+
+
+def _add_up_cards(cards: DataFrame, card_totals: DataFrame) -> DataFrame:
+    """One row per passport. One that has lost all its debits gets no count, which withdraws it."""
+    latest = latest_versions(narrow_to(card_totals, cards, "card_key"), "card_key")
+    return (
+        skew_join(cards, latest.drop("passport_num", "entry_dt"), "card_key", "left")
+        .groupBy("passport_num")
+        .agg(
+            F.min("entry_dt").alias("entry_dt"),
+            F.sum("debit_count").alias("debit_count"),
+            total("total_amt").alias("total_amt"),
+            F.max("last_debit").alias("last_debit"),
+        )
+    )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.fraud.report import with_debit_counts
+from debitwatch.fraud.status import suspicious_operations
 from debitwatch.functions.general import is_true
 from debitwatch.functions.operations import total
-from debitwatch.functions.times import calendar_day, day_literal, time_literal
+from debitwatch.functions.times import calendar_day, is_one_of, time_literal
 from debitwatch.operators.joins import union_all
 from debitwatch.schemas import (
     ALL_FEEDS,
@@ -28,7 +29,7 @@ from debitwatch.streaming.site import Site, write_together
 from debitwatch.warehouse.inbox_load import unloaded_files
 from debitwatch.warehouse.loader import Loader
 from debitwatch.warehouse.store import Warehouse
-from debitwatch.warehouse.tables import BAD_LINES, CONSUMED_FILES, REPORT
+from debitwatch.warehouse.tables import BAD_LINES, CONSUMED_FILES, REPORT, WAITING_FILES
 
 _STAGED_LINES = columns(columns(file_path=TEXT, line_no=COUNT, batch_date=DAY), TRANSACTIONS.schema)
 _FILE_TOTALS = columns(
@@ -44,26 +45,25 @@ _FILE_TOTALS = columns(
 def ingest_arrivals(site: Site) -> DataFrame:
     """Load each arriving day of transactions, with the other feeds up to that day.
 
-    Days must arrive whole and in date order; several may be waiting. The warehouse, in the job's
-    folder, keeps a report for each of them and records the files that it consumed. Returns the
-    latest report, with the number of debits behind each line.
+    Days must arrive whole and in date order; several may be waiting. The stream only takes note
+    of the files, and the days load once it has seen them all, so the size of a micro-batch
+    doesn't matter. The warehouse, in the job's folder, keeps and exports a report for each day
+    and records the files that it consumed or that came too late. Returns the latest report, with
+    the number of debits behind each line.
     """
+    arrived = site.table("arrived_files", WAITING_FILES.schema)
+    files = site.arriving(TRANSACTIONS).select("_metadata.file_path", "batch_date")
+    site.drain_into(files, lambda rows, epoch: arrived.write(epoch, rows.distinct()))
 
-    def load_days(transactions: DataFrame, _epoch: int) -> None:
-        loader = Loader(Warehouse(site.spark, site.store_dir))
-        deliveries = {feed: site.delivered(feed) for feed in ALL_FEEDS if feed is not TRANSACTIONS}
-        deliveries[TRANSACTIONS] = transactions.drop("file_path")
-        files = unloaded_files(loader, transactions.select("file_path", "batch_date").distinct())
-        # A micro-batch that is repeated after its days were committed finds none pending.
-        if days := loader.pending(deliveries).through_last(TRANSACTIONS):
-            load = loader.write_backlog(deliveries, days)
-            load.write(CONSUMED_FILES, files)
-            load.commit()
-
-    arriving = site.arriving(TRANSACTIONS).withColumn("file_path", F.col("_metadata.file_path"))
-    site.drain_into(arriving, load_days)
     warehouse = Warehouse(site.spark, site.store_dir)
-    return with_debit_counts(warehouse.read(REPORT).drop("batch_date"), Loader(warehouse).bank())
+    loader, ready = Loader(warehouse), unloaded_files(warehouse, arrived.read())
+    if paths := sorted({row.file_path for row in ready.collect()}):
+        deliveries = {feed: site.delivered(feed) for feed in ALL_FEEDS if feed is not TRANSACTIONS}
+        deliveries[TRANSACTIONS] = site.arrived(TRANSACTIONS, paths)
+        days = loader.pending(deliveries).through_last(TRANSACTIONS)
+        loader.load_backlog(deliveries, days, also={CONSUMED_FILES: ready})
+    report = warehouse.read(REPORT).drop("batch_date")
+    return with_debit_counts(report, suspicious_operations(loader.bank()))
 
 
 def stage_transaction_files(site: Site) -> DataFrame:
@@ -107,9 +107,11 @@ def deduplicate_transactions(site: Site) -> DataFrame:
     """Store each distinct operation once, however far apart its copies arrive, and return all.
 
     A row later than everything stored can't be a resend. Only the few others are looked for among
-    the stored rows, back to the day of the oldest of them.
+    the stored rows, and only in the partitions of the days on which they happened.
     """
-    passed = site.table("unique_transactions", columns(TRANSACTIONS.schema, trans_day=DAY))
+    passed = site.table(
+        "unique_transactions", columns(TRANSACTIONS.schema, trans_day=DAY), "trans_day"
+    )
     horizons = site.table("horizon", columns(trans_date=TIME))
 
     def pass_on(rows: DataFrame, epoch: int) -> None:
@@ -129,10 +131,11 @@ def deduplicate_transactions(site: Site) -> DataFrame:
 def _not_among(few: DataFrame, stored: DataFrame) -> DataFrame:
     """An anti join can't broadcast its left side, so the stored rows are filtered by it first."""
     few = materialize(few.distinct(), "late-rows")
-    oldest = day_literal(few.agg(F.min("trans_day")).first()[0])
-    recent = stored.where(F.col("trans_day").isNull() | (F.col("trans_day") >= oldest))
-    same_row = [recent[name].eqNullSafe(few[name]) for name in few.columns]
-    return few.subtract(recent.join(few, same_row, "left_semi").select(*few.columns))
+    days = [row.trans_day for row in few.select("trans_day").distinct().collect()]
+    untimed = F.col("trans_day").isNull() & F.lit(None in days)
+    alike = stored.where(untimed | is_one_of("trans_day", list(filter(None, days))))
+    same_row = [alike[name].eqNullSafe(few[name]) for name in few.columns]
+    return few.subtract(alike.join(few, same_row, "left_semi").select(*few.columns))
 
 
 def upsert_cards(site: Site) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,13 @@ class EpochTable:
     spark: SparkSession
     folder: str
     schema: StructType
+    partition_by: tuple[str, ...] = ()
 
     def write(self, epoch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a micro-batch, and return them as stored."""
         writer = rows.select(*self.schema.names).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/epoch={epoch}")
+        writer.partitionBy(*self.partition_by).parquet(f"{self.folder}/epoch={epoch}")
         return self.read_epoch(epoch)
 
     def read_epoch(self, epoch: int) -> DataFrame:
@@ -61,11 +63,23 @@ class EpochTable:
         """A table to which micro-batches append: the rows of all of them."""
         return self.read_through(self.last_epoch()).drop("epoch")
 
+    def read_merged(self, key: str, epoch: int | None = None) -> DataFrame:
+        """A table to which micro-batches write the rows that changed: each key's latest."""
+        return latest_versions(
+            self.read_through(self.last_epoch() if epoch is None else epoch), key
+        )
+
     def read_latest(self) -> DataFrame:
         """A table that each micro-batch writes anew: the rows of the last."""
         return self.read_epoch(self.last_epoch())
 
 
+def latest_versions(versions: DataFrame, key: str) -> DataFrame:
+    """Each key's row of the latest ``epoch``."""
+    row = F.struct(*(name for name in versions.columns if name != "epoch"))
+    return versions.groupBy(key).agg(F.max_by(row, "epoch").alias("row")).select("row.*")
+
+
 def write_together(epoch: int, rows_by_table: Mapping[EpochTable, DataFrame]) -> list[DataFrame]:
     """Store a micro-batch in several tables at once, and return its rows in each as stored."""
     spark = next(iter(rows_by_table)).spark
@@ -82,8 +96,8 @@ class Site:
         arrivals_dir: new Parquet files appear under ``<arrivals_dir>/<table>.parquet/``.
         data_dir: the tables that are looked up rather than streamed.
         store_dir: the job's own folder, for its checkpoint and tables.
-        files_per_trigger: the most files in one micro-batch. Leave it unset for jobs that need
-            whole days, unless each day is one file.
+        files_per_trigger: the most files in one micro-batch. A job that needs whole days in each
+            micro-batch refuses it.
     """
 
     spark: SparkSession
@@ -96,6 +110,21 @@ class Site:
         """The stream of a feed's deliveries."""
         return bind_columns(self._stream(feed.source, delivered_schema(feed)), feed)
 
+    def arriving_days(self, feed: Feed) -> DataFrame:
+        """Like ``arriving``, for a job that must not see a part of a day."""
+        if self.files_per_trigger:
+            raise ValueError("files_per_trigger could split a day, which this job can't take")
+        return self.arriving(feed)
+
+    def arrived(self, feed: Feed, files: Sequence[str]) -> DataFrame:
+        """The rows of some of a feed's files, named as in ``_metadata.file_path``."""
+        reader = self.spark.read.schema(delivered_schema(feed))
+        folder = table_path(self.arrivals_dir, feed.source)
+        if not is_file(self.spark, folder):
+            reader = reader.option("basePath", folder)
+        literal_paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files)
+        return bind_columns(reader.parquet(*literal_paths), feed)
+
     def arriving_lines(self) -> DataFrame:
         """The stream of raw lines of text files."""
         return self._stream(LINES_TABLE, LINES_SCHEMA)
@@ -104,9 +133,9 @@ class Site:
         """All deliveries of a feed that is not streamed."""
         return read_feed(self.spark, self.data_dir, feed)
 
-    def table(self, name: str, schema: StructType) -> EpochTable:
+    def table(self, name: str, schema: StructType, *partition_by: str) -> EpochTable:
         """One of the job's tables."""
-        return EpochTable(self.spark, f"{self.store_dir}/{name}", schema)
+        return EpochTable(self.spark, f"{self.store_dir}/{name}", schema, partition_by)
 
     def drain(self, writer: DataStreamWriter) -> None:
         """Resume from the checkpoint, process all that has arrived since, and stop."""

@@ -9,8 +9,11 @@ from debitwatch.fraud.report import REPORT_KEY
 from debitwatch.operators.marks import Day
 from debitwatch.operators.numbering import number_rows
 from debitwatch.schemas import COUNT, REPORT_SCHEMA, columns
+from debitwatch.storage import make_dir, matching_paths
 
 EXPORT_SCHEMA = columns(columns(row_no=COUNT), REPORT_SCHEMA)
+LINES_PER_TASK = 500_000
+SUPERSEDED_MARK = "_SUPERSEDED"
 
 # Quoting as in RFC 4180, with outer spaces and line breaks inside values left alone.
 _CSV_DIALECT = {
@@ -29,17 +32,26 @@ def export_path(archive_dir: str, day: Day) -> str:
     return f"{archive_dir}/{day.batch_date}/report_{day.stamp:%Y-%m-%d_%H-%M-%S}"
 
 
-def export_report(report: DataFrame, archive_dir: str, day: Day) -> str:
-    """Write a day's report, sorted and numbered from 0 in an unnamed first field.
+def export_report(report: DataFrame, archive_dir: str, day: Day, size: int | None = None) -> str:
+    """Write a day's report of ``size`` lines, sorted and numbered from 0 in an unnamed first field.
 
     Returns the export's folder. Its files continue one another in name order, each under the
-    header; an empty report gives the header alone.
+    header; an empty report gives the header alone. If a replay changes the export's name, the
+    earlier one stays in the archive, marked as superseded.
     """
-    order = [F.asc_nulls_last(name) for name in REPORT_KEY]
-    numbered = number_rows(report.select(*REPORT_SCHEMA.names), order, start=0)
-    records = numbered.orderBy("row_no").withColumnRenamed("row_no", "")
-    folder = export_path(archive_dir, day)
-    records.write.mode("overwrite").options(emptyValue="", **_CSV_DIALECT).csv(folder)
+    order, lines = [
+        F.asc_nulls_last(name) for name in REPORT_KEY
+    ], report.select(*REPORT_SCHEMA.names)
+    if (lines.count() if size is None else size) <= LINES_PER_TASK:
+        in_order = lines.coalesce(1).sortWithinPartitions(*order)
+        records = in_order.select(F.monotonically_increasing_id().alias("row_no"), "*")
+    else:
+        records = number_rows(lines, order, start=0).orderBy("row_no")
+    spark, folder = report.sparkSession, export_path(archive_dir, day)
+    for earlier in matching_paths(spark, f"{archive_dir}/{day.batch_date}/report_*"):
+        make_dir(spark, f"{earlier}/{SUPERSEDED_MARK}")
+    writer = records.withColumnRenamed("row_no", "").write.mode("overwrite")
+    writer.options(emptyValue="", **_CSV_DIALECT).csv(folder)
     return folder
 
 

@@ -8,26 +8,30 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from debitwatch.fraud.mart import Bank, debit_operations
 from debitwatch.fraud.report import card_debit_days, daily_status_reports, status_report
 from debitwatch.functions.times import day_literal
 from debitwatch.operators.insert_only import past_the_mark, rows_to_insert, stamp_audit
-from debitwatch.operators.joins import union_all
 from debitwatch.operators.marks import Calendar, Day
 from debitwatch.operators.slowly_changing import scd1_merge
 from debitwatch.operators.snapshots import counted_rows, uncounted_rows
-from debitwatch.operators.validation import overlong_values
 from debitwatch.schemas import ALL_FEEDS, BLACKLIST, MASTER_FEEDS, TRANSACTIONS, Feed, FeedRows
 from debitwatch.session import run_together
 from debitwatch.storage import materialize
 from debitwatch.warehouse import tables
+from debitwatch.warehouse.conversion import convert_dimensions
+from debitwatch.warehouse.daily_behaviour import report_all_rules
 from debitwatch.warehouse.export import export_report
+from debitwatch.warehouse.lengths import Overlong
+from debitwatch.warehouse.log import LogEntry
+from debitwatch.warehouse.pending import check_redelivered, pending_days
 from debitwatch.warehouse.store import Load, Warehouse
 from debitwatch.warehouse.tables import Layout, Table
 
@@ -35,9 +39,8 @@ logger = logging.getLogger(__name__)
 
 REPORT_FEEDS = (TRANSACTIONS, BLACKLIST, *MASTER_FEEDS)
 
-
-class OverlongValueError(ValueError):
-    """A strict load met text that is longer than its column allows."""
+Records = Mapping[Table, DataFrame]
+"""Rows of further tables, by ``batch_date``, that become visible with the days they describe."""
 
 
 @dataclass(frozen=True)
@@ -71,24 +74,40 @@ class Loader:
         warehouse: where the tables are.
         feeds: the feeds to store. If they are enough for the fraud report, that is kept too.
         mode: how dimensions follow their sources.
-        strict_lengths: whether over-long text fails ``load_day`` instead of being recorded.
+        overlong: what happens to text that is longer than its column allows.
+        all_rules: whether to keep the four-type report as well. That takes all six feeds and
+            insert-only dimensions.
     """
 
     warehouse: Warehouse
     feeds: Sequence[Feed] = ALL_FEEDS
     mode: Mode = INSERT_ONLY
-    strict_lengths: bool = False
+    overlong: Overlong = Overlong.RECORD
+    all_rules: bool = False
+
+    def __post_init__(self) -> None:
+        if self.all_rules and (self.mode is not INSERT_ONLY or set(self.feeds) != set(ALL_FEEDS)):
+            raise ValueError("the four-type report needs an insert-only load of all feeds")
 
     @property
-    def keeps_report(self) -> bool:
-        """Whether the loaded feeds are enough for the fraud report."""
-        return set(REPORT_FEEDS) <= set(self.feeds)
+    def reports(self) -> list[Table]:
+        """The reports that are kept and exported; none if the feeds are not enough for them."""
+        if not set(REPORT_FEEDS) <= set(self.feeds):
+            return []
+        return [self.mode.report, *([tables.DAILY_ALL_RULES_REPORT] if self.all_rules else [])]
+
+    @property
+    def feed_tables(self) -> list[Table]:
+        """The facts and dimensions."""
+        return [self.mode.table(feed) for feed in self.feeds]
 
     @property
     def targets(self) -> list[Table]:
-        """The tables that must all hold a day for it to count as loaded."""
-        stored = [self.mode.table(feed) for feed in self.feeds]
-        return [*stored, tables.CARD_DEBIT_DAYS, self.mode.report] if self.keeps_report else stored
+        """All tables that a load brings up to date."""
+        summaries = [tables.CARD_DEBIT_DAYS] if self.reports else []
+        if self.all_rules:
+            summaries += [tables.OPEN_DEBITS, tables.CARD_STATES]
+        return [*self.feed_tables, *summaries, *self.reports]
 
     def create_tables(self) -> None:
         """Create the staging, warehouse, control and report tables, unless they exist."""
@@ -106,93 +125,132 @@ class Loader:
     def bank(self, as_of: date = date.max) -> Bank:
         """The stored facts and dimensions, for the mart and the fraud rules to run on."""
         stored = {feed: self.read(feed, as_of) for feed in self.feeds}
-        return Bank(stored, self.warehouse.mark(self.targets[0], as_of))
+        return Bank(stored, self.warehouse.mark(tables.FACTS[TRANSACTIONS], as_of))
+
+    def pending(self, deliveries: FeedRows, expected: Sequence[date] = ()) -> Calendar:
+        """The days that some table has yet to load. A day out of order raises an error."""
+        clocks = {TRANSACTIONS: F.when(self.overlong.admits(TRANSACTIONS), F.col("trans_date"))}
+        return pending_days(self.warehouse, deliveries, self.targets, expected, clocks)
 
-    def pending(self, deliveries: FeedRows) -> Calendar:
-        """The delivered days that are not loaded yet. A day out of order raises an error."""
-        return self.warehouse.pending(deliveries, self.targets)
+    def catch_up(self, deliveries: FeedRows, days: Calendar | None = None) -> None:
+        """Load the given or all pending days: the backlog in one pass, then the latest on top."""
+        for part in (self.pending(deliveries) if days is None else days).backlog_then_latest():
+            self.load_backlog(deliveries, part)
 
-    def catch_up(self, deliveries: FeedRows) -> None:
-        """Load all pending days: the backlog in one pass, then the latest day on top of it."""
-        for days in self.pending(deliveries).backlog_then_latest():
-            self.load_backlog(deliveries, days)
+    def load_night(self, deliveries: FeedRows, days: Calendar) -> None:
+        """Like ``catch_up``, but the latest day goes through staging."""
+        self.load_backlog(deliveries, days.backlog())
+        self.load_day(deliveries, days.latest())
 
-    def load_backlog(self, deliveries: FeedRows, days: Calendar, export: bool = False) -> None:
+    def load_backlog(
+        self, deliveries: FeedRows, days: Calendar, also: Records | None = None
+    ) -> None:
         """Load any number of days in one pass, straight from their deliveries."""
-        if not days:
-            return
-        load = self.write_backlog(deliveries, days)
-        if export:
-            self._export_reports(load)
-        load.commit()
-
-    def write_backlog(self, deliveries: FeedRows, days: Calendar) -> Load:
+        self.write_backlog(deliveries, days, also).commit()
+
+    def write_backlog(
+        self, deliveries: FeedRows, days: Calendar, also: Records | None = None
+    ) -> Load:
         """Write some days without committing them, so that they can be inspected first."""
         load = Load(self.warehouse, days)
         if days:
-            self._write(load, self._accepted(deliveries, days))
+            self._write(load, deliveries, self._accepted(deliveries, days), also or {})
         return load
 
-    def load_day(
-        self, deliveries: FeedRows, day: Calendar, also: Mapping[Table, DataFrame] | None = None
+    def load_day(self, deliveries: FeedRows, day: Calendar, also: Records | None = None) -> None:
+        """Load one day through staging. A feed that is not given keeps its staged rows."""
+        if day:
+            load = Load(self.warehouse, day)
+            staged = self._reload_staging(self._accepted(deliveries, day), day)
+            self._write(load, deliveries, staged, also or {})
+            load.commit()
+
+    def replay(
+        self,
+        deliveries: FeedRows,
+        since: date,
+        also: Records | None = None,
+        expected: Sequence[date] = (),
     ) -> None:
-        """Load one day through staging, record over-long values, and export its report.
+        """Load the given feeds again from ``since`` on. Other feeds keep their stored rows.
 
-        ``also`` holds the day's rows of further tables, which become visible with the rest.
+        A dimension that has no snapshot of the day before goes back to its nearest one. Nothing
+        changes unless the deliveries hold every day that is withdrawn, with no fewer rows.
         """
-        if not day:
-            return
-        load = Load(self.warehouse, day)
-        staged = self._reload_staging(self._accepted(deliveries, day), day)
-        overlong = union_all(overlong_values(rows, feed) for feed, rows in staged.items())
-        if self.strict_lengths and (found := overlong.first()):
-            raise OverlongValueError(
-                f"{found.table_name}.{found.column_name} of {found.batch_date} "
-                f"holds text of more than {found.max_length} characters"
-            )
-        side_tables = {tables.OVERLONG_VALUES: overlong, **(also or {})}
-        self._together(
-            partial(self._write, load, staged),
-            *(partial(self._record, load, table, rows) for table, rows in side_tables.items()),
+        warehouse = self.warehouse
+        replayed = [*(t for t in self.targets if t.inputs or t.feed in deliveries), *(also or ())]
+        withdrawn = {table: self._days_to_repeat(table, since) for table in replayed}
+        entries = [entry for own in withdrawn.values() for entry in own]
+        trial = replace(self, warehouse=warehouse.without(entries))
+        days = trial.pending(deliveries, [*expected, *(entry.batch_date for entry in entries)])
+        for table in withdrawn.keys() & self.feed_tables:
+            check_redelivered(table, withdrawn[table], days)
+        warehouse.log.withdraw(entries)
+        snapshots = {
+            entry.batch_date
+            for table in replayed
+            if table.layout is Layout.SNAPSHOTS and self.mode is not INSERT_ONLY
+            for entry in withdrawn[table]
+            if entry.rows_written is not None
+        }
+        for part in days.split_after(snapshots):
+            self.load_backlog(deliveries, part, also)
+
+    def _days_to_repeat(self, table: Table, since: date) -> list[LogEntry]:
+        days = self.warehouse.completed(table)
+        readable = (
+            e.batch_date for e in days if e.batch_date < since and e.rows_written is not None
         )
-        self._export_reports(load)
-        load.commit()
-
-    def reopen(self, since: date) -> None:
-        """Withdraw the days from ``since`` on. They stay hidden until they are loaded again."""
-        self.warehouse.log.reopen((table.name for table in self.targets), since)
-
-    def replay(self, deliveries: FeedRows, since: date) -> None:
-        """Load again from ``since`` on. The deliveries must hold all those days."""
-        self.reopen(since)
-        self.load_backlog(deliveries, self.pending(deliveries), export=True)
-
-    def _write(self, load: Load, accepted: FeedRows) -> None:
-        # Another loader may have completed these days in some of the tables.
-        self.reopen(load.calendar.dates[0])
-        stores = {feed: partial(self._store, load, feed, accepted[feed]) for feed in self.feeds}
-        if not self.keeps_report:
-            self._together(*stores.values())
-            return
-        store_transactions = stores.pop(TRANSACTIONS)
+        base = max(readable, default=date.min)
+        return [entry for entry in days if entry.batch_date > base]
+
+    def _write(self, load: Load, deliveries: FeedRows, accepted: FeedRows, also: Records) -> None:
+        days = {feed: own for feed in accepted if (own := load.days_of(self.mode.table(feed)))}
+        new = {feed: accepted[feed].where(own.covers()) for feed, own in days.items()}
+        side_writes = self.overlong.check(load, days, deliveries, new)
+        for table, rows in also.items():
+            side_writes.append(partial(load.write, table, rows.where(load.days_of(table).covers())))
+        if self.mode is not INSERT_ONLY:
+            merged = (table for table in self.feed_tables if table.layout is Layout.SNAPSHOTS)
+            first_merges = {t: min(load.days_of(t).dates, default=date.max) for t in merged}
+            convert_dimensions(self.warehouse, first_merges)
+        self._withdraw_outdated(load)
+        stores = {feed: partial(self._store, load, feed, rows) for feed, rows in new.items()}
+        if TRANSACTIONS in stores:
+            side_writes.insert(0, stores.pop(TRANSACTIONS))
 
         def store_the_rest_and_report() -> None:
-            card_days = card_debit_days(debit_operations(accepted[TRANSACTIONS]))
-            self._together(partial(load.write, tables.CARD_DEBIT_DAYS, card_days), *stores.values())
-            self._replace_report(load)
+            self._together(partial(self._summarize_debits, load, new), *stores.values())
+            if self.reports and load.days_of(self.mode.report):
+                self._replace_report(load)
 
-        self._together(store_transactions, store_the_rest_and_report)
+        self._together(store_the_rest_and_report, *side_writes)
+        if self.all_rules:
+            report_all_rules(load)
+        self._export_reports(load)
+
+    def _withdraw_outdated(self, load: Load) -> None:
+        """A summary or report that a late feed has overtaken is hidden while it is rebuilt."""
+        outdated = []
+        for table in self.targets:
+            rebuilt = set(load.days_of(table).dates) if table.inputs else ()
+            outdated += (e for e in self.warehouse.completed(table) if e.batch_date in rebuilt)
+        self.warehouse.log.withdraw(outdated)
 
     def _accepted(self, deliveries: FeedRows, days: Calendar) -> FeedRows:
-        return {feed: past_the_mark(feed, deliveries[feed], days) for feed in self.feeds}
+        return {
+            feed: past_the_mark(feed, rows.where(self.overlong.admits(feed)), days)
+            for feed, rows in deliveries.items()
+            if feed in self.feeds
+        }
 
     def _reload_staging(self, accepted: FeedRows, day: Calendar) -> FeedRows:
         (batch_date,) = day.dates
         staged = self._together(
-            *(partial(self.warehouse.replace, tables.STAGING[f], accepted[f]) for f in self.feeds)
+            *(partial(self.warehouse.replace, tables.STAGING[f], accepted[f]) for f in accepted)
         )
         dated = (rows.withColumn("batch_date", day_literal(batch_date)) for rows in staged)
-        return dict(zip(self.feeds, dated, strict=True))
+        return dict(zip(accepted, dated, strict=True))
 
     def _store(self, load: Load, feed: Feed, rows: DataFrame) -> None:
         table = self.mode.table(feed)
@@ -202,58 +260,69 @@ class Loader:
             self._merge_members(load, table, rows)
 
     def _insert_new_rows(self, load: Load, table: Table, rows: DataFrame) -> None:
-        new_rows = rows_to_insert(table.feed, rows, load.read_before(table))
+        days, new_rows = load.days_of(table), rows
+        if len(days) > 1 or self.warehouse.completed(table):
+            new_rows = rows_to_insert(table.feed, rows, load.read_before(table))
         if table.schema != table.feed.schema:
-            new_rows = stamp_audit(new_rows, load.calendar.per_day(self._audit_time(load, table)))
+            new_rows = stamp_audit(new_rows, days.per_day(self._audit_time(load, table)))
         inserted = load.write(table, new_rows)
-        dropped = sum(day.received.get(table.feed, 0) for day in load.calendar) - inserted
+        dropped = sum(day.received[table.feed] for day in days) - inserted
         logger.info("%s: %d rows inserted, %d dropped", table.name, inserted, dropped)
 
     def _merge_members(self, load: Load, table: Table, rows: DataFrame) -> None:
-        feed, members = table.feed, load.read_before(table)
-        audit_time = self._audit_time(load, table)
-        stamps = {day.batch_date: audit_time(day) for day in load.calendar.delivering(feed)}
+        feed, days, audit_time = table.feed, load.days_of(table), self._audit_time(load, table)
         counted = materialize(counted_rows(rows, feed), f"counted-{feed.name}")
-        set_aside = uncounted_rows(rows, counted, feed)
-        # A day without a snapshot says nothing about the members; it must not delete them all.
-        if stamps:
-            members = scd1_merge(members, counted, feed.key, stamps, self.mode.applies_deletions)
+        members, set_aside = load.read_before(table), uncounted_rows(rows, counted, feed)
+        stamps = {day.batch_date: audit_time(day) for day in days}
+        members = scd1_merge(members, counted, feed.key, stamps, self.mode.applies_deletions)
         self._together(
             partial(load.write_snapshot, table, members),
-            partial(self._record, load, tables.SET_ASIDE[feed], set_aside),
+            partial(load.write, tables.SET_ASIDE[feed], set_aside, days),
         )
 
     def _audit_time(self, load: Load, table: Table) -> Callable[[Day], datetime]:
         """A feed's first delivery counts from the start of its day, later ones from the end."""
-        loaded = self.warehouse.delivered_dates(table)
-        first = min(loaded + load.calendar.delivering(table.feed).dates, default=None)
+        first = min(self.warehouse.delivered_dates(table) + load.days_of(table).dates)
         return lambda day: day.start if day.batch_date == first else day.stamp
 
+    def _summarize_debits(self, load: Load, new: FeedRows) -> None:
+        """Days that another job has stored without their summary are taken from the fact."""
+        if self.reports and (days := load.days_of(tables.CARD_DEBIT_DAYS)):
+            fact = tables.FACTS[TRANSACTIONS]
+            stored = sorted(self.warehouse.current_dates(fact).intersection(days.dates))
+            transactions = self.warehouse.read_days(fact, stored)
+            if TRANSACTIONS in new:
+                transactions = transactions.unionByName(new[TRANSACTIONS])
+            load.write(tables.CARD_DEBIT_DAYS, card_debit_days(debit_operations(transactions)))
+
     def _replace_report(self, load: Load) -> None:
         holders = {feed: load.read(self.mode.table(feed)) for feed in (BLACKLIST, *MASTER_FEEDS)}
         bank, card_days = Bank(holders, load.calendar.mark), load.read(tables.CARD_DEBIT_DAYS)
         report = self.mode.report
-        if self.mode is INSERT_ONLY:
-            previous = load.read_before(report)
-            load.write(report, daily_status_reports(bank, card_days, previous, load.calendar.dates))
+        dates = load.days_of(report).dates
+        if self.mode is INSERT_ONLY and (len(dates) > 1 or self.warehouse.completed(report)):
+            load.write(
+                report, daily_status_reports(bank, card_days, load.read_before(report), dates)
+            )
         else:
-            # A renewed passport withdraws old events, so this report starts afresh.
+            # A renewed passport withdraws old events, so those reports always start afresh.
             load.write_snapshot(report, status_report(bank, card_days))
 
     def _export_reports(self, load: Load) -> None:
-        archive_dir = self.warehouse.archive_dir(self.mode.report)
+        def export(report: Table, day: Day) -> None:
+            lines = self.warehouse.read_days(report, [day.batch_date])
+            size = load.sizes(report)[day.batch_date]
+            folder = export_report(lines, self.warehouse.archive_dir(report), day, size)
+            logger.info("exported %s", folder)
 
-        def export(day: Day) -> None:
-            report = self.warehouse.read_days(self.mode.report, [day.batch_date])
-            logger.info("exported %s", export_report(report, archive_dir, day))
-
-        if self.keeps_report:
-            reported = load.calendar if self.mode is INSERT_ONLY else load.calendar.latest()
-            self._together(*(partial(export, day) for day in reported))
-
-    @staticmethod
-    def _record(load: Load, table: Table, rows: DataFrame) -> None:
-        logger.info("%s: %d rows recorded", table.name, load.write(table, rows))
+        self._together(
+            *(
+                partial(export, report, day)
+                for report in self.reports
+                for day in load.calendar
+                if day.batch_date in load.sizes(report)
+            )
+        )
 
     def _together(self, *actions: Callable) -> list:
         return run_together(self.warehouse.spark, actions)

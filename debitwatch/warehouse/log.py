@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from copy import copy
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 
@@ -37,7 +38,8 @@ class LogEntry:
         batch_max: the day's latest transaction time.
         old_mark: the mark before the day.
         max_update_dt: the mark after the day.
-        is_complete: false once a replay has reopened the day.
+        is_complete: false once the day has been withdrawn, to be written again.
+        write_no: the position of the entry's write among all writes of the log.
     """
 
     table_name: str
@@ -48,6 +50,7 @@ class LogEntry:
     old_mark: datetime | None
     max_update_dt: datetime | None
     is_complete: bool = True
+    write_no: int = 0
 
 
 class LoadLog:
@@ -60,17 +63,18 @@ class LoadLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._write_no = 0
-        self._entries: dict[tuple[str, date], LogEntry] = {}
+        self._entries: dict[str, dict[date, LogEntry]] = {}
         stored = read_parquet(spark, folder, columns(LOG_SCHEMA, write_no=COUNT)).collect()
-        for *values, write_no in sorted(stored, key=lambda row: row.write_no):
-            self._write_no = write_no
-            self._remember(LogEntry(*values))
+        self._remember(LogEntry(*row) for row in sorted(stored, key=lambda row: row.write_no))
+        self.next_write_no = 1 + max((row.write_no for row in stored), default=0)
 
     def completed(self, table_name: str) -> list[LogEntry]:
         """A table's completed days in date order."""
-        entries = (e for e in self._entries.values() if e.table_name == table_name)
-        return sorted((e for e in entries if e.is_complete), key=lambda e: e.batch_date)
+        return [entry for entry in self._days(table_name) if entry.is_complete]
+
+    def withdrawn(self, table_name: str) -> list[LogEntry]:
+        """A table's days that were complete once and wait to be written again."""
+        return [entry for entry in self._days(table_name) if not entry.is_complete]
 
     def days_of(self, *table_names: str) -> DataFrame:
         """The completed days of some tables, one row per table and day."""
@@ -79,24 +83,29 @@ class LoadLog:
 
     def append(self, entries: Iterable[LogEntry]) -> None:
         """Store entries, all at once."""
-        entries = list(entries)
+        entries = [replace(entry, write_no=self.next_write_no) for entry in entries]
         if not entries:
             return
-        self._write_no += 1
         records = control_frame(self._spark, [asdict(entry) for entry in entries], LOG_SCHEMA)
-        partition = f"{self._folder}/write_no={self._write_no}"
+        partition = f"{self._folder}/write_no={self.next_write_no}"
         records.coalesce(1).write.mode("overwrite").parquet(partition)
+        self._remember(entries)
+        self.next_write_no += 1
+
+    def withdraw(self, entries: Iterable[LogEntry]) -> None:
+        """Hide some days from readers until they are written again."""
+        self.append(replace(entry, is_complete=False) for entry in entries)
+
+    def without(self, entries: Iterable[LogEntry]) -> LoadLog:
+        """A copy in memory in which some days are withdrawn."""
+        trial = copy(self)
+        trial._entries = {name: dict(days) for name, days in self._entries.items()}
+        trial._remember(replace(entry, is_complete=False) for entry in entries)
+        return trial
+
+    def _days(self, table_name: str) -> list[LogEntry]:
+        return [entry for _, entry in sorted(self._entries.get(table_name, {}).items())]
+
+    def _remember(self, entries: Iterable[LogEntry]) -> None:
         for entry in entries:
-            self._remember(entry)
-
-    def reopen(self, table_names: Iterable[str], since: date) -> None:
-        """Withdraw the days from ``since`` on, so that they are hidden and load again."""
-        self.append(
-            replace(entry, is_complete=False)
-            for name in table_names
-            for entry in self.completed(name)
-            if entry.batch_date >= since
-        )
-
-    def _remember(self, entry: LogEntry) -> None:
-        self._entries[entry.table_name, entry.batch_date] = entry
+            self._entries.setdefault(entry.table_name, {})[entry.batch_date] = entry

@@ -2,7 +2,8 @@
 
 Rewriting the fact every night would cost as much as its history. Instead, a day's partition holds
 the winning row of each id delivered that day, and a second, small table names the older rows
-which those replace. Readers leave the replaced rows out.
+which those replace. Readers leave the replaced rows out. To find them, stored ids are scanned
+through a Bloom filter of the new ones, so that history is not shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from debitwatch.operators.joins import bloom_filter
 from debitwatch.operators.marks import Calendar
 from debitwatch.schemas import TRANSACTIONS
 from debitwatch.session import run_together
@@ -26,7 +28,9 @@ def merge_transactions(warehouse: Warehouse, transactions: DataFrame, days: Cale
     keyless = delivered.where(F.col("trans_id").isNull()).withColumn("reason", F.lit("null_key"))
     keyed = delivered.where(F.col("trans_id").isNotNull())
 
-    stored = _live_rows(*map(load.read_before, (MERGED_TRANSACTIONS, SUPERSEDED_TRANSACTIONS)))
+    resent = bloom_filter(keyed, "trans_id", sum(day.received[TRANSACTIONS] for day in days))
+    history = map(load.read_before, (MERGED_TRANSACTIONS, SUPERSEDED_TRANSACTIONS))
+    stored = _live_rows(*map(resent, history))
     deliveries = keyed.groupBy("trans_id").agg(F.max("batch_date").alias("batch_date"))
     superseded = stored.select(*SUPERSEDED_TRANSACTIONS.schema.names).join(deliveries, "trans_id")
     writes = {SUPERSEDED_TRANSACTIONS: superseded, SET_ASIDE[TRANSACTIONS]: keyless}

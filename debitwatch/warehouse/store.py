@@ -3,35 +3,31 @@
 A load writes only the partitions of its own days and records them in the control table last.
 Readers see recorded days only. A load that stops halfway is therefore invisible, and running it
 again overwrites whatever it left behind.
+
+Each table has its own days. One that is loaded from a feed holds just the days on which that feed
+delivered, so jobs that load different tables can share a folder in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from datetime import date, datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from debitwatch.functions.times import is_one_of
-from debitwatch.operators.marks import Calendar
-from debitwatch.schemas import DAY, FeedRows, columns
-from debitwatch.storage import empty_frame, exists, fresh_dir, make_dir, read_parquet
+from debitwatch.operators.joins import union_all
+from debitwatch.operators.marks import Calendar, Day
+from debitwatch.schemas import DAY, columns
+from debitwatch.storage import OwnFolders, empty_frame, exists, fresh_dir, make_dir, read_parquet
 from debitwatch.warehouse.log import LOG_TABLE, LoadLog, LogEntry
 from debitwatch.warehouse.tables import Layout, Table
 
 
-class OutOfOrderError(ValueError):
-    """A day was delivered after later days had been loaded. Only a replay can take it in."""
-
-    def __init__(self, batch_date: date, latest_loaded: date) -> None:
-        super().__init__(
-            f"the batch of {batch_date} is older than the loaded batch of {latest_loaded}; "
-            f"replay the warehouse from {batch_date}"
-        )
-        self.batch_date = batch_date
-
-
 class Warehouse:
     """The tables under one folder. Without a folder, a new one is taken in the shared folder.
 
@@ -43,6 +39,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder or fresh_dir(spark, "warehouse")
         self.log = LoadLog(spark, f"{self.folder}/{LOG_TABLE}")
+        self.own_folders = OwnFolders(spark)
 
     def archive_dir(self, report: Table) -> str:
         """Where a report table's exports are kept."""
@@ -53,48 +50,105 @@ class Warehouse:
         folder = f"{self.folder}/{table.name}"
         return f"{folder}/batch_date={day}" if day else folder
 
+    def month_path(self, month: LogEntry) -> str:
+        """The folder of a consolidated month. Consolidating it again takes another."""
+        return f"{self.folder}/{month.table_name}/{month.batch_date:%Y-%m}_{month.write_no}"
+
     def create(self, tables: Iterable[Table]) -> None:
         """Create the control table and the given tables, empty, unless they exist."""
         for name in (LOG_TABLE, *(table.name for table in tables)):
             make_dir(self.spark, f"{self.folder}/{name}")
 
+    def without(self, entries: Iterable[LogEntry]) -> Warehouse:
+        """How the warehouse would look if some days were withdrawn. Nothing is written."""
+        trial = copy(self)
+        trial.log = self.log.without(entries)
+        return trial
+
     def completed(self, table: Table) -> list[LogEntry]:
         """The days of a table that readers can see, in order."""
         return self.log.completed(table.name)
 
+    def calendar(self, table: Table) -> Calendar:
+        """A table's completed days, with the marks that they were loaded under."""
+        return Calendar(
+            tuple(
+                Day(e.batch_date, e.batch_max, e.old_mark, {table.feed: e.rows_received})
+                for e in self.completed(table)
+            )
+        )
+
     def completed_dates(self, tables: Sequence[Table]) -> list[date]:
-        """The days that are complete in all the tables, in order."""
-        per_table = ({entry.batch_date for entry in self.completed(table)} for table in tables)
-        return sorted(set.intersection(*per_table))
+        """The days that are complete in any of the tables, in order."""
+        return sorted({entry.batch_date for table in tables for entry in self.completed(table)})
 
     def delivered_dates(self, table: Table) -> list[date]:
         """The completed days on which a table's feed delivered rows, in order."""
         return [entry.batch_date for entry in self.completed(table) if entry.rows_received]
 
+    def current_dates(self, table: Table) -> set[date]:
+        """A table's days, but for those up to which one of its inputs has changed since."""
+        inputs = sorted((e.batch_date, e.write_no) for t in table.inputs for e in self.completed(t))
+        dates = [batch_date for batch_date, _ in inputs]
+        newest = list(accumulate((write_no for _, write_no in inputs), max, initial=0))
+        return {
+            entry.batch_date
+            for entry in self.completed(table)
+            if entry.rows_received or not table.feed
+            if entry.write_no >= newest[bisect_right(dates, entry.batch_date)]
+        }
+
+    def needed_days(self, table: Table, calendar: Calendar) -> Calendar:
+        """The days that a table lacks, or has to build again because its inputs lack some."""
+        changing = (day for t in table.inputs for day in self.needed_days(t, calendar).dates)
+        changed_from, current = min(changing, default=date.max), self.current_dates(table)
+        days = calendar.delivering(table.feed) if table.feed else calendar
+        return days.where(lambda d: d.batch_date >= changed_from or d.batch_date not in current)
+
     def mark(self, table: Table, as_of: date = date.max) -> datetime | None:
         """The stored mark; none while no transaction time has been seen."""
         marks = [e.max_update_dt for e in self.completed(table) if e.batch_date <= as_of]
         return marks[-1] if marks else None
 
-    def read(self, table: Table, as_of: date = date.max) -> DataFrame:
+    def read(
+        self,
+        table: Table,
+        as_of: date = date.max,
+        uncommitted: Mapping[date, int | None] | None = None,
+    ) -> DataFrame:
         """A table as it stood after a day. Partitioned tables end in ``batch_date``."""
         if table.layout is Layout.WHOLE:
             return read_parquet(self.spark, self.path(table), table.schema)
-        visible = [entry for entry in self.completed(table) if entry.batch_date <= as_of]
+        sizes = {e.batch_date: e.rows_written for e in self.completed(table)} | (uncommitted or {})
+        visible = sorted(day for day in sizes if day <= as_of)
         if table.layout is Layout.SNAPSHOTS:
             visible = visible[-1:]
-            if visible and visible[0].rows_written is None:
+            if visible and sizes[visible[0]] is None:
                 raise LookupError(f"{table.name} was loaded past {as_of} without a snapshot of it")
-        return self.read_days(table, [entry.batch_date for entry in visible])
+        return self.read_days(table, [day for day in visible if sizes[day]])
 
     def read_days(self, table: Table, dates: Sequence[date]) -> DataFrame:
-        """The given partitions of a table, whether or not their load is complete."""
-        schema = columns(table.schema, batch_date=DAY)
-        if folders := self.day_folders(table, dates):
-            return self.spark.read.load(folders, "parquet", schema, basePath=self.path(table))
-        return empty_frame(self.spark, schema)
-
-    def day_folders(self, table: Table, dates: Sequence[date]) -> list[str]:
+        """The given days of a table, whether or not their load is complete."""
+        schema, months = columns(table.schema, batch_date=DAY), self.consolidated(table)
+        parts = [empty_frame(self.spark, schema)]
+        if folders := self.day_folders(table, [day for day in dates if day not in months]):
+            parts = [self.spark.read.load(folders, "parquet", schema, basePath=self.path(table))]
+        if merged := [day for day in dates if day in months]:
+            rows = self.spark.read.load(sorted({months[day] for day in merged}), "parquet", schema)
+            parts.append(rows.where(is_one_of("batch_date", merged)))
+        return union_all(parts)
+
+    def consolidated(self, table: Table) -> dict[date, str]:
+        """For each day that is read from its month's folder, that folder. A replay ends this."""
+        months = {month.batch_date: month for month in self.log.completed(table.months_name)}
+        return {
+            entry.batch_date: self.month_path(month)
+            for entry in self.completed(table)
+            if (month := months.get(entry.batch_date.replace(day=1)))
+            if month.write_no > entry.write_no
+        }
+
+    def day_folders(self, table: Table, dates: Iterable[date]) -> list[str]:
         """The partitions of those of the days that have one. A day without rows may not."""
         folders = (self.path(table, day) for day in dates)
         return [folder for folder in folders if exists(self.spark, folder)]
@@ -104,21 +158,6 @@ class Warehouse:
         conform_schema(rows, table).write.mode("overwrite").parquet(self.path(table))
         return self.read(table)
 
-    def pending(self, deliveries: FeedRows, tables: Sequence[Table]) -> Calendar:
-        """The delivered days that are not complete in all the tables, with their marks.
-
-        Raises:
-            OutOfOrderError: if one of them is older than a completed day.
-        """
-        done = self.completed_dates(tables)
-        latest_done = max(done, default=date.min)
-        is_waiting = ~is_one_of("batch_date", done)
-        waiting = {feed: rows.where(is_waiting) for feed, rows in deliveries.items()}
-        calendar = Calendar.of(waiting, self.mark(tables[0], latest_done))
-        if calendar and calendar.dates[0] < latest_done:
-            raise OutOfOrderError(calendar.dates[0], latest_done)
-        return calendar
-
 
 class Load:
     """The writes of some consecutive days, which become visible together at ``commit``."""
@@ -126,46 +165,59 @@ class Load:
     def __init__(self, warehouse: Warehouse, calendar: Calendar) -> None:
         self.warehouse = warehouse
         self.calendar = calendar
-        self._written: dict[Table, dict[date, int]] = {}
+        self._written: dict[Table, dict[date, int | None]] = {}
 
-    def write(self, table: Table, rows: DataFrame) -> int:
-        """Store each row under its ``batch_date``, and return how many there were."""
-        return self._write_days(table, rows, self.calendar.dates)
+    def days_of(self, table: Table) -> Calendar:
+        """The days of this load that a table needs. It keeps its other days as they are."""
+        return self.warehouse.needed_days(table, self.calendar)
 
-    def write_snapshot(self, table: Table, rows: DataFrame) -> int:
-        """Store the whole table as it stands after the last day."""
-        return self._write_days(table, rows, self.calendar.dates[-1:])
+    def write(self, table: Table, rows: DataFrame, days: Calendar | None = None) -> int:
+        """Store the rows of the needed or given days by ``batch_date``; return their number."""
+        return self._write_days(table, rows, (days or self.days_of(table)).dates)
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as it will stand once this load is committed."""
-        written = list(self._written[table])
-        if table.layout is Layout.SNAPSHOTS:
-            return self.warehouse.read_days(table, written[-1:])
-        earlier = [day for day in self.warehouse.completed_dates([table]) if day < written[0]]
-        return self.warehouse.read_days(table, earlier + written)
+    def write_snapshot(self, table: Table, rows: DataFrame) -> int:
+        """Store the whole table as it stands after the last day that it needs."""
+        *merged, last = self.days_of(table).dates
+        self._written.setdefault(table, {}).update(dict.fromkeys(merged))
+        return self._write_days(table, rows, [last])
+
+    def sizes(self, table: Table) -> dict[date, int]:
+        """The rows in each partition that this load has written."""
+        return {day: n for day, n in self._written.get(table, {}).items() if n is not None}
+
+    def read(self, table: Table, as_of: date | None = None) -> DataFrame:
+        """A table as it will stand once this load is committed, by default after its last day."""
+        return self.warehouse.read(
+            table, as_of or self.calendar.dates[-1], self._written.get(table)
+        )
 
     def read_before(self, table: Table) -> DataFrame:
-        """A table as it stood before the first day of this load."""
-        return self.warehouse.read(table, self.calendar.dates[0] - date.resolution)
+        """A table as it stood before the first day that it needs."""
+        return self.warehouse.read(table, self.days_of(table).dates[0] - date.resolution)
 
-    def commit(self) -> None:
-        """Record the days, with their marks, as complete in every table that was written."""
-        self.warehouse.log.append(
+    def commit(self, *further: LogEntry) -> None:
+        """Record the written days of every table, with their marks, as complete."""
+        written = (
             LogEntry(
                 table_name=table.name,
                 batch_date=day.batch_date,
                 rows_received=day.received.get(table.feed, 0),
-                rows_written=counts.get(day.batch_date),
+                rows_written=counts[day.batch_date],
                 batch_max=day.batch_max,
                 old_mark=day.old_mark,
                 max_update_dt=day.new_mark,
             )
             for table, counts in self._written.items()
             for day in self.calendar
+            if day.batch_date in counts
         )
+        self.warehouse.log.append([*written, *further])
 
     def _write_days(self, table: Table, rows: DataFrame, dates: Sequence[date]) -> int:
         warehouse, counts = self.warehouse, Observation()
+        if not dates:
+            return 0
+        warehouse.own_folders.claim(warehouse.path(table, day) for day in dates)
         if len(dates) == 1:
             counted = conform_schema(rows, table).observe(counts, F.count("*").alias(str(dates[0])))
             counted.write.mode("overwrite").parquet(warehouse.path(table, dates[0]))
@@ -179,8 +231,9 @@ class Load:
             writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("batch_date").parquet(warehouse.path(table))
         observed = counts.get
-        self._written[table] = {day: observed.get(str(day), 0) for day in dates}
-        return sum(self._written[table].values())
+        sizes = {day: observed.get(str(day), 0) for day in dates}
+        self._written.setdefault(table, {}).update(sizes)
+        return sum(sizes.values())
 
 
 def conform_schema(rows: DataFrame, table: Table, *extra: str) -> DataFrame:

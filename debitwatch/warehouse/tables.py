@@ -6,8 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from debitwatch.fraud.behaviour import CARD_STATE_SCHEMA
 from debitwatch.fraud.mart import MART_SCHEMA
 from debitwatch.fraud.report import CARD_DAYS_SCHEMA
 from debitwatch.operators.slowly_changing import TYPE1_AUDIT, TYPE2_AUDIT
@@ -18,8 +19,11 @@ from debitwatch.schemas import (
     COUNT,
     DAY,
     DIMENSION_FEEDS,
+    MASTER_FEEDS,
+    MONEY,
     MONEY_SUM,
     REPORT_SCHEMA,
+    TERMINALS,
     TEXT,
     TIME,
     TRANSACTIONS,
@@ -43,12 +47,24 @@ class Layout(Enum):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. ``feed`` is the input that it is loaded from, if it has just one."""
+    """A stored table.
+
+    Attributes:
+        feed: the one whose days it holds, if it follows just one.
+        inputs: the stored tables that it is derived from. If one of them changes on some day,
+            this table is out of date from that day on, and its next load builds it again.
+    """
 
     name: str
     schema: StructType
     layout: Layout = Layout.WHOLE
     feed: Feed | None = None
+    inputs: tuple[Table, ...] = ()
+
+    @property
+    def months_name(self) -> str:
+        """The name of the folder, and of the log entries, of its consolidated months."""
+        return f"{self.name}_months"
 
 
 def _dimensions(
@@ -81,6 +97,8 @@ def _type2_schema(feed: Feed) -> StructType:
 # Staging holds the accepted rows of the day that is being loaded.
 STAGING = {feed: Table(f"stg_{feed.name}", feed.schema, feed=feed) for feed in ALL_FEEDS}
 CONSUMED_FILES = Table("stg_consumed_files", columns(file_path=TEXT), Layout.INCREMENTS)
+WAITING_FILES = Table("stg_waiting_files", columns(file_path=TEXT, batch_date=DAY))
+RETIRED_FOLDERS = Table("stg_retired_folders", columns(folder=TEXT))
 CONTROL_TOTALS = Table(
     "stg_control_totals",
     columns(rows_loaded=COUNT, rows_dropped=COUNT, amt_loaded=MONEY_SUM, amt_dropped=MONEY_SUM),
@@ -96,7 +114,13 @@ FACTS = {
         (BLACKLIST, "dwh_fact_passport_blacklist"),
     )
 }
-CARD_DEBIT_DAYS = Table("dwh_agg_card_debit_days", CARD_DAYS_SCHEMA, Layout.INCREMENTS)
+CARD_DEBIT_DAYS = Table(
+    "dwh_agg_card_debit_days",
+    CARD_DAYS_SCHEMA,
+    Layout.INCREMENTS,
+    TRANSACTIONS,
+    (FACTS[TRANSACTIONS],),
+)
 MERGED_TRANSACTIONS = Table(
     "upsert_fact_transactions",
     columns(TRANSACTIONS.schema, first_batch=DAY),
@@ -116,9 +140,27 @@ TYPE1_DIMENSIONS = _dimensions("scd1_dim", _type1_schema, Layout.SNAPSHOTS)
 TYPE2_DIMENSIONS = _dimensions("scd2_dim", _type2_schema, Layout.SNAPSHOTS)
 
 # The reports that loads keep for each day.
-REPORT = Table("rep_fraud", REPORT_SCHEMA, Layout.SNAPSHOTS)
-UPSERTED_REPORT = Table("rep_fraud_upsert", REPORT_SCHEMA, Layout.SNAPSHOTS)
-TYPE1_REPORT = Table("rep_fraud_scd1", REPORT_SCHEMA, Layout.SNAPSHOTS)
+REPORT, UPSERTED_REPORT, TYPE1_REPORT = (
+    Table(
+        name, REPORT_SCHEMA, Layout.SNAPSHOTS, inputs=(*FACTS.values(), *map(own.get, MASTER_FEEDS))
+    )
+    for name, own in (
+        ("rep_fraud", INSERT_ONLY_DIMENSIONS),
+        ("rep_fraud_upsert", UPSERTED_DIMENSIONS),
+        ("rep_fraud_scd1", TYPE1_DIMENSIONS),
+    )
+)
+
+# The report with all four event types, and what spares it a sort of all history.
+_LOCATED = (FACTS[TRANSACTIONS], INSERT_ONLY_DIMENSIONS[TERMINALS])
+_DEBITS = columns(
+    card_key=TEXT, trans_date=TIME, trans_id=TEXT, amt=MONEY, oper_result=TEXT, terminal=TEXT
+)
+OPEN_DEBITS = Table("dwh_agg_open_debits", _DEBITS, Layout.INCREMENTS, inputs=_LOCATED)
+CARD_STATES = Table("dwh_agg_card_states", CARD_STATE_SCHEMA, Layout.SNAPSHOTS, inputs=_LOCATED)
+DAILY_ALL_RULES_REPORT = Table(
+    "rep_fraud_daily_all_rules", REPORT_SCHEMA, Layout.SNAPSHOTS, inputs=(REPORT, CARD_STATES)
+)
 
 # Results that are built on demand.
 CURRENT_REPORT = Table("rep_fraud_current", REPORT_SCHEMA)
@@ -141,6 +183,14 @@ SET_ASIDE = {
     feed: Table(f"err_{feed.name}", columns(feed.schema, reason=TEXT), Layout.INCREMENTS)
     for feed in (TRANSACTIONS, *DIMENSION_FEEDS)
 }
+OVERLONG_ROWS = {
+    feed: Table(
+        f"err_overlong_{feed.name}",
+        columns(feed.schema, overlong_columns=ArrayType(TEXT)),
+        Layout.INCREMENTS,
+    )
+    for feed in ALL_FEEDS
+}
 OVERLONG_VALUES = Table(
     "err_overlong_values",
     columns(table_name=TEXT, key_value=TEXT, column_name=TEXT, value=TEXT, max_length=COUNT),

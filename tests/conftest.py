@@ -5,6 +5,7 @@ import os
 import pytest
 
 from debitwatch.session import build_session
+from tests.workbench import Bench
 
 
 @pytest.fixture(scope="session")
@@ -25,11 +26,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def bench(spark, tmp_path):
+    return Bench(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
+
+
+def _samples(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)

@@ -9,8 +9,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from debitwatch.schemas import ALL_FEEDS, LINES_SCHEMA, REVIEWS_SCHEMA, WORKBOOKS_SCHEMA
+from debitwatch.schemas import (
+    ALL_FEEDS,
+    ARRIVALS_SCHEMA,
+    LINES_SCHEMA,
+    REVIEWS_SCHEMA,
+    WORKBOOKS_SCHEMA,
+)
 from debitwatch.sources.deliveries import (
+    ARRIVALS_TABLE,
     LINES_TABLE,
     REVIEWS_TABLE,
     WORKBOOKS_TABLE,
@@ -21,6 +28,7 @@ from debitwatch.sources.deliveries import (
 TABLES = {feed.name: (feed.source, delivered_schema(feed)) for feed in ALL_FEEDS} | {
     "lines": (LINES_TABLE, LINES_SCHEMA),
     "workbooks": (WORKBOOKS_TABLE, WORKBOOKS_SCHEMA),
+    "arrivals": (ARRIVALS_TABLE, ARRIVALS_SCHEMA),
     "reviews": (REVIEWS_TABLE, REVIEWS_SCHEMA),
 }
 

@@ -2,12 +2,13 @@
 
 import logging
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from debitwatch import cli
-from debitwatch.plans import ingest, loads
+from debitwatch.plans import ingest, loads, recovery
 from debitwatch.plans.catalog import JOBS
 from debitwatch.plans.common_sql import latest
 from debitwatch.plans.ingest_sql import DISCOVER_BATCHES, READ_TRANSACTION_FILES
@@ -22,7 +23,7 @@ from debitwatch.warehouse.store import Warehouse
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.embedded_database import database_of
 from tests.hostile import hostile_tables
-from tests.tables import CARD, PASSPORT, at, day, debit, deliver, listing, one_holder
+from tests.tables import CARD, PASSPORT, at, client, day, debit, deliver, listing, one_holder
 from tests.workbook_files import workbook
 
 
@@ -150,6 +151,77 @@ def test_an_office_that_is_late_for_a_loaded_day_waits_for_a_replay(offices, cap
     assert replayed.read(tables.FACTS[TRANSACTIONS]).count() == 2
 
 
+@pytest.mark.parametrize("mode", cli.MODES)
+def test_a_replay_keeps_the_stored_masters_and_needs_all_files(offices, mode):
+    def stored_files():
+        return set(Path(offices.warehouse_dir).glob("**/*.parquet"))
+
+    options = ("--masters", offices.masters_dir, "--mode", mode)
+    deliver(offices.masters_dir, clients=[client(2, passport_valid_to=day(1))])
+    offices.send("north", 2, payment(2))
+    offices.nightly(*options)
+    deliver(offices.masters_dir, clients=[client(3, passport_valid_to=day(900))])
+    full_inbox, offices.inbox = offices.inbox, offices.inbox.with_name("without north")
+    offices.send("south", 2, payment(2, "13:00:00"), payment(2, "13:00:01"))
+    before = stored_files()
+    with pytest.raises(SystemExit, match="1"):
+        offices.nightly(*options, "--replay-late")
+    assert stored_files() == before
+
+    offices.inbox = full_inbox
+    offices.send("south", 2, payment(2, "13:00:00"))
+    replayed = offices.nightly(*options, "--replay-late")
+    assert rows_of(
+        replayed.read(cli.MODES[mode].report), "event_dt"
+    ) == Counter([(at(2, "13:00:00"),)])
+    (superseded,) = Path(offices.warehouse_dir).glob("archive/*/*/*/_SUPERSEDED")
+    assert superseded.parent.name.endswith("12-00-00")
+    after = stored_files()
+    offices.nightly(*options, "--replay-late")
+    assert stored_files() == after
+
+
+def test_late_offices_end_up_as_if_they_had_been_on_time(spark, offices):
+    offices.send("early", 1, payment(1), listed=[PASSPORT])
+    offices.send("north", 2, payment(2))
+    offices.send("south", 2, payment(3, "00:10:00"))
+    offices.send("north", 3, payment(3, "00:05:00"), payment(3), listed=["other"])
+    offices.send("north", 4)
+    files = {str(path.relative_to(offices.inbox)): path for path in offices.inbox.glob("*/*")}
+    notices = [
+        ("early/terminals_08032024.xlsx", at(5)),
+        ("south/transactions_09032024.txt", at(3, "02:00:01")),
+        ("north/transactions_09032024.txt", at(3, "02:00:00")),
+        ("north/transactions_09032024.txt", at(9)),
+        ("north/terminals_10032024.xlsx", None),
+    ]
+    deliver(
+        offices.masters_dir,
+        arrivals=[{"file_path": name, "arrived_at": time} for name, time in notices],
+        workbooks=[
+            {"file_path": name, "content": path.read_bytes()} for name, path in files.items()
+        ],
+        lines=[
+            {"file_path": name, "line_no": number, "line_text": text}
+            for name, path in files.items()
+            if path.suffix == ".txt"
+            for number, text in enumerate(path.read_text().splitlines(), 1)
+        ],
+    )
+    one = Decimal("10.5")
+    assert rows_of(recovery.late_office_replay(spark, offices.masters_dir)) == Counter(
+        [
+            ("before", day(2), 1, 1, one, 1, 0, at(2), 0),
+            ("before", day(3), 1, 2, 2 * one, 1, 1, at(3), 0),
+            ("before", day(4), 1, 0, 0, 1, 1, at(3), 0),
+            ("after", day(1), 1, 1, one, 1, 1, at(1), 1),
+            ("after", day(2), 2, 2, 2 * one, 1, 1, at(3, "00:10:00"), 1),
+            ("after", day(3), 1, 1, one, 1, 1, at(3), 1),
+            ("after", day(4), 1, 0, 0, 1, 1, at(3), 1),
+        ]
+    )
+
+
 def test_run_and_stream_write_their_results(spark, tmp_path):
     listed_holder = one_holder(blacklist=[listing()], transactions=[debit()])
     data_dir = deliver(tmp_path / "data", **listed_holder)

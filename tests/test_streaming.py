@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,10 +13,10 @@ from debitwatch.plans import streams_sql as sql
 from debitwatch.streaming import alerts, arrivals, bursts
 from debitwatch.streaming.site import Site
 from debitwatch.warehouse.store import Warehouse
-from debitwatch.warehouse.tables import CONSUMED_FILES
+from debitwatch.warehouse.tables import CONSUMED_FILES, WAITING_FILES
 from tests.compare import assert_matches_sql, rows_of
 from tests.hostile import hostile_tables
-from tests.tables import at, debit, deliver, listing, one_holder
+from tests.tables import account, at, card, client, day, debit, deliver, listing, one_holder
 
 WAVES = 4
 
@@ -141,3 +143,50 @@ def test_a_second_delivery_for_a_loaded_day_is_not_loaded_but_reported(site, cap
         deliver(site.arrivals_dir, transactions=[debit()])
         assert arrivals.ingest_arrivals(site).first().debit_count == 1
         assert ("wait for a replay" in caplog.text) == is_second
+        assert Warehouse(site.spark, site.store_dir).read(WAITING_FILES).count() == is_second
+
+
+def test_a_day_of_many_files_loads_whole_or_the_cap_is_refused(site):
+    deliver(site.data_dir, **one_holder(blacklist=[listing()]))
+    for clock in ("10:00:00", "11:00:00", "12:00:00"):
+        deliver(site.arrivals_dir, transactions=[debit(1, clock)])
+    capped = replace(site, files_per_trigger=1)
+    assert arrivals.ingest_arrivals(capped).first().debit_count == 3
+    assert len(list(Path(site.store_dir).glob("archive/*/*/report_*/*.csv"))) == 1
+    with pytest.raises(ValueError, match="split a day"):
+        alerts.behaviour_alerts(capped)
+
+
+def test_a_resend_is_looked_for_on_its_own_day_only(site):
+    deliver(site.arrivals_dir, transactions=[debit(1), debit(2), debit(3)])
+    arrivals.deduplicate_transactions(site)
+    (between,) = Path(site.store_dir).glob(f"unique_*/*/trans_day={day(2)}/*.parquet")
+    content = between.read_bytes()
+    between.write_text("spoilt for the test, so that reading it would fail")
+    deliver(site.arrivals_dir, transactions=[debit(1, batch_date=day(4)), debit(4)])
+    arrivals.deduplicate_transactions(site)
+    between.write_bytes(content)
+    stored = arrivals.deduplicate_transactions(site)
+    assert rows_of(stored, "trans_date") == Counter((at(n),) for n in (1, 2, 3, 4))
+
+
+def test_only_touched_hits_are_written_and_a_card_follows_its_holder(site):
+    def after(*debits):
+        deliver(site.arrivals_dir, transactions=list(debits))
+        hits = dict(alerts.blacklist_hits(site).select("passport_num", "debit_count").collect())
+        written = max(Path(site.store_dir).glob("blacklist_hits/epoch=*"))
+        return hits, site.spark.read.parquet(str(written)).count()
+
+    def masters(batch, **passports):
+        return {
+            "clients": [client(batch, n, passport_num=number) for n, number in passports.items()],
+            "accounts": [account(batch, name, client=name) for name in passports],
+            "cards": [card(batch, name, account=name) for name in passports],
+        }
+
+    deliver(site.data_dir, **masters(1, a="A", b="B", c="C"))
+    deliver(site.arrivals_dir, blacklist=[listing(1, number) for number in "ABC"])
+    assert after(*(debit(card_num=name) for name in "abc")) == ({"A": 1, "B": 1, "C": 1}, 3)
+    assert after(debit(2, card_num="a")) == ({"A": 2, "B": 1, "C": 1}, 1)
+    deliver(site.data_dir, **masters(3, a="A", b="A", c="C"))
+    assert after(debit(3, card_num="unknown")) == ({"A": 3, "C": 1}, 2)

@@ -1,7 +1,6 @@
 """The stored warehouse: marks, days that load once, failures, replays and dimension merges."""
 
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
@@ -11,45 +10,19 @@ from debitwatch.plans.dimensions_sql import SCD2_TERMINAL_HISTORY
 from debitwatch.plans.facts_sql import UPSERT_TRANSACTIONS
 from debitwatch.plans.reports_sql import FRAUD_REPORT, FRAUD_REPORT_ALL_RULES
 from debitwatch.schemas import ALL_FEEDS, BLACKLIST, CLIENTS, TERMINALS, TRANSACTIONS
-from debitwatch.sources.deliveries import read_deliveries
 from debitwatch.warehouse import loader as loader_module
 from debitwatch.warehouse import tables
-from debitwatch.warehouse.loader import INSERT_ONLY, SCD1, Loader, OverlongValueError
-from debitwatch.warehouse.store import OutOfOrderError, Warehouse
+from debitwatch.warehouse.lengths import Overlong, OverlongValueError
+from debitwatch.warehouse.loader import INSERT_ONLY, SCD1, Loader
+from debitwatch.warehouse.pending import OutOfOrderError
+from debitwatch.warehouse.store import Warehouse
 from tests.compare import assert_matches_sql, rows_of
 from tests.hostile import hostile_tables
-from tests.tables import at, client, day, debit, deliver, listing, one_holder, terminal
+from tests.tables import at, client, day, debit, listing, one_holder, terminal
 
 FACT = tables.FACTS[TRANSACTIONS]
 
 
-class Bench:
-    """A folder of deliveries and a warehouse that is opened anew for every step."""
-
-    def __init__(self, spark, folder):
-        self.spark = spark
-        self.data_dir = deliver(folder / "data")
-        self.warehouse_dir = str(folder / "warehouse")
-
-    @property
-    def warehouse(self):
-        return Warehouse(self.spark, self.warehouse_dir)
-
-    def deliver(self, **rows):
-        return read_deliveries(self.spark, deliver(self.data_dir, **rows))
-
-    def load(self, feeds, mode=INSERT_ONLY, **rows):
-        Loader(self.warehouse, feeds, mode).catch_up(self.deliver(**rows))
-
-    def files(self, pattern="**/*.parquet"):
-        return {path for path in Path(self.warehouse_dir).glob(pattern) if path.is_file()}
-
-
-@pytest.fixture
-def bench(spark, tmp_path):
-    return Bench(spark, tmp_path)
-
-
 def test_only_rows_after_the_stored_mark_load(bench):
     bench.load([TRANSACTIONS], transactions=[debit(1, "12:00:00")])
     around = [debit(1, clock, batch_date=day(2)) for clock in ("11:59:59", "12:00:00", "12:00:01")]
@@ -64,7 +37,7 @@ def test_only_rows_after_the_stored_mark_load(bench):
 def test_old_and_empty_days_leave_the_mark_alone(bench):
     bench.load([TRANSACTIONS], transactions=[debit(1)])
     bench.load([TRANSACTIONS], transactions=[debit(0, batch_date=day(2))], clients=[client(3)])
-    assert [entry.max_update_dt for entry in bench.warehouse.completed(FACT)] == [at(1)] * 3
+    assert [bench.warehouse.mark(FACT, day(n)) for n in (1, 2, 3)] == [at(1)] * 3
 
 
 def test_a_passport_stays_listed_with_its_first_date(bench):
@@ -129,8 +102,9 @@ def test_running_a_load_again_changes_nothing(spark, bench, job):
 
 
 def test_a_failed_export_leaves_the_day_invisible_until_a_retry(spark, bench, monkeypatch):
-    def fail(*_args):
-        raise OSError("the archive is full")
+    def fail(_report, _folder, exported, _size):
+        if exported.batch_date == day(2):
+            raise OSError("the archive is full")
 
     bench.deliver(**one_holder(blacklist=[listing()], transactions=[debit(1), debit(2)]))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="archive is full"):
@@ -224,7 +198,7 @@ def test_overlong_values_load_and_are_recorded(spark, bench):
 
 def test_a_strict_load_refuses_overlong_values(bench):
     deliveries = bench.deliver(clients=[client(last_name="я" * 21)], transactions=[debit()])
-    strict = Loader(bench.warehouse, strict_lengths=True)
+    strict = Loader(bench.warehouse, overlong=Overlong.FAIL)
     with pytest.raises(OverlongValueError, match="bank_clients.last_name"):
         strict.load_day(deliveries, strict.pending(deliveries))
     assert not bench.files("dwh_*/**/*.parquet")
