@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.operators.joins import skew_join, union_all
-from debitwatch.storage import materialize, materialize_counting
+from debitwatch.storage import RollingTable, materialize, materialize_counting
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -26,9 +26,10 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     """
     hubs = memberships.groupBy("link").agg(F.min("member").alias("low"))
     spokes = skew_join(memberships, hubs, "link").select(F.col("member").alias("high"), "low")
-    edges = materialize(spokes.where(F.col("high") != F.col("low")).distinct(), "edges")
+    table = RollingTable("edges")
+    edges = table.store(spokes.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = table.store(_small_star(_large_star(edges)))
     return edges.toDF("member", "group")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable
+from contextlib import closing
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -46,10 +47,29 @@ def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     The result is computed once, survives the loss of executors, and has a size that the planner
     knows, so that it is broadcast only if it really is small.
     """
-    spark = rows.sparkSession
-    folder = scratch_dir(spark, purpose)
+    return _store(rows, scratch_dir(rows.sparkSession, purpose), *partition_by)
+
+
+def _store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class RollingTable:
+    """The state of an iteration. Storing a version removes the scratch folder of the last."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The rows may be computed from the version that they replace."""
+        outdated, self._folder = self._folder, scratch_dir(rows.sparkSession, self._purpose)
+        stored = _store(rows, self._folder)
+        if outdated:
+            file_system, path = _resolve(rows.sparkSession, outdated)
+            file_system.delete(path, True)
+        return stored
 
 
 def materialize_counting(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
@@ -97,6 +117,13 @@ def make_dir(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that doesn't exist yet."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

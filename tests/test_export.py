@@ -48,7 +48,8 @@ def test_awkward_text_survives(spark, tmp_path):
     assert [row.fio for row in read_export(spark, folder).orderBy("row_no").collect()] == names
 
 
-def test_many_files_continue_one_another(spark, tmp_path):
+def test_many_files_continue_one_another(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("debitwatch.warehouse.export.LINES_PER_TASK", 100)
     people = [(f"{number * 37 % 500:03}", "x") for number in range(500)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         files = parts(export_report(report_of(spark, *people), str(tmp_path), TODAY))

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from debitwatch.session import run_together
-from debitwatch.storage import materialize, shared_dir
+from debitwatch.storage import OwnFolders, RollingTable, exists, materialize, shared_dir
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -26,3 +26,20 @@ def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: ended.append(time.sleep(0.2))])
     assert ended
+
+
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    table = RollingTable("numbers")
+    first = table.store(spark.range(3))
+    second = table.store(first.where("id > 0"))
+    assert not any(exists(spark, file) for file in first.inputFiles())
+    assert second.count() == 2
+
+
+def test_only_folders_made_in_this_run_can_be_removed(spark, tmp_path):
+    old, new, own = tmp_path / "old", tmp_path / "new", OwnFolders(spark)
+    old.mkdir()
+    own.claim(map(str, (old, new)))
+    new.mkdir()
+    assert [own.remove(str(folder)) for folder in (old, new, tmp_path)] == [False, True, False]
+    assert list(tmp_path.iterdir()) == [old]
