@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from debitwatch.llm.arrays import bounded_slices, byte_lengths
+from debitwatch.llm.shipping import ship_library
 
 CHUNK_BYTES = 2 * 2**20
 
@@ -47,6 +48,7 @@ def per_row(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A struct for each of the non-null ``values``, computed for a chunk of them at once."""
+    ship_library(SparkSession.active())
     fields = arrow_schema(schema)
 
     def compute_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -67,6 +69,7 @@ def per_chunk(
 
     ``compute`` gets one array per column.
     """
+    ship_library(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def compute_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

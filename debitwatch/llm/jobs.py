@@ -142,7 +142,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is kept."""
     documents, labels = (read_table(spark, data_dir, n) for n in ("documents", "labels"))
-    return PerplexityFilter().classify(documents, labels)
+    role = F.when(F.col("trained_on"), "training").otherwise("scored").alias("role")
+    judged = PerplexityFilter().classify(documents, labels)
+    return judged.select("doc_id", "lang", "perplexity", "cutoff", "kept", "bucket", role)
 
 
 def token_digests(

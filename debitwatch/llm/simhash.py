@@ -25,6 +25,7 @@ from xxhash import xxh64_intdigest
 from debitwatch.llm.arrays import Words, bounded_slices, owners_of, ranges, run_starts
 from debitwatch.llm.batches import Columns, per_row
 from debitwatch.llm.frames import row_key, whole_text
+from debitwatch.llm.shipping import ship_library
 from debitwatch.operators.graphs import connected_groups
 from debitwatch.operators.joins import skew_join
 from debitwatch.storage import materialize
@@ -91,6 +92,7 @@ class SimHash:
 
     def linked_groups(self, fingerprints: DataFrame) -> DataFrame:
         """``fingerprint`` and ``group``, the least one that it reaches, unless that is itself."""
+        ship_library(fingerprints.sparkSession)
         points = fingerprints.select("fingerprint").distinct().withColumn("point", self._point())
         grids = F.array(*(F.lit(mask).cast("long") for mask in self._grid_masks()))
         cell = F.xxhash64("grid", F.col("point").bitwiseAND(F.col("grid")))

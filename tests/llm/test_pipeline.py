@@ -1,6 +1,11 @@
 """The pipeline on planted cases, and the jobs on the sample tables."""
 
+import os
+import subprocess
+import sys
 from hashlib import sha256
+from pathlib import Path
+from textwrap import dedent
 
 import pytest
 from tokenizers import Tokenizer
@@ -54,7 +59,9 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert sorted(found) == [(n, tokenizer.encode(text).ids) for n, text in expected.items()]
 
 
-@pytest.mark.parametrize("stage, rows_out", zip(dict(corpus_pipeline.STAGES), [4, 8, 12, 12, 12]))
+@pytest.mark.parametrize(
+    "stage, rows_out", [*zip(dict(corpus_pipeline.STAGES), [4, 8, 12, 12, 12])]
+)
 def test_stages_take_odd_rows(spark, data_dir, stage, rows_out):
     apply = dict(corpus_pipeline.STAGES)[stage]
     plain = with_repeat_and_null_id(documents(spark, [CLEAN[0], prose(1, 200_000), *ODD_TEXTS]))
@@ -94,3 +101,17 @@ def test_filters_keep_the_good_documents_of_the_sample(spark, large_sample_dir,
     )
     kept = dict(rows.groupBy("quality").avg("kept").collect())
     assert kept[1] >= 0.95 and kept[0] <= bad_kept
+
+
+def test_workers_need_no_installed_copy_of_the_library(data_dir, tmp_path):
+    script = f"""
+        import sys
+        sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+        from debitwatch.llm.jobs import benchmark_overlap
+        from debitwatch.session import build_session
+        spark = build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+        assert benchmark_overlap(spark, {data_dir!r}).where("contaminated").count() == 1
+    """
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", dedent(script)]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
