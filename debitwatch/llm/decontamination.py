@@ -67,7 +67,7 @@ def find_contamination(
             f"n_words long, matches {_MATCHES}",
         )
         scanned = with_fields(scanned.withColumnRenamed("matches", earlier), found)
-        scanned = scanned.withColumn("matches", F.array_union(earlier, "matches")).drop(earlier)
+        scanned = scanned.withColumn("matches", F.concat(earlier, "matches")).drop(earlier)
     summary = F.struct(
         F.sort_array("matches").alias("matches"),
         _covered_words(F.sort_array("matches")).alias("n_hit"),
