@@ -8,6 +8,8 @@ whole; and no rows in give no rows out.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from debitwatch.llm.decontamination import find_contamination
 from debitwatch.llm.jobs import NEAR_DUPLICATES, read_table, tokenizer_file
 from debitwatch.llm.quality_rules import RiskControl, measure_documents
 from debitwatch.llm.secret_scan import common_identifiers, scan_secrets
+from debitwatch.session import build_session
 from debitwatch.storage import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -80,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of input tables")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
