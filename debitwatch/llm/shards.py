@@ -24,6 +24,7 @@ from debitwatch.llm.batches import Columns, arrow_schema, record_batch
 from debitwatch.storage import materialize, materialize_counting
 
 KEYS_PER_SHARD = 2**18
+MAX_SHARDS = 2**20
 PACKED = "array<binary>"
 
 # Byte planes have skewed frequencies but few true repeats, so short matches only cost space.
@@ -89,7 +90,7 @@ class CountShards:
         """Add up rows of ``key`` and ``count``, and store as many shards as they fill."""
         summed = partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
         counts, distinct = materialize_counting(summed, "counts")
-        router = Router(shift, bits, ceil(distinct / keys_per_shard) | 1)
+        router = Router(shift, bits, min(ceil(distinct / keys_per_shard), MAX_SHARDS - 1) | 1)
         schema = f"shard long, packed {PACKED}, total long"
         fields = arrow_schema(schema)
 
@@ -130,7 +131,7 @@ class CountShards:
         copies = self.table.select(
             "shard", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), "packed"
         )
-        # One number per shard, for hundreds of thousands of keys each.
+        # Two numbers for each of MAX_SHARDS at most.
         lane_counts = F.broadcast(self.table.select("shard", lanes.alias("lanes")))
         lane = F.pmod(F.xxhash64("sender"), F.coalesce("lanes", F.lit(1)))
         dealt = requests.join(lane_counts, "shard", "left").withColumn("lane", lane).drop("lanes")
