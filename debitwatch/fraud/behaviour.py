@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.fraud import codes
-from debitwatch.fraud.mart import Bank, card_holders, debit_operations, with_cities
+from debitwatch.fraud.mart import Bank, debit_operations, with_cities
 from debitwatch.functions.operations import is_rejected
 from debitwatch.functions.times import seconds_between
 from debitwatch.operators.card_history import BusyCards, with_previous
@@ -181,12 +181,8 @@ def with_owners(per_card: DataFrame, bank: Bank) -> DataFrame:
     Adds their greatest ``client_id``, ``fio`` and ``phone``, and ``holder_rows``, the number of
     times that repeated dimension rows make each of the card's debits appear in the mart.
     """
-    owners = (
-        card_holders(bank.tables)
-        .groupBy("card_key", "card_num", "passport_num")
-        .agg(
-            *(F.max(name).alias(name) for name in ("client_id", "fio", "phone")),
-            F.count("*").alias("holder_rows"),
-        )
+    owners = bank.holders.groupBy("card_key", "card_num", "passport_num").agg(
+        *(F.max(name).alias(name) for name in ("client_id", "fio", "phone")),
+        F.count("*").alias("holder_rows"),
     )
     return skew_join(per_card, owners, "card_key")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from debitwatch.functions.identity import card_prefix, card_trimmed, full_name
 from debitwatch.functions.operations import is_debit
-from debitwatch.functions.times import day_literal
 from debitwatch.operators.insert_only import past_the_mark, rows_to_insert
 from debitwatch.operators.joins import childless, left_join_children, skew_join, union_all
 from debitwatch.operators.marks import Calendar
@@ -56,10 +55,12 @@ class Bank:
     Attributes:
         tables: the loaded rows of each feed.
         mark: the latest time of any loaded transaction.
+        stored_holders: the ``holders``, if they have been written down for several users.
     """
 
     tables: FeedRows
     mark: datetime | None
+    stored_holders: DataFrame | None = None
 
     @classmethod
     def from_deliveries(cls, deliveries: FeedRows) -> Bank:
@@ -72,10 +73,14 @@ class Bank:
     def __getitem__(self, feed: Feed) -> DataFrame:
         return self.tables[feed]
 
-    def as_of(self, days: Calendar) -> Bank:
-        """The bank as it stood after the last of some days."""
-        so_far = F.col("batch_date") <= day_literal(days.dates[-1])
-        return Bank({feed: rows.where(so_far) for feed, rows in self.tables.items()}, days.mark)
+    @property
+    def holders(self) -> DataFrame:
+        """One row per card, account and client that link up."""
+        return card_holders(self.tables) if self.stored_holders is None else self.stored_holders
+
+    def with_stored_holders(self) -> Bank:
+        """The same bank, with its three dimensions joined once and for all."""
+        return replace(self, stored_holders=materialize(self.holders, "holders"))
 
 
 def keyed_by_card(transactions: DataFrame) -> DataFrame:

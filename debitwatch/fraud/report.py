@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from debitwatch.functions.general import is_true
 from debitwatch.functions.times import calendar_day, day_array, day_literal
 from debitwatch.operators.joins import narrow_to
 from debitwatch.schemas import REPORT_SCHEMA, TEXT, TIME, TRANSACTIONS, columns
+from debitwatch.session import run_together
 from debitwatch.storage import materialize
 
 CARD_DAYS_SCHEMA = columns(card_key=TEXT, event_dt=TIME)
@@ -71,14 +73,12 @@ def status_report(bank: Bank, card_days: DataFrame | None = None) -> DataFrame:
     return latest_events(_status_events(card_days, suspects))
 
 
-def behaviour_report(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> DataFrame:
-    """The different-cities and amount-probing lines of the report, over all loaded history."""
-    per_card = (
-        classify_behaviour(bank, rules)
-        .groupBy("card_key", "event_type")
-        .agg(F.max("trans_date").alias("event_dt"))
-    )
-    return behaviour_lines(per_card, bank)
+def all_rules_report(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> DataFrame:
+    """The status report with the different-cities and amount-probing lines, over all history."""
+    preparations = [bank.with_stored_holders, partial(classify_behaviour, bank, rules)]
+    bank, caught = run_together(bank[TRANSACTIONS].sparkSession, preparations)
+    per_card = caught.groupBy("card_key", "event_type").agg(F.max("trans_date").alias("event_dt"))
+    return status_report(bank).unionByName(behaviour_lines(per_card, bank))
 
 
 def behaviour_lines(per_card: DataFrame, bank: Bank) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.fraud import codes
-from debitwatch.fraud.mart import Bank, card_holders, debit_operations, join_terminals
+from debitwatch.fraud.mart import Bank, debit_operations, join_terminals
 from debitwatch.functions.times import day_start, time_literal
 from debitwatch.operators.joins import skew_join
 from debitwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
@@ -62,7 +62,7 @@ def mark_blacklisted(people: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 def holders_at_risk(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
     """The card holders who can have a loaded debit that the rule catches."""
-    holders = card_holders(bank.tables)
+    holders = bank.holders
     if BLACKLIST in bank.tables:
         holders = mark_blacklisted(holders, bank[BLACKLIST])
     return holders.where(rule(time_literal(bank.mark)))

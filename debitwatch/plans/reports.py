@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from debitwatch.fraud.behaviour import NO_TIME_LIMITS, BehaviourRules
 from debitwatch.fraud.mart import build_mart
-from debitwatch.fraud.report import behaviour_report, report_changes, status_report
+from debitwatch.fraud.report import all_rules_report, report_changes, status_report
 from debitwatch.functions.times import time_literal
-from debitwatch.operators.joins import union_all
 from debitwatch.operators.marks import Calendar
 from debitwatch.plans.common import MART_FEEDS, loaded_bank
 from debitwatch.schemas import ALL_FEEDS, REPORT_SCHEMA, TIME, TRANSACTIONS, columns
-from debitwatch.session import run_together
 from debitwatch.sources.deliveries import read_deliveries
 from debitwatch.storage import empty_frame
 from debitwatch.warehouse import tables
@@ -40,9 +37,7 @@ def fraud_report_all_rules(
     rules: BehaviourRules = NO_TIME_LIMITS,
 ) -> DataFrame:
     """The fraud report with card use in different cities (type 3) and amount probing (type 4)."""
-    bank = loaded_bank(spark, data_dir, ALL_FEEDS)
-    halves = [partial(status_report, bank), partial(behaviour_report, bank, rules)]
-    report = union_all(run_together(spark, halves))
+    report = all_rules_report(loaded_bank(spark, data_dir, ALL_FEEDS), rules)
     return Warehouse(spark, warehouse_dir).replace(tables.ALL_RULES_REPORT, report)
 
 

@@ -6,6 +6,8 @@ use the ``stream`` command.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from debitwatch.schemas import BLACKLIST, CARDS, TRANSACTIONS
@@ -15,7 +17,8 @@ from debitwatch.streaming.replay import History, replay
 
 def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each daily delivery once as it arrives, and return the report after the last."""
-    return replay(arrivals.ingest_arrivals, spark, data_dir, History.of_feed(TRANSACTIONS))
+    job, history = arrivals.ingest_arrivals, History.of_feed(TRANSACTIONS)
+    return replay(job, spark, data_dir, history, first_run=partial(job, count_debits=False))
 
 
 def stream_stage_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,14 +42,14 @@ _FILE_TOTALS = columns(
 )
 
 
-def ingest_arrivals(site: Site) -> DataFrame:
+def ingest_arrivals(site: Site, count_debits: bool = True) -> DataFrame:
     """Load each arriving day of transactions, with the other feeds up to that day.
 
     Days must arrive whole and in date order; several may be waiting. The stream only takes note
     of the files, and the days load once it has seen them all, so the size of a micro-batch
     doesn't matter. The warehouse, in the job's folder, keeps and exports a report for each day
-    and records the files that it consumed or that came too late. Returns the latest report, with
-    the number of debits behind each line.
+    and records the files that it consumed or that came too late. Returns the latest report, by
+    default with the number of debits behind each line, which takes a pass over the whole fact.
     """
     arrived = site.table("arrived_files", WAITING_FILES.schema)
     files = site.arriving(TRANSACTIONS).select("_metadata.file_path", "batch_date")
@@ -63,6 +63,8 @@ def ingest_arrivals(site: Site) -> DataFrame:
         days = loader.pending(deliveries).through_last(TRANSACTIONS)
         loader.load_backlog(deliveries, days, also={CONSUMED_FILES: ready})
     report = warehouse.read(REPORT).drop("batch_date")
+    if not count_debits:
+        return report
     return with_debit_counts(report, suspicious_operations(loader.bank()))
 
 

@@ -41,17 +41,24 @@ class History:
         return cls(LINES_TABLE, LINES_SCHEMA, file_date(TRANSACTIONS))
 
 
-def replay(job: StreamingJob, spark: SparkSession, data_dir: str, *histories: History) -> DataFrame:
+def replay(
+    job: StreamingJob,
+    spark: SparkSession,
+    data_dir: str,
+    *histories: History,
+    first_run: StreamingJob | None = None,
+) -> DataFrame:
     """Let a job catch up on all days but the latest and stop, then resume for the latest day.
 
     That is the life of a nightly stream in short. Returns what the job has stored at the end.
+    ``first_run`` may be a cheaper form of the job, as its result is not used.
     """
     site = Site(spark, scratch_dir(spark, "arrivals"), data_dir, fresh_dir(spark, "stream"))
     splits = run_together(spark, (partial(_split_off_latest, site, h) for h in histories))
-    for wave in zip(*splits, strict=True):
+    for run, *wave in zip([first_run or job, job], *splits, strict=True):
         arrivals = zip(histories, wave, strict=True)
         run_together(spark, (partial(_deliver, site, history, rows) for history, rows in arrivals))
-        stored = job(site)
+        stored = run(site)
     return stored
 
 

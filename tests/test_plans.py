@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from debitwatch.fraud.report import behaviour_report, status_report
+from debitwatch.fraud.report import all_rules_report, status_report
 from debitwatch.plans import loads
 from debitwatch.plans.common import loaded_bank
 from debitwatch.schemas import ALL_FEEDS, TRANSACTIONS
@@ -18,7 +18,7 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("report", [status_report, behaviour_report])
+@pytest.mark.parametrize("report", [status_report, all_rules_report])
 def test_reports_need_no_python_no_cross_join_and_no_single_task(spark, sample_dir, capsys, report):
     plan = plan_of(report(loaded_bank(spark, sample_dir, ALL_FEEDS)), capsys)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
