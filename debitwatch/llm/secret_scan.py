@@ -9,9 +9,7 @@ fixed patterns are reported whatever they compress to.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -97,8 +95,8 @@ def scan_secrets(
     """Add ``secrets``, ordered by start and kind, and the ``redacted`` text.
 
     A ``novel`` secret has ``min_length`` characters or more, of at least two classes, closely
-    follows a sensitive word, lies in no pattern's span, and adds ``min_novelty`` compressed bytes
-    per character to the ``identifiers`` and the ``context_chars`` on either side.
+    follows a sensitive word, and adds ``min_novelty`` compressed bytes per character to the
+    ``identifiers`` and the ``context_chars`` on either side. One string may be of several kinds.
 
     Null and empty texts have no secrets and stay as they are. Texts of any length are scanned
     whole, and overlapping spans share one placeholder.
@@ -148,15 +146,9 @@ class Scanner:
 
     def scan(self, text: str) -> list[Secret]:
         """The patterns' spans and the novel ones."""
-        known = sorted(self._pattern_secrets(text), key=lambda secret: secret.start)
-        starts = [secret.start for secret in known]
-        reach = list(accumulate((secret.end for secret in known), max, initial=0))
-        measured = (
-            Secret(NOVEL, start, end, self.novelty(text, start, end))
-            for start, end in self._candidates(text)
-            if reach[bisect_right(starts, start)] < end
-        )
-        found = [*known, *(secret for secret in measured if secret.novelty >= self._min_novelty)]
+        measured = (Secret(NOVEL, *at, self.novelty(text, *at)) for at in self._candidates(text))
+        novel = (secret for secret in measured if secret.novelty >= self._min_novelty)
+        found = [*self._pattern_secrets(text), *novel]
         return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
     def novelty(self, text: str, start: int, end: int) -> float:

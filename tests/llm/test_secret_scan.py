@@ -30,7 +30,7 @@ def test_pattern_spans(spark):
         "token=short secret:\tabcdefgh": [],
         "token=token :abcdefgh": [],
         "to\u212aen=abcdefgh": [],
-        f'"apikey": "{HEX}"': [("assign", 11, 35), ("hex", 11, 35)],
+        f'"apikey": "{HEX}"': [("assign", 11, 35), ("hex", 11, 35), ("novel", 11, 35)],
         f"x{HEX[1:]}x {HEX.upper()}": [],
         f"AKIA{'A' * 15} xAKIA{'A' * 16}": [("access", 21, 41)],
     }
