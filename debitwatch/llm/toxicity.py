@@ -21,6 +21,8 @@ from debitwatch.storage import materialize
 
 _CALIBRATION_FOLDS = 4
 _EXAMPLES_PER_TASK = 20_000
+# A trace of the raw score keeps texts in order within a flat step of the calibration.
+_TIE_BREAK = 0.001
 
 
 @dataclass(frozen=True)
@@ -75,12 +77,10 @@ class ToxicityModel:
             return cls(toxic_share)
 
         lexicon = Lexicon.learn(examples, toxic_share, max_terms)
-        described = _with_features(examples, lexicon, in_training=True)
+        described = materialize(_with_features(examples, lexicon, in_training=True), "features")
         # Fixed partitions in a fixed order make the sampled split points repeatable.
-        described = (
-            described.repartition(1 + size // _EXAMPLES_PER_TASK, "id").sortWithinPartitions("id")
-        )
-        described = materialize(described, "features").coalesce(1 + size // _EXAMPLES_PER_TASK)
+        tasks = 1 + size // _EXAMPLES_PER_TASK
+        described = described.repartition(tasks, "id").sortWithinPartitions("id")
         booster = GBTClassifier(
             maxIter=rounds, maxDepth=depth, minInstancesPerNode=2, maxBins=128, seed=0
         )
@@ -103,7 +103,8 @@ class ToxicityModel:
         scored = _with_raw_score(_with_features(rows, self.lexicon), self.trees)
         if self.calibration is None:
             return scored.select("row.*", F.col("raw_score").alias("score"))
-        return self.calibration.transform(scored).select("row.*", "score")
+        score = (1 - _TIE_BREAK) * F.col("score") + _TIE_BREAK * F.col("raw_score")
+        return self.calibration.transform(scored).select("row.*", score.alias("score"))
 
 
 def _with_features(rows: DataFrame, lexicon: Lexicon, in_training: bool = False) -> DataFrame:
