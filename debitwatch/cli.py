@@ -23,7 +23,6 @@ from debitwatch.warehouse.lengths import Overlong
 from debitwatch.warehouse.loader import INSERT_ONLY, SCD1, UPSERT, Loader
 from debitwatch.warehouse.pending import LoadRefusedError
 from debitwatch.warehouse.store import Warehouse
-from debitwatch.warehouse.tables import RETIRED_FOLDERS
 
 MODES = {"insert-only": INSERT_ONLY, "upsert": UPSERT, "scd1": SCD1}
 
@@ -86,9 +85,8 @@ def _run_nightly(options: argparse.Namespace) -> None:
 
 
 def _run_compaction(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse)
-    consolidate_months(warehouse)
-    _hand_over(warehouse.read(RETIRED_FOLDERS), options)
+    for spare_folder in consolidate_months(Warehouse(build_session(), options.warehouse)):
+        print(spare_folder)
 
 
 def _run_stream(options: argparse.Namespace) -> None:
@@ -139,6 +137,6 @@ def _build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", required=True, help="the job's checkpoint and tables")
     stream.set_defaults(command=_run_stream)
 
-    for command in (nightly, compact, run, stream):
+    for command in (nightly, run, stream):
         command.add_argument("--output", help="a new folder for the result; else it is shown")
     return parser

@@ -16,16 +16,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from debitwatch.session import run_together
-from debitwatch.storage import control_frame, matching_paths, total_bytes
+from debitwatch.storage import matching_paths, total_bytes
 from debitwatch.warehouse.log import LogEntry
 from debitwatch.warehouse.store import Warehouse
-from debitwatch.warehouse.tables import (
-    CARD_DEBIT_DAYS,
-    FACTS,
-    INSERT_ONLY_DIMENSIONS,
-    RETIRED_FOLDERS,
-    Table,
-)
+from debitwatch.warehouse.tables import CARD_DEBIT_DAYS, FACTS, INSERT_ONLY_DIMENSIONS, Table
 
 GROWING_TABLES = (*FACTS.values(), *INSERT_ONLY_DIMENSIONS.values(), CARD_DEBIT_DAYS)
 FILE_BYTES = 256 * 2**20
@@ -35,12 +29,12 @@ class CompactionError(RuntimeError):
     """A rewritten month differs from its days, which stay in use."""
 
 
-def consolidate_months(warehouse: Warehouse, open_day: date | None = None) -> None:
+def consolidate_months(warehouse: Warehouse, open_day: date | None = None) -> list[str]:
     """Consolidate the months before that of ``open_day``, by default the latest loaded day.
 
     Replaced partitions are removed if this ``warehouse`` instance wrote them. The library deletes
-    nothing from earlier runs: those folders are listed in ``RETIRED_FOLDERS`` instead, for the
-    owner to remove once no reader that opened the warehouse earlier is still at work.
+    nothing from earlier runs, and returns those folders instead. No new reader needs them, so
+    their owner may remove them before the next load, as a replay would fill them again.
     """
     open_day = open_day or max(warehouse.completed_dates(GROWING_TABLES), default=date.min)
     rewrites = []
@@ -55,12 +49,7 @@ def consolidate_months(warehouse: Warehouse, open_day: date | None = None) -> No
     warehouse.log.append(run_together(warehouse.spark, rewrites))
 
     replaced = [path for table in GROWING_TABLES for path in _replaced_folders(warehouse, table)]
-    left = {folder for folder in replaced if not warehouse.own_folders.remove(folder)}
-    if left != {row.folder for row in warehouse.read(RETIRED_FOLDERS).collect()}:
-        records = [{"folder": folder} for folder in sorted(left)]
-        warehouse.replace(
-            RETIRED_FOLDERS, control_frame(warehouse.spark, records, RETIRED_FOLDERS.schema)
-        )
+    return [folder for folder in replaced if not warehouse.own_folders.remove(folder)]
 
 
 def _rewrite(warehouse: Warehouse, table: Table, month: date, days: list[LogEntry]) -> LogEntry:

@@ -98,7 +98,6 @@ def _type2_schema(feed: Feed) -> StructType:
 STAGING = {feed: Table(f"stg_{feed.name}", feed.schema, feed=feed) for feed in ALL_FEEDS}
 CONSUMED_FILES = Table("stg_consumed_files", columns(file_path=TEXT), Layout.INCREMENTS)
 WAITING_FILES = Table("stg_waiting_files", columns(file_path=TEXT, batch_date=DAY))
-RETIRED_FOLDERS = Table("stg_retired_folders", columns(folder=TEXT))
 CONTROL_TOTALS = Table(
     "stg_control_totals",
     columns(rows_loaded=COUNT, rows_dropped=COUNT, amt_loaded=MONEY_SUM, amt_dropped=MONEY_SUM),

@@ -70,6 +70,24 @@ def test_transactions_that_would_have_dropped_a_stored_listing_need_a_replay(ben
         bench.load([TRANSACTIONS, BLACKLIST], transactions=[debit(3, batch_date=day(2))])
 
 
+def test_a_lagging_feed_is_staged_with_its_own_latest_batch(bench):
+    terminals = [terminal(n, city=str(n)) for n in (1, 2)]
+    bench.deliver(terminals=terminals, clients=[client(n, phone=str(n)) for n in (1, 2, 3)])
+    bench.run(loads.daily_scd1_load)
+    staged = {feed: bench.warehouse.read(tables.STAGING[feed]) for feed in (TERMINALS, CLIENTS)}
+    assert rows_of(staged[TERMINALS], "terminal_city") == Counter([("2",)])
+    assert rows_of(staged[CLIENTS], "phone") == Counter([("3",)])
+
+
+def test_every_day_is_checked_and_exported_and_a_late_feed_adds_its_findings(bench):
+    transactions = [debit(n, terminal="T" * 13) for n in (1, 2, 3)]
+    bench.load(ALL_FEEDS, transactions=transactions)
+    bench.load(ALL_FEEDS, clients=[client(2, phone="0" * 17)])
+    found = rows_of(bench.warehouse.read(tables.OVERLONG_VALUES), "column_name", "batch_date")
+    assert found == Counter([("phone", day(2)), *(("terminal", day(n)) for n in (1, 2, 3))])
+    assert len(bench.files("archive/*/*/report_*/*.csv")) == 3
+
+
 def test_rows_added_to_the_latest_loaded_day_are_reported(bench, caplog):
     for _ in range(2):
         bench.load([TRANSACTIONS], transactions=[debit(1)])
@@ -183,10 +201,7 @@ def test_compaction_of_earlier_runs_survives_a_failure_and_a_replay(bench, monke
         compaction.consolidate_months(bench.warehouse)
     assert stored_days() == [day(1), day(3), day(30)]
 
-    compaction.consolidate_months(bench.warehouse)
-    retired = [
-        Path(row.folder).name for row in bench.warehouse.read(tables.RETIRED_FOLDERS).collect()
-    ]
+    retired = [Path(folder).name for folder in compaction.consolidate_months(bench.warehouse)]
     assert sorted(retired) == [f"batch_date={day(1)}", f"batch_date={day(3)}"]
     assert daily_files <= bench.files()
     bench.spoil(f"{FACT.name}/batch_date=2024-03-*/*.parquet")
