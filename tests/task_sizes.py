@@ -2,10 +2,11 @@
 
 The event log is set when a session starts, so this runs as a process of its own:
 ``python -m tests.task_sizes DATA_DIR SCRATCH_DIR JOB...`` prints, as JSON, the rows that each task
-of each job's stages read from a shuffle.
+of each job's stages read from a shuffle. If SCRATCH_DIR holds a ``warehouse``, the jobs load that.
 """
 
 import json
+import subprocess
 import sys
 from collections import defaultdict
 from functools import partial
@@ -34,16 +35,23 @@ AS_IF_LARGE = {
 }
 
 
+def measure(data_dir, scratch_dir, *names):
+    """Run this module in a new process, and return what it prints."""
+    command = [sys.executable, "-m", __name__, data_dir, scratch_dir, *names]
+    return json.loads(subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=900))
+
+
 def main(data_dir, scratch_dir, *names):
     log_dir = Path(scratch_dir, "events")
     log_dir.mkdir(parents=True)
     folders = {"spark.eventLog.dir": str(log_dir), "spark.checkpoint.dir": scratch_dir}
     spark = build_session("local[8]", AS_IF_LARGE | folders)
     spark.sparkContext.setLogLevel("ERROR")
+    kept = [str(folder) for folder in Path(scratch_dir).glob("warehouse")]
 
     def run(name):
         spark.sparkContext.setLocalProperty("job_name", name)
-        JOBS[name](spark, data_dir).write.format("noop").mode("overwrite").save()
+        JOBS[name](spark, data_dir, *kept).write.format("noop").mode("overwrite").save()
 
     run_together(spark, (partial(run, name) for name in names))
     spark.stop()

@@ -119,7 +119,8 @@ def test_unusual_debits_are_mostly_frauds_although_no_verdict_was_used(spark, la
 
 
 def test_the_held_out_days_leave_the_model_alone(spark, tmp_path):
-    tables = hostile_tables(9)
+    verdicts = [{"review_id": n, "trans_id": f"{n:03}", "is_fraud": n % 3 == 0} for n in range(400)]
+    tables = hostile_tables(9) | {"reviews": verdicts}
     first_held_out = sorted({row["batch_date"] for row in tables["transactions"]})[-2]
     changed = [
         row | {"amt": 77, "terminal": "T0"} if row["batch_date"] >= first_held_out else row

@@ -5,12 +5,13 @@ import re
 import pytest
 
 from debitwatch.fraud.report import all_rules_report, status_report
-from debitwatch.plans import loads
+from debitwatch.plans import facts, loads, reports
 from debitwatch.plans.common import loaded_bank
 from debitwatch.schemas import ALL_FEEDS, TRANSACTIONS
 from debitwatch.warehouse.store import Warehouse
 from debitwatch.warehouse.tables import FACTS, REPORT
 from tests.tables import at, day, debit, deliver, listing, one_holder
+from tests.task_sizes import measure
 
 
 def plan_of(frame, capsys):
@@ -44,3 +45,23 @@ def test_a_nightly_load_flags_an_old_debit_without_reading_old_transactions(spar
     loads.daily_incremental_load(spark, data_dir, str(folder))
     assert stored
     assert Warehouse(spark, str(folder)).read(REPORT).first().event_dt == at(1)
+
+
+def test_refreshing_the_report_needs_no_old_transaction(spark, bench, tmp_path):
+    bench.deliver(**one_holder(transactions=[debit(1)]))
+    bench.run(reports.refresh_report_changes)
+    bench.spoil(f"{FACTS[TRANSACTIONS].name}/*/*.parquet")
+    today = deliver(
+        tmp_path / "today", blacklist=[listing(2)], transactions=[debit(2, card_num="?")]
+    )
+    (change,) = reports.refresh_report_changes(spark, today, bench.warehouse_dir).collect()
+    assert (change.change_type, change.event_dt) == ("new", at(1))
+
+
+def test_merging_by_id_does_not_shuffle_history_even_without_broadcasts(bench, tmp_path):
+    bench.deliver(transactions=[debit(1, trans_id=str(n)) for n in range(50_000)])
+    bench.run(facts.upsert_transactions)
+    bench.deliver(transactions=[debit(2, trans_id=str(n)) for n in range(49_950, 50_050)])
+    (stages,) = measure(bench.data_dir, tmp_path, "upsert_transactions").values()
+    *merging, reading_the_result = map(sum, stages)
+    assert sum(merging) < 5_000 < 50_000 < reading_the_result

@@ -1,15 +1,11 @@
 """No task is swamped when one key, or copies of one row, make up a third of a table."""
 
-import json
-import subprocess
-import sys
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 from debitwatch.plans.common_sql import SNAPSHOT_COLUMNS
 from tests.compare import connect
+from tests.task_sizes import measure
 
 JOB_NAMES = [
     "fraud_report_all_rules",
@@ -80,8 +76,7 @@ def task_sizes(request, large_sample_dir, tmp_path_factory):
             rows = f"SELECT * {dense} FROM ({request.param(table)})"
             mixed = connection.sql(f"{rows} ORDER BY hash(row_number() OVER ())").to_arrow_table()
             pq.write_table(mixed, data_dir / f"{table}.parquet", row_group_size=len(mixed) // 32)
-    command = [sys.executable, "-m", "tests.task_sizes", data_dir, data_dir / "scratch", *JOB_NAMES]
-    return json.loads(subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=900))
+    return measure(data_dir, data_dir / "scratch", *JOB_NAMES)
 
 
 @pytest.mark.parametrize("name", JOB_NAMES)
