@@ -184,7 +184,7 @@ class Loader:
         trial = replace(self, warehouse=warehouse.without(entries))
         days = trial.pending(deliveries, [*expected, *(entry.batch_date for entry in entries)])
         for table in withdrawn.keys() & self.feed_tables:
-            check_redelivered(table, withdrawn[table], days)
+            check_redelivered(trial.warehouse, table, days)
         warehouse.log.withdraw(entries)
         snapshots = {
             entry.batch_date
@@ -296,9 +296,13 @@ class Loader:
             load.write(tables.CARD_DEBIT_DAYS, card_debit_days(debit_operations(transactions)))
 
     def _replace_report(self, load: Load) -> None:
+        report, today = self.mode.report, load.calendar.dates[-1]
+        if any(self.warehouse.lacks_snapshot(table, today) for table in report.inputs):
+            # Another job has merged the dimensions past this day; a later pass will report.
+            load.pass_over(report, load.days_of(report))
+            return
         holders = {feed: load.read(self.mode.table(feed)) for feed in (BLACKLIST, *MASTER_FEEDS)}
         bank, card_days = Bank(holders, load.calendar.mark), load.read(tables.CARD_DEBIT_DAYS)
-        report = self.mode.report
         dates = load.days_of(report).dates
         if self.mode is INSERT_ONLY and (len(dates) > 1 or self.warehouse.completed(report)):
             load.write(

@@ -68,13 +68,17 @@ class LoadLog:
         self._remember(LogEntry(*row) for row in sorted(stored, key=lambda row: row.write_no))
         self.next_write_no = 1 + max((row.write_no for row in stored), default=0)
 
+    def entries(self, table_name: str) -> list[LogEntry]:
+        """The entry that counts for each of a table's days, in date order."""
+        return [entry for _, entry in sorted(self._entries.get(table_name, {}).items())]
+
     def completed(self, table_name: str) -> list[LogEntry]:
         """A table's completed days in date order."""
-        return [entry for entry in self._days(table_name) if entry.is_complete]
+        return [entry for entry in self.entries(table_name) if entry.is_complete]
 
     def withdrawn(self, table_name: str) -> list[LogEntry]:
         """A table's days that were complete once and wait to be written again."""
-        return [entry for entry in self._days(table_name) if not entry.is_complete]
+        return [entry for entry in self.entries(table_name) if not entry.is_complete]
 
     def days_of(self, *table_names: str) -> DataFrame:
         """The completed days of some tables, one row per table and day."""
@@ -103,9 +107,6 @@ class LoadLog:
         trial._remember(replace(entry, is_complete=False) for entry in entries)
         return trial
 
-    def _days(self, table_name: str) -> list[LogEntry]:
-        return [entry for _, entry in sorted(self._entries.get(table_name, {}).items())]
-
     def _remember(self, entries: Iterable[LogEntry]) -> None:
         for entry in entries:
             self._entries.setdefault(entry.table_name, {})[entry.batch_date] = entry

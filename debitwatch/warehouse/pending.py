@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from debitwatch.functions.times import is_one_of
 from debitwatch.operators.marks import Calendar, Day, advance_mark
 from debitwatch.schemas import BLACKLIST, TRANSACTIONS, Feed, FeedRows
-from debitwatch.warehouse.log import LogEntry
 from debitwatch.warehouse.store import Warehouse
 from debitwatch.warehouse.tables import FACTS, Table
 
@@ -55,7 +54,7 @@ def pending_days(
 
     Raises:
         OutOfOrderError: if a table would have to take a day before one that it holds.
-        IncompleteReplayError: if a withdrawn day has come back with fewer rows.
+        IncompleteReplayError: if a withdrawn day is missing or has fewer rows than it had.
     """
 
     def unsettled(feed: Feed) -> DataFrame:
@@ -70,17 +69,19 @@ def pending_days(
     for table, days in needed.items():
         if days and not table.inputs:
             _check_order(warehouse, table, days)
-            retried = (e for e in warehouse.log.withdrawn(table.name) if e.batch_date in days.dates)
-            check_redelivered(table, list(retried), days)
+            check_redelivered(warehouse, table, days, through=days.dates[-1])
     first = min((day for days in needed.values() for day in days.dates), default=date.max)
     return calendar.where(lambda day: day.batch_date >= first)
 
 
-def check_redelivered(table: Table, withdrawn: Sequence[LogEntry], days: Calendar) -> None:
-    """Refuse to load withdrawn days from fewer rows than they had."""
+def check_redelivered(
+    warehouse: Warehouse, table: Table, days: Calendar, through: date = date.max
+) -> None:
+    """Refuse to pass over a withdrawn day, or to load it from fewer rows than it had."""
     delivered = {day.batch_date: day.received.get(table.feed, 0) for day in days}
-    for entry in withdrawn:
-        if (rows := delivered.get(entry.batch_date, 0)) < entry.rows_received:
+    for entry in warehouse.log.withdrawn(table.name):
+        rows = delivered.get(entry.batch_date, 0)
+        if entry.batch_date <= through and rows < entry.rows_received:
             raise IncompleteReplayError(
                 f"{table.name} was loaded from {entry.rows_received} rows of {entry.batch_date}, "
                 f"but only {rows} are there now"

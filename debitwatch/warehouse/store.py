@@ -105,6 +105,11 @@ class Warehouse:
         days = calendar.delivering(table.feed) if table.feed else calendar
         return days.where(lambda d: d.batch_date >= changed_from or d.batch_date not in current)
 
+    def lacks_snapshot(self, table: Table, as_of: date) -> bool:
+        """Whether the table's state after a day was merged into a later snapshot."""
+        sizes = [e.rows_written for e in self.completed(table) if e.batch_date <= as_of]
+        return sizes[-1:] == [None]
+
     def mark(self, table: Table, as_of: date = date.max) -> datetime | None:
         """The stored mark; none while no transaction time has been seen."""
         marks = [e.max_update_dt for e in self.completed(table) if e.batch_date <= as_of]
@@ -177,9 +182,13 @@ class Load:
 
     def write_snapshot(self, table: Table, rows: DataFrame) -> int:
         """Store the whole table as it stands after the last day that it needs."""
-        *merged, last = self.days_of(table).dates
-        self._written.setdefault(table, {}).update(dict.fromkeys(merged))
-        return self._write_days(table, rows, [last])
+        days = self.days_of(table)
+        self.pass_over(table, days.backlog())
+        return self._write_days(table, rows, days.latest().dates)
+
+    def pass_over(self, table: Table, days: Calendar) -> None:
+        """Count some days as loaded although the table gets no snapshot of them."""
+        self._written.setdefault(table, {}).update(dict.fromkeys(days.dates))
 
     def sizes(self, table: Table) -> dict[date, int]:
         """The rows in each partition that this load has written."""

@@ -181,6 +181,19 @@ def test_a_replay_keeps_the_stored_masters_and_needs_all_files(offices, mode):
     assert stored_files() == after
 
 
+def test_the_next_night_finishes_a_replay_that_stopped_halfway(offices, monkeypatch):
+    masters = ("--masters", offices.masters_dir)
+    offices.send("north", 1, payment(1))
+    offices.nightly(*masters)
+    offices.send("south", 1, payment(1, "09:00:00"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("debitwatch.warehouse.loader.export_report", lambda *_: 1 / 0)
+        offices.nightly(*masters, "--replay-late")
+    offices.send("north", 2, payment(2))
+    stored = rows_of(offices.nightly(*masters).read(tables.FACTS[TRANSACTIONS]), "trans_date")
+    assert stored == Counter([(at(1, "09:00:00"),), (at(1),), (at(2),)])
+
+
 def test_late_offices_end_up_as_if_they_had_been_on_time(spark, offices):
     offices.send("early", 1, payment(1), listed=[PASSPORT])
     offices.send("north", 2, payment(2))

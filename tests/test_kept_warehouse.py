@@ -64,6 +64,16 @@ def test_transactions_that_follow_their_days_snapshots_still_load(bench, mode):
     ) == Counter([(at(2), day(3))])
 
 
+def test_a_report_waits_for_dimensions_that_another_job_merged_further(bench):
+    clients = [client(n, passport_valid_to=day(0)) for n in (1, 2, 3)]
+    deliveries = bench.deliver(**one_holder(clients=clients, transactions=[debit(1)]))
+    ahead = Loader(bench.warehouse, [CLIENTS], SCD1)
+    ahead.load_backlog(deliveries, ahead.pending(deliveries))
+    bench.load(ALL_FEEDS, SCD1)
+    assert bench.warehouse.read(SCD1.report).first().event_dt == at(1)
+    assert not Loader(bench.warehouse, mode=SCD1).pending(deliveries)
+
+
 def test_transactions_that_would_have_dropped_a_stored_listing_need_a_replay(bench):
     bench.load([TRANSACTIONS, BLACKLIST], transactions=[debit(1)], blacklist=[listing(3)])
     with pytest.raises(OutOfOrderError):
