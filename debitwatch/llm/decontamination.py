@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from debitwatch.llm.arrays import Words, word_table
 from debitwatch.llm.batches import Columns, per_row
 from debitwatch.llm.frames import unused_name, whole_text, with_fields
-from debitwatch.storage import materialize
+from debitwatch.storage import RollingTable, materialize
 
 _WORDS = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _MATCHES = "array<struct<first_word long, end_word long, item_id string, start long, end long>>"
@@ -57,9 +57,10 @@ def find_contamination(
         ).alias("text")
     )
     scanned = documents.drop("matches").withColumn("matches", F.array().cast(_MATCHES))
+    between_passes = RollingTable("scanned")
     for number, part in enumerate(_parts(items, automaton_bytes)):
         if number:
-            scanned = materialize(scanned, "scanned")
+            scanned = between_passes.store(scanned)
         matcher = spark.sparkContext.broadcast(WindowMatcher(part, window_words))
         found = per_row(
             whole_text(text),
@@ -128,15 +129,14 @@ def _locate(hits: list[tuple], words: Words, number: int, original: pa.Scalar) -
     base = words.first[number]
     end_bytes = words.offsets[base] + np.array([end for end, _ in hits])
     end_words = np.searchsorted(words.offsets, end_bytes) - base
-    runs, latest = [], {}
+    by_item = defaultdict(list)
     for end, (_, (size, items)) in zip(end_words.tolist(), hits):
         for item in items:
-            own, first = latest.setdefault(item, []), end - size
+            own, first = by_item[item], end - size
             while own and own[-1][1] >= first:
                 first = min(first, own.pop()[0])
             own.append((first, end, item))
-    for own in latest.values():
-        runs += own
+    runs = [run for own in by_item.values() for run in own]
     firsts, ends, _ = zip(*runs)
     in_bytes = words.source_range(number, base + np.array(firsts), base + np.array(ends) - 1)
     continuations = np.flatnonzero(np.frombuffer(original.as_buffer(), np.uint8) >> 6 == 0b10)
