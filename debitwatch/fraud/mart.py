@@ -78,9 +78,9 @@ class Bank:
         """One row per card, account and client that link up."""
         return card_holders(self.tables) if self.stored_holders is None else self.stored_holders
 
-    def with_stored_holders(self) -> Bank:
-        """The same bank, with its three dimensions joined once and for all."""
-        return replace(self, stored_holders=materialize(self.holders, "holders"))
+    def with_distinct_holders(self) -> Bank:
+        """The bank with its three dimensions joined once, for users that don't count repeats."""
+        return replace(self, stored_holders=materialize(self.holders.distinct(), "holders"))
 
 
 def keyed_by_card(transactions: DataFrame) -> DataFrame:

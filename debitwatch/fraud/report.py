@@ -75,7 +75,7 @@ def status_report(bank: Bank, card_days: DataFrame | None = None) -> DataFrame:
 
 def all_rules_report(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> DataFrame:
     """The status report with the different-cities and amount-probing lines, over all history."""
-    preparations = [bank.with_stored_holders, partial(classify_behaviour, bank, rules)]
+    preparations = [bank.with_distinct_holders, partial(classify_behaviour, bank, rules)]
     bank, caught = run_together(bank[TRANSACTIONS].sparkSession, preparations)
     per_card = caught.groupBy("card_key", "event_type").agg(F.max("trans_date").alias("event_dt"))
     return status_report(bank).unionByName(behaviour_lines(per_card, bank))
