@@ -2,7 +2,7 @@
 
 After Brants et al., "Large Language Models in Machine Translation" (2007): a few bits of a key
 choose its shard, so that all the counts needed for one answer lie together, and requests travel as
-compressed arrays rather than as a row per token. A busy shard is copied to several lanes.
+compressed arrays, not as a row per token. A busy shard is copied to several tasks, its lanes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debitwatch.llm.arrays import run_starts
+from debitwatch.llm.arrays import offsets_of, run_starts
 from debitwatch.llm.batches import Columns, arrow_schema, record_batch
 from debitwatch.storage import materialize, materialize_counting
 
@@ -126,18 +126,17 @@ class CountShards:
         sender and its arrays. A task holds one shard and one request at a time.
         """
         fields = arrow_schema(schema)
-        tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lanes = F.ceil(F.col("total") * (tasks / max(self.total, 1)))
-        copies = self.table.select(
-            "shard", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), "packed"
+        lanes, tasks = self._lanes()
+        first, count = F.col("first_lane"), F.col("lanes")
+        copies = self.table.join(lanes, "shard").select(
+            F.explode(F.sequence(first, first + count - 1)).alias("lane"), "packed"
+        )
+        dealt = requests.join(lanes, "shard").select(
+            (first + F.pmod(F.xxhash64("sender"), count)).alias("lane"), "packed", "sender"
         )
-        # Two numbers for each of MAX_SHARDS at most.
-        lane_counts = F.broadcast(self.table.select("shard", lanes.alias("lanes")))
-        lane = F.pmod(F.xxhash64("sender"), F.coalesce("lanes", F.lit(1)))
-        dealt = requests.join(lane_counts, "shard", "left").withColumn("lane", lane).drop("lanes")
 
         def answer_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, rows in groupby(_rows(batches), itemgetter("shard", "lane")):
+            for _, rows in groupby(_rows(batches), itemgetter("lane")):
                 stored, answer = pack(np.zeros(0), np.zeros(0)), None
                 for row in rows:
                     if row["sender"] is None:
@@ -148,11 +147,25 @@ class CountShards:
 
         return (
             dealt.unionByName(copies, allowMissingColumns=True)
-            .repartition("shard", "lane")
-            .sortWithinPartitions("shard", "lane", F.asc_nulls_first("sender"))
+            .repartitionById(tasks, F.col("lane").cast("int"))
+            .sortWithinPartitions("lane", F.asc_nulls_first("sender"))
             .mapInArrow(answer_lanes, schema)
         )
 
+    def _lanes(self) -> tuple[DataFrame, int]:
+        """Each shard's run of tasks, in proportion to its counts, and the number of all tasks."""
+        spark, lanes = self.table.sparkSession, np.ones(self.router.shards, np.int64)
+        shards, totals = self.table.select("shard", "total").toArrow().columns
+        per_count = int(spark.conf.get("spark.sql.shuffle.partitions")) / max(self.total, 1)
+        lanes[shards.to_numpy()] = np.ceil(totals.to_numpy() * per_count)
+        layout = {
+            "shard": np.arange(len(lanes)),
+            "first_lane": offsets_of(lanes)[:-1],
+            "lanes": lanes,
+        }
+        # There are MAX_SHARDS rows at most.
+        return F.broadcast(spark.createDataFrame(pa.table(layout))), int(lanes.sum())
+
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
