@@ -69,7 +69,8 @@ class SimHash:
         Repeated rows repeat here too. A null id is linked like any other, and is the
         ``component_id`` only of a group without any other id. Further columns are not read.
         """
-        return self._with_leaders(documents).select(
+        members, leaders = self._groups(documents)
+        return skew_join(members, leaders, "group").select(
             F.col("key.id").alias(self.id_column),
             "fingerprint",
             F.col("leader.id").alias("component_id"),
@@ -80,11 +81,11 @@ class SimHash:
 
         Null ids come last. Among rows of that id their content decides, never their order.
         """
-        leaders = self._with_leaders(documents).select(F.col("leader").alias("key")).distinct()
+        _, leaders = self._groups(documents)
         rows = documents.select(self._key(), F.struct("*").alias("row"))
         content = F.to_json(F.col("row").withField(self.text, F.lit("")))
         distinct = rows.groupBy("key").agg(F.min_by("row", content).alias("row"))
-        return distinct.join(leaders, "key", "left_semi").select("row.*")
+        return distinct.join(leaders, F.col("key") == F.col("leader"), "left_semi").select("row.*")
 
     def fingerprint(self) -> Column:
         """A long in which each bit is set if it is set in over half the shingles' hashes."""
@@ -116,15 +117,18 @@ class SimHash:
         return connected_groups(materialize(stars.distinct(), "stars")).toDF("fingerprint", "group")
 
     def _key(self) -> Column:
-        return row_key(self.id_column, self.text).alias("key")
+        """Typed as Parquet reads it back, or a join would cast it and shuffle the texts again."""
+        key = row_key(self.id_column, self.text)
+        return key.cast("struct<id long, text_hash long>").alias("key")
 
-    def _with_leaders(self, documents: DataFrame) -> DataFrame:
+    def _groups(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each row's ``key``, ``fingerprint`` and ``group``; and each group's ``leader``."""
         signed = documents.select(self._key(), self.fingerprint().alias("fingerprint"))
         signed = materialize(signed, "fingerprints")
         grouped = skew_join(signed, self.linked_groups(signed), "fingerprint", "left")
         grouped = grouped.withColumn("group", F.coalesce("group", "fingerprint"))
         leader = F.min_by("key", F.struct(F.col("key.id").isNull(), "key")).alias("leader")
-        return skew_join(grouped, grouped.groupBy("group").agg(leader), "group")
+        return grouped, grouped.groupBy("group").agg(leader)
 
     def _fingerprints(self, texts: pa.Array) -> Columns:
         words, seed = Words(texts), self.seed
