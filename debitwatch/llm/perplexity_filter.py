@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.llm.frames import label_range, row_key, sample_ids, whole_text
@@ -78,33 +78,19 @@ class PerplexityFilter:
         return self._judge(materialize(scored.withColumn("level", level), "perplexities"))
 
     def _judge(self, scored: DataFrame) -> DataFrame:
-        level = F.col("level")
-        histogram = scored.groupBy("language", "level").agg(
-            F.count("*").alias("documents"),
-            F.count_if(F.col("good") & ~F.col("trained_on")).alias("trusted"),
-        )
-        language = Window.partitionBy("language")
-        shares = histogram.withColumns(
-            {
-                name: F.try_divide(
-                    F.sum(name).over(language.orderBy(level)), F.sum(name).over(language)
-                )
-                for name in ("documents", "trusted")
-            }
-        )
-
-        def quantile(name: str, share: float) -> Column:
-            return F.min(F.when(F.col(name) >= share, level))
-
-        cutoffs = shares.groupBy("language").agg(
-            quantile("documents", 1 / 3).alias("head"),
-            quantile("documents", 2 / 3).alias("middle"),
-            F.greatest(
-                quantile(
-                    "documents", self.corpus_quantile
-                ), quantile("trusted", self.trusted_quantile)
-            ).alias("cutoff"),
+        def quantile(share: float, among: str = "true") -> Column:
+            """Spark merges counts per distinct level, so a language of any size fits."""
+            return F.expr(
+                f"percentile_disc({share}) WITHIN GROUP (ORDER BY if({among}, level, NULL))"
+            )
+
+        trusted = quantile(self.trusted_quantile, among="good AND NOT trained_on")
+        cutoffs = scored.groupBy("language").agg(
+            quantile(1 / 3).alias("head"),
+            quantile(2 / 3).alias("middle"),
+            F.greatest(quantile(self.corpus_quantile), trusted).alias("cutoff"),
         )
+        level = F.col("level")
         bucket = F.when(level <= F.col("head"), "head").when(level <= F.col("middle"), "middle")
         return skew_join(scored, materialize(cutoffs, "cutoffs"), "language").select(
             F.col("id").alias(self.id_column),
