@@ -87,10 +87,10 @@ def behaviour_alerts(site: Site, rules: BehaviourRules = NO_TIME_LIMITS) -> Data
     a debit that is no later than those of its card's earlier days is too late to be compared.
     """
     alerts = site.table("behaviour_alerts", _BEHAVIOUR_ALERTS)
-    last_debits = site.table("last_debits", _LAST_DEBITS)
+    last_debits = site.state("last_debits", _LAST_DEBITS, "card_key")
 
     def compare(debits: DataFrame, epoch: int) -> None:
-        remembered = last_debits.read_epoch(epoch - 1)
+        remembered = materialize(last_debits.before(epoch, debits), "last-debits")
         fresh = with_current_city(_in_time(debits, remembered), site.delivered(TERMINALS))
         rows = fresh.select(*remembered.columns, F.lit(True).alias("is_new")).unionByName(
             remembered.withColumn("is_new", F.lit(False))

@@ -32,6 +32,7 @@ from debitwatch.warehouse.store import Warehouse
 from debitwatch.warehouse.tables import BAD_LINES, CONSUMED_FILES, REPORT, WAITING_FILES
 
 _STAGED_LINES = columns(columns(file_path=TEXT, line_no=COUNT, batch_date=DAY), TRANSACTIONS.schema)
+_CARD_DIMENSION = columns(CARDS.schema, first_batch=DAY, last_batch=DAY)
 _FILE_TOTALS = columns(
     file_path=TEXT,
     batch_date=DAY,
@@ -144,9 +145,9 @@ def upsert_cards(site: Site) -> DataFrame:
     """Keep one row per card from arriving extracts, and return the dimension.
 
     The row of the latest extract wins, in whatever order extracts arrive. Rows without a number
-    go to a quarantine.
+    go to a quarantine. A micro-batch merges only the cards that it names.
     """
-    dimension = site.table("dim_cards", columns(CARDS.schema, first_batch=DAY, last_batch=DAY))
+    dimension = site.state("dim_cards", _CARD_DIMENSION, "card_num")
     quarantine = site.table("err_cards", columns(CARDS.schema, batch_date=DAY))
 
     def upsert(extract: DataFrame, epoch: int) -> None:
@@ -154,7 +155,7 @@ def upsert_cards(site: Site) -> DataFrame:
         arrived = extract.where(has_number).withColumnRenamed("batch_date", "first_batch")
         merged = (
             arrived.withColumn("last_batch", F.col("first_batch"))
-            .unionByName(dimension.read_epoch(epoch - 1))
+            .unionByName(dimension.before(epoch, arrived))
             .groupBy("card_num")
             .agg(
                 F.max(F.struct("last_batch", *CARDS.attributes)).alias("newest"),
@@ -165,4 +166,4 @@ def upsert_cards(site: Site) -> DataFrame:
         write_together(epoch, {dimension: merged, quarantine: extract.where(~has_number)})
 
     site.drain_into(site.arriving(CARDS), upsert)
-    return dimension.read_latest()
+    return dimension.read()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from debitwatch.operators.joins import union_all
 from debitwatch.schemas import COUNT, LINES_SCHEMA, Feed, columns
 from debitwatch.session import run_together
 from debitwatch.sources.deliveries import (
@@ -24,6 +25,9 @@ from debitwatch.sources.deliveries import (
 )
 from debitwatch.storage import is_file, matching_paths, read_parquet
 
+# Part of the stored layout: a job's folder must be read with the value that wrote it.
+EPOCHS_PER_SNAPSHOT = 8
+
 
 @dataclass(frozen=True, eq=False)
 class EpochTable:
@@ -63,15 +67,44 @@ class EpochTable:
         """A table to which micro-batches append: the rows of all of them."""
         return self.read_through(self.last_epoch()).drop("epoch")
 
-    def read_merged(self, key: str, epoch: int | None = None) -> DataFrame:
+    def read_merged(self, key: str) -> DataFrame:
         """A table to which micro-batches write the rows that changed: each key's latest."""
-        return latest_versions(
-            self.read_through(self.last_epoch() if epoch is None else epoch), key
-        )
+        return latest_versions(self.read_through(self.last_epoch()), key)
 
-    def read_latest(self) -> DataFrame:
-        """A table that each micro-batch writes anew: the rows of the last."""
-        return self.read_epoch(self.last_epoch())
+
+@dataclass(frozen=True, eq=False)
+class StateTable:
+    """One row per key, of which a micro-batch stores only those that it touches.
+
+    One micro-batch in ``EPOCHS_PER_SNAPSHOT`` stores all rows, so no read goes further back.
+    """
+
+    versions: EpochTable
+    key: str
+
+    def write(self, epoch: int, rows: DataFrame) -> DataFrame:
+        """Store the new rows of some keys, and return all that the micro-batch stored."""
+        if epoch and epoch % EPOCHS_PER_SNAPSHOT == 0:
+            new = rows.select(*self.versions.schema.names, F.lit(epoch).alias("epoch"))
+            rows = latest_versions(new.unionByName(self._since_snapshot(epoch - 1)), self.key)
+        return self.versions.write(epoch, rows)
+
+    def before(self, epoch: int, keys: DataFrame) -> DataFrame:
+        """The rows of some keys, as they stood before a micro-batch."""
+        wanted = keys.select(self.key).distinct()
+        own = self._since_snapshot(epoch - 1).join(wanted, self.key, "left_semi")
+        return latest_versions(own, self.key)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return latest_versions(self._since_snapshot(self.versions.last_epoch()), self.key)
+
+    def _since_snapshot(self, last: int) -> DataFrame:
+        first = last - max(last, 0) % EPOCHS_PER_SNAPSHOT
+        return union_all(
+            self.versions.read_epoch(epoch).withColumn("epoch", F.lit(epoch))
+            for epoch in range(first, last + 1)
+        )
 
 
 def latest_versions(versions: DataFrame, key: str) -> DataFrame:
@@ -80,9 +113,11 @@ def latest_versions(versions: DataFrame, key: str) -> DataFrame:
     return versions.groupBy(key).agg(F.max_by(row, "epoch").alias("row")).select("row.*")
 
 
-def write_together(epoch: int, rows_by_table: Mapping[EpochTable, DataFrame]) -> list[DataFrame]:
+def write_together(
+    epoch: int, rows_by_table: Mapping[EpochTable | StateTable, DataFrame]
+) -> list[DataFrame]:
     """Store a micro-batch in several tables at once, and return its rows in each as stored."""
-    spark = next(iter(rows_by_table)).spark
+    spark = next(iter(rows_by_table.values())).sparkSession
     writes = (partial(table.write, epoch, rows) for table, rows in rows_by_table.items())
     return run_together(spark, writes)
 
@@ -137,6 +172,10 @@ class Site:
         """One of the job's tables."""
         return EpochTable(self.spark, f"{self.store_dir}/{name}", schema, partition_by)
 
+    def state(self, name: str, schema: StructType, key: str) -> StateTable:
+        """One of the job's tables that holds a row per key."""
+        return StateTable(self.table(name, schema), key)
+
     def drain(self, writer: DataStreamWriter) -> None:
         """Resume from the checkpoint, process all that has arrived since, and stop."""
         resumed = writer.option("checkpointLocation", f"{self.store_dir}/checkpoint")

@@ -41,7 +41,8 @@ def job_name(case):
 
 
 @pytest.fixture
-def site(spark, tmp_path):
+def site(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("debitwatch.streaming.site.EPOCHS_PER_SNAPSHOT", 2)
     arrivals_dir = deliver(tmp_path / "arrivals")
     return Site(spark, arrivals_dir, str(tmp_path / "data"), str(tmp_path / "store"))
 
@@ -170,6 +171,28 @@ def test_a_resend_is_looked_for_on_its_own_day_only(site):
     assert rows_of(stored, "trans_date") == Counter((at(n),) for n in (1, 2, 3, 4))
 
 
+@pytest.mark.parametrize(
+    "job, state", [(arrivals.upsert_cards, "dim_cards"), (alerts.behaviour_alerts, "last_debits")]
+)
+def test_state_is_written_for_touched_cards_and_read_from_its_last_snapshot(site, job, state):
+    folder = Path(site.store_dir, state)
+
+    def cards_written(epoch, numbers):
+        rows = {
+            "cards": [card(epoch + 1, number) for number in numbers],
+            "transactions": [debit(epoch + 1, card_num=number) for number in numbers],
+        }
+        deliver(site.arrivals_dir, **rows)
+        job(site).collect()
+        return site.spark.read.parquet(f"{folder}/epoch={epoch}").count()
+
+    deliver(site.data_dir)
+    assert [cards_written(*wave) for wave in enumerate(["abc", "a", "d"])] == [3, 1, 4]
+    for outdated in folder.glob("epoch=[01]/*.parquet"):
+        outdated.write_text("spoilt for the test, so that reading it would fail")
+    assert cards_written(3, "bc") == 2
+
+
 def test_only_touched_hits_are_written_and_a_card_follows_its_holder(site):
     def after(*debits):
         deliver(site.arrivals_dir, transactions=list(debits))
