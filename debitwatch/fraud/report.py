@@ -75,10 +75,15 @@ def status_report(bank: Bank, card_days: DataFrame | None = None) -> DataFrame:
 
 def all_rules_report(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> DataFrame:
     """The status report with the different-cities and amount-probing lines, over all history."""
-    preparations = [bank.with_distinct_holders, partial(classify_behaviour, bank, rules)]
-    bank, caught = run_together(bank[TRANSACTIONS].sparkSession, preparations)
+
+    def status_half() -> tuple[Bank, DataFrame]:
+        joined = bank.with_distinct_holders()
+        return joined, status_report(joined)
+
+    halves = [status_half, partial(classify_behaviour, bank, rules)]
+    (joined, status_lines), caught = run_together(bank[TRANSACTIONS].sparkSession, halves)
     per_card = caught.groupBy("card_key", "event_type").agg(F.max("trans_date").alias("event_dt"))
-    return status_report(bank).unionByName(behaviour_lines(per_card, bank))
+    return status_lines.unionByName(behaviour_lines(per_card, joined))
 
 
 def behaviour_lines(per_card: DataFrame, bank: Bank) -> DataFrame:
