@@ -51,11 +51,8 @@ def find_contamination(
     ``automaton_bytes`` is therefore dealt to several, with one pass each and the same result.
     """
     spark, earlier = documents.sparkSession, unused_name()
-    items = benchmark.select(
-        whole_text(item_id).alias("id"), F.explode(
-            F.array(*map(whole_text, item_texts))
-        ).alias("text")
-    )
+    item_text = F.explode(F.array(*map(whole_text, item_texts)))
+    items = benchmark.select(whole_text(item_id).alias("id"), item_text.alias("text"))
     scanned = documents.drop("matches").withColumn("matches", F.array().cast(_MATCHES))
     between_passes = RollingTable("scanned")
     for number, part in enumerate(_parts(items, automaton_bytes)):

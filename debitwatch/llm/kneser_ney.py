@@ -205,10 +205,8 @@ def _frequent_words(texts: DataFrame, limit: int) -> tuple[pa.Array, int]:
         distinct, indices = Words(chunk).dictionary()
         return distinct, np.bincount(indices)
 
-    counted = per_chunk(
-        texts, count, "word string, n long"
-    ).groupBy("word").agg(F.sum("n").alias("n"))
-    counted, distinct_words = materialize_counting(counted, "words")
+    per_word = per_chunk(texts, count, "word string, n long").groupBy("word")
+    counted, distinct_words = materialize_counting(per_word.agg(F.sum("n").alias("n")), "words")
     eligible = counted.where((F.col("n") > 1) & (F.octet_length("word") <= MAX_WORD_BYTES))
     ranked = eligible.orderBy(F.desc("n"), "word").take(limit)
     return pa.array([row.word for row in ranked], pa.string()), distinct_words

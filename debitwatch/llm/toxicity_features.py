@@ -42,11 +42,9 @@ _Z = 1.96
 
 FEATURES = (
     *(
-        f"{kind}_{value}" for kind in (
-            "insult",
-            "word",
-            "stem",
-        ) for value in ("density", "sum", "max")
+        f"{kind}_{value}"
+        for kind in ("insult", "word", "stem")
+        for value in ("density", "sum", "max")
     ),
     "second_person_density",
     "second_person_proximity",

@@ -90,7 +90,6 @@ def test_odd_rows_without_any_trusted_text(spark):
     rows = with_clashes(with_repeat_and_null_id(documents(spark, texts)), "kept", "level", "good")
     labels = frame(spark, [(None, 1), (0, None), (1, 1), (1, 0)], LABELS)
     judged = PerplexityFilter().classify(rows, labels).collect()
-    assert [
-        (row.kept, round(row.perplexity, 4)) for row in judged
-    ] == [(True, 2)] * (len(texts) + 2)
+    verdicts = [(row.kept, round(row.perplexity, 4)) for row in judged]
+    assert verdicts == [(True, 2)] * (len(texts) + 2)
     assert PerplexityFilter().classify(rows.limit(0), labels.limit(0)).count() == 0

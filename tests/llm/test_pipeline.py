@@ -79,9 +79,8 @@ def test_digests(spark, data_dir):
     overlap = by_id(jobs.benchmark_overlap(spark, data_dir))[84]
     assert (overlap.n_hit, overlap.n_items, overlap.items_sha256) == (13, 2, digest("10,9"))
     ids = Tokenizer.from_file(jobs.tokenizer_file()).encode(CLEAN[0]).ids
-    assert by_id(
-        jobs.token_digests(spark, data_dir)
-    )[0].ids_sha256 == digest(" ".join(map(str, ids)))
+    tokens = by_id(jobs.token_digests(spark, data_dir))[0]
+    assert tokens.ids_sha256 == digest(" ".join(map(str, ids)))
 
 
 def test_held_out_toxicity_of_the_sample(spark, large_sample_dir):
@@ -96,9 +95,8 @@ def test_held_out_toxicity_of_the_sample(spark, large_sample_dir):
 )
 def test_filters_keep_the_good_documents_of_the_sample(spark, large_sample_dir, job, bad_kept):
     labels = jobs.read_table(spark, large_sample_dir, "labels")
-    rows = job(spark, large_sample_dir).join(labels, "doc_id").selectExpr(
-        "quality", "int(kept) kept"
-    )
+    labelled = job(spark, large_sample_dir).join(labels, "doc_id")
+    rows = labelled.selectExpr("quality", "int(kept) kept")
     kept = dict(rows.groupBy("quality").avg("kept").collect())
     assert kept[1] >= 0.95 and kept[0] <= bad_kept
 
