@@ -39,9 +39,8 @@ def export_report(report: DataFrame, archive_dir: str, day: Day, size: int | Non
     header; an empty report gives the header alone. If a replay changes the export's name, the
     earlier one stays in the archive, marked as superseded.
     """
-    order, lines = [
-        F.asc_nulls_last(name) for name in REPORT_KEY
-    ], report.select(*REPORT_SCHEMA.names)
+    order = [F.asc_nulls_last(name) for name in REPORT_KEY]
+    lines = report.select(*REPORT_SCHEMA.names)
     if (lines.count() if size is None else size) <= LINES_PER_TASK:
         in_order = lines.coalesce(1).sortWithinPartitions(*order)
         records = in_order.select(F.monotonically_increasing_id().alias("row_no"), "*")

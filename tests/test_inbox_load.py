@@ -171,9 +171,8 @@ def test_a_replay_keeps_the_stored_masters_and_needs_all_files(offices, mode):
     offices.inbox = full_inbox
     offices.send("south", 2, payment(2, "13:00:00"))
     replayed = offices.nightly(*options, "--replay-late")
-    assert rows_of(
-        replayed.read(cli.MODES[mode].report), "event_dt"
-    ) == Counter([(at(2, "13:00:00"),)])
+    report = replayed.read(cli.MODES[mode].report)
+    assert rows_of(report, "event_dt") == Counter([(at(2, "13:00:00"),)])
     (superseded,) = Path(offices.warehouse_dir).glob("archive/*/*/*/_SUPERSEDED")
     assert superseded.parent.name.endswith("12-00-00")
     after = stored_files()

@@ -59,9 +59,8 @@ def test_transactions_that_follow_their_days_snapshots_still_load(bench, mode):
     clients = [client(n, passport_valid_to=day(0)) for n in (1, 2, 3)]
     bench.load(ALL_FEEDS, mode, **one_holder(clients=clients, transactions=[debit(1)]))
     bench.load(ALL_FEEDS, mode, transactions=[debit(2)])
-    assert rows_of(
-        bench.warehouse.read(mode.report), "event_dt", "batch_date"
-    ) == Counter([(at(2), day(3))])
+    report = bench.warehouse.read(mode.report)
+    assert rows_of(report, "event_dt", "batch_date") == Counter([(at(2), day(3))])
 
 
 def test_a_report_waits_for_dimensions_that_another_job_merged_further(bench):
@@ -141,9 +140,8 @@ def test_a_change_of_mode_needs_only_the_last_day_and_doubles_nothing(spark, ben
     assert rows_of(set_aside, "reason") == Counter([("null_key",), ("conflicting_key",)])
 
     files = bench.files()
-    assert rows_of(
-        upkeep.migrate_warehouse_to_scd1(spark, last_day, bench.warehouse_dir)
-    ) == outcomes
+    repeated = upkeep.migrate_warehouse_to_scd1(spark, last_day, bench.warehouse_dir)
+    assert rows_of(repeated) == outcomes
     assert bench.files() == files
 
 
