@@ -103,8 +103,9 @@ class SimHash:
         shared = placed.groupBy("cell").count().where(F.col("count") > 1)
         tiles = F.ceil(F.col("count") / self.tile_points)
         own_tile = F.pmod(F.xxhash64("fingerprint"), tiles)
+        # Spark's size estimate ignores the grids, so it would broadcast every placed point.
         neighbourhoods = (
-            skew_join(placed, shared, "cell")
+            skew_join(placed.hint("merge"), shared, "cell")
             .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
             .groupBy("cell", F.least(own_tile, "other_tile"), F.greatest(own_tile, "other_tile"))
             .agg(

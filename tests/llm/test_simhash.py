@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from debitwatch.llm.simhash import SimHash
+from debitwatch.storage import materialize
 from tests.llm.texts import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -84,3 +85,22 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert SimHash().deduplicate(documents(spark, [])).count() == 0
+
+
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """The plan of each intermediate table, by its purpose."""
+    plans = {}
+
+    def explain_and_store(rows, purpose):
+        rows.explain()
+        plans[purpose] = capsys.readouterr().out
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("debitwatch.llm.simhash.materialize", explain_and_store)
+    return plans
+
+
+def test_deduplicating_never_broadcasts_the_points_of_all_grids(spark, stored_plans):
+    SimHash().deduplicate(documents(spark, [prose(seed, 50) for seed in range(3)]))
+    assert "Join" in stored_plans["stars"] and "Broadcast" not in stored_plans["stars"]
