@@ -104,3 +104,9 @@ def stored_plans(monkeypatch, capsys):
 def test_deduplicating_never_broadcasts_the_points_of_all_grids(spark, stored_plans):
     SimHash().deduplicate(documents(spark, [prose(seed, 50) for seed in range(3)]))
     assert "Join" in stored_plans["stars"] and "Broadcast" not in stored_plans["stars"]
+
+
+def test_grouping_never_broadcasts_the_points_of_all_grids(spark, stored_plans):
+    found = SimHash().components(documents(spark, [prose(seed % 2, 50) for seed in range(3)]))
+    assert {row.doc_id: row.component_id for row in found.collect()} == {0: 0, 1: 1, 2: 0}
+    assert "Join" in stored_plans["stars"] and "Broadcast" not in stored_plans["stars"]
