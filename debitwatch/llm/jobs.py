@@ -18,7 +18,7 @@ from debitwatch.llm.ppm import train_ppm
 from debitwatch.llm.quality_rules import RiskControl, measure_documents
 from debitwatch.llm.repeats import RepeatRemover
 from debitwatch.llm.scoring import score_documents
-from debitwatch.llm.secret_scan import NOVEL, PATTERNS, common_identifiers, scan_secrets
+from debitwatch.llm.secret_scan import KINDS, NOVEL, PATTERNS, common_identifiers, scan_secrets
 from debitwatch.llm.simhash import SimHash
 from debitwatch.llm.toxicity import ToxicityModel
 from debitwatch.llm.unigrams import train_unigrams
@@ -83,11 +83,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, by fixed patterns and by compression novelty."""
+    """Where each document holds credentials, by fixed patterns and by compression novelty.
+
+    A pattern's span is its whole match, so that of an assignment includes the name.
+    """
+
+    def ranked(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        rank = F.array_position(F.lit(list(KINDS)), kind).alias("rank")
+        span = F.concat_ws(":", kind, start, secret["end"]).alias("span")
+        return F.struct(start.alias("start"), rank, span)
 
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, ranked))["span"], ",")
 
     def count(kind: str) -> Column:
         own = F.filter("secrets", lambda secret: secret["kind"] == kind)

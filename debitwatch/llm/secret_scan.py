@@ -58,17 +58,21 @@ IDENTIFIER_WORDS = """
 
 MAX_IDENTIFIER_CHARS = 64
 _IDENTIFIER = r"\b[A-Za-z][a-z]++(?:_[a-z]{2,}+|[A-Z][a-z]{2,}+){1,8}+\b"
-_SECRET = "struct<kind string, start long, end long, novelty double>"
+_SECRET = "struct<kind string, start long, end long, novelty double, match_start long>"
 _RESULTS = f"secrets array<{_SECRET}>, redacted string"
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive, and the compressed bytes that it adds per character."""
+    """A span in code points, end exclusive, and the compressed bytes that it adds per character.
+
+    ``match_start`` is where its pattern began to match: for an assignment, at the name.
+    """
 
     kind: str
     start: int
     end: int
     novelty: float
+    match_start: int
 
 
 def common_identifiers(documents: DataFrame, text: str = "text", limit: int = 2000) -> list[str]:
@@ -146,7 +150,8 @@ class Scanner:
 
     def scan(self, text: str) -> list[Secret]:
         """The patterns' spans and the novel ones."""
-        measured = (Secret(NOVEL, *at, self.novelty(text, *at)) for at in self._candidates(text))
+        candidates = self._candidates(text)
+        measured = (Secret(NOVEL, *at, self.novelty(text, *at), at[0]) for at in candidates)
         novel = (secret for secret in measured if secret.novelty >= self._min_novelty)
         found = [*self._pattern_secrets(text), *novel]
         return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
@@ -163,7 +168,8 @@ class Scanner:
         for kind, (pattern, group, least) in PATTERNS.items():
             for match in re.finditer(pattern, text, re.ASCII):
                 if len(match[group]) >= least:
-                    yield Secret(kind, *match.span(group), self.novelty(text, *match.span(group)))
+                    at = match.span(group)
+                    yield Secret(kind, *at, self.novelty(text, *at), match.start())
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         for match in self._candidate.finditer(text):

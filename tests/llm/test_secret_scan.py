@@ -5,7 +5,9 @@ All credentials here are made up for the tests.
 
 import random
 import string
+from hashlib import sha256
 
+from debitwatch.llm.jobs import secret_spans
 from debitwatch.llm.secret_scan import common_identifiers, scan_secrets
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -82,3 +84,20 @@ def test_redaction_and_odd_rows(spark):
     assert len(scanned) == len(texts) + 2
     assert all(row.redacted == expected[row.doc_id or 0] for row in scanned)
     assert scan_secrets(rows.limit(0), common_identifiers(rows.limit(0))).count() == 0
+
+
+def test_the_job_lists_whole_matches_in_order_of_their_starts(spark, tmp_path):
+    expected = {
+        "é😀 PassWord = 'hunter2'": "assign:3:22",
+        f'"apikey": "{HEX}"': "assign:1:35,hex:11:35",
+        f"{HEX}api_key=AKIA{'A' * 16}": "hex:0:25,assign:24:52,access:32:52",
+        "token=short\0\r\nsecret==abcde": "assign:14:27",
+        None: "",
+    }
+    documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(secret_spans(spark, str(tmp_path)))
+    for number, base in enumerate(expected.values()):
+        row = found[number]
+        assert row.base_sha256 == sha256(base.encode()).hexdigest()
+        assert [s for s in row.spans.split(",") if not s.startswith("novel")] == base.split(",")
+        assert all(row[f"n_{kind}"] == base.count(kind) for kind in ("assign", "access", "hex"))
