@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from debitwatch.functions.identity import card_prefix, card_trimmed, full_name
 from debitwatch.functions.operations import is_debit
 from debitwatch.operators.insert_only import past_the_mark, rows_to_insert
-from debitwatch.operators.joins import childless, left_join_children, skew_join, union_all
+from debitwatch.operators.joins import (
+    as_lookup,
+    childless,
+    left_join_children,
+    skew_join,
+    union_all,
+)
 from debitwatch.operators.marks import Calendar
 from debitwatch.schemas import (
     ACCOUNTS,
@@ -143,7 +149,7 @@ def with_cities(operations: DataFrame, terminals: DataFrame) -> DataFrame:
     a terminal are counted up front, as the right side of a left join can't be split.
     """
     cities = terminals.groupBy(F.col("terminal_id").alias("terminal"), "terminal_city")
-    counted = cities.agg(F.count("*").alias("terminal_rows"))
+    counted = as_lookup(materialize(cities.agg(F.count("*").alias("terminal_rows")), "cities"))
     return skew_join(operations, counted, "terminal", "left").fillna(1, "terminal_rows")
 
 

@@ -19,28 +19,36 @@ from pyspark.sql import functions as F
 
 from debitwatch.functions.times import HOUR, epoch_seconds
 from debitwatch.operators.joins import skew_join
+from debitwatch.operators.partitioning import spread
 from debitwatch.storage import materialize, materialize_counting
 
 BUSY_CARD_ROWS = 10_000
 _SECOND_WITHOUT_TIME = 2**50
 
 # Card numbers begin alike, and Spark sorts fastest when the first bytes of a key differ.
-PIECE_KEY = ("piece_hash", "card_key", "piece")
+_PLACEMENT = ("piece_hash", "card_key")
+PIECE_KEY = (*_PLACEMENT, "piece")
 
 
 @dataclass(frozen=True)
 class BusyCards:
-    """The cards whose histories are too long for one task: a stored table of their keys."""
+    """The cards whose histories are too long for one task: a stored table of their keys.
+
+    ``all_rows`` is the number of rows of all cards, quiet ones included.
+    """
 
     keys: DataFrame
     count: int
+    all_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame) -> BusyCards:
         """Count every card's rows."""
         counted = rows.groupBy("card_key").agg(F.count("card_key").alias("rows"))
+        counted = materialize(counted, "card-sizes")
+        all_rows = counted.agg(F.sum("rows")).first()[0] or 0
         busy = counted.where(F.col("rows") >= BUSY_CARD_ROWS).select("card_key")
-        return cls(*materialize_counting(busy, "busy-cards"))
+        return cls(*materialize_counting(busy, "busy-cards"), all_rows)
 
     def only(self, rows: DataFrame) -> DataFrame:
         """The rows of busy cards."""
@@ -68,7 +76,7 @@ class BusyCards:
             busy_rows = materialize(collapse(self.only(rows)), "busy-rows")
             pieces = pieces.unionByName(_with_pieces(busy_rows))
         hashed = pieces.select(F.xxhash64("card_key", "piece").alias("piece_hash"), "*")
-        return collapse(hashed.repartition(*PIECE_KEY))
+        return collapse(spread(hashed, self.all_rows, *_PLACEMENT))
 
 
 def _with_pieces(rows: DataFrame) -> DataFrame:
@@ -83,7 +91,7 @@ def _with_pieces(rows: DataFrame) -> DataFrame:
         }
     )
     rank = F.col("before_hour") + F.col("in_hour") * F.pmod(second, F.lit(HOUR)) / HOUR
-    piece = F.floor(rank / F.col("piece_rows")).alias("piece")
+    piece = F.coalesce(F.floor(rank / F.col("piece_rows")), F.lit(0)).alias("piece")
     return skew_join(timed, paces, ["card_key", "hour"]).select(*rows.columns, piece)
 
 
@@ -113,7 +121,7 @@ def with_previous(
         carried: the columns to carry over, as fields of the struct ``previous``. That struct is
             null on a card's first row.
         keep: a condition on the row and ``previous``. It is applied as early as it can be, so
-            that only matches and the edges of pieces are shuffled a second time. It may also use
+            that only busy cards' matches and edges of pieces are shuffled again. It may also use
             ``closes_piece``, which is true for every card's last row, among a few others.
     """
     values = F.struct(*carried)
@@ -126,12 +134,13 @@ def with_previous(
         }
     )
     is_cut = F.col("piece").isNotNull()
-    opens_piece = is_cut & (F.col("position") == 1)
-    is_edge = opens_piece | (is_cut & F.col("closes_piece"))
+    opens_piece = F.col("position") == 1
+    is_edge = opens_piece | F.col("closes_piece")
     carried_in = F.lag(values).over(across_pieces(is_edge))
-    return (
-        scanned.where(is_edge | keep)
+    quiet = scanned.where(~is_cut & keep)
+    busy = (
+        scanned.where(is_cut & (is_edge | keep))
         .withColumn("previous", F.when(opens_piece, carried_in).otherwise(F.col("previous")))
         .where(keep)
-        .drop("piece_hash", "piece", "position", "closes_piece")
     )
+    return quiet.unionByName(busy).drop("piece_hash", "piece", "position", "closes_piece")
