@@ -20,6 +20,7 @@ from debitwatch.functions.times import seconds_between
 from debitwatch.operators.card_history import BusyCards, with_previous
 from debitwatch.operators.joins import skew_join, union_all
 from debitwatch.schemas import FLAG, MONEY, TERMINALS, TEXT, TIME, TRANSACTIONS, columns
+from debitwatch.storage import materialize
 
 # A card's first attempt has no predecessor and is compared with this amount.
 OPENING_AMOUNT = 1000
@@ -128,11 +129,16 @@ def collapse_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy(*keys).agg(*(value.alias(name) for name, value in merged.items()))
 
 
-def compared_attempts(bank: Bank, keep: Column) -> DataFrame:
+def compared_attempts(bank: Bank, keep: Column, per_card: DataFrame | None = None) -> DataFrame:
     """Each card's attempts that meet ``keep``, with the attempt before as ``previous``."""
     busy = BusyCards.find(debit_operations(bank[TRANSACTIONS]))
     pieces = busy.cut(located_debits(bank), collapse_attempts)
-    return with_previous(pieces, _TIE_BREAKS, COMPARED_COLUMNS, keep)
+    return with_previous(pieces, _TIE_BREAKS, COMPARED_COLUMNS, keep, per_card)
+
+
+def owned_attempts(bank: Bank, keep: Column) -> DataFrame:
+    """The ``compared_attempts``, repeated for their owners as in ``with_owners``."""
+    return compared_attempts(bank, keep, materialize(_owners(bank), "owners"))
 
 
 def classify_behaviour(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> DataFrame:
@@ -181,8 +187,11 @@ def with_owners(per_card: DataFrame, bank: Bank) -> DataFrame:
     Adds their greatest ``client_id``, ``fio`` and ``phone``, and ``holder_rows``, the number of
     times that repeated dimension rows make each of the card's debits appear in the mart.
     """
-    owners = bank.holders.groupBy("card_key", "card_num", "passport_num").agg(
+    return skew_join(per_card, _owners(bank), "card_key")
+
+
+def _owners(bank: Bank) -> DataFrame:
+    return bank.holders.groupBy("card_key", "card_num", "passport_num").agg(
         *(F.max(name).alias(name) for name in ("client_id", "fio", "phone")),
         F.count("*").alias("holder_rows"),
     )
-    return skew_join(per_card, owners, "card_key")

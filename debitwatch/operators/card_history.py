@@ -111,7 +111,11 @@ def across_pieces(is_edge: Column) -> WindowSpec:
 
 
 def with_previous(
-    pieces: DataFrame, tie_breaks: Sequence[str], carried: Sequence[str], keep: Column
+    pieces: DataFrame,
+    tie_breaks: Sequence[str],
+    carried: Sequence[str],
+    keep: Column,
+    per_card: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the card's row before it, and keep the rows that meet a condition.
 
@@ -123,6 +127,8 @@ def with_previous(
         keep: a condition on the row and ``previous``. It is applied as early as it can be, so
             that only busy cards' matches and edges of pieces are shuffled again. It may also use
             ``closes_piece``, which is true for every card's last row, among a few others.
+        per_card: a table to join the kept rows with on ``card_key``, with few rows per card. It
+            comes to where the quiet cards' rows are, so that they are not shuffled again.
     """
     values = F.struct(*carried)
     inside = within_piece(tie_breaks)
@@ -143,4 +149,8 @@ def with_previous(
         .withColumn("previous", F.when(opens_piece, carried_in).otherwise(F.col("previous")))
         .where(keep)
     )
+    if per_card is not None:
+        # A null piece leaves the hash of the card's key unchanged.
+        quiet = quiet.join(per_card.withColumn("piece_hash", F.xxhash64("card_key")), [*_PLACEMENT])
+        busy = skew_join(busy, per_card, "card_key")
     return quiet.unionByName(busy).drop("piece_hash", "piece", "position", "closes_piece")

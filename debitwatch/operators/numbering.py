@@ -8,20 +8,24 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from debitwatch.operators.partitioning import spread
 from debitwatch.storage import materialize
 
 # monotonically_increasing_id holds the position within a partition in its lower 33 bits.
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column], start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column], start: int = 1, size: int = 0
+) -> DataFrame:
     """Put ``row_no`` in front of the columns, counting from ``start`` in the given order.
 
     Each range of the order is sorted and numbered by its own task. The result is written down,
     since ranges could differ if they were computed again, and shifted by the sizes of the
-    ranges before it. Only those sizes, one per partition, are collected.
+    ranges before it. Only those sizes, one per partition, are collected. Given a rough ``size``
+    of the rows, the ranges are small enough to be sorted in memory.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = spread(rows, size, *order, by_range=True).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn("place", F.monotonically_increasing_id()), "numbered")
     range_no = F.shiftright("place", _POSITION_BITS).cast("int")
     position = F.col("place").bitwiseAND(2**_POSITION_BITS - 1)

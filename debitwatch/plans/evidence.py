@@ -15,7 +15,7 @@ from debitwatch.functions.times import calendar_day, day_start
 from debitwatch.operators.joins import skew_join
 from debitwatch.operators.numbering import number_rows
 from debitwatch.plans.common import MART_FEEDS, card_number, delivered_debits, loaded_bank
-from debitwatch.schemas import ALL_FEEDS, BLACKLIST, MASTER_FEEDS
+from debitwatch.schemas import ALL_FEEDS, BLACKLIST, MASTER_FEEDS, TRANSACTIONS
 from debitwatch.sources.deliveries import read_deliveries, read_feed
 from debitwatch.storage import materialize
 
@@ -103,7 +103,8 @@ def debit_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All attempts in order of client name and time, with their changes of amount and city."""
-    attempts = _owned_attempts(spark, data_dir, keep=F.lit(True)).select(
+    bank = loaded_bank(spark, data_dir, MART_FEEDS)
+    attempts = behaviour.owned_attempts(bank, keep=F.lit(True)).select(
         "fio",
         *ATTEMPT_KEY,
         "trans_id",
@@ -111,7 +112,8 @@ def client_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         behaviour.amount_drop().alias("amount_drop"),
         behaviour.city_changed().alias("city_changed"),
     )
-    return number_rows(attempts, [F.asc_nulls_last(name) for name in _TIMELINE_ORDER])
+    order = [F.asc_nulls_last(name) for name in _TIMELINE_ORDER]
+    return number_rows(attempts, order, size=bank[TRANSACTIONS].count())
 
 
 def different_city_debits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +148,7 @@ def rapid_behaviour_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _owned_attempts(spark: SparkSession, data_dir: str, keep: Column) -> DataFrame:
-    bank = loaded_bank(spark, data_dir, MART_FEEDS)
-    return behaviour.with_owners(behaviour.compared_attempts(bank, keep), bank)
+    return behaviour.owned_attempts(loaded_bank(spark, data_dir, MART_FEEDS), keep)
 
 
 def amount_probing_runs(spark: SparkSession, data_dir: str) -> DataFrame:

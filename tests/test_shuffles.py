@@ -76,3 +76,17 @@ def test_a_lookup_is_held_in_memory_only_while_it_fits(spark, monkeypatch, capsy
 
 def test_a_quiet_card_passes_one_window(spark, data_dir, steps_of_transactions):
     assert steps_of_transactions(JOBS["behaviour_events"](spark, data_dir)).count("Window") == 1
+
+
+@pytest.mark.parametrize(
+    "name, shuffles",
+    [
+        ("behaviour_events", 1),
+        ("client_timeline", 2),
+    ],
+)
+def test_attempts_are_shuffled_only_to_order_them(
+    spark, data_dir, steps_of_transactions, monkeypatch, name, shuffles
+):
+    monkeypatch.setattr("debitwatch.operators.numbering.materialize", lambda rows, _: rows)
+    assert steps_of_transactions(JOBS[name](spark, data_dir)).count("Exchange") == shuffles
