@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from debitwatch.functions.operations import is_rejected
 from debitwatch.functions.times import calendar_day
-from debitwatch.operators.joins import skew_join
+from debitwatch.operators.joins import as_lookup, skew_join
 from debitwatch.session import run_together
 from debitwatch.storage import materialize
 
@@ -69,18 +69,41 @@ def day_part_debits() -> Column:
 
 def with_habits(debits: DataFrame, history: DataFrame, *habits: Habit) -> DataFrame:
     """Add to each debit the habits' figures from the history; null where one of its keys is."""
-    day = {"trans_day": calendar_day("trans_date")}
+    described, history = _with_day(debits), _with_day(history)
 
     def summarize(habit: Habit) -> DataFrame:
-        alike = history.withColumns(day).groupBy(*habit.keys)
-        return materialize(alike.agg(*habit.figures), "habit")
+        return as_lookup(_summary(history, habit))
 
     summaries = run_together(debits.sparkSession, (partial(summarize, habit) for habit in habits))
-    described = debits.withColumns(day)
     for habit, summary in zip(habits, summaries, strict=True):
         described = skew_join(described, summary, habit.keys, "left")
     return described
 
 
+def with_own_habits(debits: DataFrame, broad: Habit, fine: Habit) -> DataFrame:
+    """``with_habits`` for debits that are their own history, in one join with the debits.
+
+    The keys of ``fine`` must include those of ``broad``.
+    """
+    described = _with_day(debits)
+    summaries = (partial(_summary, described, habit) for habit in (broad, fine))
+    overall, detail = run_together(debits.sparkSession, summaries)
+    is_known = ~F.array_contains(F.array(*map(F.isnull, fine.keys)), True)
+    figures = {n: F.when(is_known, F.col(n)) for n in detail.columns if n not in fine.keys}
+    both = skew_join(detail.withColumns(figures), overall, broad.keys, "left")
+    keys = {key: f"habit_{key}" for key in fine.keys}
+    both = as_lookup(materialize(both.withColumnsRenamed(keys), "habits"))
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in keys.items()]
+    return described.join(both, same_keys, "left").drop(*keys.values())
+
+
+def _summary(history: DataFrame, habit: Habit) -> DataFrame:
+    return materialize(history.groupBy(*habit.keys).agg(*habit.figures), "habit")
+
+
+def _with_day(debits: DataFrame) -> DataFrame:
+    return debits.withColumn("trans_day", calendar_day("trans_date"))
+
+
 def _day_part() -> Column:
     return (F.hour("trans_date") / HOURS_PER_DAY_PART).cast("int")

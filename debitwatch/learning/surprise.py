@@ -35,7 +35,7 @@ def surprising_debits(debits: DataFrame, min_surprise: float) -> DataFrame:
         for reason in reasons
     )
     return (
-        habits.with_habits(debits, debits, habits.overall_use(), habits.use_by_city())
+        habits.with_own_habits(debits, habits.overall_use(), habits.use_by_city())
         .withColumns(parts)
         .withColumn("surprise", sum(map(F.col, parts)))
         .where(F.col("surprise") >= min_surprise)

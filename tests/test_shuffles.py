@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.fraud import mart
+from debitwatch.learning import habits, surprise
 from debitwatch.operators import joins, partitioning
 from debitwatch.operators.card_history import BusyCards
 from debitwatch.plans.catalog import JOBS
 from debitwatch.plans.common import loaded_bank
 from debitwatch.schemas import ALL_FEEDS, TERMINALS, TRANSACTIONS
-from tests.compare import settings
+from tests.compare import rows_of, settings
 from tests.tables import debit, deliver, listing, one_holder, terminal
 
 NOTHING_SEEMS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "1"}
@@ -90,3 +91,21 @@ def test_attempts_are_shuffled_only_to_order_them(
 ):
     monkeypatch.setattr("debitwatch.operators.numbering.materialize", lambda rows, _: rows)
     assert steps_of_transactions(JOBS[name](spark, data_dir)).count("Exchange") == shuffles
+
+
+def test_surprise_needs_no_sort_of_the_debits(bank, steps_of_transactions, monkeypatch):
+    located = mart.with_current_city(mart.debit_operations(bank[TRANSACTIONS]), bank[TERMINALS])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_LOOKUP_BYTES", 0)
+    steps = steps_of_transactions(surprise.surprising_debits(located, 8.0))
+    assert steps.count("Exchange") == 1 and "Sort" not in steps
+
+
+def test_own_habits_equal_those_from_a_history_where_keys_are_null(bank):
+    second = F.second("trans_date")
+    debits = bank[TRANSACTIONS].withColumns(
+        {"card_key": F.when(second % 2 > 0, "card"), "terminal_city": F.when(second % 3 > 0, "Азов")}
+    )
+    known = habits.overall_use(), habits.use_by_city()
+    own, general = habits.with_own_habits(debits, *known), habits.with_habits(debits, debits, *known)
+    whole_row = F.to_json(F.struct(*general.columns))
+    assert rows_of(own.select(whole_row)) == rows_of(general.select(whole_row))
