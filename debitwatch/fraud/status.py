@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from debitwatch.fraud import codes
 from debitwatch.fraud.mart import Bank, debit_operations, join_terminals
 from debitwatch.functions.times import day_start, time_literal
-from debitwatch.operators.joins import skew_join
+from debitwatch.operators.joins import as_lookup, narrow_to, skew_join
 from debitwatch.schemas import BLACKLIST, TERMINALS, TRANSACTIONS
 from debitwatch.storage import materialize
 
@@ -71,8 +71,8 @@ def holders_at_risk(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
 def suspicious_debits(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:
     """Each debit that a rule catches, once for each holder that it catches it for."""
     holders = materialize(holders_at_risk(bank, rule).drop("batch_date"), "holders")
-    debits = skew_join(debit_operations(bank[TRANSACTIONS]), holders, "card_key")
-    return debits.where(rule(F.col("trans_date")))
+    debits = narrow_to(debit_operations(bank[TRANSACTIONS]), holders, "card_key")
+    return skew_join(debits, as_lookup(holders), "card_key").where(rule(F.col("trans_date")))
 
 
 def suspicious_operations(bank: Bank, rule: Rule = any_status_rule) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debitwatch.fraud import mart
+from debitwatch.fraud import mart, status
 from debitwatch.learning import habits, surprise
 from debitwatch.operators import joins, partitioning
 from debitwatch.operators.card_history import BusyCards
@@ -109,3 +109,7 @@ def test_own_habits_equal_those_from_a_history_where_keys_are_null(bank):
     own, general = habits.with_own_habits(debits, *known), habits.with_habits(debits, debits, *known)
     whole_row = F.to_json(F.struct(*general.columns))
     assert rows_of(own.select(whole_row)) == rows_of(general.select(whole_row))
+
+
+def test_status_rules_do_not_shuffle_all_debits(bank, steps_of_transactions):
+    assert "Exchange" not in steps_of_transactions(status.suspicious_operations(bank))
