@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from debitwatch.functions.operations import is_rejected
 from debitwatch.functions.times import calendar_day
-from debitwatch.operators.joins import as_lookup, skew_join
+from debitwatch.operators.joins import as_lookup, bloom_filter, skew_join
 from debitwatch.session import run_together
 from debitwatch.storage import materialize
 
@@ -27,10 +27,14 @@ STABLE_DIGITS = 6
 
 @dataclass(frozen=True)
 class Habit:
-    """Figures over the debits that agree in some keys."""
+    """Figures over the debits that agree in some keys.
+
+    A ``sparse`` habit has about as many groups as debits, so only those in demand are counted.
+    """
 
     keys: Sequence[str]
     figures: Sequence[Column]
+    sparse: bool = False
 
 
 def log_amount() -> Column:
@@ -59,7 +63,7 @@ def use_by_visit() -> Habit:
     """A card's debits and rejections at one terminal on one day."""
     rejections = F.count_if(is_rejected()).alias("visit_rejections")
     figures = [F.count("*").alias("visit_debits"), rejections]
-    return Habit(["card_key", "terminal", "trans_day"], figures)
+    return Habit(["card_key", "terminal", "trans_day"], figures, sparse=True)
 
 
 def day_part_debits() -> Column:
@@ -72,7 +76,10 @@ def with_habits(debits: DataFrame, history: DataFrame, *habits: Habit) -> DataFr
     described, history = _with_day(debits), _with_day(history)
 
     def summarize(habit: Habit) -> DataFrame:
-        return as_lookup(_summary(history, habit))
+        if not habit.sparse:
+            return as_lookup(_summary(history, habit))
+        in_demand = bloom_filter(described, F.xxhash64(*habit.keys), debits.count())
+        return as_lookup(_summary(in_demand(history), habit))
 
     summaries = run_together(debits.sparkSession, (partial(summarize, habit) for habit in habits))
     for habit, summary in zip(habits, summaries, strict=True):

@@ -19,7 +19,7 @@ from debitwatch.functions.times import day_literal
 from debitwatch.learning import scoring
 from debitwatch.learning.segments import with_segments
 from debitwatch.learning.surprise import surprising_debits
-from debitwatch.operators.joins import narrow_to, union_all
+from debitwatch.operators.joins import as_lookup, bloom_filter, narrow_to, union_all
 from debitwatch.operators.snapshots import batch_dates
 from debitwatch.plans.common import card_number, delivered_debits, loaded_bank
 from debitwatch.schemas import ALL_FEEDS, TERMINALS, TRANSACTIONS
@@ -66,11 +66,15 @@ def learned_fraud_scores(
     content = [name for name in debits.columns if name not in ("trans_id", "batch_date")]
     first_row = F.min(F.struct(F.col("batch_date").alias("first_batch"), *content))
     is_held_out = F.col("first_batch") >= cutoff
+    verdicts = materialize(final_verdicts(read_reviews(spark, data_dir)), "verdicts")
+    ids = union_all([debits.where(F.col("batch_date") >= cutoff), verdicts]).select("trans_id")
+    may_be_example = bloom_filter(ids, "trans_id", ids.count())
     examples = materialize(
-        debits.groupBy("trans_id")
+        may_be_example(debits)
+        .groupBy("trans_id")
         .agg(first_row.alias("first"))
         .select("trans_id", "first.*")
-        .join(final_verdicts(read_reviews(spark, data_dir)), "trans_id", "left")
+        .join(as_lookup(verdicts), "trans_id", "left")
         .where(is_held_out | F.col("is_fraud").isNotNull()),
         "examples",
     )

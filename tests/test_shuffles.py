@@ -11,6 +11,7 @@ from debitwatch.operators.card_history import BusyCards
 from debitwatch.plans.catalog import JOBS
 from debitwatch.plans.common import loaded_bank
 from debitwatch.schemas import ALL_FEEDS, TERMINALS, TRANSACTIONS
+from debitwatch.storage import materialize
 from tests.compare import rows_of, settings
 from tests.tables import debit, deliver, listing, one_holder, terminal
 
@@ -113,3 +114,19 @@ def test_own_habits_equal_those_from_a_history_where_keys_are_null(bank):
 
 def test_status_rules_do_not_shuffle_all_debits(bank, steps_of_transactions):
     assert "Exchange" not in steps_of_transactions(status.suspicious_operations(bank))
+
+
+def test_only_the_visits_in_demand_are_counted(bank, monkeypatch):
+    stored = []
+
+    def remember(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(habits, "materialize", remember)
+    debits = mart.debit_operations(bank[TRANSACTIONS])
+    history = debits.withColumn("terminal", F.second("trans_date") % 30)
+    asked = history.where(F.second("trans_date") == 0)
+    described = habits.with_habits(asked, history, habits.use_by_visit())
+    assert [row.visit_debits for row in described.collect()] == [2, 2]
+    assert stored[0].count() < 10
