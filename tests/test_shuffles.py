@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debitwatch.fraud import mart, status
+from debitwatch.fraud import mart, report, status
 from debitwatch.learning import habits, surprise
 from debitwatch.operators import joins, partitioning
 from debitwatch.operators.card_history import BusyCards
@@ -130,3 +130,8 @@ def test_only_the_visits_in_demand_are_counted(bank, monkeypatch):
     described = habits.with_habits(asked, history, habits.use_by_visit())
     assert [row.visit_debits for row in described.collect()] == [2, 2]
     assert stored[0].count() < 10
+
+
+def test_the_four_type_report_orders_quiet_cards_once(bank, capsys):
+    report.all_rules_report(bank).explain()
+    assert capsys.readouterr().out.count("- Window ") == 1
