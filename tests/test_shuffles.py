@@ -86,6 +86,7 @@ def test_a_quiet_card_passes_one_window(spark, data_dir, steps_of_transactions):
         ("behaviour_events", 1),
         ("rapid_behaviour_events", 1),
         ("amount_probing_debits", 1),
+        ("different_city_debits", 1),
         ("client_timeline", 2),
     ],
 )
