@@ -177,6 +177,6 @@ def build_mart(bank: Bank) -> DataFrame:
     owned = left_join_children(clients, accounts, "client_id")
     holders = materialize(left_join_children(owned, cards, "account_num"), "holders")
     operations = keyed_by_card(bank[TRANSACTIONS])
-    active = join_terminals(operations, bank[TERMINALS]).join(holders, "card_key")
+    active = join_terminals(operations, bank[TERMINALS]).join(as_lookup(holders), "card_key")
     idle = childless(holders, operations, "card_key")
     return union_all([active, idle]).select(*MART_SCHEMA.names)

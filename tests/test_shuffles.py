@@ -138,3 +138,8 @@ def test_only_the_visits_in_demand_are_counted(bank, monkeypatch):
 def test_the_four_type_report_orders_quiet_cards_once(bank, capsys):
     report.all_rules_report(bank).explain()
     assert capsys.readouterr().out.count("- Window ") == 1
+
+
+def test_the_mart_does_not_sort_the_transactions(bank, steps_of_transactions, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_LOOKUP_BYTES", 0)
+    assert "Sort" not in steps_of_transactions(mart.build_mart(bank))
