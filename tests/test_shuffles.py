@@ -143,3 +143,10 @@ def test_the_four_type_report_orders_quiet_cards_once(bank, capsys):
 def test_the_mart_does_not_sort_the_transactions(bank, steps_of_transactions, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_LOOKUP_BYTES", 0)
     assert "Sort" not in steps_of_transactions(mart.build_mart(bank))
+
+
+def test_moves_between_cities_take_one_sort(spark, data_dir, steps_of_transactions, monkeypatch):
+    monkeypatch.setattr("debitwatch.plans.activity.materialize", lambda rows, _: rows)
+    steps = steps_of_transactions(JOBS["city_transitions"](spark, data_dir))
+    ordering = steps[steps.index("Window") :]
+    assert ordering.count("Sort") == ordering.count("Exchange") == 1
