@@ -12,7 +12,7 @@ from debitwatch.functions.general import is_true
 from debitwatch.functions.operations import total
 from debitwatch.functions.times import OPEN_END, day_literal
 from debitwatch.operators.card_history import BusyCards, with_previous
-from debitwatch.operators.joins import narrow_to, skew_join, union_all
+from debitwatch.operators.joins import as_lookup, narrow_to, skew_join, union_all
 from debitwatch.schemas import (
     BLACKLIST,
     COUNT,
@@ -123,7 +123,7 @@ def _in_time(debits: DataFrame, remembered: DataFrame) -> DataFrame:
         .where(F.col("earliest") <= F.col("card_mark"))
         .select("card_key", "batch_date", "card_mark")
     )
-    marks = materialize(overtaken_days, "card-marks")
+    marks = as_lookup(materialize(overtaken_days, "card-marks"))
     marked = skew_join(debits, marks, ["card_key", "batch_date"], "left")
     return marked.where(~is_true(F.col("trans_date") <= F.col("card_mark")))
 

@@ -12,6 +12,7 @@ from debitwatch.plans.catalog import JOBS
 from debitwatch.plans.common import loaded_bank
 from debitwatch.schemas import ALL_FEEDS, TERMINALS, TRANSACTIONS
 from debitwatch.storage import materialize
+from debitwatch.streaming import alerts
 from tests.compare import rows_of, settings
 from tests.tables import debit, deliver, listing, one_holder, terminal
 
@@ -150,3 +151,9 @@ def test_moves_between_cities_take_one_sort(spark, data_dir, steps_of_transactio
     steps = steps_of_transactions(JOBS["city_transitions"](spark, data_dir))
     ordering = steps[steps.index("Window") :]
     assert ordering.count("Sort") == ordering.count("Exchange") == 1
+
+
+def test_late_debits_are_dropped_without_a_shuffle(bank, steps_of_transactions):
+    debits = mart.debit_operations(bank[TRANSACTIONS])
+    in_time = alerts._in_time(debits, debits.select("card_key", "trans_date").limit(1))
+    assert "Exchange" not in steps_of_transactions(in_time)
