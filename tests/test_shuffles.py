@@ -1,7 +1,7 @@
 """How often jobs shuffle and sort the transactions."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from debitwatch.fraud import mart, report, status
@@ -157,3 +157,16 @@ def test_late_debits_are_dropped_without_a_shuffle(bank, steps_of_transactions):
     debits = mart.debit_operations(bank[TRANSACTIONS])
     in_time = alerts._in_time(debits, debits.select("card_key", "trans_date").limit(1))
     assert "Exchange" not in steps_of_transactions(in_time)
+
+
+def test_days_are_written_side_by_side_and_the_session_is_restored(spark, data_dir, monkeypatch):
+    setting, open_files = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    assert JOBS["load_fact_transactions"](spark, data_dir).count() == 120
+    assert max(open_files) > 2 and spark.conf.get(setting, None) is None
