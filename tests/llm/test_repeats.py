@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from debitwatch.llm.repeats import RepeatRemover
 from debitwatch.llm.suffix_array import COVER, PERIOD, SuffixSorter
+from debitwatch.operators.joins import skew_join
 from tests.llm.texts import (
     ODD_TEXTS,
     by_id,
@@ -91,3 +92,16 @@ def test_long_texts_repeats_clashes_and_empty_tables(spark):
     assert RepeatRemover().remove(rows.limit(0)).count() == 0
     with pytest.raises(ValueError):
         RepeatRemover(window=1)
+
+
+def test_copies_within_a_block_are_not_joined_one_by_one(spark, monkeypatch):
+    joined = {}
+
+    def remember(left, right, on, how="inner"):
+        joined[on] = skew_join(left, right, on, how)
+        return joined[on]
+
+    monkeypatch.setattr("debitwatch.llm.repeats.skew_join", remember)
+    texts = [f"{n} {prose(1, 400)} {n}" for n in range(400)]
+    assert_equals_counting(spark, RepeatRemover(), texts)
+    assert joined["digest"].count() <= 3 * len(texts)
