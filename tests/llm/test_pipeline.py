@@ -75,7 +75,7 @@ def test_stages_take_odd_rows(spark, data_dir, stage, rows_out):
 def test_digests(spark, data_dir):
     end = len(PLANTED[5])
     secrets = by_id(jobs.secret_spans(spark, data_dir))[85]
-    assert (secrets.n_assign, secrets.base_sha256) == (1, digest(f"assign:{end - 13}:{end}"))
+    assert (secrets.n_assign, secrets.base_sha256) == (1, digest(f"assign:{end - 22}:{end}"))
     overlap = by_id(jobs.benchmark_overlap(spark, data_dir))[84]
     assert (overlap.n_hit, overlap.n_items, overlap.items_sha256) == (13, 2, digest("10,9"))
     ids = Tokenizer.from_file(jobs.tokenizer_file()).encode(CLEAN[0]).ids
