@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from debitwatch.llm.batches import Columns, per_row
 from debitwatch.llm.frames import row_key, whole_text
 from debitwatch.llm.shipping import ship_library
 from debitwatch.operators.graphs import connected_groups
-from debitwatch.operators.joins import skew_join
+from debitwatch.operators.joins import sorting_join
+from debitwatch.operators.partitioning import ROWS_PER_TASK
 from debitwatch.storage import materialize
 
 BITS = 64
@@ -70,7 +72,7 @@ class SimHash:
         ``component_id`` only of a group without any other id. Further columns are not read.
         """
         members, leaders = self._groups(documents)
-        return skew_join(members, leaders, "group").select(
+        return sorting_join(members, leaders, "group").select(
             F.col("key.id").alias(self.id_column),
             "fingerprint",
             F.col("leader.id").alias("component_id"),
@@ -85,7 +87,8 @@ class SimHash:
         rows = documents.select(self._key(), F.struct("*").alias("row"))
         content = F.to_json(F.col("row").withField(self.text, F.lit("")))
         distinct = rows.groupBy("key").agg(F.min_by("row", content).alias("row"))
-        return distinct.join(leaders, F.col("key") == F.col("leader"), "left_semi").select("row.*")
+        is_leader = F.col("key") == F.col("leader")
+        return distinct.join(leaders.hint("merge"), is_leader, "left_semi").select("row.*")
 
     def fingerprint(self) -> Column:
         """A long in which each bit is set if it is set in over half the shingles' hashes."""
@@ -94,8 +97,12 @@ class SimHash:
     def linked_groups(self, fingerprints: DataFrame) -> DataFrame:
         """``fingerprint`` and ``group``, the least one that it reaches, unless that is itself."""
         ship_library(fingerprints.sparkSession)
-        points = fingerprints.select("fingerprint").distinct().withColumn("point", self._point())
-        grids = F.array(*(F.lit(mask).cast("long") for mask in self._grid_masks()))
+        masks = self._grid_masks()
+        # Spark sizes tasks by the fingerprints, and overlooks that each is placed on every grid.
+        tasks = max(1, ceil(fingerprints.count() * len(masks) / ROWS_PER_TASK))
+        distinct = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+        points = distinct.withColumn("point", self._point())
+        grids = F.array(*(F.lit(mask).cast("long") for mask in masks))
         cell = F.xxhash64("grid", F.col("point").bitwiseAND(F.col("grid")))
         placed = points.withColumn("grid", F.explode(grids)).select(
             cell.alias("cell"), "fingerprint"
@@ -103,9 +110,8 @@ class SimHash:
         shared = placed.groupBy("cell").count().where(F.col("count") > 1)
         tiles = F.ceil(F.col("count") / self.tile_points)
         own_tile = F.pmod(F.xxhash64("fingerprint"), tiles)
-        # Spark's size estimate ignores the grids, so it would broadcast every placed point.
         neighbourhoods = (
-            skew_join(placed.hint("merge"), shared, "cell")
+            sorting_join(placed, shared, "cell")
             .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
             .groupBy("cell", F.least(own_tile, "other_tile"), F.greatest(own_tile, "other_tile"))
             .agg(
@@ -126,7 +132,7 @@ class SimHash:
         """Each row's ``key``, ``fingerprint`` and ``group``; and each group's ``leader``."""
         signed = documents.select(self._key(), self.fingerprint().alias("fingerprint"))
         signed = materialize(signed, "fingerprints")
-        grouped = skew_join(signed, self.linked_groups(signed), "fingerprint", "left")
+        grouped = sorting_join(signed, self.linked_groups(signed), "fingerprint", "left")
         grouped = grouped.withColumn("group", F.coalesce("group", "fingerprint"))
         leader = F.min_by("key", F.struct(F.col("key.id").isNull(), "key")).alias("leader")
         return grouped, grouped.groupBy("group").agg(leader)

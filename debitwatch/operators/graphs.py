@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debitwatch.operators.joins import skew_join, union_all
+from debitwatch.operators.joins import skew_join, sorting_join, union_all
 from debitwatch.storage import RollingTable, materialize, materialize_counting
 
 _ITERATIONS_PER_PLAN = 5
@@ -25,7 +25,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). A chain of n members takes about log n iterations.
     """
     hubs = memberships.groupBy("link").agg(F.min("member").alias("low"))
-    spokes = skew_join(memberships, hubs, "link").select(F.col("member").alias("high"), "low")
+    spokes = sorting_join(memberships, hubs, "link").select(F.col("member").alias("high"), "low")
     table = RollingTable("edges")
     edges = table.store(spokes.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
@@ -36,7 +36,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to its least neighbour instead."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    rewired = skew_join(edges, least, "low", "left")
+    rewired = sorting_join(edges, least, "low", "left")
     return rewired.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
@@ -44,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    rewired = skew_join(edges, least, "high")
+    rewired = sorting_join(edges, least, "high")
     return rewired.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 

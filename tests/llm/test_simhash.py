@@ -4,6 +4,8 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from debitwatch.llm.simhash import SimHash
@@ -110,3 +112,25 @@ def test_grouping_never_broadcasts_the_points_of_all_grids(spark, stored_plans):
     found = SimHash().components(documents(spark, [prose(seed % 2, 50) for seed in range(3)]))
     assert {row.doc_id: row.component_id for row in found.collect()} == {0: 0, 1: 1, 2: 0}
     assert "Join" in stored_plans["stars"] and "Broadcast" not in stored_plans["stars"]
+
+
+@pytest.mark.parametrize("operation", [SimHash.components, SimHash.deduplicate])
+def test_no_step_passes_documents_through_a_broadcast(spark, monkeypatch, capsys, operation):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    found = operation(SimHash(), documents(spark, [prose(seed % 2, 50) for seed in range(3)]))
+    assert {row.doc_id for row in found.collect()} >= {0, 1}
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
+def test_more_fingerprints_are_placed_by_more_tasks(spark, monkeypatch, stored_plans):
+    monkeypatch.setattr("debitwatch.llm.simhash.ROWS_PER_TASK", 31)
+    SimHash().linked_groups(spark.range(11).select(F.xxhash64("id").alias("fingerprint")))
+    assert ", 11), REPARTITION_BY_NUM" in stored_plans["stars"]
