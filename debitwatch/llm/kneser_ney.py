@@ -15,11 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from debitwatch.llm.arrays import Words, find, owners_of, run_starts
 from debitwatch.llm.batches import Columns, per_chunk
 from debitwatch.llm.frames import row_key, whole_text
-from debitwatch.llm.shards import KEYS_PER_SHARD, PACKED, CountShards, pack
+from debitwatch.llm.shards import KEYS_PER_SHARD, PACKED, CountShards, pack, unpack
 from debitwatch.storage import materialize_counting
 
 UNKNOWN, END, START, FIRST_WORD = range(4)
@@ -113,7 +114,9 @@ class KneserNey:
     ) -> DataFrame:
         """``key`` (see ``row_key``) and ``log10_perplexity`` per token, for each distinct key.
 
-        The end of a text is a token, so null and empty texts have a perplexity too.
+        The end of a text is a token, so null and empty texts have a perplexity too. A chunk of
+        texts gets one answer from each shard that it asks, and these add up to one row per text.
+        Texts go by their number in the chunk; their keys travel with only one of its requests.
         """
         vocabulary, router = self.vocabulary, self.counts.router
         discounts, unigrams, rare_words = self.discounts, self.unigrams, self.rare_words
@@ -121,19 +124,20 @@ class KneserNey:
         def ask(texts: pa.Array, ids: pa.Array, hashes: pa.Array) -> Columns:
             ngrams, owners = vocabulary.ngrams(texts)
             keys = np.array([ids.is_null(), ids.fill_null(0), hashes], np.int64)
-            dealt, packs = router.deal(ngrams), []
-            for own in dealt.values():
+            sender, dealt, packs = xxh64_intdigest(keys.tobytes()) >> 1, router.deal(ngrams), []
+            for place, own in enumerate(dealt.values()):
                 firsts = run_starts(owners[own])
                 sizes = np.diff(firsts, append=len(own))
-                packs.append(pack(ngrams[own], sizes, *keys[:, owners[own[firsts]]]))
-            return np.full(len(dealt), keys[1, 0] ^ keys[2, 0]), list(dealt), packs
+                enclosed = keys if place == sender % len(dealt) else ()
+                packs.append(pack(ngrams[own], sizes, owners[own[firsts]], *enclosed))
+            return np.full(len(dealt), sender), list(dealt), packs
 
         def open_shard(stored: np.ndarray, counts: np.ndarray) -> Callable[..., Columns]:
             tables = zip(_adjusted_counts(stored, counts, vocabulary.order), discounts)
             orders = [_Order(*table, discount, n) for n, (table, discount) in enumerate(tables, 2)]
 
-            def answer(_: int, ngrams: np.ndarray, *per_text: np.ndarray) -> Columns:
-                sizes, no_id, ids, hashes = (array.view(np.int64) for array in per_text)
+            def answer(sender: int, ngrams: np.ndarray, *per_text: np.ndarray) -> Columns:
+                sizes = per_text[0].view(np.int64)
                 distinct, indices = np.unique(ngrams, return_inverse=True)
                 last_words = distinct.astype(np.uint16)
                 probabilities = unigrams[last_words]
@@ -142,7 +146,7 @@ class KneserNey:
                 probabilities[last_words == UNKNOWN] /= rare_words
                 costs = np.rint(-np.log10(probabilities) * _UNITS).astype(np.int64)
                 sums = np.add.reduceat(costs[indices], np.cumsum(sizes) - sizes)
-                return pa.array(ids, mask=no_id == 1), hashes, sums, sizes
+                return [sender], [pack(sums, *per_text)]
 
             return answer
 
@@ -152,14 +156,27 @@ class KneserNey:
         requests = per_chunk(
             keyed.select("text", "key.*"), ask, f"sender long, shard long, packed {PACKED}"
         )
-        answers = self.counts.join(
-            requests, open_shard, "id long, text_hash long, cost long, n long"
+        answers = self.counts.join(requests, open_shard, f"sender long, packed {PACKED}")
+        totals = answers.groupBy("sender").applyInArrow(
+            _add_answers, "id long, text_hash long, cost long, n long"
         )
-        return answers.groupBy(F.struct("id", "text_hash").alias("key")).agg(
+        return totals.groupBy(F.struct("id", "text_hash").alias("key")).agg(
             (F.sum(F.col("cost").cast("double")) / F.sum("n") / _UNITS).alias("log10_perplexity")
         )
 
 
+def _add_answers(answers: pa.Table) -> pa.Table:
+    """Each text of a chunk with its cost and its tokens, from the answers of all shards."""
+    parts = [[a.view(np.int64) for a in unpack(packed)] for packed in answers["packed"].to_pylist()]
+    no_id, ids, hashes = next(keys for _, _, _, *keys in parts if keys)
+    cost, n = np.zeros((2, len(ids)), np.int64)
+    for sums, sizes, texts, *_ in parts:
+        cost[texts] += sums
+        n[texts] += sizes
+    ids = pa.array(ids, mask=no_id == 1)
+    return pa.table({"id": ids, "text_hash": hashes, "cost": cost, "n": n})
+
+
 def estimate_discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """The discounts of a count of 0, 1, 2 and more, from how many n-grams count 1 to 4."""
     if counts_of_counts[:3].all():

@@ -7,6 +7,7 @@ import pytest
 
 from debitwatch.llm.kneser_ney import KneserNey
 from debitwatch.llm.perplexity_filter import PerplexityFilter
+from debitwatch.llm.shards import CountShards
 from tests.llm.texts import (
     ODD_TEXTS,
     documents,
@@ -105,3 +106,19 @@ def test_every_training_document_is_learned_however_many_there_are(spark):
     learned = PerplexityFilter().classify(rows, labels).where("trained_on").collect()
     assert {row.doc_id for row in learned} == training_ids(labels)
     assert len({row.perplexity for row in learned}) == 1
+
+
+def test_a_shard_answers_a_chunk_once_however_many_texts_it_holds(spark, monkeypatch):
+    answers, join = [], CountShards.join
+
+    def join_and_remember(*arguments):
+        answers.append(join(*arguments))
+        return answers[-1]
+
+    monkeypatch.setattr(CountShards, "join", join_and_remember)
+    rows = documents(spark, [prose(seed, 200, 1500) for seed in range(40)]).coalesce(1)
+    model = KneserNey.train(rows, keys_per_shard=1000)
+    scores = dict(model.log10_perplexities(rows).collect())
+    assert len(scores) == 40
+    assert answers[0].count() == model.counts.router.shards > 1
+    assert dict(model.log10_perplexities(rows.union(rows)).collect()) == scores
