@@ -155,12 +155,18 @@ def advance_card_states(states: DataFrame, debits: DataFrame, terminals: DataFra
     )
     rows = union_all([_located(debits, terminals).withColumn("is_new", F.lit(True)), remembered])
     pieces = BusyCards.find(debits).cut(rows, collapse_attempts)
-    attempts = with_previous(pieces, _TIE_BREAKS, COMPARED_COLUMNS, keep=F.lit(True))
-
-    nulls_last = (part for name in _TIE_BREAKS for part in (F.isnull(name), F.col(name)))
-    figures = [F.max(F.struct("trans_date", *nulls_last)).alias("last")]
+    event_type, is_timed = NO_TIME_LIMITS.classify(), F.col("trans_date").isNotNull()
+    # The last timed attempt either ends its card, or is the one before an attempt without a time.
+    matters = event_type.isNotNull() | F.isnull("is_new") | F.col("closes_piece") | ~is_timed
+    carried = ("trans_date", *_TIE_BREAKS)
+    attempts = with_previous(pieces, _TIE_BREAKS, carried, matters)
+
+    timed = F.when(is_timed, F.struct(*carried)).otherwise(F.col("previous"))
+    time, *tie_breaks = (timed[name].alias(name) for name in carried)
+    nulls_last = (part for value in tie_breaks for part in (value.isNull(), value))
+    figures = [F.max(F.when(time.isNotNull(), F.struct(time, *nulls_last))).alias("last")]
     for code, name in _STATE_NAMES.items():
-        caught, before = F.col("is_new") & (NO_TIME_LIMITS.classify() == code), F.col(f"{name}_at")
+        caught, before = F.col("is_new") & (event_type == code), F.col(f"{name}_at")
         figures += [
             F.max(F.when(caught, F.col("trans_date")).otherwise(before)).alias(f"{name}_at"),
             (F.count_if(caught | before.isNotNull()) > 0).alias(f"has_{name}"),

@@ -3,7 +3,8 @@
 A day's debits are later than all earlier ones, so they only continue each card's history. Two
 kinds of older debits stay open, and are stored apart. One without a time always stands after the
 card's newest. One at an unknown terminal gets a city when that terminal is delivered at last; its
-card is then taken up again from the state before that debit's day.
+card is then taken up again from the state before that debit's day, unless later events of both
+types have settled its state anyway.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debitwatch.fraud.behaviour import advance_card_states, state_events
-from debitwatch.fraud.mart import Bank, debit_operations
+from debitwatch.fraud.mart import Bank, card_holders, debit_operations
 from debitwatch.fraud.report import behaviour_lines
 from debitwatch.functions.times import day_literal
-from debitwatch.operators.joins import skew_join, union_all
+from debitwatch.operators.joins import as_lookup, childless, skew_join, union_all
 from debitwatch.operators.marks import Calendar
 from debitwatch.schemas import MASTER_FEEDS, TERMINALS, TRANSACTIONS
 from debitwatch.session import run_together
@@ -36,25 +37,33 @@ from debitwatch.warehouse.tables import (
 
 def report_all_rules(load: Load) -> None:
     """Add the four-type report to a load whose facts, dimensions and status report are written."""
-    days = load.days_of(OPEN_DEBITS)
+    spark = load.warehouse.spark
+    _, holders = run_together(spark, [partial(_write_states, load), partial(_holders, load)])
+    reported = load.days_of(DAILY_ALL_RULES_REPORT).one_by_one()
+    run_together(spark, (partial(_write_report, load, day, holders) for day in reported))
+
+
+def _write_states(load: Load) -> None:
+    days, known = load.days_of(OPEN_DEBITS), _known_terminals(load)
     debits = debit_operations(load.read(FACTS[TRANSACTIONS])).where(days.covers())
-    known_since = skew_join(debits, _known_terminals(load), "terminal", "left")
+    known_since = debits.join(as_lookup(known), "terminal", "left")
     is_known = (F.col("known_since") <= F.col("batch_date")).eqNullSafe(True)
     is_open = F.col("trans_date").isNull() | (F.col("terminal").isNotNull() & ~is_known)
     load.write(OPEN_DEBITS, known_since.where(is_open))
+    timed = load.read(OPEN_DEBITS).where(F.col("trans_date").isNotNull())
+    located = skew_join(timed, known, "terminal").groupBy("card_key", "batch_date", "known_since")
+    located_late = materialize(located.agg(F.max("trans_date").alias("until")), "located-late")
     for day in load.days_of(CARD_STATES).one_by_one():
-        load.write(CARD_STATES, _card_states(load, day), day)
-    reported = load.days_of(DAILY_ALL_RULES_REPORT).one_by_one()
-    run_together(load.warehouse.spark, (partial(_write_report, load, day) for day in reported))
+        load.write(CARD_STATES, _card_states(load, day, located_late), day)
 
 
-def _known_terminals(load: Load, as_of: date | None = None) -> DataFrame:
-    terminals = load.read(INSERT_ONLY_DIMENSIONS[TERMINALS], as_of)
+def _known_terminals(load: Load) -> DataFrame:
+    terminals = load.read(INSERT_ONLY_DIMENSIONS[TERMINALS])
     by_id = terminals.groupBy(F.col("terminal_id").alias("terminal"))
-    return by_id.agg(F.min("batch_date").alias("known_since"))
+    return materialize(by_id.agg(F.min("batch_date").alias("known_since")), "known-terminals")
 
 
-def _card_states(load: Load, day: Calendar) -> DataFrame:
+def _card_states(load: Load, day: Calendar, located_late: DataFrame) -> DataFrame:
     (today,) = day.dates
     is_timed, open_debits = F.col("trans_date").isNotNull(), load.read(OPEN_DEBITS, today)
     timed = debit_operations(load.read(FACTS[TRANSACTIONS], today)).where(is_timed)
@@ -63,25 +72,55 @@ def _card_states(load: Load, day: Calendar) -> DataFrame:
 
     # Earlier states are never revised, so a card goes back to its first late-located debit.
     relocated = (
-        skew_join(open_debits.where(is_timed), _known_terminals(load, today), "terminal")
+        located_late.where(F.col("known_since") <= day_literal(today))
         .groupBy("card_key")
-        .agg(F.min("batch_date").alias("since"), F.max("known_since").alias("known_since"))
+        .agg(
+            F.min("batch_date").alias("since"),
+            F.max("until").alias("until"),
+            F.max("known_since").alias("known_since"),
+        )
         .where(F.col("known_since") == day_literal(today))
     )
     if since := relocated.agg(F.min("since")).first()[0]:
-        cards = materialize(relocated.select("card_key"), "relocated-cards")
+        meanwhile = timed.where((F.col("batch_date") >= day_literal(since)) & ~day.covers())
+        cards, revisited = _unsettled(relocated, states, meanwhile)
         earlier = skew_join(
             load.read(CARD_STATES, since - date.resolution), cards, "card_key", "semi"
         )
         states = skew_join(states, cards, "card_key", "anti").unionByName(earlier)
-        meanwhile = timed.where((F.col("batch_date") >= day_literal(since)) & ~day.covers())
-        debits.append(skew_join(meanwhile, cards, "card_key", "semi"))
+        debits.append(revisited)
     terminals = load.read(INSERT_ONLY_DIMENSIONS[TERMINALS], today)
     return advance_card_states(states, union_all(debits), terminals)
 
 
-def _write_report(load: Load, day: Calendar) -> None:
+def _unsettled(
+    relocated: DataFrame, states: DataFrame, debits: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The relocated cards whose state may change, and their debits.
+
+    New cities for debits up to ``until`` change no attempt past the card's next time after that.
+    If its latest events of both types are later still, its state stands, however long its history.
+    """
+    latest = states.select("card_key", "moved_at", "probed_at")
+    cards = materialize(relocated.join(latest, "card_key", "left"), "relocated-cards")
+    own = debits.select(*OPEN_DEBITS.schema.names).join(as_lookup(cards), "card_key")
+    time = F.col("trans_date")
+    settles = (time > F.col("until")) & (time < F.col("moved_at")) & (time < F.col("probed_at"))
+    own = materialize(own.select(*OPEN_DEBITS.schema.names, settles.alias("settles")), "revisited")
+    unsettled = childless(cards.select("card_key"), own.where("settles"), "card_key")
+    unsettled = as_lookup(materialize(unsettled, "unsettled-cards"))
+    return unsettled, own.drop("settles").join(unsettled, "card_key", "semi")
+
+
+def _holders(load: Load) -> DataFrame:
+    """The holders of all days. Members never change, so each counts from its ``batch_date`` on."""
+    masters = {feed: load.read(INSERT_ONLY_DIMENSIONS[feed]) for feed in MASTER_FEEDS}
+    reported = ("card_key", "card_num", "client_id", "passport_num", "fio", "phone", "batch_date")
+    return materialize(card_holders(masters).select(*reported).distinct(), "holders")
+
+
+def _write_report(load: Load, day: Calendar, holders: DataFrame) -> None:
     (today,) = day.dates
-    masters = {feed: load.read(INSERT_ONLY_DIMENSIONS[feed], today) for feed in MASTER_FEEDS}
-    lines = behaviour_lines(state_events(load.read(CARD_STATES, today)), Bank(masters, day.mark))
+    bank = Bank({}, day.mark, holders.where(F.col("batch_date") <= day_literal(today)))
+    lines = behaviour_lines(state_events(load.read(CARD_STATES, today)), bank)
     load.write(DAILY_ALL_RULES_REPORT, union_all([load.read(REPORT, today), lines]), day)
