@@ -9,12 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from debitwatch.fraud.behaviour import (
-    NO_TIME_LIMITS,
-    BehaviourRules,
-    classify_behaviour,
-    with_owners,
-)
+from debitwatch.fraud.behaviour import NO_TIME_LIMITS, BehaviourRules, classify_behaviour
 from debitwatch.fraud.mart import Bank, debit_operations
 from debitwatch.fraud.status import (
     classify_status,
@@ -24,7 +19,7 @@ from debitwatch.fraud.status import (
 )
 from debitwatch.functions.general import is_true
 from debitwatch.functions.times import calendar_day, day_array, day_literal
-from debitwatch.operators.joins import narrow_to
+from debitwatch.operators.joins import narrow_to, skew_join
 from debitwatch.schemas import REPORT_SCHEMA, TEXT, TIME, TRANSACTIONS, columns
 from debitwatch.session import run_together
 from debitwatch.storage import materialize
@@ -88,7 +83,8 @@ def all_rules_report(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> Data
 
 def behaviour_lines(per_card: DataFrame, bank: Bank) -> DataFrame:
     """The lines of the report that the cards' latest events give their holders."""
-    return latest_events(with_owners(per_card, bank).withColumnRenamed("passport_num", "passport"))
+    holders = bank.holders.withColumnRenamed("passport_num", "passport")
+    return latest_events(skew_join(per_card, holders, "card_key"))
 
 
 def daily_status_reports(

@@ -115,7 +115,7 @@ def _unsettled(
 def _holders(load: Load) -> DataFrame:
     """The holders of all days. Members never change, so each counts from its ``batch_date`` on."""
     masters = {feed: load.read(INSERT_ONLY_DIMENSIONS[feed]) for feed in MASTER_FEEDS}
-    reported = ("card_key", "card_num", "client_id", "passport_num", "fio", "phone", "batch_date")
+    reported = ("card_key", "passport_num", "fio", "phone", "batch_date")
     return materialize(card_holders(masters).select(*reported).distinct(), "holders")
 
 

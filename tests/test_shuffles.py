@@ -14,7 +14,7 @@ from debitwatch.schemas import ALL_FEEDS, TERMINALS, TRANSACTIONS
 from debitwatch.storage import materialize
 from debitwatch.streaming import alerts
 from tests.compare import rows_of, settings
-from tests.tables import debit, deliver, listing, one_holder, terminal
+from tests.tables import CARD, PASSPORT, debit, deliver, listing, one_holder, terminal
 
 NOTHING_SEEMS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
@@ -170,3 +170,13 @@ def test_days_are_written_side_by_side_and_the_session_is_restored(spark, data_d
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     assert JOBS["load_fact_transactions"](spark, data_dir).count() == 120
     assert max(open_files) > 2 and spark.conf.get(setting, None) is None
+
+
+def test_holders_meet_the_latest_events_without_being_grouped_first(spark, bank, capsys):
+    events = spark.range(1).select(
+        F.lit(CARD).alias("card_key"), F.lit("3").alias("event_type"), F.lit(1).alias("event_dt")
+    )
+    lines = report.behaviour_lines(materialize(events, "events"), bank.with_distinct_holders())
+    lines.explain()
+    assert capsys.readouterr().out.count("- Exchange ") == 3
+    assert list(rows_of(lines, "passport", "event_type").elements()) == [(PASSPORT, "3")]
