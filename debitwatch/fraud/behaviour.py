@@ -136,9 +136,13 @@ def compared_attempts(bank: Bank, keep: Column, per_card: DataFrame | None = Non
     return with_previous(pieces, _TIE_BREAKS, COMPARED_COLUMNS, keep, per_card)
 
 
-def owned_attempts(bank: Bank, keep: Column) -> DataFrame:
-    """The ``compared_attempts``, repeated for their owners as in ``with_owners``."""
-    return compared_attempts(bank, keep, materialize(_owners(bank), "owners"))
+def owned_attempts(bank: Bank, keep: Column, *details: str) -> DataFrame:
+    """The ``compared_attempts``, repeated for their owners as in ``with_owners``.
+
+    Besides the card number and the passport, only the named ``details`` of an owner are added.
+    """
+    owners = _owners(bank).select("card_key", "card_num", "passport_num", *details)
+    return compared_attempts(bank, keep, materialize(owners, "owners"))
 
 
 def classify_behaviour(bank: Bank, rules: BehaviourRules = NO_TIME_LIMITS) -> DataFrame:

@@ -104,7 +104,7 @@ def debit_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All attempts in order of client name and time, with their changes of amount and city."""
     bank = loaded_bank(spark, data_dir, MART_FEEDS)
-    attempts = behaviour.owned_attempts(bank, keep=F.lit(True)).select(
+    attempts = behaviour.owned_attempts(bank, F.lit(True), "fio").select(
         "fio",
         *ATTEMPT_KEY,
         "trans_id",

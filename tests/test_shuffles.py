@@ -180,3 +180,15 @@ def test_holders_meet_the_latest_events_without_being_grouped_first(spark, bank,
     lines.explain()
     assert capsys.readouterr().out.count("- Exchange ") == 3
     assert list(rows_of(lines, "passport", "event_type").elements()) == [(PASSPORT, "3")]
+
+
+def test_evidence_stores_no_more_of_the_owners_than_it_shows(spark, data_dir, monkeypatch):
+    stored = {}
+
+    def remember(rows, purpose):
+        stored[purpose] = rows.columns
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("debitwatch.fraud.behaviour.materialize", remember)
+    JOBS["rapid_behaviour_events"](spark, data_dir)
+    assert stored["owners"] == ["card_key", "card_num", "passport_num"]
