@@ -75,8 +75,10 @@ class BusyCards:
         if self.count:
             busy_rows = materialize(collapse(self.only(rows)), "busy-rows")
             pieces = pieces.unionByName(_with_pieces(busy_rows))
-        hashed = pieces.select(F.xxhash64("card_key", "piece").alias("piece_hash"), "*")
-        return collapse(spread(hashed, self.all_rows, *_PLACEMENT))
+        # A hash doesn't compress, so it is computed again after the shuffle instead of being sent.
+        piece_hash = F.xxhash64("card_key", "piece")
+        placed = spread(pieces, self.all_rows, piece_hash, "card_key")
+        return collapse(placed.select(piece_hash.alias("piece_hash"), "*"))
 
 
 def _with_pieces(rows: DataFrame) -> DataFrame:

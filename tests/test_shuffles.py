@@ -192,3 +192,10 @@ def test_evidence_stores_no_more_of_the_owners_than_it_shows(spark, data_dir, mo
     monkeypatch.setattr("debitwatch.fraud.behaviour.materialize", remember)
     JOBS["rapid_behaviour_events"](spark, data_dir)
     assert stored["owners"] == ["card_key", "card_num", "passport_num"]
+
+
+def test_histories_are_shuffled_without_their_hash(bank, capsys):
+    debits = mart.debit_operations(bank[TRANSACTIONS])
+    BusyCards.find(debits).cut(debits, DataFrame.distinct).explain()
+    after, before = capsys.readouterr().out.split("- Exchange ")
+    assert "piece_hash" in after and "piece_hash" not in before
