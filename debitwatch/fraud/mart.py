@@ -150,7 +150,7 @@ def with_cities(operations: DataFrame, terminals: DataFrame) -> DataFrame:
     """
     cities = terminals.groupBy(F.col("terminal_id").alias("terminal"), "terminal_city")
     counted = as_lookup(materialize(cities.agg(F.count("*").alias("terminal_rows")), "cities"))
-    return skew_join(operations, counted, "terminal", "left").fillna(1, "terminal_rows")
+    return operations.join(counted, "terminal", "left").fillna(1, "terminal_rows")
 
 
 def join_terminals(operations: DataFrame, terminals: DataFrame) -> DataFrame:

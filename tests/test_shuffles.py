@@ -199,3 +199,10 @@ def test_histories_are_shuffled_without_their_hash(bank, capsys):
     BusyCards.find(debits).cut(debits, DataFrame.distinct).explain()
     after, before = capsys.readouterr().out.split("- Exchange ")
     assert "piece_hash" in after and "piece_hash" not in before
+
+
+def test_too_many_terminals_to_broadcast_add_no_hash_to_the_debits(bank, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_LOOKUP_BYTES", 0)
+    mart.with_cities(bank[TRANSACTIONS], bank[TERMINALS]).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "xxhash64" not in plan
