@@ -164,7 +164,7 @@ def with_current_city(operations: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the city in which each terminal was last seen. Rows never multiply."""
     latest = F.max(F.struct("batch_date", "terminal_city"))["terminal_city"].alias("terminal_city")
     current = snapshots.groupBy(F.col("terminal_id").alias("terminal")).agg(latest)
-    return skew_join(operations, as_lookup(current), "terminal", "left")
+    return skew_join(operations, as_lookup(materialize(current, "cities")), "terminal", "left")
 
 
 def build_mart(bank: Bank) -> DataFrame:

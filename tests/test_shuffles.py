@@ -206,3 +206,10 @@ def test_too_many_terminals_to_broadcast_add_no_hash_to_the_debits(bank, capsys,
     mart.with_cities(bank[TRANSACTIONS], bank[TERMINALS]).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "xxhash64" not in plan
+
+
+def test_moves_do_not_sort_the_terminal_snapshots_again(spark, data_dir, capsys, monkeypatch):
+    monkeypatch.setattr("debitwatch.plans.activity.materialize", lambda rows, _: rows)
+    JOBS["city_transitions"](spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert "terminal_city" in plan and "terminal_id" not in plan
