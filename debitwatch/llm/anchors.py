@@ -1,7 +1,7 @@
 """Cutting texts into segments so that equal windows always land in segments of equal anchor.
 
 A window's anchor is the least hash among its substrings of a fixed, shorter length (a minimizer:
-Schleimer et al., "Winnowing", 2003). It depends on the window's bytes alone, and neighbouring
+Schleimer et al., "Winnowing", 2003). It depends on the window's symbols alone, and neighbouring
 windows mostly share it. A segment is a run of windows with one anchor.
 """
 
@@ -10,31 +10,31 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from debitwatch.llm.arrays import eight_byte_view, flat_bytes, run_starts
+from debitwatch.llm.arrays import run_starts
 from debitwatch.llm.batches import Columns
+from debitwatch.llm.symbols import Symbols
 
 SEGMENTS = "start long, length int, anchor long, occurrences int, digest binary"
 
 _WINDOWS_PER_STEP = 2**15
 _MAX_MERGED_WINDOWS = 4096
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION = np.uint64(2**32 - 1)
 
 
-def cut_segments(texts: pa.Array, window: int, anchor_length: int) -> Iterator[Columns]:
+def cut_segments(symbols: Symbols, window: int, anchor_length: int) -> Iterator[Columns]:
     """Segments that hold each window of each text exactly once.
 
-    ``start`` counts through the texts laid end to end. ``occurrences`` is the number of places at
-    which the segment's windows found their anchor: two equal windows always make two.
+    ``start`` and ``length`` count the bytes of the texts laid end to end. ``occurrences`` is the
+    number of places at which the segment's windows found their anchor: two equal windows always
+    make two.
     """
-    data, bounds = flat_bytes(texts)
+    data, bounds = symbols.data, symbols.bounds
     past_last_window = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     borders = np.union1d(bounds, past_last_window)
-    for low in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
-        hashes = _hashes(data[low : low + _WINDOWS_PER_STEP + window - 1], anchor_length)
+    for low in range(0, bounds[-1] - window + 1, _WINDOWS_PER_STEP):
+        hashes = symbols.hashes(slice(low, low + _WINDOWS_PER_STEP + window - 1), anchor_length)
         ranked = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
         least = _sliding_minimum(ranked, window - anchor_length + 1)
         high = low + len(least)
@@ -48,28 +48,12 @@ def cut_segments(texts: pa.Array, window: int, anchor_length: int) -> Iterator[C
         # Periodic text meets the same anchor again and again, and is kept in few segments.
         firsts = run_starts(anchors, owners, (starts - bounds[owners]) // _MAX_MERGED_WINDOWS)
         occurrences = np.diff(firsts, append=len(starts))
-        starts, ends = starts[firsts], ends[firsts + occurrences - 1] + window - 1
+        ends = ends[firsts + occurrences - 1] + window - 1
+        starts, ends = symbols.byte_ranges(starts[firsts], ends)
         digests = [xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
         yield starts, ends - starts, anchors[firsts].view(np.int64), occurrences, digests
 
 
-def _hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every substring of ``length`` bytes, by joining two shorter ones each time."""
-    covered = min(length, 8)
-    hashes = _mix(eight_byte_view(data)[: len(data) - covered + 1] >> 64 - 8 * covered)
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = _mix(hashes[:-step] * _MULTIPLIER + hashes[step:])
-        covered += step
-    return hashes
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values ^= values >> 29
-    values *= _MULTIPLIER
-    return values
-
-
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

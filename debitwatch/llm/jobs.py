@@ -170,15 +170,21 @@ def token_digests(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every repeated string of 400 bytes is removed."""
+    """What each document loses when every repeated string of 400 bytes is removed.
+
+    Repeated passages of over 50 words can be shorter than that, so they are counted as well.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cut = RepeatRemover(window=400).remove(documents)
+    cut = RepeatRemover(window=400, passage_words=51).remove(documents)
     return cut.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_passages"),
+        "n_passage_bytes",
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 

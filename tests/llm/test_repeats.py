@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from debitwatch.llm.jobs import repeated_passages
 from debitwatch.llm.repeats import RepeatRemover
 from debitwatch.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from debitwatch.operators.joins import skew_join
@@ -46,6 +47,30 @@ def assert_equals_counting(spark, remover, texts):
         assert row.n_bytes - row.n_removed == len(kept)
 
 
+def plain_passages(texts, size):
+    """For each text: the byte ranges that repeated runs of ``size`` words cover."""
+    texts = [(text or "").encode() for text in texts]
+    words = [list(re.finditer(rb"\S+", text)) for text in texts]
+    runs = [[own[n : n + size] for n in range(len(own) - size + 1)] for own in words]
+    seen = Counter(tuple(word[0] for word in run) for own in runs for run in own)
+    for text, own in zip(texts, runs):
+        covered = bytearray(len(text))
+        for run in own:
+            if seen[tuple(word[0] for word in run)] > 1:
+                covered[run[0].start() : run[-1].end()] = b"x" * (run[-1].end() - run[0].start())
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
+def assert_passages_equal_counting(spark, remover, texts):
+    found = by_id(remover.remove(documents(spark, texts)))
+    removals = plain_removal(texts, remover.window)
+    for number, passages in enumerate(plain_passages(texts, remover.passage_words)):
+        row = found[number]
+        assert [tuple(run) for run in row.passages] == passages
+        assert row.n_passage_bytes == sum(end - start for start, end in passages)
+        assert ([tuple(run) for run in row.removed], bytes(row.kept)) == next(removals)
+
+
 def test_the_cover_holds_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -105,3 +130,45 @@ def test_copies_within_a_block_are_not_joined_one_by_one(spark, monkeypatch):
     texts = [f"{n} {prose(1, 400)} {n}" for n in range(400)]
     assert_equals_counting(spark, RepeatRemover(), texts)
     assert joined["digest"].count() <= 3 * len(texts)
+
+
+def test_a_passage_of_over_50_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    over, at_limit = (" ".join(f"{c}{n}" for n in range(k)) for c, k in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over}", f"four {at_limit} five", at_limit, None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(repeated_passages(spark, str(tmp_path)).collect())
+    reported = [(row.has_repeated_passage, row.n_passages, row.n_passage_bytes) for row in found]
+    assert reported == [(True, 1, len(over))] * 2 + [(False, 0, 0)] * 3
+    assert [row.n_removed for row in found] == [0] * 5
+
+
+def test_passages_equal_counting_every_run_of_words(spark):
+    shared, across = prose(11, 51), prose(12, 60).split()
+    numbers = " ".join(map(str, range(70_000)))
+    texts = [f"{prose(n, 70)} {shared}\n{prose(n + 20, 9)}" for n in range(1, 4)]
+    texts += [" \t".join(shared.split()), shared.upper(), f"x{shared}", "a " * 51, "b " * 52]
+    texts += [" ".join(part) for part in (across[:30], across[30:], across)]
+    texts += [numbers, numbers[185_000:186_000], f"{prose(8, 100)} " * 2, *ODD_TEXTS]
+    remover = RepeatRemover(passage_words=51, shard_bytes=50_000, block_bytes=70_000)
+    assert_passages_equal_counting(spark, remover, texts)
+
+
+def test_crowded_passages_are_dealt_again_without_loss(spark):
+    chance = random.Random(3)
+
+    def noise():
+        return " ".join(chance.choices(["a", "bé", "c"], k=chance.randint(0, 15)))
+
+    texts = [f"{noise()} {prose(1, chance.choice([11, 14]))} {noise()}" for _ in range(300)]
+    remover = RepeatRemover(passage_words=16, shard_bytes=2000, block_bytes=9000)
+    assert_passages_equal_counting(spark, remover, texts + texts[:20])
+
+
+def test_passages_of_wordless_texts_clashes_and_empty_tables(spark):
+    remover = RepeatRemover(passage_words=2)
+    rows = with_clashes(documents(spark, [None, "", " \n"]), "passages", "passage")
+    found = remover.remove(rows).collect()
+    assert [(row.passages, row.passage) for row in found] == [([], "extra")] * 3
+    assert remover.remove(rows.limit(0)).count() == 0
+    with pytest.raises(ValueError):
+        RepeatRemover(passage_words=1)
