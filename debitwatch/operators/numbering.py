@@ -16,15 +16,22 @@ _POSITION_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column], start: int = 1, size: int = 0
+    rows: DataFrame,
+    order: Sequence[Column],
+    start: int = 1,
+    size: int = 0,
+    store_first: bool = False,
 ) -> DataFrame:
     """Put ``row_no`` in front of the columns, counting from ``start`` in the given order.
 
     Each range of the order is sorted and numbered by its own task. The result is written down,
     since ranges could differ if they were computed again, and shifted by the sizes of the
     ranges before it. Only those sizes, one per partition, are collected. Given a rough ``size``
-    of the rows, the ranges are small enough to be sorted in memory.
+    of the rows, the ranges are small enough to be sorted in memory. Spark reads the rows once or
+    twice more to choose the ranges, so costly ones are best given with ``store_first``.
     """
+    if store_first:
+        rows = materialize(rows, "unnumbered")
     ranged = spread(rows, size, *order, by_range=True).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn("place", F.monotonically_increasing_id()), "numbered")
     range_no = F.shiftright("place", _POSITION_BITS).cast("int")

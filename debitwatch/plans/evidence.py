@@ -59,9 +59,11 @@ def blacklisted_passport_debits(spark: SparkSession, data_dir: str) -> DataFrame
     return debits.select(*_DEBIT_COLUMNS, "entry_dt", before_listing.alias("before_listing"))
 
 
-def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_events(spark: SparkSession, data_dir: str, distinct_holders: bool = False) -> DataFrame:
     """Every debit behind the report's types 1 and 2, with its one event type."""
     bank = loaded_bank(spark, data_dir, ALL_FEEDS)
+    if distinct_holders:
+        bank = bank.with_distinct_holders()
     return status.project_events(status.suspicious_operations(bank))
 
 
@@ -113,7 +115,7 @@ def client_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         behaviour.city_changed().alias("city_changed"),
     )
     order = [F.asc_nulls_last(name) for name in _TIMELINE_ORDER]
-    return number_rows(attempts, order, size=bank[TRANSACTIONS].count())
+    return number_rows(attempts, order, size=bank[TRANSACTIONS].count(), store_first=True)
 
 
 def different_city_debits(spark: SparkSession, data_dir: str) -> DataFrame:

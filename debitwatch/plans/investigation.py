@@ -42,7 +42,8 @@ def fraud_exposure_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_case_files(spark: SparkSession, data_dir: str, latest: int = 5) -> DataFrame:
     """One case per reported passport, with its cards and its latest flagged debits."""
     fields = ("event_dt", "trans_id", "amt", "event_type")
-    flagged = status_events(spark, data_dir).where(F.col("passport").isNotNull())
+    flagged = status_events(spark, data_dir, distinct_holders=True)
+    flagged = flagged.where(F.col("passport").isNotNull())
     flagged = materialize(flagged.select("passport", "card_num", *fields), "flagged")
     events = flagged.drop("card_num").distinct()
 
